@@ -1,0 +1,39 @@
+"""The Elo rule, and its in-memory form for one small network of teams."""
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# The functions travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+INITIAL_RATING = 1500.0
+K_FACTOR = 20.0
+# A lead of this many points makes a team ten times as likely to win as to lose.
+SCALE = 400.0
+
+
+def host_gain(n, result, host_rating, guest_rating):
+    """What the host gains and the guest loses over ``n`` matches; for arrays or columns."""
+    return K_FACTOR * (result - n / (1 + 10 ** ((guest_rating - host_rating) / SCALE)))
+
+
+def rate_network(meetings: pd.DataFrame) -> pd.DataFrame:
+    """The final and peak ratings of teams that only ever play each other."""
+    codes, teams = pd.factorize(pd.concat([meetings["home_team"], meetings["away_team"]]))
+    hosts, guests = codes.reshape(2, -1)
+    n, result = meetings["n"].to_numpy(), meetings["result"].to_numpy()
+    rating = np.full(len(teams), INITIAL_RATING)
+    peak = rating.copy()
+    for _, rows in sorted(meetings.groupby("month").indices.items()):
+        with np.errstate(over="ignore"):
+            gain = host_gain(n[rows], result[rows], rating[hosts[rows]], rating[guests[rows]])
+        np.add.at(rating, hosts[rows], gain)
+        np.subtract.at(rating, guests[rows], gain)
+        np.maximum(peak, rating, out=peak)
+    n_matches = np.bincount(codes, np.tile(n, 2)).astype("int64")
+    return pd.DataFrame(
+        {"team": teams, "n_matches": n_matches, "rating": rating, "peak_rating": peak}
+    )
