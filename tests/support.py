@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.definitions import sql_definition
@@ -34,6 +35,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of an input table."""
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
 def defined_rows(name: str, data_dir: str) -> list[dict]:
     """The rows of an SQL definition."""
     return run_sql(sql_definition(name), data_dir).to_pylist()

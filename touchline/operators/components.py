@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
-from touchline.operators.lineage import pin
+from touchline.operators.lineage import LoopState, pin
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
     a, b = map(F.col, edges.columns)
     ends = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    return pin(ends.distinct())
+    return ends.distinct()
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
@@ -36,14 +36,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Edges from a node to itself or to null are ignored.
     """
-    remaining = _undirected(edges)
+    graph = LoopState(edges.sparkSession, "components")
+    remaining = graph.advance(_undirected(edges))
     passes = []
     while not passes or not remaining.isEmpty():
         moves = _moves(remaining, seed=len(passes))
         passes.append(moves)
         for end in ("a", "b"):
             remaining = lookup(remaining, moves.toDF(end, f"new_{end}"), [end])
-        remaining = _undirected(remaining.select("new_a", "new_b"))
+        remaining = graph.advance(_undirected(remaining.select("new_a", "new_b")))
 
     labels = passes.pop()
     for moves in reversed(passes):

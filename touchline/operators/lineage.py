@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 
@@ -42,6 +43,24 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class LoopState:
+    """The state of an iteration, as a table written alternately to two folders of its own.
+
+    A checkpoint will not do here. It inherits the size estimate of its plan, joins multiply
+    estimates, and after some tens of steps the optimiser spends minutes on that one number.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        folder = new_workspace(spark, purpose)
+        self._paths = itertools.cycle([f"{folder}/even", f"{folder}/odd"])
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, which may be derived from the last one but from none before."""
+        path = next(self._paths)
+        rows.write.parquet(path, mode="overwrite")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def computed_once(*columns: Column | str) -> Column:
     """Select the named ``columns`` through a one-row generator.
 

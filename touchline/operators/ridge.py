@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.groups import MAX_TASK_ROWS, solve_by_size
 from touchline.operators.joins import lookup
-from touchline.operators.lineage import pin
+from touchline.operators.lineage import LoopState, pin
 from touchline.operators.ridge_in_task import (
     MAX_GRADIENT_STEPS,
     MAX_NEWTON_STEPS,
@@ -47,10 +47,11 @@ def _fit_across_tasks(rows: DataFrame, poisson: bool, penalty: float) -> DataFra
     """Newton's method for all large groups as one block-diagonal problem."""
     terms, observations = _number_terms(rows)
     fitted = terms.select("i", F.lit(0.0).alias("x"))
+    fits, predictions, solver = (LoopState(rows.sparkSession, "ridge") for _ in range(3))
     for _ in range(MAX_NEWTON_STEPS):
         curvature, slope = _newton_system(observations, fitted, poisson, penalty)
         # A linear fit is done after one exact step; rough steps are the cheaper way otherwise.
-        step = _solve(curvature, slope, precision=1e-2 if poisson else 1e-10)
+        step = _solve(curvature, slope, 1e-2 if poisson else 1e-10, solver)
         shifts = (
             lookup(observations.select("observation", F.inline("entries")), step, ["i"])
             .groupBy("observation")
@@ -58,11 +59,11 @@ def _fit_across_tasks(rows: DataFrame, poisson: bool, penalty: float) -> DataFra
         )
         share = safe_step(shifts.agg(F.max(F.abs("shift"))).first()[0]) if poisson else 1.0
         moved = (F.col("x") + share * F.col("step")).alias("x")
-        fitted = pin(fitted.join(step, "i").select("i", moved))
+        fitted = fits.advance(fitted.join(step, "i").select("i", moved))
         if not poisson or step.agg(F.max(F.abs("step"))).first()[0] <= TOLERANCE:
             return terms.join(fitted, "i").select("group", "term", F.col("x").alias("coefficient"))
         predicted = F.col("predicted") + share * F.col("shift")
-        observations = pin(
+        observations = predictions.advance(
             observations.join(shifts, "observation").withColumn("predicted", predicted).drop("shift")
         )
     raise ArithmeticError("the fit did not converge")
@@ -106,7 +107,7 @@ def _newton_system(
     )
 
 
-def _solve(matrix: DataFrame, target: DataFrame, precision: float) -> DataFrame:
+def _solve(matrix: DataFrame, target: DataFrame, precision: float, loop: LoopState) -> DataFrame:
     """The ``step`` per ``i`` that ``matrix`` maps to ``target``, by conjugate gradients.
 
     An iteration costs one join with the matrix and one aggregation to four numbers.
@@ -114,7 +115,7 @@ def _solve(matrix: DataFrame, target: DataFrame, precision: float) -> DataFrame:
     residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
     diagonal = F.col("diagonal")
     scales = matrix.where(F.col("i") == F.col("j")).select("i", F.col("value").alias("diagonal"))
-    state = pin(
+    state = loop.advance(
         target.toDF("i", "residual")
         .join(scales, "i")
         .withColumns({"step": F.lit(0.0), "direction": residual / diagonal})
@@ -126,7 +127,7 @@ def _solve(matrix: DataFrame, target: DataFrame, precision: float) -> DataFrame:
             .groupBy("i")
             .agg(F.sum(F.col("value") * direction).alias("product"))
         )
-        state = pin(state.join(products, "i"))
+        state = loop.advance(state.join(products, "i"))
         size, bend, overlap, pull = state.agg(
             F.sum(residual * residual / diagonal),
             F.sum(direction * product),

@@ -13,7 +13,7 @@ from touchline.functions.football import winner
 from touchline.operators.components import connected_components
 from touchline.operators.groups import MAX_TASK_ROWS, solve_by_size
 from touchline.operators.joins import lookup
-from touchline.operators.lineage import new_workspace, pin
+from touchline.operators.lineage import LoopState, new_workspace, pin
 from touchline.plans.ratings.elo_in_task import INITIAL_RATING, host_gain, rate_network
 from touchline.plans.ratings.networks import contests
 
@@ -48,10 +48,11 @@ def _rate_month_by_month(meetings: DataFrame) -> DataFrame:
     stored = spark.read.schema(meetings.schema).parquet(folder)
 
     teams = stored.select(F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
-    start = F.lit(INITIAL_RATING)
-    ratings = pin(teams.withColumns({"n_matches": F.lit(0), "rating": start, "peak_rating": start}))
+    start = {"n_matches": 0, "rating": INITIAL_RATING, "peak_rating": INITIAL_RATING}
+    loop = LoopState(spark, "elo")
+    ratings = loop.advance(teams.withColumns({name: F.lit(start[name]) for name in start}))
     for (month,) in sorted(stored.select("month").distinct().collect()):
-        ratings = pin(_after_month(ratings, stored.where(F.col("month") == month)))
+        ratings = loop.advance(_after_month(ratings, stored.where(F.col("month") == month)))
     return ratings
 
 

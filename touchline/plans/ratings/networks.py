@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.football import has_two_teams, is_decided
 from touchline.operators.components import connected_components
 from touchline.operators.joins import lookup
-from touchline.operators.lineage import pin
+from touchline.operators.lineage import LoopState, pin
 from touchline.plans.league.standings import sides
 
 DAMPING = 0.85
@@ -55,13 +55,14 @@ def win_graph_rank(matches: DataFrame) -> DataFrame:
     links = pin(lookup(rivals.where("lost > 0"), teams, ["team"]).select("team", "opponent", share))
     base = teams.select("team", F.lit(1 - DAMPING).alias("score"))
 
+    loop = LoopState(matches.sparkSession, "scores")
     scores, change, mean = teams.select("team", F.lit(1.0).alias("score")), 1.0, 1.0
     while change is not None and change > SCORE_TOLERANCE:
         earlier = scores.toDF("team", "earlier")
         for _ in range(STEPS_PER_CHECKPOINT):
             passed = lookup(links, scores, ["team"]).selectExpr("opponent", "share * score")
             scores = base.union(passed).groupBy("team").agg(F.sum("score").alias("score"))
-        compared = pin(scores.join(earlier, "team"))
+        compared = loop.advance(scores.join(earlier, "team"))
         change, mean = compared.selectExpr("max(abs(earlier / score - 1))", "avg(score)").first()
         scores = compared.drop("earlier")
     return teams.join(scores.withColumn("score", F.col("score") / (mean or 1.0)), "team")
