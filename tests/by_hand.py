@@ -61,7 +61,7 @@ def workbook_sheets(content: bytes) -> dict[str, tuple[list[str], dict[int, dict
 
 def csv_records(content: str) -> list[dict]:
     """The data records of a CSV file, read one character at a time."""
-    text = content.removeprefix("﻿") + "\n"
+    text = content.removeprefix("\ufeff") + "\n"
     records, fields, started, quoted, at = [], [""], False, False, 0
     while at < len(text):
         pair, character = text[at : at + 2], text[at]

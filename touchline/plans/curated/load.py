@@ -2,40 +2,56 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import lookup
 from touchline.operators.lineage import pin
 from touchline.plans.curated.tables import merge_into, with_winner
 from touchline.plans.lake.history import History
 from touchline.plans.lake.ingest import land_files
 from touchline.plans.lake.parsing import MATCH_MODEL, OFFER_MODEL
 from touchline.sources.dropped_files import list_files
-from touchline.sources.layouts import LAKE, MATCHES, REFUSED_BATCHES
+from touchline.sources.layouts import DELIVERIES, LAKE, MATCHES, REFUSED_BATCHES
 from touchline.sources.warehouse import Warehouse
 
 
-def load_files(warehouse: Warehouse, workbooks: DataFrame, price_lists: DataFrame) -> None:
+def load_files(warehouse: Warehouse, workbooks: DataFrame, price_lists: DataFrame) -> DataFrame:
     """Land files in the lake and merge them into the typed tables, which need not exist yet.
 
     The outcome is that of a refresh after each file, in order of ``modified_at`` and ``file_id``.
-    Files that land nothing are listed in ``DELIVERIES``. Those with a malformed document or a
-    repeated key stay in the lake, change nothing else and are listed in ``REFUSED_BATCHES``.
+    A file with a malformed document or a repeated key stays in the lake but changes nothing
+    else. Returns this load's ``unapplied_files``.
     """
-    change = warehouse.begin()
+    change, now = warehouse.begin(), datetime.now(UTC)
     for model, files in ((MATCH_MODEL, workbooks), (OFFER_MODEL, price_lists)):
-        is_new = F.col("id") > change.last_id(LAKE)
-        land_files(change, files, model.tag)
+        is_new = (F.col("load_year") == now.year) & (F.col("id") > change.last_id(LAKE))
+        land_files(change, files, model.tag, now)
         history = History.of(change.read(LAKE, where=is_new), model)
         change.append(REFUSED_BATCHES, history.refused)
         merge_into(change, model, pin(history.replay()))
     change.publish()
+    return unapplied_files(warehouse).where(F.col("loaded_at") == now)
 
 
-def load_folder(warehouse: Warehouse, folder: str) -> None:
+def load_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """``load_files`` for every xlsx and CSV file below ``folder``."""
-    spark = warehouse.spark
-    load_files(warehouse, list_files(spark, folder, "*.xlsx"), list_files(spark, folder, "*.csv"))
+    workbooks, price_lists = (list_files(warehouse.spark, folder, f"*.{x}") for x in ("xlsx", "csv"))
+    return load_files(warehouse, workbooks, price_lists)
+
+
+def unapplied_files(warehouse: Warehouse) -> DataFrame:
+    """Every delivered file that landed nothing or was refused, with its ``problem``."""
+    fault = F.when(F.col("n_malformed") > 0, "malformed").otherwise("repeated_key")
+    refusals = warehouse.read(REFUSED_BATCHES).select("id_file", fault.alias("fault")).distinct()
+    return (
+        lookup(warehouse.read(DELIVERIES), refusals, ["id_file"], "left")
+        .withColumn("problem", F.coalesce("problem", "fault"))
+        .where(F.col("problem").isNotNull())
+        .select("model", "file_id", "file_path", "loaded_at", "problem")
+    )
 
 
 def rebuild_matches(warehouse: Warehouse, lake: DataFrame | None = None) -> DataFrame:

@@ -122,8 +122,10 @@ def resolve_identities(sheet_rows: DataFrame, matches: DataFrame, offers: DataFr
         for trust, (source, rows) in enumerate(sources.items())
     )
     names = pin(first.union(second).union(third))
-    clubs = names.groupBy("club_id").agg(
-        F.min(F.struct("trust", -F.col("n_rows"), "name"))["name"].alias("club_name")
+    usage = names.groupBy("club_id", "trust", "name").agg(F.sum("n_rows").alias("n"))
+    all_capitals = F.col("name") == F.upper("name")
+    clubs = usage.groupBy("club_id").agg(
+        F.min(F.struct("trust", all_capitals, -F.col("n"), "name"))["name"].alias("club_name")
     )
     return lookup(names, clubs, ["club_id"]).select(
         "source", "name", "season", "club_id", "club_name", "method", "ambiguous", "n_rows"
