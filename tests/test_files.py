@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import builders, by_hand
 from tests.builders import START, frame
-from tests.support import assert_as_defined, bag, defined_rows, final_plan, rows_of, table_rows
+from tests.support import assert_as_defined, bag, defined_rows, final_plan, rows_of, settings, table_rows
 from touchline.plans.curated import queries as curated
 from touchline.plans.lake import ingest, queries
 from touchline.schemas import AMOUNTS, LEAGUE, MATCH_KEY, SCORES
@@ -135,8 +135,9 @@ def test_landing_twice_makes_new_batches_in_delivery_order(spark, warehouse, awk
     assert landed.orderBy("loaded_at", "id_file").collect() == by_delivery
 
 
-def test_decoding_needs_no_shuffle_and_csv_no_python(spark, given_dir):
-    workbooks = ingest.workbook_documents(read_table(spark, given_dir, "workbook_files"))
+def test_large_inputs_are_decoded_without_a_shuffle_and_csv_without_python(spark, given_dir):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        workbooks = ingest.workbook_documents(read_table(spark, given_dir, "workbook_files"))
     price_lists = ingest.price_list_documents(read_table(spark, given_dir, "offer_files"))
     assert "Exchange" not in final_plan(workbooks) + final_plan(price_lists)
     assert "Python" not in final_plan(price_lists)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests import builders, by_hand
 from tests.support import assert_as_defined, bag, defined_rows, rows_of
@@ -69,7 +69,6 @@ def stream_with_crashes(warehouse, awkward_dir, monkeypatch):
     ("definition", "source", "job", "table"),
     [
         ("stream_dedup_rows", "sheet_rows", deliveries.store_unique_rows, deliveries.UNIQUE_ROWS),
-        ("stream_upload_sessions", "sheet_rows", deliveries.track_upload_sessions, deliveries.UPLOAD_SESSIONS),
         ("stream_load_monitor", "lake_docs", lake.monitor_loads, lake.DAILY_LOADS),
         ("stream_standings", "sheet_rows", results.track_standings, results.LIVE_STANDINGS),
         ("stream_overdue_results", "sheet_rows", results.track_overdue_results, results.OVERDUE_RESULTS),
@@ -81,6 +80,11 @@ def test_job(stream_with_crashes, warehouse, awkward_dir, definition, source, jo
     assert_as_defined(warehouse.read(table), definition, awkward_dir)
 
 
+def test_upload_sessions(stream_with_crashes, warehouse, awkward_dir):
+    stream_with_crashes("sheet_rows", deliveries.track_upload_sessions)
+    assert_as_defined(deliveries.upload_sessions(warehouse), "stream_upload_sessions", awkward_dir)
+
+
 def test_break_even(spark, stream_with_crashes, warehouse, awkward_dir):
     offers = read_table(spark, awkward_dir, "team_offers")
     stream_with_crashes("league_matches", lambda *target: results.track_break_even(*target, offers))
@@ -110,6 +114,11 @@ def test_each_file_lands_once(spark, stream_with_crashes, warehouse, awkward_dir
     assert warehouse.read(DELIVERIES).count() == read_table(spark, awkward_dir, table).count()
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        stream_table(spark, tmp_path, "sheet_rows")
+
+
 def feed_rows(*rows):
     """Feed rows about one match on 30 January 2021, from id, time and final score."""
     day = builders.date_cell(date(2021, 1, 30))
@@ -132,10 +141,11 @@ def test_a_flag_is_raised_by_the_clock_changed_and_withdrawn(warehouse):
         assert [flag.status for flag in warehouse.read(results.OVERDUE_RESULTS).collect()] == statuses
 
 
-def test_a_late_row_joins_two_sessions(warehouse):
+def test_a_late_row_joins_two_sessions_across_months(warehouse):
     inbox = Inbox(warehouse, "sheet_rows", deliveries.track_upload_sessions)
-    first, middle, last = ((n, builders.START + n * deliveries.SESSION_GAP, None) for n in range(3))
+    midnight = datetime(2021, 2, 1, tzinfo=UTC)
+    first, middle, last = ((n, midnight + n * deliveries.SESSION_GAP, None) for n in (-1, 0, 1))
     for rows, sizes in (([first, last], [1, 1]), ([middle, first], [3])):
         inbox.deliver(feed_rows(*rows))
         inbox.run()
-        assert [row.n_rows for row in warehouse.read(deliveries.UPLOAD_SESSIONS).collect()] == sizes
+        assert [row.n_rows for row in deliveries.upload_sessions(warehouse).collect()] == sizes

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import DataType, StructField, StructType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -16,14 +16,13 @@ def to_document(cells: Column) -> Column:
     return F.to_json(cells, {"ignoreNullFields": "false"})
 
 
-def values_of(document: Column, keys: Sequence[str]) -> Column:
+def values_of(document: Column, keys: Sequence[str], kind: DataType) -> Column:
     """A struct of the document's values for the case-sensitive ``keys``, parsed in one pass.
 
-    Values are variants, which keep every digit of a JSON number; cast them to get text. Missing
-    keys and documents that are not objects give null.
+    Missing keys and documents that are not objects give null. Strings are twice as fast to read
+    as variants, but only variants keep a value's JSON type and every digit of a fraction.
     """
-    fields = StructType([StructField(key, VariantType()) for key in keys])
-    return F.from_json(document, fields, _STRICT_JSON)
+    return F.from_json(document, StructType([StructField(key, kind) for key in keys]), _STRICT_JSON)
 
 
 def entries_of(document: Column) -> Column:

@@ -17,7 +17,7 @@ BINS_PER_UNIT = 20
 
 
 def fit_classifier(
-    examples: DataFrame, features: Sequence[Column], label: Column, n_classes: int
+    examples: DataFrame, features: Sequence[Column], label: Column, n_classes: int, weight: Column
 ) -> list[Column]:
     """Learn ``label``, from 0 to ``n_classes - 1``, and return each class's probability.
 
@@ -27,7 +27,9 @@ def fit_classifier(
     """
     spark = examples.sparkSession
     binned = F.array(*(F.round(feature * BINS_PER_UNIT) / BINS_PER_UNIT for feature in features))
-    counts = examples.groupBy(binned.alias("bin"), label.cast("bigint").alias("label")).count()
+    counts = examples.groupBy(binned.alias("bin"), label.cast("bigint").alias("label")).agg(
+        F.sum(weight).alias("count")
+    )
     neutral = spark.range(0, n_classes, numPartitions=1).select(
         F.lit([0.0] * len(features)), "id", F.lit(1)
     )

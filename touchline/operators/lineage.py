@@ -61,6 +61,17 @@ class LoopState:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame, key: str, splits_per_core: int = 1) -> DataFrame:
+    """Deal a scan's rows out to all cores by ``key``, unless it has enough splits already.
+
+    This is for rows that cost far more to parse than to move. Large inputs are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= splits_per_core * cores:
+        return rows
+    return rows.repartition(cores, key)
+
+
 def computed_once(*columns: Column | str) -> Column:
     """Select the named ``columns`` through a one-row generator.
 

@@ -50,13 +50,9 @@ def upsert(
     offered = changes.select(*key, F.struct(*values).alias("_offered"))
     merged = [F.coalesce(F.col("_offered")[name], F.col(name)).alias(name) for name in values]
     kept = lookup(stored, offered, key, "left", nulls_match=nulls_match).select("id", *key, *merged)
-    found = lookup(
-        stored.select(*key), changes.select(*key), key, "left_semi", nulls_match=nulls_match
-    ).distinct()
-    inserted = lookup(changes, found, key, "left_anti", nulls_match=nulls_match).select(
-        F.lit(None).cast("bigint").alias("id"), *key, *values
-    )
-    return kept.unionByName(inserted)
+    keys = stored.select(*key).distinct()
+    inserted = lookup(changes, keys, key, "left_anti", nulls_match=nulls_match)
+    return kept.unionByName(inserted.select(*key, *values), allowMissingColumns=True)
 
 
 def describe_changes(before: DataFrame, after: DataFrame, values: Sequence[str]) -> DataFrame:

@@ -38,7 +38,7 @@ def _copy_of_both(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _loaded_from_files(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark, "load")
-    workbooks = read_for_parsing(spark, data_dir, "workbook_files")
+    workbooks = read_table(spark, data_dir, "workbook_files")
     load.load_files(warehouse, workbooks, read_table(spark, data_dir, "offer_files"))
     return warehouse
 

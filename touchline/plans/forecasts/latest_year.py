@@ -43,12 +43,14 @@ def match_outcomes(matches: DataFrame) -> DataFrame:
     """The probabilities of a home win, a draw and an away win in each match of the latest year."""
     fixtures = with_year(matches.where(has_two_teams()))
     year = _latest_year(fixtures)
-    rated = Strengths.up_to(fixtures, year).attach(fixtures, "home_team", "away_team")
+    strengths, teams = Strengths.up_to(fixtures, year), ("home_team", "away_team")
+    label = (F.array_position(F.lit(list(OUTCOMES)), winner()) - 1).alias("label")
+    past = fixtures.where(is_decided() & (F.col("year") < year)).groupBy("year", *teams, label).count()
     lead = Strengths.margin("home_team") - Strengths.margin("away_team")
-    label = F.array_position(F.lit(list(OUTCOMES)), winner()) - 1
-    examples = rated.where(is_decided() & (F.col("year") < year))
-    probabilities = fit_classifier(examples, [lead], label, len(OUTCOMES))
-    return rated.where(F.col("year") == year).select(
+    probabilities = fit_classifier(
+        strengths.attach(past, *teams), [lead], F.col("label"), len(OUTCOMES), F.col("count")
+    )
+    return strengths.attach(fixtures.where(F.col("year") == year), *teams).select(
         "id",
         *(p.alias(f"p_{outcome.lower()}") for outcome, p in zip(OUTCOMES, probabilities)),
         winner().alias("actual"),
@@ -136,7 +138,7 @@ def qualification_chances(matches: DataFrame, places: int = QUALIFYING_PLACES) -
     safety = (F.col("projected") - F.col("cutoff")) / doubt
     features = [F.least(F.greatest(safety, F.lit(-6.0)), F.lit(6.0)), F.log(F.col("n_teams") / places)]
     examples = table.where(contested & (F.col("year") < year))
-    _, chance = fit_classifier(examples, features, F.col("qualified"), 2)
+    _, chance = fit_classifier(examples, features, F.col("qualified"), 2, F.lit(1))
     return table.where(F.col("year") == year).select(
         "season",
         "team",

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, VariantType
 
 from touchline import schemas
 from touchline.functions import cells
@@ -39,7 +40,9 @@ ENVELOPE = ("id", "id_file", "timestamp_inserted", "model")
 
 def document_cells(documents: DataFrame, headers: dict[str, str], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, and each document's cells under ``headers`` as text columns."""
-    values = values_of(F.col("document"), list(headers.values()))
+    has_amounts = not headers.keys().isdisjoint(OFFER_HEADERS)
+    kind = VariantType() if has_amounts else StringType()
+    values = values_of(F.col("document"), list(headers.values()), kind)
     return documents.select(*keep, F.inline_outer(F.array(values)).alias(*headers)).select(
         *keep, *(F.col(name).cast("string") for name in headers)
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from touchline.functions.documents import entries_of, last_of_each_key, string_value, values_of
 from touchline.functions.instants import utc_day
@@ -105,7 +106,7 @@ def frequent_values(lake: DataFrame, share: float = 0.01) -> DataFrame:
     """
     fields = list(MATCH_HEADERS.values())
     parsed = lake.where(F.col("model") == LEAGUE).select(
-        computed_once(values_of(F.col("document"), fields).alias("cells"))
+        computed_once(values_of(F.col("document"), fields, VariantType()).alias("cells"))
     )
     cells = (
         F.struct(F.lit(name).alias("field"), string_value(F.col("cells")[name]).alias("text"))

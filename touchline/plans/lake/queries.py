@@ -21,7 +21,7 @@ from touchline.sources.warehouse import Warehouse
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every sheet of every workbook, as text under its header."""
-    rows = read_workbooks(read_for_parsing(spark, data_dir, "workbook_files"))
+    rows = read_workbooks(read_table(spark, data_dir, "workbook_files"))
     return rows.select("file_id", "sheet", "row_no", F.explode("cells").alias("header", "cell"))
 
 
@@ -49,7 +49,7 @@ def _landed_cells(files: DataFrame, model: str, headers: dict[str, str]) -> Data
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every workbook as a batch, and show the documents that the lake then holds."""
-    files = read_for_parsing(spark, data_dir, "workbook_files")
+    files = read_table(spark, data_dir, "workbook_files")
     landed = _landed_cells(files, LEAGUE, parsing.MATCH_HEADERS)
     return landed.select("file_id", "season", *landed.drop("file_id", "season").columns)
 
@@ -170,7 +170,7 @@ def duplicate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load would make of each dropped file."""
     return intake.intake_report(
-        read_for_parsing(spark, data_dir, "workbook_files"),
+        read_table(spark, data_dir, "workbook_files"),
         read_for_parsing(spark, data_dir, "offer_files"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.cells import null_if_token
-from touchline.operators.lineage import computed_once
+from touchline.operators.lineage import computed_once, spread
 from touchline.sources.xlsx import decode_workbooks
 
 FILE_COLUMNS = ("file_id", "file_path", "modified_at")
@@ -52,7 +52,7 @@ def read_workbooks(files: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     Row 1 is the header, and ``row_no`` counts as the sheet does. The problems are ``unreadable``,
     ``missing_columns`` (some sheet lacks a ``required`` header) and ``no_rows``.
     """
-    decoded = files.select(*FILE_COLUMNS, "content").mapInArrow(
+    decoded = spread(files.select(*FILE_COLUMNS, "content"), "file_id", splits_per_core=4).mapInArrow(
         partial(decode_workbooks, required=tuple(required)), _DECODED_WORKBOOK
     )
     cells = F.map_from_arrays("headers", F.transform("texts", null_if_token))

@@ -24,9 +24,9 @@ class FileSystem:
         """Whether anything is at ``path``."""
         return self._files.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        """Whether ``path`` is an existing folder."""
-        return self.exists(path) and self._files.getFileStatus(self._path(path)).isDirectory()
+    def is_file(self, path: str) -> bool:
+        """Whether ``path`` exists and is not a folder."""
+        return self.exists(path) and self._files.getFileStatus(self._path(path)).isFile()
 
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without the hidden ones that Spark ignores too."""

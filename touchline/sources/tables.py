@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
+from touchline.operators.lineage import spread
 from touchline.sources.filesystem import FileSystem
 
 SCHEMAS = {
@@ -39,16 +38,9 @@ def read_typed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows cost far more to parse than to move.
-
-    A table with fewer splits than there are cores is dealt out to all of them by its id. A
-    larger one is not shuffled.
-    """
+    """Read a table so that even a small one is parsed by all cores."""
     rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
+    return spread(rows, rows.columns[0])
 
 
 def stream_table(
@@ -62,7 +54,7 @@ def stream_table(
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     path = table_path(data_dir, name)
-    if FileSystem(spark, path).is_folder(path):
-        return reader.parquet(path)
-    # The file source takes folders and patterns only, so a lone file is named by a pattern.
-    return reader.parquet(re.sub(r"(.)$", r"[\1]", path))
+    if FileSystem(spark, path).is_file(path):
+        # The file source takes folders and patterns only, so a lone file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)

@@ -145,8 +145,6 @@ class Change:
         Range partitioning gives files of even size that each cover a narrow range of keys. The
         row's hash comes last in the range, so that even one key can span many files.
         """
-        if partitions is not None and not partitions:
-            return
         layout = [*table.partitions, *table.cluster_by]
         clustered = (
             _with_folder_columns(table, rows)
@@ -188,6 +186,11 @@ class Change:
         return ["/".join(levels) for levels in found]
 
 
+def periods_in(partition: str) -> list[int]:
+    """The numbers in a partition's name, such as 2023 in ``season_year=2023``."""
+    return [int(level.partition("=")[2]) for level in partition.split("/")]
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"
 

@@ -3,101 +3,134 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.functions.instants import utc_day
 from touchline.operators.joins import lookup
 from touchline.operators.lineage import pin
 from touchline.schemas import SHEET_ROWS
-from touchline.sources.warehouse import Change, Table, Warehouse
-from touchline.streaming.runner import merge_summaries, start_job
+from touchline.sources.layouts import month_folder
+from touchline.sources.warehouse import Change, Table, Warehouse, periods_in
+from touchline.streaming.runner import start_job
 
 SESSION_GAP = timedelta(minutes=30)
-WORKBOOK_SHARDS = 16
 
 _GAP_MICROS = SESSION_GAP // timedelta(microseconds=1)
-_BY_WORKBOOK = {"shard": lambda: F.pmod(F.xxhash64("workbook"), F.lit(WORKBOOK_SHARDS))}
-_SLOT_KEY = ("workbook", "slot", "sheet")
-
-UNIQUE_ROWS = Table("unique_rows", SHEET_ROWS)
-UPLOAD_SLOTS = Table(
-    "upload_slots",
-    "workbook string, slot bigint, sheet string, first_received timestamp, "
-    "last_received timestamp, n_rows bigint",
-    partitions=_BY_WORKBOOK,
-    cluster_by=_SLOT_KEY,
-)
-UPLOAD_SESSIONS = Table(
-    "upload_sessions",
-    "workbook string, first_received timestamp, last_received timestamp, n_rows bigint, "
-    "n_sheets bigint",
-    partitions=_BY_WORKBOOK,
-    cluster_by=("workbook", "first_received"),
+_SESSION_KEY = ("workbook", "first_received", "last_received")
+
+
+def _month(instant: str, shift_micros: int = 0) -> Column:
+    return month_folder(utc_day(F.timestamp_micros(F.unix_micros(instant) + shift_micros)))
+
+
+_BY_RECEIPT = {"received_month": partial(_month, "received_at")}
+
+UNIQUE_ROWS = Table("unique_rows", SHEET_ROWS, _BY_RECEIPT, ("row_id",))
+COUNTED_ROWS = Table("counted_rows", "row_id bigint, received_at timestamp", _BY_RECEIPT, ("row_id",))
+SESSION_SHEETS = Table(
+    "session_sheets",
+    "workbook string, first_received timestamp, last_received timestamp, sheet string, n_rows bigint",
+    {"first_month": partial(_month, "first_received"), "last_month": partial(_month, "last_received")},
+    _SESSION_KEY,
 )
 
 
+def _append_unseen(change: Change, batch: DataFrame, table: Table) -> DataFrame:
+    """Append one copy of each row whose id is not yet in ``table``, and return these rows.
+
+    A redelivery keeps its ``received_at``, so only the batch's own months are searched. Unlike a
+    streaming ``dropDuplicates``, this needs no ever-growing state, and it removes copies before
+    they are shuffled.
+    """
+    rows = pin(batch.dropDuplicates(["row_id"]))
+    stored = change.read(table, table.partitions_of(rows)).select("row_id")
+    unseen = pin(rows.join(stored.join(rows, "row_id", "left_semi"), "row_id", "left_anti"))
+    change.append(table, unseen.withColumn("month", _month("received_at")).hint("rebalance", "month"))
+    return unseen
+
+
 def store_unique_rows(
     warehouse: Warehouse, sheet_rows: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each ``row_id`` to ``UNIQUE_ROWS`` once, however late it is delivered again."""
+    apply = partial(_append_unseen, table=UNIQUE_ROWS)
+    return start_job(warehouse, "unique_rows", sheet_rows, apply, every)
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        change.append(UNIQUE_ROWS, batch)
 
-    return start_job(warehouse, "unique_rows", sheet_rows.dropDuplicates(["row_id"]), apply, every)
+def _slot(instant: str) -> Column:
+    """A stretch of time as long as the gap, so that all rows within it are in one session."""
+    micros = F.unix_micros(instant)
+    return (micros - F.pmod(micros, F.lit(_GAP_MICROS))).alias("slot")
 
 
-def sessions_from_slots(slots: DataFrame) -> DataFrame:
-    """Join each workbook's time slots into sessions wherever the gap is at most ``SESSION_GAP``.
+def _join_sessions(pieces: DataFrame) -> DataFrame:
+    """Merge the spans of each workbook that overlap or lie within ``SESSION_GAP`` of each other.
 
-    A slot is as long as the gap, so its rows are always in one session, and the clock bounds a
-    workbook's window however many rows it sends.
+    Spans are reduced to slots first, so the clock bounds a workbook's window however many rows
+    and sheets it sends.
     """
-    first, last = F.min("first_received"), F.max("last_received")
-    spans = slots.groupBy("workbook", "slot").agg(first.alias("first"), last.alias("last"))
+    slotted = pieces.select("*", _slot("first_received"))
+    spans = slotted.groupBy("workbook", "slot").agg(
+        F.min("first_received").alias("first"), F.max("last_received").alias("last")
+    )
     in_time = Window.partitionBy("workbook").orderBy("slot")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
-    sessions = spans.withColumn("starts", pause > _GAP_MICROS).select(
-        "workbook", "slot", F.count_if("starts").over(in_time).alias("session")
+    busy_until = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    session = Window.partitionBy("workbook", "session")
+    sessions = (
+        spans.withColumn("starts", F.unix_micros("first") - F.unix_micros(busy_until) > _GAP_MICROS)
+        .withColumn("session", F.count_if("starts").over(in_time))
+        .select(
+            "workbook",
+            "slot",
+            F.min("first").over(session).alias("first_received"),
+            F.max("last").over(session).alias("last_received"),
+        )
     )
+    sheets = slotted.drop("first_received", "last_received")
     return (
-        lookup(slots, sessions, ["workbook", "slot"])
-        .groupBy("workbook", "session")
-        .agg(
-            first.alias("first_received"),
-            last.alias("last_received"),
-            F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("sheet").alias("n_sheets"),
-        )
+        lookup(sheets, sessions, ["workbook", "slot"])
+        .groupBy(*_SESSION_KEY, "sheet")
+        .agg(F.sum("n_rows").alias("n_rows"))
     )
 
 
 def _update_sessions(change: Change, batch: DataFrame) -> None:
-    received = F.col("received_at")
-    micros = F.unix_micros(received)
-    singles = batch.withColumns(
-        {
-            "slot": micros - F.pmod(micros, F.lit(_GAP_MICROS)),
-            "first_received": received,
-            "last_received": received,
-            "n_rows": F.lit(1),
-        }
+    rows = _append_unseen(
+        change, batch.select("row_id", "received_at", "workbook", "sheet"), COUNTED_ROWS
+    )
+    arrived = rows.groupBy("workbook", "sheet", _slot("received_at")).agg(
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+        F.count("*").alias("n_rows"),
     )
-    merged = [
-        F.min("first_received").alias("first_received"),
-        F.max("last_received").alias("last_received"),
-        F.sum("n_rows").alias("n_rows"),
-    ]
-    slots = pin(singles.groupBy(*_SLOT_KEY).agg(*merged))
-    touched = merge_summaries(change, UPLOAD_SLOTS, slots, _SLOT_KEY, merged)
-    change.replace(UPLOAD_SESSIONS, sessions_from_slots(change.read(UPLOAD_SLOTS, touched)), touched)
+    reach = F.array(_month("received_at", -_GAP_MICROS), _month("received_at", _GAP_MICROS))
+    months = [month for (month,) in rows.select(F.explode(reach)).distinct().collect()]
+    if not months:
+        return
+    within_reach = []
+    for partition in change.folders(SESSION_SHEETS):
+        first, last = periods_in(partition)
+        if any(first <= month <= last for month in months):
+            within_reach.append(partition)
+    pieces = change.read(SESSION_SHEETS, within_reach).unionByName(arrived.drop("slot"))
+    change.replace(SESSION_SHEETS, _join_sessions(pieces), within_reach)
 
 
 def track_upload_sessions(
     warehouse: Warehouse, sheet_rows: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``UPLOAD_SESSIONS`` current; a late row can join two sessions into one."""
-    rows = sheet_rows.select("row_id", "received_at", "workbook", "sheet").dropDuplicates(["row_id"])
-    return start_job(warehouse, "upload_sessions", rows, _update_sessions, every)
+    """Keep ``upload_sessions`` current; a late row can join two sessions into one."""
+    return start_job(warehouse, "upload_sessions", sheet_rows, _update_sessions, every)
+
+
+def upload_sessions(warehouse: Warehouse) -> DataFrame:
+    """The sessions found so far, with their numbers of rows and of sheets."""
+    return (
+        warehouse.read(SESSION_SHEETS)
+        .groupBy(*_SESSION_KEY)
+        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_sheets"))
+    )

@@ -30,7 +30,7 @@ def stream_dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in which each workbook's rows arrived."""
     feed = stream_table(spark, data_dir, "sheet_rows")
-    return _run(deliveries.track_upload_sessions, feed).read(deliveries.UPLOAD_SESSIONS)
+    return deliveries.upload_sessions(_run(deliveries.track_upload_sessions, feed))
 
 
 def stream_upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from touchline.plans.league.standings import TALLIES, sides, standings_from_tall
 from touchline.plans.sponsorship.returns import current_offers, with_profit
 from touchline.schemas import AMOUNTS, FINAL_SCORES, MATCH_KEY, MATCH_KEY_TYPES, STANDINGS
 from touchline.sources.layouts import BY_MATCH_MONTH, BY_SEASON_YEAR, month_folder
-from touchline.sources.warehouse import Change, Table, Warehouse
+from touchline.sources.warehouse import Change, Table, Warehouse, periods_in
 from touchline.streaming.runner import merge_summaries, start_job
 
 # A result is due this many days after 00:00 UTC on the day of the match.
@@ -120,7 +120,7 @@ def _update_overdue(change: Change, batch: DataFrame) -> None:
     months.update(
         folder
         for folder in change.folders(FIXTURE_REPORTS)
-        if due_months[0] <= int(folder.partition("=")[2]) <= due_months[1]
+        if due_months[0] <= periods_in(folder)[0] <= due_months[1]
     )
 
     now = F.timestamp_micros(F.lit(change.marks[_CLOCK]).cast("bigint"))

@@ -2,35 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.sources.warehouse import Change, Table, Warehouse
 
-# State that never expires belongs on disk rather than on the executors' heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB while a query starts, which is when it copies the session's settings."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
 
 def start_job(
     warehouse: Warehouse,
@@ -49,8 +27,6 @@ def start_job(
     def process(batch: DataFrame, batch_id: int) -> None:
         change = warehouse.begin()
         if batch_id <= change.marks.get(name, -1):
-            # Spark commits its own state, if there is any, only when the batch is read.
-            batch.write.format("noop").mode("append").save()
             return
         apply(change, batch)
         change.marks[name] = batch_id
@@ -60,8 +36,7 @@ def start_job(
         "checkpointLocation", f"{warehouse.root}/_streams/{name}"
     )
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with _state_on_disk(stream.sparkSession):
-        return writer.trigger(**trigger).start()
+    return writer.trigger(**trigger).start()
 
 
 def merge_summaries(
