@@ -51,7 +51,9 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
 
 
 def _relationships(*links: tuple[str, str, str]) -> str:
-    entries = (f'<Relationship Id="{i}" Type="{_LINKS}/{kind}" Target="{to}"/>' for i, kind, to in links)
+    entries = (
+        f'<Relationship Id="{i}" Type="{_LINKS}/{kind}" Target="{to}"/>' for i, kind, to in links
+    )
     space = "http://schemas.openxmlformats.org/package/2006/relationships"
     return f'<Relationships xmlns="{space}">{"".join(entries)}</Relationships>'
 
@@ -122,7 +124,7 @@ class _Awkward:
 
     TEAMS = ["Alba", "alba", "Alba ", "Brae", "Cove", "Dale", "Eyot", "Fell", "Glen", "Holm", ""]
     # The last two sort differently by code point and by UTF-16 unit.
-    ODD_TEAMS = ['Quo"te, FC', "Peña", "\uff21", "\U0001f600"]
+    ODD_TEAMS = ['Quo"te,\r\n FC', "Peña", "\uff21", "\U0001f600"]
     SEASONS = ["2017", "2018-19 A", "2019-20 A", "2021-22 A", "2022-23 A", "2022-23 É, 100%"]
     ODD_SEASONS = ["2023-24 ", "2023-24 Cup", "Cup's", "\u0662\u0660\u0662\u0663", ""]
 
@@ -151,7 +153,9 @@ class _Awkward:
     def match_cells(self, faults: float) -> list:
         def score() -> str | None:
             text = f"{self.random.randrange(3)}-{self.random.randrange(3)}"
-            sound = self.pick([text, text, text, None, None, f" {text[0]} - +1 ", f"{text}-awarded"])
+            sound = self.pick(
+                [text, text, text, None, None, f" {text[0]} - +1 ", f"{text}-awarded"]
+            )
             return self.rarely(["P-P", "3", "1-", "-1-2", "1.0-2", "9999999999-0"], sound, faults)
 
         def team() -> str | None:
@@ -178,7 +182,9 @@ class _Awkward:
 
         rows = []
         for n in range(900):
-            teams = [self.rarely([None, None, *self.ODD_TEAMS], self.team(), 0.15) for _ in range(2)]
+            teams = [
+                self.rarely([None, None, *self.ODD_TEAMS], self.team(), 0.15) for _ in range(2)
+            ]
             day = self.rarely([None], self.day(self.pick([3, 90])))
             scores = self.rarely([[None] * 4], [goals() for _ in range(4)], 0.15)
             row = (self.season(), day, *teams, *scores)
@@ -205,7 +211,9 @@ class _Awkward:
         batches = []
         for n in range(90):
             cells = [self.match_cells(0.005) for _ in range(self.random.randrange(1, 14))]
-            documents = [self.rarely(strange, match_document(self.season(), c), 0.01) for c in cells]
+            documents = [
+                self.rarely(strange, match_document(self.season(), c), 0.01) for c in cells
+            ]
             model = self.rarely([None, "league", "LEAGUE "], "LEAGUE")
             batches.append((model, f"b{n}", self.rarely([START], self.moment(), 0.2), documents))
         for n in range(40):
@@ -217,7 +225,9 @@ class _Awkward:
 
         end = START + timedelta(days=9)
         newest = [
-            match_document(season, [date_cell(START), f"{home} (1)", *self.match_cells(0)[2:4], away])
+            match_document(
+                season, [date_cell(START), f"{home} (1)", *self.match_cells(0)[2:4], away]
+            )
             for season in ("2023-24", "2017", "Brand new")
             for home in ("Hub", *self.TEAMS[3:8])
             for away in ("Hub (1)", "Brae (2)", None)
@@ -240,7 +250,9 @@ class _Awkward:
             cells[1] = self.rarely(["Pen\u0303a\u00a0(1)", "Oil\ufb01eld (2)"], cells[1], 0.03)
             sender = self.pick(["a.xlsx", "a.xlsx", "A.xlsx", "b.xlsx"])
             notes = self.pick([None, "n/a", ' "said" \n so '])
-            rows.append((n, self.moment(), sender, self.rarely(["NA"], self.season()), "1", *cells, notes))
+            rows.append(
+                (n, self.moment(), sender, self.rarely(["NA"], self.season()), "1", *cells, notes)
+            )
         rows += self.random.choices(rows, k=60)
         return self.random.sample(rows, len(rows))
 

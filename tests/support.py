@@ -64,7 +64,9 @@ def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     def exact_part(row: tuple) -> str:
         return repr([value for value in row if not isinstance(value, float)])
 
-    for row, other in zip(sorted(rows, key=exact_part), sorted(wanted, key=exact_part), strict=True):
+    for row, other in zip(
+        sorted(rows, key=exact_part), sorted(wanted, key=exact_part), strict=True
+    ):
         for a, b in zip(row, other):
             close = isinstance(a, float) and b is not None and math.isclose(a, b, abs_tol=1e-9)
             assert a == b or close, (row, other)

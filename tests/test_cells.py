@@ -83,7 +83,9 @@ def test_rule(spark, name):
 
 
 def test_folding_agrees_with_unicode_on_every_assigned_character(spark):
-    characters = [c for c in map(chr, range(0x30000)) if unicodedata.category(c) not in ("Cn", "Cs")]
+    characters = [
+        c for c in map(chr, range(0x30000)) if unicodedata.category(c) not in ("Cn", "Cs")
+    ]
     texts = frame(spark, "text string", [(f"a{c}",) for c in characters])
     folded = texts.select("text", folding.fold_ascii(F.col("text"))).collect()
     assert [text for text, found in folded if found != by_hand.fold(text)] == []
@@ -124,7 +126,9 @@ def test_json_subtleties(spark):
 def test_the_last_of_a_repeated_key_is_profiled(spark):
     documents = ['{"a": "long text", "b": 1, "a": null}', '{"a": 2, "\\u0061": "é"}', "[]"]
     profile = key_profile(lake_of(spark, None, documents)).drop("first_seen", "last_seen")
-    assert sorted(profile.drop("model").collect()) == [("a", 2, 1, 1, 0, 1), ("b", 1, 2, 0, 1, None)]
+    assert sorted(profile.drop("model").collect()) == [
+        ("a", 2, 1, 1, 0, 1), ("b", 1, 2, 0, 1, None)
+    ]
 
 
 def test_filters_on_parsed_values_do_not_parse_again(spark):

@@ -28,9 +28,13 @@ def test_cut_folded_mistyped_and_colliding_names(spark):
         ("2015 South 2", "Orvadal", "ster Lundvik"),
         ("2022 Open", "Orvadal", "Kestrel Town"),
     ]
-    offered = ["ST. ORVADAL\t", "Pena Brissamar", "Alt-Kestrel Town", "Unheard Of FC", "Alt-Orvadal", None]
+    offered = [
+        "ST. ORVADAL\t", "Pena Brissamar", "Alt-Kestrel Town", "Unheard Of FC", "Alt-Orvadal", None
+    ]
     names = resolve_identities(
-        frame(spark, "sheet_rows", [(1, START, "w", s, "", "", a, "", "", b, "") for s, a, b in cells]),
+        frame(
+            spark, "sheet_rows", [(1, START, "w", s, "", "", a, "", "", b, "") for s, a, b in cells]
+        ),
         frame(spark, "league_matches", [(1, s, None, a, b, 0, 0, 0, 0) for s, a, b in stored]),
         frame(spark, "team_offers", [(n, name, None, None) for n, name in enumerate(offered)]),
     )
@@ -87,9 +91,13 @@ def test_slips_seen_in_the_lake_are_found_in_other_results(spark, slip, misrepor
         matches.append((n, "2020", date(2020, 9, 5), f"T{host}", f"T{guest}", 0, 0, *shown))
         wrong |= {n} if shown != true else set()
         for load, (home, away) in enumerate([misreport(*true) if n % 10 == 5 else true, true]):
-            cells = ["(Sat) 7 Sep 2019 (W36)", f"T{host} ()", f"{home}-{away}", None, f"T{guest} ()"]
+            cells = [
+                "(Sat) 7 Sep 2019 (W36)", f"T{host} ()", f"{home}-{away}", None, f"T{guest} ()"
+            ]
             document = builders.match_document("2019", cells)
-            documents.append((2 * n + load, f"b{load}", document, START + timedelta(load), "LEAGUE"))
+            documents.append(
+                (2 * n + load, f"b{load}", document, START + timedelta(load), "LEAGUE")
+            )
     tables = frame(spark, "league_matches", matches), frame(spark, "lake_docs", documents)
     scored = suspicious_results(*tables).toPandas()
     is_wrong, p = scored.id.isin(wrong).to_numpy(), scored.p_misreported.to_numpy()

@@ -58,7 +58,9 @@ def test_frequent_values(spark, data_dir):
 def test_a_value_at_the_threshold_is_found_among_far_more_than_the_sketch_holds(spark):
     values = ["just enough"] * 600 + ["too rare"] * 299 + [str(n) for n in range(59_101)]
     documents = [json.dumps({"FT": value}) for value in values]
-    rows = frame(spark, "lake_docs", [(n, "b", d, START, "LEAGUE") for n, d in enumerate(documents)])
+    rows = frame(
+        spark, "lake_docs", [(n, "b", d, START, "LEAGUE") for n, d in enumerate(documents)]
+    )
     assert_frequent_values(profile.frequent_values(rows.repartition(3, "id")), documents)
 
 
@@ -69,11 +71,15 @@ def test_profit_quantiles(spark, data_dir):
         if row["net_profit"] is not None and years[row["season"]] is not None:
             values[years[row["season"]]].append(row["net_profit"])
     rows = sorted(sponsorship.approx_profit_quantiles(spark, data_dir).collect())
-    assert [row[:2] for row in rows] == [(y, pct) for y in sorted(values) for pct in risk.PERCENTILES]
+    assert [row[:2] for row in rows] == [
+        (y, pct) for y in sorted(values) for pct in risk.PERCENTILES
+    ]
     assert rows == sorted(rows, key=lambda row: (row.season_year, row.net_profit))
     for year, pct, n, net_profit in rows:
         ascending = sorted(values[year])
-        places = range(bisect_left(ascending, net_profit) + 1, bisect_right(ascending, net_profit) + 1)
+        places = range(
+            bisect_left(ascending, net_profit) + 1, bisect_right(ascending, net_profit) + 1
+        )
         assert n == len(ascending)
         assert any(abs(place - n * pct / 100) <= 0.01 * n + 1 for place in places)
 

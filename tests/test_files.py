@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from tests import builders, by_hand
 from tests.builders import START, frame
-from tests.support import assert_as_defined, bag, defined_rows, final_plan, rows_of, settings, table_rows
+from tests.support import (
+    assert_as_defined,
+    bag,
+    defined_rows,
+    final_plan,
+    rows_of,
+    settings,
+    table_rows,
+)
 from touchline.plans.curated import queries as curated
 from touchline.plans.lake import ingest, queries
 from touchline.schemas import AMOUNTS, LEAGUE, MATCH_KEY, SCORES
@@ -80,7 +88,9 @@ def test_workbook_cell_kinds(spark):
         '<row><c r="AA8" t="e"><v>#N/A</v></c></row>'
         '<row r="20"><c r="AA20" s="1"/></row>'
     )
-    rows = read_workbooks(files(spark, "workbook_files", [builders.workbook({"S": sheet}, strings)]))
+    rows = read_workbooks(
+        files(spark, "workbook_files", [builders.workbook({"S": sheet}, strings)])
+    )
     cells = {row.row_no: row.cells for row in rows.collect()}
     texts = [" Peña ", None, "3", "1000", "2.50", "007", None]
     assert cells == {n: {"Name": text} for n, text in enumerate(texts, 2)}
@@ -101,7 +111,11 @@ def test_a_damaged_sheet_spoils_its_workbook_and_no_other(spark, damage):
 @pytest.mark.parametrize(
     ("query", "table", "headers"),
     [
-        (queries.ingest_workbooks, "workbook_files", ["season", "Date", "Team 1", "Team 2", "HT", "FT"]),
+        (
+            queries.ingest_workbooks,
+            "workbook_files",
+            ["season", "Date", "Team 1", "Team 2", "HT", "FT"],
+        ),
         (queries.ingest_offer_files, "offer_files", builders.OFFER_HEADER),
     ],
 )

@@ -73,12 +73,16 @@ def test_lookup_splits_a_hot_key_between_two_aggregations(spark, skewed, how):
 
 
 @pytest.mark.parametrize(
-    ("nulls_match", "null_key_rows"), [(False, [(4, None, 1, 1), (None, None, 5, None)]), (True, [(4, None, 5, 1)])]
+    ("nulls_match", "null_key_rows"), [
+        (False, [(4, None, 1, 1), (None, None, 5, None)]), (True, [(4, None, 5, 1)])
+    ]
 )
 def test_upsert(spark, nulls_match, null_key_rows):
     rows = [(1, "twice", 1, 1), (2, "twice", 2, 2), (3, "absent", 3, 3), (4, None, 1, 1)]
     stored = frame(spark, "id bigint, key string, a int, b int", rows)
-    changes = frame(spark, "key string, a int, b int", [("twice", None, 9), ("new", 7, None), (None, 5, None)])
+    changes = frame(
+        spark, "key string, a int, b int", [("twice", None, 9), ("new", 7, None), (None, 5, None)]
+    )
     merged = upsert(stored, changes, ["key"], ["a", "b"], nulls_match=nulls_match)
     keyed = [(1, "twice", 1, 9), (2, "twice", 2, 9), (3, "absent", 3, 3), (None, "new", 7, None)]
     assert rows_of(merged) == bag(keyed + null_key_rows)

@@ -21,7 +21,9 @@ def test_standings_take_one_narrow_scan_and_one_shuffle(spark, given_dir):
 
 def test_the_table_function_pushes_its_label_into_the_scan(spark, given_dir):
     league.season_standings(spark, given_dir)
-    assert "EqualTo(season,2023-24)" in final_plan(spark.sql("SELECT * FROM season_table('2023-24')"))
+    assert "EqualTo(season,2023-24)" in final_plan(
+        spark.sql("SELECT * FROM season_table('2023-24')")
+    )
 
 
 def test_best_investment_reads_the_matches_once_and_is_sorted(spark, cluster_like, given_dir):

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.support import bag, rows_of
-from touchline.plans.ratings import elo, queries, season_models
+from touchline.plans.ratings import elo, networks, queries, season_models
 from touchline.sources.tables import read_table
 
 
 def contests(matches):
     """Season, day, host, guest and both scores of the decided matches between two teams."""
-    columns = ["season", "match_date", "home_team", "away_team", "final_score_home", "final_score_away"]
+    columns = [
+        "season", "match_date", "home_team", "away_team", "final_score_home", "final_score_away"
+    ]
     rows = matches.select(*columns).collect()
     return [tuple(row) for row in rows if None not in row[2:] and row[2] != row[3]]
 
@@ -113,7 +115,9 @@ def test_rating(spark, data_dir, query, by_hand, n_keys):
         (season_models.goal_rate_model, goal_rates_by_hand, 2),
     ],
 )
-def test_groups_too_large_for_one_task_get_the_same_ratings(spark, awkward_dir, rate, by_hand, n_keys):
+def test_groups_too_large_for_one_task_get_the_same_ratings(
+    spark, awkward_dir, rate, by_hand, n_keys
+):
     apart = frame(spark, "league_matches", [(-99, "Isles", date(2020, 1, 1), "X", "Y", 0, 0, 2, 1)])
     matches = read_table(spark, awkward_dir, "league_matches").union(apart)
     assert_close(rate(matches, max_task_rows=40), by_hand(matches), n_keys)
@@ -121,12 +125,14 @@ def test_groups_too_large_for_one_task_get_the_same_ratings(spark, awkward_dir,
 
 def test_goal_rates_converge_despite_an_absurd_score(spark, awkward_dir):
     absurd = F.when(F.col("id") < 0, 100_000).otherwise(F.col("final_score_home"))
-    matches = read_table(spark, awkward_dir, "league_matches").withColumn("final_score_home", absurd)
+    matches = read_table(spark, awkward_dir, "league_matches").withColumn(
+        "final_score_home", absurd
+    )
     assert_close(season_models.goal_rate_model(matches), goal_rates_by_hand(matches), 2)
 
 
-def test_win_graph_rank(spark, data_dir):
-    rows = contests(read_table(spark, data_dir, "league_matches"))
+def page_rank_by_hand(matches):
+    rows = contests(matches)
     teams = team_numbers(rows)
     beat = np.zeros((len(teams), len(teams)))
     for _, _, host, guest, home, away in rows:
@@ -135,10 +141,21 @@ def test_win_graph_rank(spark, data_dir):
     passes = np.where(beat.sum(axis=0) > 0, beat, 1.0)
     system = np.eye(len(teams)) - 0.85 * passes / passes.sum(axis=0)
     score = np.linalg.solve(system, np.full(len(teams), 0.15))
-    expected = {(team,): [beat[n].sum(), beat[:, n].sum(), score[n]] for team, n in teams.items()}
+    return {(team,): [beat[n].sum(), beat[:, n].sum(), score[n]] for team, n in teams.items()}
+
+
+def test_win_graph_rank(spark, data_dir):
+    expected = page_rank_by_hand(read_table(spark, data_dir, "league_matches"))
     assert_close(queries.win_graph_rank(spark, data_dir), expected, 1)
 
 
+def test_win_graph_rank_of_a_long_chain_into_a_ring(spark):
+    wins = [(n + 1, n) for n in range(150)] + [(113, 150)]
+    rows = [(1, "2020", None, f"T{host}", f"T{guest}", 0, 0, 1, 0) for host, guest in wins]
+    matches = frame(spark, "league_matches", rows)
+    assert_close(networks.win_graph_rank(matches), page_rank_by_hand(matches), 1)
+
+
 def test_team_networks(spark, data_dir):
     rows = contests(read_table(spark, data_dir, "league_matches"))
     network = {team: frozenset([team]) for team in team_numbers(rows)}

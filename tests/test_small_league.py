@@ -77,7 +77,9 @@ def land(warehouse, matches=(), offers=(), season="2020-21"):
         "INVEST": [(builders.offer_document(cells),) for cells in offers],
     }
     for model, rows in batches.items():
-        append_batch(change, frame(warehouse.spark, "document string", rows), model, None, loaded_at)
+        append_batch(
+            change, frame(warehouse.spark, "document string", rows), model, None, loaded_at
+        )
     change.publish()
 
 
@@ -169,7 +171,9 @@ def test_an_unknown_profit_is_picked_first(league):
 
 def test_sql_sees_a_refresh_only_once_it_is_published(spark, league):
     def points():
-        return spark.sql("SELECT sum(total_points) FROM season_table(:s)", {"s": "2020-21"}).first()[0]
+        return spark.sql(
+            "SELECT sum(total_points) FROM season_table(:s)", {"s": "2020-21"}
+        ).first()[0]
 
     tables.serve(league)
     land(league, [LATE_RESULT])
@@ -183,7 +187,9 @@ def test_sql_sees_a_refresh_only_once_it_is_published(spark, league):
 def test_a_second_load_keeps_the_tables_and_reports_bad_files(league, tmp_path):
     folder = tmp_path / "second drop"
     folder.mkdir()
-    (folder / "late.xlsx").write_bytes(builders.workbook({"2020-21": [SHEETS["2020-21"][0], LATE_RESULT]}))
+    (folder / "late.xlsx").write_bytes(
+        builders.workbook({"2020-21": [SHEETS["2020-21"][0], LATE_RESULT]})
+    )
     (folder / "broken.xlsx").write_bytes(b"no workbook")
     (folder / "vague.csv").write_text(builders.price_list([["Sur UD", "on request", "1"]]))
     problems = {Path(r.file_path).name: r.problem for r in load_folder(league, folder).collect()}

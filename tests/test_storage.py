@@ -6,9 +6,9 @@ import csv
 from collections import Counter
 from datetime import date
 from pathlib import Path
-from urllib.parse import unquote
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.builders import frame
@@ -81,7 +81,9 @@ def test_compaction_changes_files_but_no_row(spark, fragmented, awkward_dir):
 def test_a_compaction_that_loses_rows_is_not_published(fragmented, monkeypatch):
     replace, version = Change.replace, fragmented.version()
     monkeypatch.setattr(
-        Change, "replace", lambda self, table, rows, parts: replace(self, table, rows.limit(9), parts)
+        Change, "replace", lambda self, table, rows, parts: replace(
+            self, table, rows.limit(9), parts
+        )
     )
     with pytest.raises(CompactionError):
         compact(fragmented)
@@ -131,6 +133,19 @@ def test_exporting_twice_leaves_one_export(spark, matches, tmp_path, label):
     assert rows_of(export.read_export(spark, path)) == rows_of(serving.season_table(matches, label))
     (part,) = Path(path).glob("part-*.csv")
     assert part.read_text().splitlines()[0].split(",") == STANDINGS.columns
+    assert len(list(tmp_path.glob("_superseded/*/*/part-*.csv"))) == 1
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, matches, tmp_path):
+    path = export.export_season(matches, "2017", tmp_path)
+    failing = matches.withColumn(
+        "final_score_home", F.raise_error("staged for the test").cast("int")
+    )
+    with pytest.raises(SparkRuntimeException):
+        export.export_season(failing, "2017", tmp_path)
+    assert rows_of(export.read_export(spark, path)) == rows_of(
+        serving.season_table(matches, "2017")
+    )
 
 
 @pytest.mark.parametrize("label", [None, "", " \t", "../up", "a\\b", "a\nb", "x" * 32])
@@ -159,6 +174,6 @@ def test_requested_exports_replace_their_own_and_keep_the_others(
     for part in tmp_path.glob("*/part-*.csv"):
         header, *rows = csv.reader(part.read_text().splitlines())
         assert header == STANDINGS.columns
-        found[unquote(part.parent.name)] += len(rows)
-    expected = {f"export=season{row.label}.csv": row.n_rows for row in outcomes}
-    assert dict(found) == {**expected, "export=season2017.csv": 0}
+        found[part.parent.name.replace("%3A", ":")] += len(rows)
+    expected = {f"season{row.label}.csv": row.n_rows for row in outcomes}
+    assert dict(found) == {**expected, "season2017.csv": 0}

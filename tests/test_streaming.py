@@ -71,7 +71,12 @@ def stream_with_crashes(warehouse, awkward_dir, monkeypatch):
         ("stream_dedup_rows", "sheet_rows", deliveries.store_unique_rows, deliveries.UNIQUE_ROWS),
         ("stream_load_monitor", "lake_docs", lake.monitor_loads, lake.DAILY_LOADS),
         ("stream_standings", "sheet_rows", results.track_standings, results.LIVE_STANDINGS),
-        ("stream_overdue_results", "sheet_rows", results.track_overdue_results, results.OVERDUE_RESULTS),
+        (
+            "stream_overdue_results",
+            "sheet_rows",
+            results.track_overdue_results,
+            results.OVERDUE_RESULTS,
+        ),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -102,7 +107,9 @@ def test_upserts_and_their_quarantine(stream_with_crashes, warehouse, awkward_di
     )
 
 
-@pytest.mark.parametrize(("table", "model"), [("workbook_files", "LEAGUE"), ("offer_files", "INVEST")])
+@pytest.mark.parametrize(
+    ("table", "model"), [("workbook_files", "LEAGUE"), ("offer_files", "INVEST")]
+)
 def test_each_file_lands_once(spark, stream_with_crashes, warehouse, awkward_dir, table, model):
     stream_with_crashes(table, lambda *target: lake.ingest_files(*target, model))
     documents, nulls = Counter(), Counter()
@@ -122,7 +129,10 @@ def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
 def feed_rows(*rows):
     """Feed rows about one match on 30 January 2021, from id, time and final score."""
     day = builders.date_cell(date(2021, 1, 30))
-    full = [(n, at, "a.xlsx", "2020-21", "1", day, "A (1)", ft, None, "B (1)", None) for n, at, ft in rows]
+    full = [
+        (n, at, "a.xlsx", "2020-21", "1", day, "A (1)", ft, None, "B (1)", None)
+        for n, at, ft in rows
+    ]
     return builders.arrow_table("sheet_rows", full)
 
 
@@ -138,7 +148,9 @@ def test_a_flag_is_raised_by_the_clock_changed_and_withdrawn(warehouse):
     for row, statuses in steps:
         inbox.deliver(feed_rows(row))
         inbox.run()
-        assert [flag.status for flag in warehouse.read(results.OVERDUE_RESULTS).collect()] == statuses
+        assert [
+            flag.status for flag in warehouse.read(results.OVERDUE_RESULTS).collect()
+        ] == statuses
 
 
 def test_a_late_row_joins_two_sessions_across_months(warehouse):

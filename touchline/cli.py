@@ -21,7 +21,9 @@ REPORTS = {"best-investment": best_investment_report, "recommendation": recommen
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="touchline", description="Football results and sponsorship")
+    parser = argparse.ArgumentParser(
+        prog="touchline", description="Football results and sponsorship"
+    )
     parser.add_argument("warehouse", help="folder that holds the tables; created if absent")
     parser.add_argument("--show", type=int, default=40, metavar="N", help="rows to print")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -35,7 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--to", required=True, metavar="FOLDER")
     report = commands.add_parser("report", help="print a sponsorship report")
     report.add_argument("name", choices=REPORTS)
-    sql = commands.add_parser("sql", help="query the tables, season_standings or season_table(label)")
+    sql = commands.add_parser(
+        "sql", help="query the tables, season_standings or season_table(label)"
+    )
     sql.add_argument("statement")
     return parser
 

@@ -21,7 +21,7 @@ def fit_classifier(
 ) -> list[Column]:
     """Learn ``label``, from 0 to ``n_classes - 1``, and return each class's probability.
 
-    Features should be of the order of 1. The examples are counted per bin in one pass, and the
+    Features must lie in a narrow range. The examples are counted per bin in one pass, and the
     solver iterates over the bins alone. One neutral example of each class is added, so that all
     classes stay possible, and are equally likely when there is nothing to learn from.
     """
@@ -33,7 +33,9 @@ def fit_classifier(
     neutral = spark.range(0, n_classes, numPartitions=1).select(
         F.lit([0.0] * len(features)), "id", F.lit(1)
     )
-    training = pin(counts.union(neutral).withColumn("features", array_to_vector("bin")))
+    # The bins are few. In one partition and a fixed order, the same bins give the very same model.
+    bins = counts.union(neutral).repartition(1).sortWithinPartitions(*counts.columns)
+    training = pin(bins.withColumn("features", array_to_vector("bin")))
     model = LogisticRegression(
         family="multinomial", weightCol="count", regParam=1e-4, tol=1e-6
     ).fit(training)

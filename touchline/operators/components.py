@@ -25,9 +25,8 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
-    offers = edges.select(
-        F.least(ticket("a"), ticket("b")).alias("ticket"), F.explode(F.array("a", "b")).alias("node")
-    )
+    best = F.least(ticket("a"), ticket("b")).alias("ticket")
+    offers = edges.select(best, F.explode(F.array("a", "b")).alias("node"))
     return pin(offers.groupBy("node").agg(F.min("ticket")["node"].alias("component")))
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from touchline.operators.joins import lookup
 from touchline.operators.lineage import pin
 
-# The largest group that one task solves in memory: some tens of megabytes.
-MAX_TASK_ROWS = 250_000
+# The largest group that one task solves in memory: about the size of an ordinary partition.
+MAX_TASK_ROWS = 1_000_000
 
 
 def solve_by_size(

@@ -63,9 +63,8 @@ def _fit_across_tasks(rows: DataFrame, poisson: bool, penalty: float) -> DataFra
         if not poisson or step.agg(F.max(F.abs("step"))).first()[0] <= TOLERANCE:
             return terms.join(fitted, "i").select("group", "term", F.col("x").alias("coefficient"))
         predicted = F.col("predicted") + share * F.col("shift")
-        observations = predictions.advance(
-            observations.join(shifts, "observation").withColumn("predicted", predicted).drop("shift")
-        )
+        shifted = observations.join(shifts, "observation").withColumn("predicted", predicted)
+        observations = predictions.advance(shifted.drop("shift"))
     raise ArithmeticError("the fit did not converge")
 
 

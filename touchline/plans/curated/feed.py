@@ -34,7 +34,8 @@ def merge_feed(warehouse: Warehouse, sheet_rows: DataFrame) -> None:
     )
     usable = F.col("reason").isNull()
     version = F.struct("received_at", "row_id")
-    latest = cleaned.where(usable).groupBy(*MATCH_KEY).agg(*(latest_known(s, version) for s in SCORES))
+    scores = [latest_known(score, version) for score in SCORES]
+    latest = cleaned.where(usable).groupBy(*MATCH_KEY).agg(*scores)
 
     change = warehouse.begin()
     merge_into(change, MATCH_MODEL, pin(latest))

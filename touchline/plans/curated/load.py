@@ -38,7 +38,8 @@ def load_files(warehouse: Warehouse, workbooks: DataFrame, price_lists: DataFram
 
 def load_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """``load_files`` for every xlsx and CSV file below ``folder``."""
-    workbooks, price_lists = (list_files(warehouse.spark, folder, f"*.{x}") for x in ("xlsx", "csv"))
+    workbooks = list_files(warehouse.spark, folder, "*.xlsx")
+    price_lists = list_files(warehouse.spark, folder, "*.csv")
     return load_files(warehouse, workbooks, price_lists)
 
 
@@ -66,4 +67,5 @@ def rebuild_matches(warehouse: Warehouse, lake: DataFrame | None = None) -> Data
     change.replace(MATCHES, rebuilt.withColumnRenamed("first_doc_id", "id"))
     change.append(REFUSED_BATCHES, history.refused)
     change.publish()
-    return rebuilt
+    batches = history.batches.select("load_no", F.col("id_file").alias("last_id_file"))
+    return lookup(rebuilt, batches, ["load_no"])

@@ -152,7 +152,9 @@ def lake_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match table rebuilt from the lake's whole history."""
     lake = read_for_parsing(spark, data_dir, "lake_docs")
     rebuilt = load.rebuild_matches(Warehouse.scratch(spark, "replay"), lake)
-    return rebuilt.select("first_doc_id", *MATCH_KEY, *SCORES, "winner", "n_versions", "last_id_file")
+    return rebuilt.select(
+        "first_doc_id", *MATCH_KEY, *SCORES, "winner", "n_versions", "last_id_file"
+    )
 
 
 def null_key_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,9 +56,9 @@ def store_standings(change: Change, seasons: DataFrame | None = None) -> None:
         return
     years = STANDINGS.partitions_of(seasons)
     folders = [folder for folder in change.folders(MATCHES) if folder.split("/")[0] in years]
-    redone = season_standings(lookup(change.read(MATCHES, folders), seasons, ["season"], "left_semi"))
+    matches = lookup(change.read(MATCHES, folders), seasons, ["season"], "left_semi")
     kept = lookup(change.read(STANDINGS, years), seasons, ["season"], "left_anti")
-    change.replace(STANDINGS, kept.unionByName(redone), years)
+    change.replace(STANDINGS, kept.unionByName(season_standings(matches)), years)
 
 
 def matches_of_season(warehouse: Warehouse, label: str) -> DataFrame:

@@ -6,7 +6,7 @@ knows by New Year. The actual outcomes are returned beside the forecasts, to jud
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.football import (
@@ -39,13 +39,19 @@ def _latest_year(matches: DataFrame) -> int:
     return max(latest_years(matches, 1), default=0)
 
 
+def _has_both_sides() -> Column:
+    """Aggregate: whether a team both hosts and visits, and so has a place in the standings."""
+    return F.bool_or(F.col("side") == "HOME") & F.bool_or(F.col("side") == "AWAY")
+
+
 def match_outcomes(matches: DataFrame) -> DataFrame:
     """The probabilities of a home win, a draw and an away win in each match of the latest year."""
     fixtures = with_year(matches.where(has_two_teams()))
     year = _latest_year(fixtures)
     strengths, teams = Strengths.up_to(fixtures, year), ("home_team", "away_team")
     label = (F.array_position(F.lit(list(OUTCOMES)), winner()) - 1).alias("label")
-    past = fixtures.where(is_decided() & (F.col("year") < year)).groupBy("year", *teams, label).count()
+    results = fixtures.where(is_decided() & (F.col("year") < year))
+    past = results.groupBy("year", *teams, label).count()
     lead = Strengths.margin("home_team") - Strengths.margin("away_team")
     probabilities = fit_classifier(
         strengths.attach(past, *teams), [lead], F.col("label"), len(OUTCOMES), F.col("count")
@@ -71,11 +77,11 @@ def profit_forecast(matches: DataFrame, offers: DataFrame) -> DataFrame:
         .groupBy("season", "team")
         .agg(
             F.count("*").alias("n_fixtures"),
-            F.count_if(F.col("side") == "HOME").alias("n_home"),
+            _has_both_sides().alias("placed"),
             F.avg("scored").alias("actual_rate"),
             F.round(F.avg(F.col("team_attack") * leakiness), 6).alias("forecast_rate"),
         )
-        .where((F.col("n_home") > 0) & (F.col("n_home") < F.col("n_fixtures")))
+        .where("placed")
     )
     net = F.col("forecast_rate") * F.col("n_fixtures") * F.col("profit") - F.col("investment")
     return lookup(teams, current_offers(offers), ["team"]).select(
@@ -92,16 +98,17 @@ def _new_year_projections(matches: DataFrame, year: int) -> DataFrame:
     """Each placed team's final ``total_points``, and those ``projected`` at New Year."""
     autumn = F.coalesce(F.year("match_date") <= F.col("year"), F.lit(False))
     known = autumn & is_decided()
+    margin = credible("scored") - credible("conceded")
     teams = (
         sides(with_year(matches))
         .groupBy("year", "season", "team")
         .agg(
             F.sum(points()).alias("total_points"),
-            (F.bool_or(F.col("side") == "HOME") & F.bool_or(F.col("side") == "AWAY")).alias("placed"),
+            _has_both_sides().alias("placed"),
             F.count_if(known).alias("played"),
             F.count_if(~autumn).alias("remaining"),
             F.sum(F.when(known, points()).otherwise(0)).alias("points"),
-            F.sum(F.when(known, credible("scored") - credible("conceded")).otherwise(0)).alias("lead"),
+            F.sum(F.when(known, margin).otherwise(0)).alias("lead"),
         )
         .where("placed")
     )
@@ -136,7 +143,8 @@ def qualification_chances(matches: DataFrame, places: int = QUALIFYING_PLACES) -
     contested = F.col("n_teams") > places
     doubt = F.sqrt(1 + F.col("remaining") + F.col("rivals_remaining") / 2)
     safety = (F.col("projected") - F.col("cutoff")) / doubt
-    features = [F.least(F.greatest(safety, F.lit(-6.0)), F.lit(6.0)), F.log(F.col("n_teams") / places)]
+    crowding = F.log(F.col("n_teams") / places)
+    features = [F.least(F.greatest(safety, F.lit(-6.0)), F.lit(6.0)), crowding]
     examples = table.where(contested & (F.col("year") < year))
     _, chance = fit_classifier(examples, features, F.col("qualified"), 2, F.lit(1))
     return table.where(F.col("year") == year).select(

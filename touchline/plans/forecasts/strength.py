@@ -38,7 +38,11 @@ class Strengths:
         records = pin(
             sides(past)
             .groupBy("team", "year")
-            .agg(F.count("*").alias("n"), *(F.sum(credible(g)).alias(g) for g in ("scored", "conceded")))
+            .agg(
+                F.count("*").alias("n"),
+                F.sum(credible("scored")).alias("scored"),
+                F.sum(credible("conceded")).alias("conceded"),
+            )
         )
         mean_goals = records.agg(F.sum("scored") / F.sum("n")).first()[0] or 0.0
         age = F.col("age")

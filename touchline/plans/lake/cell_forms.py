@@ -36,7 +36,8 @@ def name_forms(lake: DataFrame) -> DataFrame:
 
 def score_forms(lake: DataFrame) -> DataFrame:
     """The ``home`` and ``away`` goals read from each distinct score cell."""
-    pairs = _lake_cells(lake, LEAGUE, "ht", "ft").withColumn("pair", cells.score_pair(F.col("cell")))
+    pair = cells.score_pair(F.col("cell"))
+    pairs = _lake_cells(lake, LEAGUE, "ht", "ft").withColumn("pair", pair)
     return pairs.select("cell", "n_cells", "pair.*")
 
 

@@ -16,7 +16,7 @@ from touchline.functions.football import is_decided, winner
 from touchline.operators.joins import lookup
 from touchline.operators.lineage import pin
 from touchline.operators.merge import has_null, latest_known
-from touchline.operators.ordered import in_order, running_last, running_sum
+from touchline.operators.ordered import in_order, numbered, running_last, running_sum
 from touchline.plans.lake.batches import LOAD_ORDER, judge_batches
 from touchline.plans.lake.parsing import MATCH_MODEL, OFFER_MODEL, Model
 from touchline.plans.league.ranking import season_rank
@@ -35,7 +35,8 @@ class History:
     def of(cls, lake: DataFrame, model: Model) -> History:
         """Parse and judge all of the model's documents in ``lake``."""
         documents = pin(model.parse(lake, ("id", "id_file", "timestamp_inserted")))
-        return cls(model, documents, pin(judge_batches(documents, model)))
+        batches = numbered(judge_batches(documents, model), [], LOAD_ORDER, "load_no")
+        return cls(model, documents, batches)
 
     @property
     def refused(self) -> DataFrame:
@@ -44,8 +45,8 @@ class History:
 
     @property
     def accepted(self) -> DataFrame:
-        """The documents of all other batches, each with its batch's ``loaded_at``."""
-        batches = self.batches.where("accepted").select(*LOAD_ORDER)
+        """The documents of all other batches, with their ``loaded_at`` and ``load_no``."""
+        batches = self.batches.where("accepted").select(*LOAD_ORDER, "load_no")
         return lookup(self.documents, batches, ["id_file"])
 
     def replay(self, before: datetime | None = None) -> DataFrame:
@@ -56,13 +57,12 @@ class History:
         documents = self.accepted
         if before is not None:
             documents = documents.where(F.col("loaded_at") < F.lit(before))
-        version = F.struct(*LOAD_ORDER)
         loner = F.when(has_null(self.model.key), F.col("id")).alias("loner")
         rows = documents.groupBy(*self.model.key, loner).agg(
             F.min("id").alias("first_doc_id"),
-            *(latest_known(name, version) for name in self.model.values),
+            *(latest_known(name, F.col("load_no")) for name in self.model.values),
             F.count("*").alias("n_versions"),
-            F.max(version)["id_file"].alias("last_id_file"),
+            F.max("load_no").alias("load_no"),
         )
         return rows.drop("loner")
 
@@ -88,12 +88,18 @@ def standings_as_loaded(lake: DataFrame, moment: datetime) -> DataFrame:
 
 def score_revisions(history: History) -> DataFrame:
     """One row per document that reports another final score than the one before it."""
-    results = history.accepted.where(is_decided() & ~has_null(MATCH_KEY)).select(
-        "id", *MATCH_KEY, *LOAD_ORDER, *FINAL_SCORES
+    disputed = (
+        history.documents.groupBy(*MATCH_KEY)
+        .agg(F.greatest(*(F.min(score) < F.max(score) for score in FINAL_SCORES)).alias("varies"))
+        .where("varies")
+    )
+    # Only the few matches whose score ever varied are worth putting in order.
+    results = lookup(history.accepted.where(is_decided()), disputed, MATCH_KEY, "left_semi").select(
+        "id", *MATCH_KEY, "load_no", "loaded_at", *FINAL_SCORES
     )
     score = F.struct(*FINAL_SCORES)
     revisions = (
-        in_order(results, MATCH_KEY, LOAD_ORDER)
+        in_order(results, MATCH_KEY, ["load_no"])
         .scan(old=running_last(score).before_row())
         .where(F.col("old") != score)
         .scan(revision_no=running_sum(F.lit(1)))
@@ -116,7 +122,7 @@ def price_quotes(lake: DataFrame) -> DataFrame:
     """What accepted price lists said about each team at each ``loaded_at``; null is no news."""
     documents = History.of(lake, OFFER_MODEL).accepted.where(F.col("team").isNotNull())
     return documents.groupBy("team", "loaded_at").agg(
-        *(latest_known(amount, F.col("id_file")) for amount in AMOUNTS)
+        *(latest_known(amount, F.col("load_no")) for amount in AMOUNTS)
     )
 
 

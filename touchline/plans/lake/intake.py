@@ -38,7 +38,8 @@ def _verdicts(files: DataFrame, model: Model) -> DataFrame:
 
 
 def _copies(files: DataFrame) -> DataFrame:
-    digests = pin(files.select("file_id", F.sha2(F.col("content").cast("binary"), 256).alias("sha")))
+    digest = F.sha2(F.col("content").cast("binary"), 256)
+    digests = pin(files.select("file_id", digest.alias("sha")))
     originals = digests.groupBy("sha").agg(F.min("file_id").alias("copy_of"))
     return lookup(digests, originals, ["sha"]).where("copy_of < file_id").drop("sha")
 

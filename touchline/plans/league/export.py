@@ -1,7 +1,14 @@
-"""CSV exports of league tables, one folder named ``season<label>.csv`` per season."""
+"""CSV exports of league tables, one folder named ``season<label>.csv`` per season.
+
+An export is written aside and takes its name only when complete, so a failed job leaves the
+earlier one in place. Nothing is deleted: a superseded export is kept under ``_superseded``.
+"""
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,23 +22,13 @@ from touchline.sources.filesystem import FileSystem, literal_path
 # The longest name that a sheet, and so a season, can have.
 MAX_LABEL_LENGTH = 31
 
-_WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 class InvalidLabel(ValueError):
     """The season label is blank, or cannot be part of a file name."""
 
 
-def stripped_label(typed: Column) -> Column:
-    """A label without the spaces, tabs and line breaks around it."""
-    return F.btrim(typed, F.lit(" \t\r\n"))
-
-
 def label_fault(label: Column) -> Column:
     """``blank``, ``refused``, or null for a stripped label that can safely name an export."""
     unsafe = label.rlike(r"[/\\\p{Cc}]") | (F.length(label) > MAX_LABEL_LENGTH)
@@ -39,37 +36,55 @@ def label_fault(label: Column) -> Column:
 
 
 def _export_name(label: Column) -> Column:
-    return F.concat(F.lit("season"), label, F.lit(".csv")).alias("export")
+    """A colon, which Hadoop paths cannot hold, is written as %3A, and a literal %3A as %253A."""
+    escaped = F.regexp_replace(F.regexp_replace(label, "%(?=(25)*3A)", "%25"), ":", "%3A")
+    return F.concat(F.lit("season"), escaped, F.lit(".csv")).alias("export")
+
+
+class _Delivery:
+    """One run's way into a folder of exports."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder, run = str(folder).rstrip("/"), uuid.uuid4().hex
+        self._files = FileSystem(spark, self._folder)
+        self._superseded = f"{self._folder}/_superseded/{run}"
+        self.drafts = f"{self._folder}/_drafts/{run}"
+
+    def publish(self, draft: str, name: str) -> str:
+        path = f"{self._folder}/{name}"
+        if self._files.exists(path):
+            if not all(entry.startswith("part-") for entry in self._files.names(path)):
+                raise FileExistsError(f"{path} is not an earlier export")
+            self._files.make_folder(self._superseded)
+            self._files.rename(path, f"{self._superseded}/{name}")
+        self._files.rename(draft, path)
+        return path
+
+    def publish_partitions(self) -> None:
+        for partition in self._files.names(self.drafts):
+            self.publish(f"{self.drafts}/{partition}", unquote(partition.removeprefix("export=")))
 
 
 def export_season(matches: DataFrame, label: str | None, folder: str) -> str:
     """Write one season's standings, best team first, and return the export's path.
 
-    An earlier export of the season is replaced; anything else at that path is left alone and
-    raises ``FileExistsError``. A season without standings gives just the header.
+    White space around the label is ignored. A season without standings gives just the header.
     """
-    spark = matches.sparkSession
-    stripped = stripped_label(F.lit(label).cast("string"))
-    season, fault, name = (
-        spark.range(1).select(stripped, label_fault(stripped), _export_name(stripped)).first()
-    )
+    spark, season = matches.sparkSession, (label or "").strip()
+    checks = label_fault(F.lit(season)), _export_name(F.lit(season))
+    fault, name = spark.range(0, 1, numPartitions=1).select(*checks).first()
     if fault is not None:
         raise InvalidLabel(f"season label {label!r} is {fault}")
-
-    # Hadoop paths cannot hold a colon.
-    path = f"{str(folder).rstrip('/')}/{name.replace(':', '%3A')}"
-    files = FileSystem(spark, path)
-    if any(not (e.startswith("part-") and e.endswith(".csv")) for e in files.names(path)):
-        raise FileExistsError(f"{path} is not an earlier export")
+    delivery = _Delivery(spark, folder)
     table = season_table(matches, season).orderBy(*by_points())
-    table.write.csv(path, mode="overwrite", **_WRITE_OPTIONS)
-    return path
+    table.write.csv(delivery.drafts, header=True, **_CSV_DIALECT)
+    return delivery.publish(delivery.drafts, name)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read one export, or a folder written by ``export_requests``, back as typed standings."""
+    """Read an export back as typed standings."""
     rows = spark.read.csv(
-        literal_path(path), schema=schemas.STANDINGS, header=True, escape='"', multiLine=True
+        literal_path(path), schema=schemas.STANDINGS, header=True, multiLine=True, **_CSV_DIALECT
     )
     # A team is never null, so an empty field is the empty name.
     return rows.fillna({"team": ""})
@@ -78,34 +93,34 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 def export_requests(matches: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
     """Work off a queue of export requests, and return the outcome of each.
 
-    Every distinct valid label gets ``<folder>/export=season<label>.csv``, which replaces its
-    earlier export and no other. All seasons are written by one job, however many there are.
+    Every distinct valid label gets one export. They are written side by side, not in one job each.
     """
-    label = stripped_label(F.col("season"))
+    label = F.btrim("season", F.lit(" \t\r\n"))
     checked = requests.select("request_id", label.alias("label"), label_fault(label).alias("fault"))
-    wanted = checked.where(F.col("fault").isNull()).select(F.col("label").alias("season"))
+    valid = F.col("fault").isNull()
+    wanted = checked.where(valid).select(F.col("label").alias("season")).distinct()
     tables = pin(season_tables(matches, wanted))
     sizes = tables.groupBy("season").agg(
         F.count("*").alias("n_rows"), F.sum("total_points").alias("points_total")
     )
 
-    def write(rows: DataFrame, **options: bool) -> None:
-        writer = rows.write.partitionBy("export").option("partitionOverwriteMode", "dynamic")
-        writer.csv(str(folder), mode="overwrite", **{**_WRITE_OPTIONS, **options})
-
     export = _export_name(F.col("season"))
-    named = tables.select(export, "*").hint("rebalance", "export")
-    write(named.sortWithinPartitions("export", *by_points()))
+    filled = tables.select(export, "*").orderBy("export", *by_points())
     # A partition without rows is never written, so there the header has to be the row.
-    empty = wanted.distinct().join(sizes, "season", "left_anti")
-    write(empty.select(export, *(F.lit(name).alias(name) for name in tables.columns)), header=False)
+    headers = wanted.join(sizes, "season", "left_anti").select(
+        export, *(F.lit(name).alias(name) for name in tables.columns)
+    )
+    delivery = _Delivery(matches.sparkSession, folder)
+    for rows, header in ((filled, True), (headers, False)):
+        writer = rows.write.partitionBy("export").mode("append")
+        writer.csv(delivery.drafts, header=header, **_CSV_DIALECT)
+    delivery.publish_partitions()
 
     outcomes = lookup(checked, sizes.withColumnRenamed("season", "label"), ["label"], "left")
-    valid = F.col("fault").isNull()
     written = F.when(F.col("n_rows").isNull(), "empty").otherwise("exported")
     return outcomes.select(
         "request_id",
         "label",
         F.coalesce("fault", written).alias("status"),
-        *(F.when(valid, F.coalesce(n, F.lit(0))).alias(n) for n in ("n_rows", "points_total")),
+        *(F.when(valid, F.zeroifnull(total)).alias(total) for total in ("n_rows", "points_total")),
     )

@@ -24,7 +24,7 @@ def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables of all requested seasons; SQL can then ask for one with ``season_table(label)``."""
+    """The tables of all requested seasons; SQL can then call ``season_table(label)`` for one."""
     _serve(spark, data_dir)
     requests = read_table(spark, data_dir, "season_requests")
     return serving.season_tables(_matches(spark, data_dir), requests)

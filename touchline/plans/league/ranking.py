@@ -84,9 +84,8 @@ def standings_by_month(matches: DataFrame) -> DataFrame:
     )
     measures = ("played", "points", "goal_difference")
     so_far = Window.partitionBy("season", "team").orderBy(month)
-    totals = active.withColumns(
-        {name: F.sum(name).over(so_far) for name in measures} | {"until": F.lead(month).over(so_far)}
-    )
+    running = {name: F.sum(name).over(so_far) for name in measures}
+    totals = active.withColumns({**running, "until": F.lead(month).over(so_far)})
     calendars = active.groupBy("season").agg(F.collect_set(month).alias("months"))
     unchanged_in = F.filter(
         "months", lambda m: (m >= month) & F.coalesce(m < F.col("until"), F.lit(True))

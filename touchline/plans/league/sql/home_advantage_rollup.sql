@@ -4,7 +4,7 @@ SELECT CASE grouping(year, season) WHEN 0 THEN 'season' WHEN 1 THEN 'year' ELSE
        count(*) FILTER (winner = 'HOME') AS home_wins,
        count(*) FILTER (winner = 'DRAW') AS draws,
        count(*) FILTER (winner = 'AWAY') AS away_wins,
-       avg(final_score_home::BIGINT + final_score_away) AS goals_per_match,
+       sum(final_score_home::BIGINT + final_score_away) / n_matches AS goals_per_match,
        home_wins / n_matches AS home_win_share
 FROM match_outcome JOIN season_years USING (season)
 WHERE winner IS NOT NULL

@@ -85,7 +85,9 @@ def _offer_names(offers: DataFrame, sheets: DataFrame, stored: DataFrame) -> Dat
     close = similar_texts(unknown, known.select("key")).where(
         F.length("sought") >= LETTERS_PER_TYPO * F.col("distance")
     )
-    clubs = known.groupBy(F.col("key").alias("known"), "club_id").agg(F.sum("n_rows").alias("n_rows"))
+    clubs = known.groupBy(F.col("key").alias("known"), "club_id").agg(
+        F.sum("n_rows").alias("n_rows")
+    )
     rules = {
         "same_spelling": (sheets, ["key"]),
         "same_stored_name": (stored, ["key"]),

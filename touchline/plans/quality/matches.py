@@ -30,7 +30,8 @@ def _problems() -> dict[str, Column]:
 def match_problems(matches: DataFrame) -> DataFrame:
     """One row per match and problem that it has, in a single pass without a shuffle."""
     found = F.array(*(F.when(applies, name) for name, applies in _problems().items()))
-    return matches.select("id", F.explode(found).alias("problem"), "season").dropna(subset="problem")
+    problems = matches.select("id", F.explode(found).alias("problem"), "season")
+    return problems.where(F.col("problem").isNotNull())
 
 
 def stale_fixtures(matches: DataFrame) -> DataFrame:
@@ -69,7 +70,9 @@ def season_completeness(matches: DataFrame) -> DataFrame:
     pairings = matches.groupBy("season", "home_team", "away_team").agg(
         F.count("*").alias("n"), F.count_if(is_decided()).alias("n_decided")
     )
-    named = pairings.select("*", F.posexplode(F.array("home_team", "away_team")).alias("at", "team"))
+    named = pairings.select(
+        "*", F.posexplode(F.array("home_team", "away_team")).alias("at", "team")
+    )
     once = F.col("at") == 0
     listed = once & has_two_teams()
     seasons = named.groupBy("season").agg(

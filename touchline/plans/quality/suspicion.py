@@ -56,7 +56,8 @@ def _with_expected_goals(results: DataFrame) -> DataFrame:
     rows = results.withColumn("year", F.zeroifnull(season_year()))
     records = pin(sides(rows).groupBy("year", "team").agg(record))
     for side in usual:
-        rows = lookup(rows, records.toDF("year", f"{side}_team", side), ["year", f"{side}_team"], "left")
+        key = ["year", f"{side}_team"]
+        rows = lookup(rows, records.toDF(*key, side), key, "left")
 
     def expected(side: str, other: str) -> Column:
         def strength(team: str, goals: str) -> Column:
@@ -114,7 +115,9 @@ def suspicious_results(matches: DataFrame, lake: DataFrame) -> DataFrame:
         "*", computed_once(*odds)
     )
     total = sum(map(F.col, SLIPS))
-    likeliest = F.greatest(*(F.struct(F.col(s).alias("odds"), F.lit(s).alias("slip")) for s in SLIPS))
+    likeliest = F.greatest(
+        *(F.struct(F.col(s).alias("odds"), F.lit(s).alias("slip")) for s in SLIPS)
+    )
     certain = F.when(F.least(*FINAL_SCORES) < 0, "impossible").when(
         F.col("corrected") != F.array(*FINAL_SCORES), "corrected_in_lake"
     )

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions.football import has_two_teams, is_decided
 from touchline.operators.components import connected_components
+from touchline.operators.fixed_point import fixed_point
 from touchline.operators.joins import lookup
-from touchline.operators.lineage import LoopState, pin
+from touchline.operators.lineage import pin
 from touchline.plans.league.standings import sides
 
 DAMPING = 0.85
-# Scores have converged once a block of steps changes none by more than this share.
-SCORE_TOLERANCE = 1e-7
-STEPS_PER_CHECKPOINT = 8
+SCORE_TOLERANCE = 3e-8
 
 
 def contests(matches: DataFrame) -> DataFrame:
@@ -46,23 +45,23 @@ def win_graph_rank(matches: DataFrame) -> DataFrame:
     rivals = pin(
         sides(contests(matches))
         .groupBy("team", "opponent")
-        .agg(F.count_if(scored > conceded).alias("won"), F.count_if(scored < conceded).alias("lost"))
+        .agg(
+            F.count_if(scored > conceded).alias("won"), F.count_if(scored < conceded).alias("lost")
+        )
     )
     teams = pin(
         rivals.groupBy("team").agg(F.sum("won").alias("n_wins"), F.sum("lost").alias("n_losses"))
     )
     share = (DAMPING * F.col("lost") / F.col("n_losses")).alias("share")
-    links = pin(lookup(rivals.where("lost > 0"), teams, ["team"]).select("team", "opponent", share))
-    base = teams.select("team", F.lit(1 - DAMPING).alias("score"))
+    defeats = lookup(rivals.where("lost > 0"), teams, ["team"])
+    links = pin(defeats.select(F.col("team").alias("key"), "opponent", share))
+    start = teams.select(F.col("team").alias("key"), F.lit(1.0).alias("value"))
+    base = start.withColumn("value", F.lit(1 - DAMPING))
 
-    loop = LoopState(matches.sparkSession, "scores")
-    scores, change, mean = teams.select("team", F.lit(1.0).alias("score")), 1.0, 1.0
-    while change is not None and change > SCORE_TOLERANCE:
-        earlier = scores.toDF("team", "earlier")
-        for _ in range(STEPS_PER_CHECKPOINT):
-            passed = lookup(links, scores, ["team"]).selectExpr("opponent", "share * score")
-            scores = base.union(passed).groupBy("team").agg(F.sum("score").alias("score"))
-        compared = loop.advance(scores.join(earlier, "team"))
-        change, mean = compared.selectExpr("max(abs(earlier / score - 1))", "avg(score)").first()
-        scores = compared.drop("earlier")
-    return teams.join(scores.withColumn("score", F.col("score") / (mean or 1.0)), "team")
+    def pass_on(scores: DataFrame) -> DataFrame:
+        passed = lookup(links, scores, ["key"]).selectExpr("opponent", "share * value")
+        return base.union(passed).groupBy("key").agg(F.sum("value").alias("value"))
+
+    scores = fixed_point(start, pass_on, SCORE_TOLERANCE).toDF("team", "score")
+    mean = scores.agg(F.avg("score")).scalar()
+    return teams.join(scores.withColumn("score", F.col("score") / mean), "team")

@@ -68,7 +68,10 @@ def goal_rate_model(matches: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> D
     fitted = fit_ridge(observations, poisson=True, penalty=1.0, max_task_rows=max_task_rows)
     factors = pin(
         fitted.selectExpr(
-            "group", "left(term, 1) AS kind", "substr(term, 2) AS team", "exp(coefficient) AS factor"
+            "group",
+            "left(term, 1) AS kind",
+            "substr(term, 2) AS team",
+            "exp(coefficient) AS factor",
         )
     )
 
@@ -78,6 +81,7 @@ def goal_rate_model(matches: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> D
         return factors.where(kind.isin(*kinds.values())).groupBy(*keys).agg(*columns)
 
     played = pairings.groupBy("group", "team").agg(F.sum("n").alias("n_matches"))
-    teams = played.join(spread_out(["group", "team"], attack="a", concession="c"), ["group", "team"])
+    strengths = spread_out(["group", "team"], attack="a", concession="c")
+    teams = played.join(strengths, ["group", "team"])
     seasons = spread_out(["group"], base_rate="b", home_factor="h")
     return lookup(teams, seasons, ["group"]).withColumnRenamed("group", "season")

@@ -29,7 +29,9 @@ def cutoff_sensitivity(matches: DataFrame, offers: DataFrame, widest: int = 20)
     leaders = first_row(priced(totals, offers), ["season"], by_profit())
     candidates = priced(top_places(totals, widest), offers)
     more_profitable = (
-        Window.partitionBy("season").orderBy(*by_profit()).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("season")
+        .orderBy(*by_profit())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     overtaken_at = F.coalesce(F.min("season_rank").over(more_profitable), F.lit(widest + 1))
     picks = (

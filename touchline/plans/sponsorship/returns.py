@@ -69,7 +69,7 @@ def investment_returns(matches: DataFrame, offers: DataFrame) -> DataFrame:
 def keep_returns(returns: DataFrame) -> DataFrame:
     """Keep the returns as the cached session table ``investment_returns``, replacing the last."""
     returns.sparkSession.catalog.dropTempView(RETURNS_TABLE)
-    returns.persist().createTempView(RETURNS_TABLE)
+    returns.persist().createOrReplaceTempView(RETURNS_TABLE)
     return returns
 
 

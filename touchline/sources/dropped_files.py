@@ -52,7 +52,8 @@ def read_workbooks(files: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     Row 1 is the header, and ``row_no`` counts as the sheet does. The problems are ``unreadable``,
     ``missing_columns`` (some sheet lacks a ``required`` header) and ``no_rows``.
     """
-    decoded = spread(files.select(*FILE_COLUMNS, "content"), "file_id", splits_per_core=4).mapInArrow(
+    contents = spread(files.select(*FILE_COLUMNS, "content"), "file_id", splits_per_core=4)
+    decoded = contents.mapInArrow(
         partial(decode_workbooks, required=tuple(required)), _DECODED_WORKBOOK
     )
     cells = F.map_from_arrays("headers", F.transform("texts", null_if_token))

@@ -45,11 +45,21 @@ class FileSystem:
 
     def create_text(self, folder: str, name: str, text: str) -> None:
         """Make a new text file appear whole, or raise ``FileExistsError`` if the name is taken."""
-        draft, target = self._path(f"{folder}/.{uuid.uuid4().hex}"), f"{folder}/{name}"
-        stream = self._files.create(draft, False)
+        draft = f"{folder}/.{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self.exists(target) or not self._files.rename(draft, self._path(target)):
+        self.rename(draft, f"{folder}/{name}")
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, where they do not exist."""
+        self._files.mkdirs(self._path(path))
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is still free."""
+        if self.exists(target):
             raise FileExistsError(target)
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot rename {source} to {target}")

@@ -12,9 +12,11 @@ partitions it touches. One writer at a time is assumed; a stale one fails when i
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from touchline.operators.lineage import new_workspace
 from touchline.operators.merge import new_id
-from touchline.sources.filesystem import FileSystem
+from touchline.sources.filesystem import FileSystem, literal_path
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,15 @@ class Table:
     cluster_by: tuple[str, ...] = ()
     has_ids: bool = False
 
+    @cached_property
+    def types(self) -> StructType:
+        """The declared columns."""
+        return StructType.fromDDL(self.schema)
+
     @property
     def columns(self) -> list[str]:
         """The names of the declared columns."""
-        return StructType.fromDDL(self.schema).names
+        return self.types.fieldNames()
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions, such as ``season_year=2023``, in which ``rows`` belong."""
@@ -52,13 +59,17 @@ class Table:
 
 
 class Warehouse:
-    """The tables under ``root``. A table that was never written reads as empty."""
+    """The tables under ``root``. A table that was never written reads as empty.
+
+    Threads that write through one instance hold ``writer_turn`` from ``begin`` to ``publish``.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = FileSystem(spark, self.root)
         self.manifests = f"{self.root}/_manifests"
+        self.writer_turn = threading.Lock()
         self._seen_version = 0
         self._views: list[Table] = []
 
@@ -69,9 +80,14 @@ class Warehouse:
 
     def version(self) -> int:
         """How many changes have been published."""
-        while self.files.exists(f"{self.manifests}/{_manifest_name(self._seen_version + 1)}"):
-            self._seen_version += 1
-        return self._seen_version
+        version, step = self._seen_version, 1
+        while step:
+            if self.files.exists(f"{self.manifests}/{_manifest_name(version + step)}"):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._seen_version = version
+        return version
 
     def begin(self) -> Change:
         """Start a change from the tables as they are published now."""
@@ -123,7 +139,7 @@ class Change:
         """A table, or some of its partitions, including this change's own writes."""
         spark, base = self.warehouse.spark, f"{self.warehouse.root}/{table.name}"
         paths = [
-            f"{base}/{write}/{partition}"
+            literal_path(f"{base}/{write}/{partition}")
             for partition, writes in self.folders(table).items()
             if partitions is None or partition in partitions
             for write in writes
@@ -146,11 +162,10 @@ class Change:
         row's hash comes last in the range, so that even one key can span many files.
         """
         layout = [*table.partitions, *table.cluster_by]
-        clustered = (
-            _with_folder_columns(table, rows)
-            .repartitionByRange(*layout, F.xxhash64(*table.columns))
-            .sortWithinPartitions(*layout)
-        )
+        row_hash = F.xxhash64(*table.columns)
+        clustered = _with_folder_columns(table, rows).repartitionByRange(*layout, row_hash)
+        if layout:
+            clustered = clustered.sortWithinPartitions(*layout)
         folders = self.folders(table)
         for partition in list(folders if partitions is None else partitions):
             folders.pop(partition, None)
@@ -171,7 +186,7 @@ class Change:
         for partition in self._partitions_in(path, len(table.partitions)):
             self.folders(table).setdefault(partition, []).append(write)
         if table.has_ids:
-            written = self.warehouse.spark.read.schema("id bigint").parquet(path)
+            written = self.warehouse.spark.read.schema("id bigint").parquet(literal_path(path))
             greatest = written.agg(F.max("id")).first()[0] or 0
             self._manifest["last_ids"][table.name] = max(greatest, self.last_id(table))
 
@@ -196,5 +211,5 @@ def _manifest_name(version: int) -> str:
 
 
 def _with_folder_columns(table: Table, rows: DataFrame) -> DataFrame:
-    typed = rows.select(*table.columns).to(StructType.fromDDL(table.schema))
+    typed = rows.select(*table.columns).to(table.types)
     return typed.select("*", *(of().alias(name) for name, of in table.partitions.items()))

@@ -56,11 +56,12 @@ def _related_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str,
     """The parts of one kind to which ``part`` refers, by relationship id."""
     folder, name = posixpath.split(part)
     links = _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship")
-    return {
-        link.attrib["Id"]: posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))[1:]
+    targets = {
+        link.attrib["Id"]: posixpath.join("/", folder, link.attrib["Target"])
         for link in links
         if link.attrib["Type"].endswith(f"/{kind}")
     }
+    return {link: posixpath.normpath(target).lstrip("/") for link, target in targets.items()}
 
 
 def _string_text(string: ElementTree.Element, ns: str) -> str:

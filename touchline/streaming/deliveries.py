@@ -30,11 +30,17 @@ def _month(instant: str, shift_micros: int = 0) -> Column:
 _BY_RECEIPT = {"received_month": partial(_month, "received_at")}
 
 UNIQUE_ROWS = Table("unique_rows", SHEET_ROWS, _BY_RECEIPT, ("row_id",))
-COUNTED_ROWS = Table("counted_rows", "row_id bigint, received_at timestamp", _BY_RECEIPT, ("row_id",))
+COUNTED_ROWS = Table(
+    "counted_rows", "row_id bigint, received_at timestamp", _BY_RECEIPT, ("row_id",)
+)
 SESSION_SHEETS = Table(
     "session_sheets",
-    "workbook string, first_received timestamp, last_received timestamp, sheet string, n_rows bigint",
-    {"first_month": partial(_month, "first_received"), "last_month": partial(_month, "last_received")},
+    "workbook string, first_received timestamp, last_received timestamp, sheet string, "
+    "n_rows bigint",
+    {
+        "first_month": partial(_month, "first_received"),
+        "last_month": partial(_month, "last_received"),
+    },
     _SESSION_KEY,
 )
 
@@ -49,7 +55,8 @@ def _append_unseen(change: Change, batch: DataFrame, table: Table) -> DataFrame:
     rows = pin(batch.dropDuplicates(["row_id"]))
     stored = change.read(table, table.partitions_of(rows)).select("row_id")
     unseen = pin(rows.join(stored.join(rows, "row_id", "left_semi"), "row_id", "left_anti"))
-    change.append(table, unseen.withColumn("month", _month("received_at")).hint("rebalance", "month"))
+    by_month = unseen.withColumn("month", _month("received_at")).hint("rebalance", "month")
+    change.append(table, by_month)
     return unseen
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline import schemas
 from touchline.functions.instants import utc_day
-from touchline.operators.lineage import pin
+from touchline.operators.lineage import pin, spread
 from touchline.operators.merge import latest_known
 from touchline.plans.curated.feed import quarantine_reason
 from touchline.plans.curated.tables import with_winner
@@ -71,7 +71,7 @@ def _merged_match() -> list[Column]:
 def _upsert_documents(change: Change, batch: DataFrame) -> None:
     reason = quarantine_reason()
     documents = pin(
-        parse_matches(batch, keep=[*ENVELOPE, "document"]).withColumns(
+        parse_matches(spread(batch, "id"), keep=[*ENVELOPE, "document"]).withColumns(
             {"reason": reason, "document": F.when(reason.isNotNull(), F.col("document"))}
         )
     )
@@ -89,7 +89,9 @@ def _upsert_documents(change: Change, batch: DataFrame) -> None:
     change.append(QUARANTINED_DOCUMENTS, documents.where(~usable))
 
 
-def upsert_matches(warehouse: Warehouse, lake: DataFrame, every: str | None = None) -> StreamingQuery:
+def upsert_matches(
+    warehouse: Warehouse, lake: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``LIVE_MATCHES`` current from every match document; bad ones are quarantined singly."""
     return start_job(warehouse, "upsert_matches", lake, _upsert_documents, every)
 
@@ -102,9 +104,11 @@ def live_matches(warehouse: Warehouse) -> DataFrame:
 
 
 def _count_loads(change: Change, batch: DataFrame) -> None:
-    documents = batch.where(model_group() == "OTHER").select(*ENVELOPE, F.lit(False).alias("malformed"))
+    batch = spread(batch, "id")
+    documents = batch.where(model_group() == "OTHER").select(*ENVELOPE)
     for model in MODELS:
-        documents = documents.unionByName(model.parse(batch).select(*ENVELOPE, "malformed"))
+        parsed = model.parse(batch).select(*ENVELOPE, "malformed")
+        documents = documents.unionByName(parsed, allowMissingColumns=True)
     loaded = F.col("timestamp_inserted")
     volumes = documents.groupBy(
         utc_day(loaded).alias("load_day"), model_group().alias("model_group"), "id_file"
@@ -123,6 +127,8 @@ def _count_loads(change: Change, batch: DataFrame) -> None:
     change.replace(DAILY_LOADS, days.agg(F.count("*").alias("n_batches"), *totals), touched)
 
 
-def monitor_loads(warehouse: Warehouse, lake: DataFrame, every: str | None = None) -> StreamingQuery:
+def monitor_loads(
+    warehouse: Warehouse, lake: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``DAILY_LOADS`` current. Volumes are kept per batch, so a split batch counts once."""
     return start_job(warehouse, "monitor_loads", lake, _count_loads, every)

@@ -112,7 +112,10 @@ def _update_overdue(change: Change, batch: DataFrame) -> None:
     ).first()
 
     singles = rows.where(quarantine_reason().isNull()).withColumns(
-        {"announced_at": F.when(~is_decided(), received), "reported_at": F.when(is_decided(), received)}
+        {
+            "announced_at": F.when(~is_decided(), received),
+            "reported_at": F.when(is_decided(), received),
+        }
     )
     earliest = [F.min(name).alias(name) for name in ("announced_at", "reported_at")]
     months = set(merge_summaries(change, FIXTURE_REPORTS, singles, MATCH_KEY, earliest))
@@ -148,7 +151,8 @@ def track_overdue_results(
 def _update_break_even(change: Change, batch: DataFrame, offers: DataFrame) -> None:
     day_key = (*_TEAM_KEY, "match_date")
     total = [F.sum("scored").alias("scored")]
-    arrived = pin(sides(batch).dropna(subset=["match_date", "scored"]).groupBy(*day_key).agg(*total))
+    counted = sides(batch).dropna(subset=["match_date", "scored"])
+    arrived = pin(counted.groupBy(*day_key).agg(*total))
     years = merge_summaries(change, DAILY_GOALS, arrived, day_key, total)
 
     # One row per day, so the calendar bounds a team's window.

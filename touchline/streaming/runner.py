@@ -21,16 +21,17 @@ def start_job(
 
     The job polls at the interval ``every``, such as "1 minute"; without one it works off what has
     arrived and stops. A batch's number is published together with its writes, so a batch that
-    Spark offers again after a crash is recognised and not applied twice.
+    Spark offers again after a crash is recognised and not applied twice. Jobs that are given the
+    same warehouse can run side by side; their micro-batches take turns.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        change = warehouse.begin()
-        if batch_id <= change.marks.get(name, -1):
-            return
-        apply(change, batch)
-        change.marks[name] = batch_id
-        change.publish()
+        with warehouse.writer_turn:
+            change = warehouse.begin()
+            if batch_id > change.marks.get(name, -1):
+                apply(change, batch)
+                change.marks[name] = batch_id
+                change.publish()
 
     writer = stream.writeStream.foreachBatch(process).option(
         "checkpointLocation", f"{warehouse.root}/_streams/{name}"
