@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import random
 import unicodedata
 from datetime import date
 from decimal import Decimal
@@ -25,7 +27,7 @@ CASES = {
         {"Peñón": "Penon", "Ørn": "rn", "ß": "", "½": "12", "\N{NO-BREAK SPACE}": " ", None: None},
     ),
     "date": (
-        lambda cell: cells.calendar_date(cells.date_text(cell)),
+        cells.match_date,
         {
             "(Sat) 5 Sep 2020 (W36)": date(2020, 9, 5),
             "x (Sáb)\t 05  SEP 2020  y": date(2020, 9, 5),
@@ -82,6 +84,33 @@ def test_rule(spark, name):
     assert dict(texts.select("cell", rule(F.col("cell"))).collect()) == expected
 
 
+def mutations(cell):
+    """The cell with up to two characters replaced, dropped or added."""
+    chance, found = random.Random(7), {cell}
+    for _ in range(4000):
+        text = cell
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randrange(len(text) + 1)
+            text = text[:at] + chance.choice(["", *" \t()-.0x3é"]) + text[at + chance.randrange(2) :]
+        found.add(text)
+    return found
+
+
+def test_cells_near_the_usual_forms_are_read_as_by_hand(spark):
+    usual = {"Date": "(Sat) 5 Sep 2020 (W36)", "Team 1": "Al CF (12)", "FT": "10-2"}
+    documents = [
+        {"season": "2020", header: text} for header in usual for text in mutations(usual[header])
+    ]
+    parsed = parse_matches(lake_of(spark, "LEAGUE", map(json.dumps, documents)), keep=["id"])
+    for n, *values, malformed in parsed.collect():
+        try:
+            key, scores = by_hand.parse_match(documents[n])
+        except ValueError:
+            assert malformed, documents[n]
+        else:
+            assert values == [*key, *scores] and not malformed, documents[n]
+
+
 def test_folding_agrees_with_unicode_on_every_assigned_character(spark):
     characters = [
         c for c in map(chr, range(0x30000)) if unicodedata.category(c) not in ("Cn", "Cs")

@@ -27,6 +27,7 @@ from touchline.schemas import AMOUNTS, LEAGUE, MATCH_KEY, SCORES
 from touchline.sources.dropped_files import read_price_lists, read_text_csv, read_workbooks
 from touchline.sources.layouts import DELIVERIES, LAKE
 from touchline.sources.tables import read_table
+from touchline.sources.xlsx import ROWS_PER_BLOCK
 
 
 def files(spark, table, contents):
@@ -96,6 +97,14 @@ def test_workbook_cell_kinds(spark):
     assert cells == {n: {"Name": text} for n, text in enumerate(texts, 2)}
 
 
+def test_a_long_sheet_keeps_every_row_and_its_number(spark):
+    names = [[f"Club {n}"] for n in range(2, 2 * ROWS_PER_BLOCK + 3)]
+    content = builders.workbook({"S": [["Name"], *names]})
+    rows = read_workbooks(files(spark, "workbook_files", [content]))
+    found = rows.select("row_no", F.col("cells")["Name"])
+    assert rows_of(found) == bag((n, name) for n, (name,) in enumerate(names, 2))
+
+
 @pytest.mark.parametrize(
     "damage",
     # Corrupted sheets, made up for the test.

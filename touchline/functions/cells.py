@@ -38,6 +38,9 @@ _DATE_FORMAT = "d MMM yyyy"
 # The look-behind tries each run of name characters once, which keeps long cells linear.
 _COUNTED_NAME = r"(?U)(?<![\p{L}\d_\s])([\p{L}\d_\s]+)\s\(\d*\)"
 _PLAIN_DECIMAL = r"(?U)\A\s*([+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++))\s*\z"
+# Nearly all cells have these narrower forms, and cutting by position costs a third as much.
+_USUAL_DATE = r"\A\([A-Za-z]{3}\) [0-9]{1,2}+ [A-Za-z]{3} [1-9][0-9]{3} [!-~]*+\z"
+_USUAL_NAME = r"\A\w[\w ]*+(?<= )\([0-9]*+\)"
 
 
 def _captured(text: Column, pattern: str) -> Column:
@@ -50,15 +53,22 @@ def null_if_token(cell: Column) -> Column:
     return F.when(~cell.isin(*NULL_TOKENS), cell)
 
 
-def date_text(cell: Column) -> Column:
-    """The text between a date cell's weekday and its last word; null without that decoration."""
-    return _captured(cell, _DECORATED_DATE)
+def is_decorated_date(cell: Column) -> Column:
+    """Whether the cell has a weekday in parentheses, and a last word after the date proper."""
+    return cell.isNotNull() & cell.rlike(_DECORATED_DATE)
 
 
-def calendar_date(text: Column) -> Column:
-    """Read "5 Sep 2020" in any case and spacing; null for other text and impossible days."""
-    single_spaced = F.regexp_replace(_captured(text, _DAY_MONTH_YEAR), r"(?U)\s+", " ")
-    return F.try_to_date(single_spaced, _DATE_FORMAT)
+def match_date(cell: Column) -> Column:
+    """The day in "(Sat) 5 Sep 2020 (W36)", in any case and spacing.
+
+    Null for a cell without that decoration, for other text within it, and for impossible days.
+    """
+    usual = F.substr(F.substring_index(cell, " ", 4), F.lit(len("(Sat) ") + 1))
+    words = _captured(_captured(cell, _DECORATED_DATE), _DAY_MONTH_YEAR)
+    text = F.when(cell.rlike(_USUAL_DATE), usual).otherwise(
+        F.regexp_replace(words, r"(?U)\s+", " ")
+    )
+    return F.try_to_date(text, _DATE_FORMAT)
 
 
 def team_name(cell: Column) -> Column:
@@ -66,12 +76,14 @@ def team_name(cell: Column) -> Column:
 
     Punctuation is no part of a name, so "St. Ives (2)" gives "Ives".
     """
-    return F.trim(_captured(cell, _COUNTED_NAME))
+    usual = F.substring_index(cell, "(", 1)
+    return F.trim(F.when(cell.rlike(_USUAL_NAME), usual).otherwise(_captured(cell, _COUNTED_NAME)))
 
 
 def score_pair(cell: Column) -> Column:
     """A struct of ``home`` and ``away`` from "3-1"; null unless both are whole numbers."""
-    home, away = (F.split_part(cell, F.lit("-"), F.lit(n)).try_cast("int") for n in (1, 2))
+    first, both = (F.substring_index(cell, "-", n) for n in (1, 2))
+    home, away = first.try_cast("int"), F.substr(both, F.length(first) + 2).try_cast("int")
     pair = F.struct(home.alias("home"), away.alias("away"))
     return F.when(home.isNotNull() & away.isNotNull(), pair)
 

@@ -42,7 +42,11 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def texts_of(document: Column) -> Column:
+    """A map from each of the document's keys to its value as text."""
+    return F.from_json(document, "map<string,string>", _STRICT_JSON)
+
+
 def count_null_values(document: Column) -> Column:
     """How many of the document's values are JSON null."""
-    values = F.map_values(F.from_json(document, "map<string,string>", _STRICT_JSON))
-    return F.size(F.filter(values, lambda value: value.isNull()))
+    return F.size(F.filter(F.map_values(texts_of(document)), lambda value: value.isNull()))

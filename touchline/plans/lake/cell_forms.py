@@ -24,7 +24,7 @@ def _lake_cells(lake: DataFrame, model: str, *names: str) -> DataFrame:
 
 def date_forms(lake: DataFrame) -> DataFrame:
     """The ``match_date`` read from each distinct date cell."""
-    match_date = cells.calendar_date(cells.date_text(F.col("cell")))
+    match_date = cells.match_date(F.col("cell"))
     return _lake_cells(lake, LEAGUE, "date_text").withColumn("match_date", match_date)
 
 

@@ -49,15 +49,14 @@ def document_cells(documents: DataFrame, headers: dict[str, str], keep: Sequence
 
 
 def _typed_matches(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    dated = rows.withColumn("date_text", cells.date_text(F.col("date_text")))
-    read = dated.select(
+    read = rows.select(
         *keep,
         "season",
         "date_text",
         "ht",
         "ft",
         computed_once(
-            cells.calendar_date(F.col("date_text")).alias("match_date"),
+            cells.match_date(F.col("date_text")).alias("match_date"),
             cells.team_name(F.col("team_1")).alias("home_team"),
             cells.team_name(F.col("team_2")).alias("away_team"),
             cells.score_pair(F.col("ht")).alias("half"),
@@ -65,8 +64,9 @@ def _typed_matches(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         ),
     )
     malformed = F.col("season").isNull()
-    for text, value in (("date_text", "match_date"), ("ht", "half"), ("ft", "final")):
-        malformed |= F.col(text).isNotNull() & F.col(value).isNull()
+    malformed |= F.col("match_date").isNull() & cells.is_decorated_date(F.col("date_text"))
+    for text, pair in (("ht", "half"), ("ft", "final")):
+        malformed |= F.col(text).isNotNull() & F.col(pair).isNull()
     return read.select(
         *keep,
         *schemas.MATCH_KEY,

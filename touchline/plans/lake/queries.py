@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.documents import count_null_values
+from touchline.functions.documents import count_null_values, texts_of
 from touchline.plans.lake import batches, cell_forms, history, ingest, intake, parsing, profile
 from touchline.schemas import INVEST, LEAGUE
 from touchline.sources.dropped_files import read_price_lists, read_workbooks
@@ -39,12 +39,15 @@ def _landed_cells(files: DataFrame, model: str, headers: dict[str, str]) -> Data
     change = warehouse.begin()
     origins = ingest.land_files(change, files, model).select("id", "file_id", "row_no")
     change.publish()
-    stored = (
-        warehouse.read(LAKE)
-        .join(origins, "id")
-        .withColumn("n_keys", F.size(F.json_object_keys("document")))
+    cells = F.col("cells")
+    stored = warehouse.read(LAKE).join(origins, "id", "left")
+    return stored.withColumn("cells", texts_of(F.col("document"))).select(
+        "file_id",
+        "row_no",
+        "id_file",
+        F.size(cells).alias("n_keys"),
+        *(cells[header].alias(name) for name, header in headers.items()),
     )
-    return parsing.document_cells(stored, headers, ["file_id", "row_no", "id_file", "n_keys"])
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ from touchline.sources.xlsx import decode_workbooks
 FILE_COLUMNS = ("file_id", "file_path", "modified_at")
 
 _DECODED_WORKBOOK = (
-    "file_id bigint, file_path string, modified_at timestamp, sheet string, row_no int, "
-    "headers array<string>, texts array<string>, problem string"
+    "file_id bigint, file_path string, modified_at timestamp, block struct<sheet: string, "
+    "headers: array<string>, first_row_no: int, rows: array<array<string>>, problem: string>"
 )
 
 # CSV as patterns. A quote opens only at the start of a field, and a lone CR is ordinary text.
@@ -53,11 +53,18 @@ def read_workbooks(files: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     ``missing_columns`` (some sheet lacks a ``required`` header) and ``no_rows``.
     """
     contents = spread(files.select(*FILE_COLUMNS, "content"), "file_id", splits_per_core=4)
-    decoded = contents.mapInArrow(
-        partial(decode_workbooks, required=tuple(required)), _DECODED_WORKBOOK
+    decode = partial(decode_workbooks, required=tuple(required))
+    blocks = contents.mapInArrow(decode, _DECODED_WORKBOOK)
+    rows = blocks.select(*FILE_COLUMNS, "block.*").select(
+        "*", F.posexplode_outer("rows").alias("index", "texts")
+    )
+    return rows.select(
+        *FILE_COLUMNS,
+        "sheet",
+        (F.col("first_row_no") + F.col("index")).alias("row_no"),
+        F.map_from_arrays("headers", F.transform("texts", null_if_token)).alias("cells"),
+        "problem",
     )
-    cells = F.map_from_arrays("headers", F.transform("texts", null_if_token))
-    return decoded.select(*FILE_COLUMNS, "sheet", "row_no", cells.alias("cells"), "problem")
 
 
 def _unquoted(field: Column) -> Column:

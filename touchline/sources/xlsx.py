@@ -7,7 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,12 +17,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The format's own limit on the rows of a sheet.
 MAX_ROWS = 1_048_576
-ROWS_PER_BATCH = 10_000
+ROWS_PER_BLOCK = 2_000
+BYTES_PER_READ = 16_384
+
+# Consecutive rows of one sheet, or the reason why a workbook has no rows.
+BLOCK = pa.struct(
+    {
+        "sheet": pa.string(),
+        "headers": pa.list_(pa.string()),
+        "first_row_no": pa.int32(),
+        "rows": pa.list_(pa.list_(pa.string())),
+        "problem": pa.string(),
+    }
+)
 
 _DECODING_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
-    ElementTree.ParseError,
+    ParseError,
     ArithmeticError,
     EOFError,
     LookupError,
@@ -30,51 +42,50 @@ _DECODING_ERRORS = (
     RuntimeError,
     ValueError,
 )
-_ROW_TYPES = {
-    "sheet": pa.string(),
-    "row_no": pa.int32(),
-    "headers": pa.list_(pa.string()),
-    "texts": pa.list_(pa.string()),
-    "problem": pa.string(),
-}
+
+# The non-empty texts of a sheet by row number and column number.
+Grid = dict[int, dict[int, str]]
 
 
-def _namespace(element: ElementTree.Element) -> str:
+def _namespace(element: Element) -> str:
     return element.tag[: element.tag.rfind("}") + 1]
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements called ``name`` without keeping their content in memory."""
+def _children(archive: zipfile.ZipFile, part: str, path: str = "*") -> Iterator[Element]:
+    """Stream the children of the element at ``path``, by default the root, and then drop them."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == name:
-                yield element
-                element.clear()
-
-
-def _related_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
-    """The parts of one kind to which ``part`` refers, by relationship id."""
+        while data := stream.read(BYTES_PER_READ):
+            parser.feed(data)
+            for parent in document.iterfind(path):
+                # The last child may still be incomplete.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
+
+
+def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, dict[str, str]]:
+    """The parts to which ``part`` refers, by their kind and then by relationship id."""
     folder, name = posixpath.split(part)
-    links = _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship")
-    targets = {
-        link.attrib["Id"]: posixpath.join("/", folder, link.attrib["Target"])
-        for link in links
-        if link.attrib["Type"].endswith(f"/{kind}")
-    }
-    return {link: posixpath.normpath(target).lstrip("/") for link, target in targets.items()}
+    parts: dict[str, dict[str, str]] = {}
+    for link in _children(archive, posixpath.join(folder, "_rels", f"{name}.rels")):
+        target = posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))
+        kind = posixpath.basename(link.attrib["Type"])
+        parts.setdefault(kind, {})[link.attrib["Id"]] = target.lstrip("/")
+    return parts
 
 
-def _string_text(string: ElementTree.Element, ns: str) -> str:
+def _string_text(string: Element, ns: str) -> str:
     """A string's plain text and formatted runs joined, without phonetic hints."""
-    pieces = (
-        child.text if child.tag == ns + "t" else child.findtext(ns + "t")
-        for child in string
-        if child.tag != ns + "rPh"
-    )
-    return "".join(filter(None, pieces))
+    text = string.findtext(ns + "t", "")
+    for run in string.findall(ns + "r"):
+        text += run.findtext(ns + "t", "")
+    return text
 
 
-def _cell_text(cell: ElementTree.Element, ns: str, shared: list[str]) -> str | None:
+def _cell_text(cell: Element, ns: str, shared: list[str]) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         inline = cell.find(ns + "is")
@@ -88,88 +99,81 @@ def _cell_text(cell: ElementTree.Element, ns: str, shared: list[str]) -> str | N
     return stored
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
 
-def _read_sheet(archive: zipfile.ZipFile, part: str, shared: list[str]) -> dict[int, dict]:
-    """The non-empty texts of a sheet by row and column number."""
-    rows, row_no = {}, 0
-    for row in _elements(archive, part, "row"):
-        row_no, ns, column = int(row.get("r", row_no + 1)), _namespace(row), 0
+def _read_sheet(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Grid:
+    grid, row_no, numbers = {}, 0, {}
+    for row in _children(archive, part, "*/{*}sheetData"):
+        row_no, ns, column, texts = int(row.get("r", row_no + 1)), _namespace(row), 0, {}
         if row_no > MAX_ROWS:
             raise ValueError(f"row {row_no} is beyond the end of a sheet")
         for cell in row:
-            address = cell.get("r")
-            column = _column_number(address) if address else column + 1
+            letters = cell.get("r", "").rstrip("0123456789")
+            if letters not in numbers:
+                numbers[letters] = _column_number(letters)
+            column = numbers[letters] or column + 1
             if text := _cell_text(cell, ns, shared):
-                rows.setdefault(row_no, {})[column] = text
-    return rows
+                texts[column] = text
+        if texts:
+            grid[row_no] = texts
+    return grid
 
 
-def _read_sheets(content: bytes) -> list[tuple[str, dict[int, dict]]]:
+def _read_sheets(content: bytes) -> list[tuple[str, Grid]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        (workbook,) = _related_parts(archive, "", "officeDocument").values()
+        (workbook,) = _related_parts(archive, "")["officeDocument"].values()
+        parts = _related_parts(archive, workbook)
         shared = [
             _string_text(string, _namespace(string))
-            for part in _related_parts(archive, workbook, "sharedStrings").values()
-            for string in _elements(archive, part, "si")
+            for part in parts.get("sharedStrings", {}).values()
+            for string in _children(archive, part)
         ]
-        worksheets = _related_parts(archive, workbook, "worksheet")
-        charts = _related_parts(archive, workbook, "chartsheet")
         sheets = []
-        for sheet in _elements(archive, workbook, "sheet"):
+        for sheet in _children(archive, workbook, "*/{*}sheets"):
             (link,) = (value for key, value in sheet.items() if key.endswith("}id"))
-            if link not in charts:
-                rows = _read_sheet(archive, worksheets[link], shared)
-                sheets.append((sheet.attrib["name"], rows))
+            if link not in parts.get("chartsheet", {}):
+                grid = _read_sheet(archive, parts["worksheet"][link], shared)
+                sheets.append((sheet.attrib["name"], grid))
         return sheets
 
 
-def _workbook_rows(content: bytes, required: Sequence[str]) -> Iterator[tuple]:
-    """A workbook's data rows, or a single row that names the reason why it has none."""
+def _sheet_blocks(name: str, grid: Grid) -> Iterator[dict]:
+    columns: dict[str, int] = {}
+    for column, header in sorted(grid.get(1, {}).items()):
+        columns.setdefault(header, column)
+    end = max(grid, default=1) + 1
+    for first in range(2, end, ROWS_PER_BLOCK):
+        numbers = range(first, min(first + ROWS_PER_BLOCK, end))
+        rows = [list(map(grid.get(row_no, {}).get, columns.values())) for row_no in numbers]
+        yield {"sheet": name, "headers": list(columns), "first_row_no": first, "rows": rows}
+
+
+def _workbook_blocks(content: bytes, required: Sequence[str]) -> Iterator[dict]:
     try:
         sheets = _read_sheets(content)
     except _DECODING_ERRORS:
-        yield None, None, None, None, "unreadable"
-        return
-    if any(not set(required) <= set(rows.get(1, {}).values()) for _, rows in sheets):
-        yield None, None, None, None, "missing_columns"
+        yield {"problem": "unreadable"}
         return
-    if all(max(rows, default=1) <= 1 for _, rows in sheets):
-        yield None, None, None, None, "no_rows"
-    for name, rows in sheets:
-        columns: dict[str, int] = {}
-        for column, header in sorted(rows.get(1, {}).items()):
-            columns.setdefault(header, column)
-        headers = list(columns)
-        for row_no in range(2, max(rows, default=1) + 1):
-            texts = list(map(rows.get(row_no, {}).get, columns.values()))
-            yield name, row_no, headers, texts, None
-
-
-def _to_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
-    file_indices, *columns = zip(*rows)
-    batch = files.take(list(file_indices))
-    for (name, kind), values in zip(_ROW_TYPES.items(), columns):
-        batch = batch.append_column(name, pa.array(values, kind))
-    return batch
+    if any(not set(required) <= set(grid.get(1, {}).values()) for _, grid in sheets):
+        yield {"problem": "missing_columns"}
+    elif all(max(grid, default=1) <= 1 for _, grid in sheets):
+        yield {"problem": "no_rows"}
+    else:
+        for name, grid in sheets:
+            yield from _sheet_blocks(name, grid)
 
 
 def decode_workbooks(
     batches: Iterator[pa.RecordBatch], required: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each file's ``content`` by its rows, holding one decoded workbook at a time."""
+    """Replace each file's ``content`` by one row per ``block``, decoding one file at a time."""
     for batch in batches:
-        files, rows = batch.drop_columns(["content"]), []
+        files = batch.drop_columns(["content"])
         for index, content in enumerate(batch.column("content")):
-            for row in _workbook_rows(content.as_py() or b"", required):
-                rows.append((index, *row))
-                if len(rows) == ROWS_PER_BATCH:
-                    yield _to_batch(files, rows)
-                    rows = []
-        if rows:
-            yield _to_batch(files, rows)
+            for block in _workbook_blocks(content.as_py() or b"", required):
+                yield files.slice(index, 1).append_column("block", pa.array([block], BLOCK))
