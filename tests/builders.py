@@ -190,11 +190,12 @@ class _Awkward:
             row = (self.season(), day, *teams, *scores)
             rows.append((3 * n - 50, *self.rarely([row, *(r[1:] for r in rows[-3:])], row, 0.2)))
         rows += [(9000 + n, "Undated", None, *["Hub", "Alba"][::n], 0, 0, 1, 0) for n in (1, -1)]
-        return self.random.sample(rows, len(rows))
+        misspelt = [(9100 + n, "Cup", None, *["Quarry", "Alba"][::n], 0, 0, 2, 1) for n in (1, -1)]
+        return self.random.sample(rows, len(rows)) + misspelt
 
     def team_offers(self) -> list[tuple]:
         names = [*self.TEAMS[1:], *self.ODD_TEAMS, "Hub", "Hub", None, None]
-        names += ["HÚB", "Covee", "Covee", "Dell", "Nobody Here", "--"]
+        names += ["HÚB", "Covee", "Covee", "Dell", "Nobody Here", "--", "Quary", "QUARRY"]
         prices = [0, 50_000, 50_000, 100_000, 150_000, -10_000]
         return [
             (

@@ -90,8 +90,8 @@ def mutations(cell):
     for _ in range(4000):
         text = cell
         for _ in range(chance.randint(1, 2)):
-            at = chance.randrange(len(text) + 1)
-            text = text[:at] + chance.choice(["", *" \t()-.0x3é"]) + text[at + chance.randrange(2) :]
+            at, new = chance.randrange(len(text) + 1), chance.choice(["", *" \t()-.0x3é"])
+            text = text[:at] + new + text[at + chance.randrange(2) :]
         found.add(text)
     return found
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import random
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
-from tests import builders
+from tests import builders, by_hand
 from tests.builders import START, frame
 from tests.support import defined_rows
 from touchline.plans.quality import queries
@@ -28,13 +29,11 @@ def test_cut_folded_mistyped_and_colliding_names(spark):
         ("2015 South 2", "Orvadal", "ster Lundvik"),
         ("2022 Open", "Orvadal", "Kestrel Town"),
     ]
-    offered = [
-        "ST. ORVADAL\t", "Pena Brissamar", "Alt-Kestrel Town", "Unheard Of FC", "Alt-Orvadal", None
-    ]
+    offered = ["ST. ORVADAL\t", "Pena Brissamar", "Alt-Kestrel Town", "Unheard Of FC"]
+    offered += ["Alt-Orvadal", None]
+    feed = [(1, START, "w", season, "", "", a, "", "", b, "") for season, a, b in cells]
     names = resolve_identities(
-        frame(
-            spark, "sheet_rows", [(1, START, "w", s, "", "", a, "", "", b, "") for s, a, b in cells]
-        ),
+        frame(spark, "sheet_rows", feed),
         frame(spark, "league_matches", [(1, s, None, a, b, 0, 0, 0, 0) for s, a, b in stored]),
         frame(spark, "team_offers", [(n, name, None, None) for n, name in enumerate(offered)]),
     )
@@ -57,6 +56,61 @@ def test_cut_folded_mistyped_and_colliding_names(spark):
     }
 
 
+def test_corrupted_names_of_many_clubs_are_traced_to_the_right_one(spark):
+    chance = random.Random(11)
+
+    def invent() -> str:
+        place = "".join(chance.choice("bdfgklmnprstv") + chance.choice("aeiouéö") for _ in range(5))
+        return chance.choice(["{} FC", "St. {}", "Unión {}", "{} F.C.", "Øst {}"]).format(place)
+
+    def mistype(name: str) -> str:
+        at = chance.choice([n for n in range(len(name) - 1) if name[n : n + 2].isalpha()])
+        a, b = name[at : at + 2]
+        return name[:at] + chance.choice([a + a + b, b + a, b, "x" + b]) + name[at + 2 :]
+
+    feed, matches, truth = [], [], {}
+    for region in itertools.product("ABCDE", repeat=2):
+        season, clubs = f"2022 {''.join(region)}", [invent() for _ in range(8)]
+        for pair in itertools.permutations(clubs, 2):
+            typed = [mistype(club) if chance.random() < 0.02 else club for club in pair]
+            cells = {f"Team {n}": by_hand.fold(f"{name} (1)") for n, name in enumerate(typed, 1)}
+            (_, _, *stored), _ = by_hand.parse_match({"season": season, **cells})
+            home, away = (f"{name} (1)" for name in typed)
+            feed.append((1, START, "w", season, "", "", home, "", "", away, ""))
+            matches.append((1, season, None, *stored, 0, 0, 0, 0))
+            for source, names in (("sheets", typed), ("matches", stored)):
+                truth.update({(source, name, season): club for name, club in zip(names, pair)})
+        for club in (*clubs, invent(), invent()):
+            truth["offers", chance.choice([club, club.upper(), mistype(club)]), None] = club
+    offers = [(n, name, None, None) for n, (_, name, season) in enumerate(truth) if not season]
+
+    rows = resolve_identities(
+        frame(spark, "sheet_rows", feed),
+        frame(spark, "league_matches", matches),
+        frame(spark, "team_offers", offers),
+    ).collect()
+    assert len({(row.club_id, truth[row[:3]]) for row in rows}) == len({r.club_id for r in rows})
+    assert len({row.club_id for row in rows}) <= 1.02 * len(set(truth.values()))
+    assert {"misprint", "typo", "near_name", "same_season"} <= {row.method for row in rows}
+
+
+def test_similar_offers_are_kept_apart_unless_they_differ_by_a_slip(spark):
+    matches = [(1, "2022", None, "Kestrel Town", "Brisamar 1921", 0, 0, 0, 0)]
+    clubs = {
+        "Kestrel Town": "Kestrel Town",
+        "Kestrel Down": "Kestrel Down",
+        "Brisamar 1912": "Brisamar 1912",
+        "Lundvik IF": "Lundvik IF",
+        "Lunddvik IF": "Lundvik IF",
+    }
+    names = resolve_identities(
+        frame(spark, "sheet_rows", []),
+        frame(spark, "league_matches", matches),
+        frame(spark, "team_offers", [(n, name, None, None) for n, name in enumerate(clubs)]),
+    )
+    assert dict(names.where("source = 'offers'").select("name", "club_name").collect()) == clubs
+
+
 def test_every_name_gets_exactly_one_identity(spark, data_dir):
     rows = queries.team_identity_resolution(spark, data_dir).collect()
     stored = {("matches", r["team"], r["season"]) for r in defined_rows("season_roster", data_dir)}
@@ -91,13 +145,10 @@ def test_slips_seen_in_the_lake_are_found_in_other_results(spark, slip, misrepor
         matches.append((n, "2020", date(2020, 9, 5), f"T{host}", f"T{guest}", 0, 0, *shown))
         wrong |= {n} if shown != true else set()
         for load, (home, away) in enumerate([misreport(*true) if n % 10 == 5 else true, true]):
-            cells = [
-                "(Sat) 7 Sep 2019 (W36)", f"T{host} ()", f"{home}-{away}", None, f"T{guest} ()"
-            ]
-            document = builders.match_document("2019", cells)
-            documents.append(
-                (2 * n + load, f"b{load}", document, START + timedelta(load), "LEAGUE")
-            )
+            day, score = builders.date_cell(date(2019, 9, 7)), f"{home}-{away}"
+            cells = [day, f"T{host} ()", score, None, f"T{guest} ()"]
+            document, loaded = builders.match_document("2019", cells), START + timedelta(load)
+            documents.append((2 * n + load, f"b{load}", document, loaded, "LEAGUE"))
     tables = frame(spark, "league_matches", matches), frame(spark, "lake_docs", documents)
     scored = suspicious_results(*tables).toPandas()
     is_wrong, p = scored.id.isin(wrong).to_numpy(), scored.p_misreported.to_numpy()

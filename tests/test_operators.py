@@ -6,6 +6,7 @@ import itertools
 import random
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.support import bag, final_plan, rows_of, settings
 from touchline.operators import ordered
+from touchline.operators.arrow_batches import per_group
 from touchline.operators.components import connected_components
-from touchline.operators.joins import lookup
+from touchline.operators.joins import fits_broadcast, lookup
 from touchline.operators.lineage import CHECKPOINT_SETTING, LoopState, new_workspace, shared_folder
 from touchline.operators.merge import upsert
 from touchline.operators.similar_names import LONG_TEXT, similar_texts
@@ -72,26 +74,46 @@ def test_lookup_splits_a_hot_key_between_two_aggregations(spark, skewed, how):
         assert rows_of(split) == rows_of(plain)
 
 
+def test_only_what_measures_small_is_broadcast(spark):
+    short, long = (spark.range(40).selectExpr(f"repeat('x', {n}) AS text") for n in (9, 1 << 20))
+    assert fits_broadcast(short) and fits_broadcast(short.limit(0))
+    assert not fits_broadcast(long) and not fits_broadcast(spark.range(2_000_000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert not fits_broadcast(short)
+
+
+def test_a_group_is_solved_whole_even_if_it_spans_batches():
+    rows = pa.table({"key": list("aaaaabbc"), "value": range(8)})
+
+    def total(group):
+        return group.group_by("key").aggregate([("value", "sum")])
+
+    totals = pa.Table.from_batches(per_group(iter(rows.to_batches(2)), total, "key"))
+    assert totals.to_pydict() == {"key": ["a", "b", "c"], "value_sum": [10, 11, 7]}
+
+
+@pytest.mark.parametrize("broadcast", [False, True])
 @pytest.mark.parametrize(
-    ("nulls_match", "null_key_rows"), [
-        (False, [(4, None, 1, 1), (None, None, 5, None)]), (True, [(4, None, 5, 1)])
-    ]
+    ("nulls_match", "null_key_rows"),
+    [(False, [(4, None, 1, 1), (None, None, 5, None)]), (True, [(4, None, 5, 1)])],
 )
-def test_upsert(spark, nulls_match, null_key_rows):
+def test_upsert(spark, nulls_match, null_key_rows, broadcast):
     rows = [(1, "twice", 1, 1), (2, "twice", 2, 2), (3, "absent", 3, 3), (4, None, 1, 1)]
     stored = frame(spark, "id bigint, key string, a int, b int", rows)
     changes = frame(
         spark, "key string, a int, b int", [("twice", None, 9), ("new", 7, None), (None, 5, None)]
     )
-    merged = upsert(stored, changes, ["key"], ["a", "b"], nulls_match=nulls_match)
+    merged = upsert(stored, changes, ["key"], "ab", nulls_match=nulls_match, broadcast=broadcast)
     keyed = [(1, "twice", 1, 9), (2, "twice", 2, 9), (3, "absent", 3, 3), (None, "new", 7, None)]
     assert rows_of(merged) == bag(keyed + null_key_rows)
 
 
-def test_components_of_long_chains_and_a_hub(spark):
+@pytest.mark.parametrize("chunk_size", [1, 50, 1_000_000])
+def test_components_of_long_chains_and_a_hub(spark, chunk_size):
     chains = spark.range(3000).where("id % 1000 != 999").selectExpr("id", "id + 1")
     star = spark.range(3001, 4000).selectExpr("id", "3000L")
-    labels = connected_components(chains.union(star)).collect()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": chunk_size}):
+        labels = connected_components(chains.union(star), chunk_size).collect()
     assert sorted(node for node, _ in labels) == list(range(4000))
     assert all(node // 1000 == label // 1000 for node, label in labels)
     assert len({label for _, label in labels}) == 4
@@ -114,8 +136,9 @@ def test_similar_texts_misses_no_pair(spark):
     assert rows_of(similar_texts(column, column)) == rows_of(expected)
 
 
-def test_size_estimates_do_not_grow_along_a_loop(spark):
-    loop, state = LoopState(spark, "test"), spark.range(10)
+@pytest.mark.parametrize("checkpoints", [0, 1, 3])
+def test_size_estimates_do_not_grow_along_a_loop(spark, checkpoints):
+    loop, state = LoopState(spark, "test", checkpoints), spark.range(10)
     for _ in range(5):
         state = loop.advance(state.join(state.distinct(), "id"))
     assert state.count() == 10

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.support import bag, rows_of
 from touchline.plans.ratings import elo, networks, queries, season_models
+from touchline.schemas import FINAL_SCORES, MATCH_KEY
 from touchline.sources.tables import read_table
 
 
 def contests(matches):
     """Season, day, host, guest and both scores of the decided matches between two teams."""
-    columns = [
-        "season", "match_date", "home_team", "away_team", "final_score_home", "final_score_away"
-    ]
-    rows = matches.select(*columns).collect()
+    rows = matches.select(*MATCH_KEY, *FINAL_SCORES).collect()
     return [tuple(row) for row in rows if None not in row[2:] and row[2] != row[3]]
 
 
@@ -94,10 +92,24 @@ def goal_rates_by_hand(matches):
     return expected
 
 
+def page_rank_by_hand(matches):
+    rows = contests(matches)
+    teams = team_numbers(rows)
+    beat = np.zeros((len(teams), len(teams)))
+    for _, _, host, guest, home, away in rows:
+        beat[teams[host], teams[guest]] += home > away
+        beat[teams[guest], teams[host]] += home < away
+    passes = np.where(beat.sum(axis=0) > 0, beat, 1.0)
+    system = np.eye(len(teams)) - 0.85 * passes / passes.sum(axis=0)
+    score = np.linalg.solve(system, np.full(len(teams), 0.15))
+    return {(team,): [beat[n].sum(), beat[:, n].sum(), score[n]] for team, n in teams.items()}
+
+
 @pytest.mark.parametrize(
     ("query", "by_hand", "n_keys"),
     [
         (queries.elo_ratings, elo_by_hand, 1),
+        (queries.win_graph_rank, page_rank_by_hand, 1),
         (queries.schedule_adjusted_ratings, colley_by_hand, 2),
         (queries.goal_rate_model, goal_rates_by_hand, 2),
     ],
@@ -111,6 +123,7 @@ def test_rating(spark, data_dir, query, by_hand, n_keys):
     ("rate", "by_hand", "n_keys"),
     [
         (elo.elo_ratings, elo_by_hand, 1),
+        (networks.win_graph_rank, page_rank_by_hand, 1),
         (season_models.schedule_adjusted_ratings, colley_by_hand, 2),
         (season_models.goal_rate_model, goal_rates_by_hand, 2),
     ],
@@ -131,29 +144,27 @@ def test_goal_rates_converge_despite_an_absurd_score(spark, awkward_dir):
     assert_close(season_models.goal_rate_model(matches), goal_rates_by_hand(matches), 2)
 
 
-def page_rank_by_hand(matches):
-    rows = contests(matches)
-    teams = team_numbers(rows)
-    beat = np.zeros((len(teams), len(teams)))
-    for _, _, host, guest, home, away in rows:
-        beat[teams[host], teams[guest]] += home > away
-        beat[teams[guest], teams[host]] += home < away
-    passes = np.where(beat.sum(axis=0) > 0, beat, 1.0)
-    system = np.eye(len(teams)) - 0.85 * passes / passes.sum(axis=0)
-    score = np.linalg.solve(system, np.full(len(teams), 0.15))
-    return {(team,): [beat[n].sum(), beat[:, n].sum(), score[n]] for team, n in teams.items()}
-
-
-def test_win_graph_rank(spark, data_dir):
-    expected = page_rank_by_hand(read_table(spark, data_dir, "league_matches"))
-    assert_close(queries.win_graph_rank(spark, data_dir), expected, 1)
+@pytest.mark.parametrize(
+    ("rate", "by_hand"),
+    [
+        (season_models.schedule_adjusted_ratings, colley_by_hand),
+        (season_models.goal_rate_model, goal_rates_by_hand),
+    ],
+)
+def test_a_season_of_many_teams(spark, rate, by_hand):
+    chance = np.random.default_rng(2)
+    games = zip(chance.integers(250, size=(2000, 2)), chance.poisson(1.4, (2000, 2)).tolist())
+    rows = [(1, "Open", None, f"T{a}", f"T{b}", 0, 0, *score) for (a, b), score in games]
+    matches = frame(spark, "league_matches", rows)
+    assert_close(rate(matches), by_hand(matches), 2)
 
 
-def test_win_graph_rank_of_a_long_chain_into_a_ring(spark):
+@pytest.mark.parametrize("max_task_rows", [40, 1000])
+def test_win_graph_rank_of_a_long_chain_into_a_ring(spark, max_task_rows):
     wins = [(n + 1, n) for n in range(150)] + [(113, 150)]
     rows = [(1, "2020", None, f"T{host}", f"T{guest}", 0, 0, 1, 0) for host, guest in wins]
     matches = frame(spark, "league_matches", rows)
-    assert_close(networks.win_graph_rank(matches), page_rank_by_hand(matches), 1)
+    assert_close(networks.win_graph_rank(matches, max_task_rows), page_rank_by_hand(matches), 1)
 
 
 def test_team_networks(spark, data_dir):

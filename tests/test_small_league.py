@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import shutil
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +13,7 @@ import pytest
 from tests import builders
 from tests.builders import frame
 from tests.support import bag, rows_of
-from touchline import cli
+from touchline import cli, reports
 from touchline.plans.curated import tables
 from touchline.plans.curated.load import load_folder
 from touchline.plans.curated.refresh import Refresh, refresh
@@ -209,3 +210,34 @@ def test_command_line(loaded, tmp_path, capsys):
     for command in (["report", "recommendation"], ["sql", "SELECT * FROM season_table('2021-22')"]):
         assert cli.main([loaded.root, *command]) == 0
         assert "Rio Alto" in capsys.readouterr().out
+
+
+def test_a_check_changes_nothing(spark, warehouse, drop, tmp_path):
+    assert cli.main([warehouse.root, "check", str(drop), "--save", str(tmp_path / "out")]) == 0
+    checked = spark.read.parquet(str(tmp_path / "out")).collect()
+    found = {Path(row.file_path).name: (row.status, row.n_rows) for row in checked}
+    assert found == {"results.xlsx": ("ok", 7), "prices.csv": ("ok", 4)}
+    assert warehouse.version() == 0
+
+
+def test_watching_loads_each_file_once_and_a_rebuild_agrees(warehouse, drop, tmp_path):
+    def typed_rows():
+        return [rows_of(warehouse.read(table).drop("id")) for table in (MATCHES, OFFERS)]
+
+    folder = shutil.copytree(drop, tmp_path / "drop")
+    assert cli.main([warehouse.root, "watch", str(folder)]) == 0
+    late = builders.workbook({"2020-21": [builders.MATCH_HEADER, LATE_RESULT]})
+    (folder / "late.xlsx").write_bytes(late)
+    assert cli.main([warehouse.root, "watch", f"{folder}/"]) == 0
+    assert [warehouse.read(table).count() for table in (LAKE, MATCHES, OFFERS)] == [12, 7, 4]
+    assert stored(warehouse, "2020-09-26").winner == "AWAY"
+    before = typed_rows()
+    for command in ("compact", "rebuild"):
+        assert cli.main([warehouse.root, command]) == 0
+    assert typed_rows() == before
+
+
+@pytest.mark.parametrize("name", reports.REPORTS)
+def test_every_report_runs_on_a_warehouse(loaded, name):
+    assert reports.summary(name).endswith(".")
+    assert reports.run_report(loaded, name).toArrow().num_columns > 1

@@ -15,6 +15,9 @@ from tests.builders import frame
 from tests.support import assert_as_defined, defined_rows, final_plan, rows_of
 from touchline.plans.curated import cleanup, feed, tables
 from touchline.plans.lake.compaction import CompactionError, compact, monthly_volume
+from touchline.plans.lake.history import History
+from touchline.plans.lake.parsing import MODELS
+from touchline.plans.lake.retention import batch_retention
 from touchline.plans.league import export, serving
 from touchline.plans.sponsorship import queries as sponsorship
 from touchline.sources.layouts import LAKE, MATCHES, OFFERS, STANDINGS
@@ -80,11 +83,11 @@ def test_compaction_changes_files_but_no_row(spark, fragmented, awkward_dir):
 
 def test_a_compaction_that_loses_rows_is_not_published(fragmented, monkeypatch):
     replace, version = Change.replace, fragmented.version()
-    monkeypatch.setattr(
-        Change, "replace", lambda self, table, rows, parts: replace(
-            self, table, rows.limit(9), parts
-        )
-    )
+
+    def replace_with_too_few(change, table, rows, partitions):
+        replace(change, table, rows.limit(9), partitions)
+
+    monkeypatch.setattr(Change, "replace", replace_with_too_few)
     with pytest.raises(CompactionError):
         compact(fragmented)
     assert fragmented.version() == version
@@ -104,6 +107,18 @@ def test_merging_the_feed_again_changes_nothing(spark, warehouse, matches, awkwa
     )
 
 
+@pytest.mark.parametrize("model", MODELS, ids=lambda model: model.tag)
+def test_the_needed_batches_alone_replay_to_the_same_table(spark, given_dir, model):
+    def replayed(documents):
+        return rows_of(History.of(documents, model).replay().select(*model.key, *model.values))
+
+    lake = read_table(spark, given_dir, "lake_docs").where(F.col("model") == model.tag)
+    batches = batch_retention(lake)
+    assert not batches.where("status = 'superseded'").isEmpty()
+    kept = lake.join(batches.where("status = 'needed'"), "id_file", "left_semi")
+    assert replayed(kept) == replayed(lake)
+
+
 def test_cleaning_again_removes_nothing(warehouse, matches):
     assert not cleanup.remove_copies(warehouse, matches).isEmpty()
     assert cleanup.remove_copies(warehouse).isEmpty()

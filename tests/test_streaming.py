@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -9,14 +11,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import builders, by_hand
 from tests.support import assert_as_defined, bag, defined_rows, rows_of
 from touchline.plans.lake.ingest import landed_files
 from touchline.sources.layouts import DELIVERIES
 from touchline.sources.tables import read_table, stream_table, table_path
-from touchline.sources.warehouse import Change, Warehouse
-from touchline.streaming import deliveries, lake, results
+from touchline.sources.warehouse import Change, Table, Warehouse
+from touchline.streaming import deliveries, files, lake, results
+from touchline.streaming.summaries import Summaries
 
 
 class Inbox:
@@ -111,7 +115,7 @@ def test_upserts_and_their_quarantine(stream_with_crashes, warehouse, awkward_di
     ("table", "model"), [("workbook_files", "LEAGUE"), ("offer_files", "INVEST")]
 )
 def test_each_file_lands_once(spark, stream_with_crashes, warehouse, awkward_dir, table, model):
-    stream_with_crashes(table, lambda *target: lake.ingest_files(*target, model))
+    stream_with_crashes(table, lambda *target: files.ingest_files(*target, model))
     documents, nulls = Counter(), Counter()
     for file_id, _, document in by_hand.landed(awkward_dir, table):
         documents[file_id] += 1
@@ -126,6 +130,37 @@ def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
         stream_table(spark, tmp_path, "sheet_rows")
 
 
+def test_a_file_with_an_old_date_is_still_taken_in(warehouse):
+    inbox = Inbox(warehouse, "sheet_rows", deliveries.store_unique_rows)
+    for row_id, modified in enumerate([time.time(), 86_400]):
+        inbox.deliver(feed_rows((row_id, builders.START, None)))
+        os.utime(inbox.folder / f"{row_id}.parquet", (modified, modified))
+        inbox.run()
+    assert warehouse.read(deliveries.UNIQUE_ROWS).count() == 2
+
+
+def test_a_checkpoint_older_than_the_tables_is_an_error(warehouse):
+    change = warehouse.begin()
+    change.marks["unique_rows"] = 5
+    change.publish()
+    inbox = Inbox(warehouse, "sheet_rows", deliveries.store_unique_rows)
+    inbox.deliver(feed_rows((1, builders.START, None)))
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        inbox.run()
+
+
+def test_summaries_are_appended_and_folded_only_now_and_then(spark, warehouse):
+    table = Table("counts", "key int, n bigint", {"half": lambda: F.col("key") % 2})
+    counts, writes = Summaries(table, {"n": "sum(n)"}, max_appends=2), []
+    for keys in ([0, 1], [1], [1, 3], [1]):
+        change = warehouse.begin()
+        counts.add(change, builders.frame(spark, table.schema, [(key, 1) for key in keys]))
+        change.publish()
+        writes.append([len(change.folders(table)[f"half={half}"]) for half in (0, 1)])
+    assert writes == [[1, 1], [1, 2], [1, 1], [1, 2]]
+    assert rows_of(counts.read(change, ["half=0", "half=1"])) == bag([(0, 1), (1, 4), (3, 1)])
+
+
 def feed_rows(*rows):
     """Feed rows about one match on 30 January 2021, from id, time and final score."""
     day = builders.date_cell(date(2021, 1, 30))
@@ -148,9 +183,8 @@ def test_a_flag_is_raised_by_the_clock_changed_and_withdrawn(warehouse):
     for row, statuses in steps:
         inbox.deliver(feed_rows(row))
         inbox.run()
-        assert [
-            flag.status for flag in warehouse.read(results.OVERDUE_RESULTS).collect()
-        ] == statuses
+        flags = warehouse.read(results.OVERDUE_RESULTS).collect()
+        assert [flag.status for flag in flags] == statuses
 
 
 def test_a_late_row_joins_two_sessions_across_months(warehouse):

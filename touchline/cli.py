@@ -6,71 +6,105 @@ import argparse
 import sys
 from collections.abc import Sequence
 
-from touchline.plans.curated.load import load_folder, rebuild_matches
+from pyspark.sql import DataFrame
+
+from touchline import reports
+from touchline.plans.curated.load import load_folder, rebuild
 from touchline.plans.curated.refresh import refresh
 from touchline.plans.curated.tables import serve
 from touchline.plans.lake.compaction import compact
+from touchline.plans.lake.intake import intake_report
 from touchline.plans.league.export import InvalidLabel, export_season, read_export
-from touchline.plans.sponsorship.returns import best_investment_report
-from touchline.plans.sponsorship.track_record import recommendation
 from touchline.session import build_session
-from touchline.sources.layouts import DELIVERIES, LAKE, MATCHES, OFFERS, REFUSED_BATCHES
+from touchline.sources.dropped_files import PRICE_LISTS, WORKBOOKS, list_files
+from touchline.sources.layouts import DELIVERIES, LAKE, MATCHES, REFUSED_BATCHES
 from touchline.sources.warehouse import Warehouse
+from touchline.streaming.files import watch_folder
+from touchline.streaming.runner import await_all
+
+_APPENDED_TABLES = (LAKE, DELIVERIES, REFUSED_BATCHES)
 
-REPORTS = {"best-investment": best_investment_report, "recommendation": recommendation}
+
+class _Refused(Exception):
+    """The command was understood, but its input is not acceptable."""
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="touchline", description="Football results and sponsorship"
-    )
+    parser = argparse.ArgumentParser("touchline", description="Football results and sponsorship")
     parser.add_argument("warehouse", help="folder that holds the tables; created if absent")
     parser.add_argument("--show", type=int, default=40, metavar="N", help="rows to print")
     commands = parser.add_subparsers(dest="command", required=True)
+
+    check = commands.add_parser("check", help="tell what a load of a folder would do")
     load = commands.add_parser("load", help="load all xlsx and CSV files below a folder")
-    load.add_argument("folder")
+    watch = commands.add_parser("watch", help="load the files that no earlier watch has loaded")
+    for command in (check, load, watch):
+        command.add_argument("folder")
+    watch.add_argument("--every", metavar="INTERVAL", help='keep looking, as in "1 minute"')
+
     commands.add_parser("refresh", help="merge the lake's newest batches into the typed tables")
-    commands.add_parser("rebuild", help="rebuild the match table from the whole lake")
-    commands.add_parser("compact", help="rewrite the lake's small appends as few files")
+    commands.add_parser("rebuild", help="rebuild both typed tables from the whole lake")
+    commands.add_parser("compact", help="rewrite small appends as few files")
+
     export = commands.add_parser("export", help="write one season's standings as CSV")
     export.add_argument("season", nargs="?")
     export.add_argument("--to", required=True, metavar="FOLDER")
-    report = commands.add_parser("report", help="print a sponsorship report")
-    report.add_argument("name", choices=REPORTS)
-    sql = commands.add_parser(
-        "sql", help="query the tables, season_standings or season_table(label)"
+    report = commands.add_parser(
+        "report",
+        help="print or save a report",
+        epilog="\n".join(f"{name:26}{reports.summary(name)}" for name in reports.REPORTS),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
     )
+    report.add_argument("name", choices=reports.REPORTS, metavar="NAME")
+    sql = commands.add_parser("sql", help="query the tables, season_standings or season_table(..)")
     sql.add_argument("statement")
+    for command in (check, report, sql):
+        command.add_argument("--save", metavar="FOLDER", help="write all rows to a new folder")
+    parser.set_defaults(save=None)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 for a refused refresh or an unusable label."""
-    arguments = _parser().parse_args(argv)
-    spark = build_session()
-    warehouse = Warehouse(spark, arguments.warehouse)
+def _run(arguments: argparse.Namespace, warehouse: Warehouse) -> DataFrame | None:
+    spark = warehouse.spark
     match arguments.command:
+        case "check":
+            files = (list_files(spark, arguments.folder, kind) for kind in (WORKBOOKS, PRICE_LISTS))
+            return intake_report(*files)
         case "load":
-            load_folder(warehouse, arguments.folder).show(arguments.show, truncate=False)
+            return load_folder(warehouse, arguments.folder)
+        case "watch":
+            await_all(watch_folder(warehouse, arguments.folder, arguments.every))
         case "refresh":
-            return 0 if refresh(warehouse).accepted else 1
+            if not refresh(warehouse).accepted:
+                raise _Refused("a batch was refused; see the table refused_batches")
         case "rebuild":
-            rebuild_matches(warehouse)
+            rebuild(warehouse)
         case "compact":
-            print(*compact(warehouse), sep="\n")
+            for table in _APPENDED_TABLES:
+                print(f"{table.name}: {len(compact(warehouse, table))} partitions rewritten")
         case "export":
-            try:
-                path = export_season(warehouse.read(MATCHES), arguments.season, arguments.to)
-            except InvalidLabel as error:
-                print(error, file=sys.stderr)
-                return 1
-            read_export(spark, path).show(arguments.show, truncate=False)
+            path = export_season(warehouse.read(MATCHES), arguments.season, arguments.to)
             print(path)
+            return read_export(spark, path)
         case "report":
-            report = REPORTS[arguments.name](warehouse.read(MATCHES), warehouse.read(OFFERS))
-            report.show(arguments.show, truncate=False)
+            return reports.run_report(warehouse, arguments.name)
         case "sql":
             serve(warehouse)
-            warehouse.expose(LAKE, DELIVERIES, REFUSED_BATCHES)
-            spark.sql(arguments.statement).show(arguments.show, truncate=False)
+            warehouse.expose(*_APPENDED_TABLES)
+            return spark.sql(arguments.statement)
+    return None
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 for a refused refresh or an unusable label."""
+    arguments = _parser().parse_args(argv)
+    try:
+        result = _run(arguments, Warehouse(build_session(), arguments.warehouse))
+    except (InvalidLabel, _Refused) as error:
+        print(error, file=sys.stderr)
+        return 1
+    if arguments.save:
+        result.write.parquet(arguments.save)
+    elif result is not None:
+        result.show(arguments.show, truncate=False)
     return 0

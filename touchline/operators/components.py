@@ -1,17 +1,24 @@
 """Connected components by repeated random contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). Every node
-moves to the neighbour with the least hash, and edges within a merged node disappear. The graph
-shrinks by a constant share per pass even if it is one long chain, and a node with very many
-neighbours needs only a partial minimum.
+draws a ticket and merges into the connected node with the least one, and edges within a merged
+node disappear. The graph shrinks by a constant share per pass even if it is one long chain.
+
+In the paper a node looks at its neighbours only. Here it looks as far as the edges in the same
+task reach, which takes fewer passes, and a node with very many neighbours is spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
+from touchline.operators.arrow_batches import per_chunk
+from touchline.operators.components_in_task import local_leaders
+from touchline.operators.groups import MAX_TASK_ROWS
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.lineage import LoopState, pin
 
 
@@ -21,28 +28,29 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ends.distinct()
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
-
-    best = F.least(ticket("a"), ticket("b")).alias("ticket")
-    offers = edges.select(best, F.explode(F.array("a", "b")).alias("node"))
-    return pin(offers.groupBy("node").agg(F.min("ticket")["node"].alias("component")))
+def _moves(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
+    kind = dict(edges.dtypes)["a"]
+    tickets = {f"{end}_ticket": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    candidates = edges.withColumns(tickets).mapInArrow(
+        partial(per_chunk, solve=local_leaders, size=chunk_size),
+        f"node {kind}, leader {kind}, ticket bigint",
+    )
+    return pin(candidates.groupBy("node").agg(F.min_by("leader", "ticket").alias("component")))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_size: int = MAX_TASK_ROWS) -> DataFrame:
     """Each ``node`` of the two-column ``edges`` with a ``component`` label, one of its nodes.
 
-    Edges from a node to itself or to null are ignored.
+    Edges from a node to itself or to null are ignored. A task holds ``chunk_size`` at a time.
     """
     graph = LoopState(edges.sparkSession, "components")
     remaining = graph.advance(_undirected(edges))
     passes = []
     while not passes or not remaining.isEmpty():
-        moves = _moves(remaining, seed=len(passes))
-        passes.append(moves)
+        passes.append(_moves(remaining, len(passes), chunk_size))
+        moves = broadcast_if_small(passes[-1])
         for end in ("a", "b"):
-            remaining = lookup(remaining, moves.toDF(end, f"new_{end}"), [end])
+            remaining = lookup(remaining, moves.toDF(end, f"new_{end}"), [end], "left")
         remaining = graph.advance(_undirected(remaining.select("new_a", "new_b")))
 
     labels = passes.pop()
@@ -50,3 +58,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         followed = lookup(moves, labels.toDF("component", "final"), ["component"], "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
+
+
+def with_component(edges: DataFrame, start: str, end: str) -> DataFrame:
+    """The ``edges``, which must have two different ends, with their ``component``; pinned."""
+    labels = pin(connected_components(edges.select(start, end))).withColumnRenamed("node", start)
+    return pin(lookup(edges, broadcast_if_small(labels), [start], "left"))

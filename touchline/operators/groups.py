@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
-from touchline.operators.lineage import pin
+from touchline.operators.arrow_batches import Solver, per_group
+from touchline.operators.joins import broadcast_if_small, lookup
+from touchline.operators.lineage import pin, task_count
 
 # The largest group that one task solves in memory: about the size of an ordinary partition.
 MAX_TASK_ROWS = 1_000_000
@@ -17,21 +19,25 @@ MAX_TASK_ROWS = 1_000_000
 def solve_by_size(
     rows: DataFrame,
     key: str,
-    in_task: Callable[[GroupedData], DataFrame],
+    schema: str,
+    in_task: Solver,
     across_tasks: Callable[[DataFrame], DataFrame],
     max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
-    """Count each group's rows, and solve it in the way that suits its size.
+    """Count each group of the pinned ``rows``, and solve it in the way that suits its size.
 
-    Groups of up to ``max_task_rows`` go to ``in_task``, which iterates in memory with many groups
+    A group of up to ``max_task_rows`` goes to ``in_task``, which iterates in memory, many groups
     in parallel. All others go to ``across_tasks``, which must reach the same answer with joins.
+    Both return rows of the given ``schema``.
     """
-    rows = pin(rows)
-    large = rows.groupBy(key).count().where(F.col("count") > max_task_rows).select(key)
-    # Solving costs far more per row than reading, so this shuffle is not coalesced by its size.
-    tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+
+    def solve_in_tasks(small: DataFrame) -> DataFrame:
+        groups = small.repartition(task_count(rows), key).sortWithinPartitions(key)
+        return groups.mapInArrow(partial(per_group, solve=in_task, key=key), schema)
+
+    large = pin(rows.groupBy(key).count().where(F.col("count") > max_task_rows).select(key))
     if large.isEmpty():
-        return in_task(rows.repartition(tasks, key).groupBy(key))
-    large = pin(large)
-    small = lookup(rows, large, [key], "left_anti").repartition(tasks, key).groupBy(key)
-    return in_task(small).unionByName(across_tasks(lookup(rows, large, [key], "left_semi")))
+        return solve_in_tasks(rows)
+    large = broadcast_if_small(large)
+    solved = solve_in_tasks(lookup(rows, large, [key], "left_anti"))
+    return solved.unionByName(across_tasks(lookup(rows, large, [key], "left_semi")))

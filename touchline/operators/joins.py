@@ -1,4 +1,4 @@
-"""A many-to-one join that stays parallel when one key holds much of the data."""
+"""Many-to-one joins that stay parallel when one key holds much of the data."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# What a value takes in a broadcast table besides its text, hash table included.
+_BYTES_PER_VALUE = 24
+
 
 def lookup(
     rows: DataFrame,
@@ -15,12 +19,13 @@ def lookup(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    broadcast: bool = False,
 ) -> DataFrame:
     """Give each of ``rows`` the columns of the one row of ``table`` that has its key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Spark broadcasts ``table`` if
-    it measures small, and otherwise splits the partitions of hot keys over several tasks. It can
-    only split a join that has shuffles of its own, though, and would share them with an
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``broadcast`` for a table
+    that ``fits_broadcast``. Otherwise Spark splits the partitions of hot keys over several tasks.
+    It can only split a join that has shuffles of its own, though, and would share them with an
     aggregation on the same key before or after. Joining on the key's hash as well rules that
     out, and gives the join's sort a cheap first column.
     """
@@ -29,4 +34,23 @@ def lookup(
     for own, other in theirs.items():
         key = F.col(own)
         conditions.append(key.eqNullSafe(F.col(other)) if nulls_match else key == F.col(other))
-    return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+    table = (F.broadcast(table) if broadcast else table).withColumnsRenamed(theirs)
+    return rows.join(table, conditions, how).drop(*theirs.values())
+
+
+def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure a pinned frame of flat columns; nothing fits where broadcasts are switched off."""
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+        return False
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("bigint"))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a pinned frame for broadcast if it ``fits_broadcast``.
+
+    Spark knows no sizes of pinned frames. It learns them only while it is already shuffling the
+    other side of the join too, which is nearly all of the work when that side is large.
+    """
+    return F.broadcast(table) if fits_broadcast(table) else table

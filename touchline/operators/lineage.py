@@ -46,17 +46,20 @@ def pin(rows: DataFrame) -> DataFrame:
 class LoopState:
     """The state of an iteration, as a table written alternately to two folders of its own.
 
-    A checkpoint will not do here. It inherits the size estimate of its plan, joins multiply
-    estimates, and after some tens of steps the optimiser spends minutes on that one number.
+    Checkpoints alone will not do. One inherits the size estimate of its plan, joins multiply
+    estimates, and after some tens of steps the optimiser spends minutes on that one number. They
+    are quicker for a small state, though, so ``checkpoints`` of them may come between two tables.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        folder = new_workspace(spark, purpose)
-        self._paths = itertools.cycle([f"{folder}/even", f"{folder}/odd"])
+    def __init__(self, spark: SparkSession, purpose: str, checkpoints: int = 0) -> None:
+        folder, between = new_workspace(spark, purpose), [None] * checkpoints
+        self._paths = itertools.cycle([f"{folder}/even", *between, f"{folder}/odd", *between])
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state, which may be derived from the last one but from none before."""
         path = next(self._paths)
+        if path is None:
+            return pin(rows)
         rows.write.parquet(path, mode="overwrite")
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -72,6 +75,14 @@ def spread(rows: DataFrame, key: str, splits_per_core: int = 1) -> DataFrame:
     return rows.repartition(cores, key)
 
 
+def task_count(pinned: DataFrame) -> int:
+    """How many tasks to shuffle rows into that cost far more to process than their size suggests.
+
+    Spark would merge the partitions of such a shuffle into too few, unless their number is given.
+    """
+    return max(pinned.rdd.getNumPartitions(), pinned.sparkSession.sparkContext.defaultParallelism)
+
+
 def computed_once(*columns: Column | str) -> Column:
     """Select the named ``columns`` through a one-row generator.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,22 +37,24 @@ def upsert(
     values: Sequence[str],
     *,
     nulls_match: bool = False,
+    broadcast: bool = False,
 ) -> DataFrame:
-    """Merge ``changes``, which hold each key once, into ``stored``.
+    """Merge the pinned ``changes``, which hold each key once, into ``stored``.
 
     Every stored row with a changed key takes the values that are not null. Other changes become
     new rows with a null ``id``. A key that contains null matches nothing, as under a unique
-    index, unless ``nulls_match``.
+    index, unless ``nulls_match``. Pass ``broadcast`` for changes that were measured to be small.
 
-    Two one-sided joins stand in for a full outer join, which could neither broadcast a small
+    One-sided joins stand in for a full outer join, which could neither broadcast a small
     batch nor split a key that is stored many times.
     """
-    offered = changes.select(*key, F.struct(*values).alias("_offered"))
-    merged = [F.coalesce(F.col("_offered")[name], F.col(name)).alias(name) for name in values]
-    kept = lookup(stored, offered, key, "left", nulls_match=nulls_match).select("id", *key, *merged)
-    keys = stored.select(*key).distinct()
-    inserted = lookup(changes, keys, key, "left_anti", nulls_match=nulls_match)
-    return kept.unionByName(inserted.select(*key, *values), allowMissingColumns=True)
+    join = partial(lookup, on=key, nulls_match=nulls_match)
+    changes = changes.select(*key, *values)
+    offered = changes.toDF(*key, *(f"_new_{name}" for name in values))
+    merged = (F.coalesce(f"_new_{name}", name).alias(name) for name in values)
+    kept = join(stored, offered, how="left", broadcast=broadcast).select("id", *key, *merged)
+    matched = join(stored.select(*key), offered, how="left_semi", broadcast=broadcast).distinct()
+    return kept.unionByName(join(changes, matched, how="left_anti"), allowMissingColumns=True)
 
 
 def describe_changes(before: DataFrame, after: DataFrame, values: Sequence[str]) -> DataFrame:

@@ -6,11 +6,13 @@ side by side, and the coefficients of a large group are a distributed table like
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.groups import MAX_TASK_ROWS, solve_by_size
-from touchline.operators.joins import lookup
+from touchline.operators.joins import fits_broadcast, lookup
 from touchline.operators.lineage import LoopState, pin
 from touchline.operators.ridge_in_task import (
     MAX_GRADIENT_STEPS,
@@ -18,13 +20,14 @@ from touchline.operators.ridge_in_task import (
     TOLERANCE,
     fit_group,
     safe_step,
+    step_precision,
 )
 
 
 def fit_ridge(
     observations: DataFrame, *, poisson: bool, penalty: float, max_task_rows: int = MAX_TASK_ROWS
 ) -> DataFrame:
-    """The ``coefficient`` of every ``term`` of every ``group``.
+    """The ``coefficient`` of every ``term`` of every ``group`` of the pinned ``observations``.
 
     An observation stands for ``n`` outcomes that add up to ``total``. Their mean, or with
     ``poisson`` its logarithm, is the sum of the coefficients named in ``terms``, each times its
@@ -34,11 +37,9 @@ def fit_ridge(
     return solve_by_size(
         observations.select("group", "terms", "factors", "n", F.col("total").cast("double")),
         "group",
-        lambda groups: groups.applyInArrow(
-            lambda group: fit_group(group, poisson, penalty),
-            "group string, term string, coefficient double",
-        ),
-        lambda rows: _fit_across_tasks(rows, poisson, penalty),
+        "group string, term string, coefficient double",
+        partial(fit_group, poisson=poisson, penalty=penalty),
+        partial(_fit_across_tasks, poisson=poisson, penalty=penalty),
         max_task_rows,
     )
 
@@ -46,22 +47,26 @@ def fit_ridge(
 def _fit_across_tasks(rows: DataFrame, poisson: bool, penalty: float) -> DataFrame:
     """Newton's method for all large groups as one block-diagonal problem."""
     terms, observations = _number_terms(rows)
-    fitted = terms.select("i", F.lit(0.0).alias("x"))
-    fits, predictions, solver = (LoopState(rows.sparkSession, "ridge") for _ in range(3))
+    fitted, move = terms.select("i", F.lit(0.0).alias("x")), 1.0
+    small = fits_broadcast(fitted)
+    fits, predictions, matrices = (LoopState(rows.sparkSession, "ridge") for _ in range(3))
     for _ in range(MAX_NEWTON_STEPS):
         curvature, slope = _newton_system(observations, fitted, poisson, penalty)
-        # A linear fit is done after one exact step; rough steps are the cheaper way otherwise.
-        step = _solve(curvature, slope, 1e-2 if poisson else 1e-10, solver)
-        shifts = (
-            lookup(observations.select("observation", F.inline("entries")), step, ["i"])
+        precision = step_precision(poisson, move)
+        step = _solve(matrices.advance(curvature), slope, precision, broadcast=small)
+        move = step.agg(F.max(F.abs("step"))).first()[0]
+        if not poisson or move <= TOLERANCE:
+            solution = terms.join(fitted, "i").join(step, "i")
+            return solution.selectExpr("group", "term", "x + step AS coefficient")
+        entries = observations.select("observation", F.inline("entries"))
+        shifts = pin(
+            lookup(entries, step, ["i"], "left", broadcast=small)
             .groupBy("observation")
             .agg(F.sum(F.col("factor") * F.col("step")).alias("shift"))
         )
-        share = safe_step(shifts.agg(F.max(F.abs("shift"))).first()[0]) if poisson else 1.0
+        share = safe_step(shifts.agg(F.max(F.abs("shift"))).first()[0])
         moved = (F.col("x") + share * F.col("step")).alias("x")
         fitted = fits.advance(fitted.join(step, "i").select("i", moved))
-        if not poisson or step.agg(F.max(F.abs("step"))).first()[0] <= TOLERANCE:
-            return terms.join(fitted, "i").select("group", "term", F.col("x").alias("coefficient"))
         predicted = F.col("predicted") + share * F.col("shift")
         shifted = observations.join(shifts, "observation").withColumn("predicted", predicted)
         observations = predictions.advance(shifted.drop("shift"))
@@ -106,32 +111,31 @@ def _newton_system(
     )
 
 
-def _solve(matrix: DataFrame, target: DataFrame, precision: float, loop: LoopState) -> DataFrame:
+def _solve(matrix: DataFrame, target: DataFrame, precision: float, *, broadcast: bool) -> DataFrame:
     """The ``step`` per ``i`` that ``matrix`` maps to ``target``, by conjugate gradients.
 
     An iteration costs one join with the matrix and one aggregation to four numbers.
     """
-    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
-    diagonal = F.col("diagonal")
-    scales = matrix.where(F.col("i") == F.col("j")).select("i", F.col("value").alias("diagonal"))
-    state = loop.advance(
+    residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("diagonal")
+    scales = matrix.where("i = j").select("i", F.col("value").alias("diagonal"))
+    state = pin(
         target.toDF("i", "residual")
         .join(scales, "i")
         .withColumns({"step": F.lit(0.0), "direction": residual / diagonal})
     )
+    sums = [F.sum(name).alias(name) for name in (*state.columns[1:], "product")]
     goal = None
     for _ in range(MAX_GRADIENT_STEPS):
-        products = (
-            lookup(matrix, state.select(F.col("i").alias("j"), "direction"), ["j"])
-            .groupBy("i")
-            .agg(F.sum(F.col("value") * direction).alias("product"))
+        directions = state.selectExpr("i AS j", "direction")
+        products = lookup(matrix, directions, ["j"], "left", broadcast=broadcast).selectExpr(
+            "i", "value * direction AS product"
         )
-        state = loop.advance(state.join(products, "i"))
-        size, bend, overlap, pull = state.agg(
-            F.sum(residual * residual / diagonal),
-            F.sum(direction * product),
-            F.sum(residual * product / diagonal),
-            F.sum(product * product / diagonal),
+        state = pin(state.unionByName(products, allowMissingColumns=True).groupBy("i").agg(*sums))
+        size, bend, overlap, pull = state.selectExpr(
+            "sum(residual * residual / diagonal)",
+            "sum(direction * product)",
+            "sum(residual * product / diagonal)",
+            "sum(product * product / diagonal)",
         ).first()
         goal = precision**2 * size if goal is None else goal
         length = size / bend if size else 0.0
@@ -140,7 +144,7 @@ def _solve(matrix: DataFrame, target: DataFrame, precision: float, loop: LoopSta
         # The predicted size loses its meaning in rounding once it falls a millionfold at once.
         if max(next_size, 1e-12 * size) <= goal:
             return state.select("i", "step")
-        left = residual - length * product
+        left = residual - length * F.col("product")
         turned = left / diagonal + max(next_size, 0.0) / size * direction
         state = state.withColumns({"residual": left, "direction": turned}).drop("product")
     raise ArithmeticError("the linear system did not converge")

@@ -1,4 +1,4 @@
-"""The in-memory half of ``ridge``: Newton's method with conjugate gradients for one small group."""
+"""The in-memory half of ``ridge``: Newton's method for one small group."""
 
 import sys
 
@@ -13,6 +13,8 @@ MAX_NEWTON_STEPS = 500
 MAX_GRADIENT_STEPS = 10_000
 # Newton's method has converged once no coefficient would move by more than this.
 TOLERANCE = 1e-7
+# Up to this many terms, a Newton step is quicker solved directly than by conjugate gradients.
+DENSE_TERMS = 200
 
 
 def safe_step(greatest_change: float) -> float:
@@ -20,44 +22,66 @@ def safe_step(greatest_change: float) -> float:
     return float(np.log1p(greatest_change) / greatest_change) if greatest_change else 1.0
 
 
-def _conjugate_gradients(multiply, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
-    solution, residual, direction = np.zeros_like(target), target, target / diagonal
-    size = first_size = residual @ direction
-    for _ in range(MAX_GRADIENT_STEPS):
-        if size <= 1e-20 * first_size:
-            break
-        product = multiply(direction)
-        length = size / (direction @ product)
-        solution, residual = solution + length * direction, residual - length * product
-        size, last_size = residual @ (residual / diagonal), size
-        direction = residual / diagonal + size / last_size * direction
-    return solution
+def step_precision(poisson: bool, last_move: float) -> float:
+    """A linear fit is done after one exact step; otherwise steps are rough until near the end."""
+    return min(0.3, max(last_move, 0.01)) if poisson else 1e-10
 
 
-def fit_group(observations: pa.Table, poisson: bool, penalty: float) -> pa.Table:
-    """The coefficients of one group's observations."""
-    terms = observations["terms"].combine_chunks().flatten().dictionary_encode()
-    index = terms.indices.to_numpy().reshape(len(observations), -1)
-    factors = observations["factors"].combine_chunks().flatten().to_numpy().reshape(index.shape)
-    count, total = observations["n"].to_numpy(), observations["total"].to_numpy()
+class _Design:
+    """A sparse matrix with one row per observation and the same number of entries in each."""
+
+    def __init__(self, observations: pa.Table) -> None:
+        terms, factors = (observations[n].combine_chunks().flatten() for n in ("terms", "factors"))
+        encoded = terms.dictionary_encode()
+        self.terms = encoded.dictionary
+        self._index = encoded.indices.to_numpy().reshape(len(observations), -1).T.astype(int, "C")
+        self._factors = factors.to_numpy().reshape(len(observations), -1).T.copy()
+
+    def predict(self, coefficients: np.ndarray) -> np.ndarray:
+        return (coefficients[self._index] * self._factors).sum(axis=0)
 
-    def predict(coefficients: np.ndarray) -> np.ndarray:
-        return (coefficients[index] * factors).sum(axis=1)
+    def per_term(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._index.ravel(), (self._factors * values).ravel())
 
-    def per_term(values: np.ndarray, weights: np.ndarray = factors) -> np.ndarray:
-        return np.bincount(index.ravel(), (weights * values[:, None]).ravel())
+    def solve(
+        self, weights: np.ndarray, penalty: float, target: np.ndarray, precision: float
+    ) -> np.ndarray:
+        """The ``x`` for which ``per_term(weights * predict(x)) + penalty * x`` is ``target``."""
+        size = len(self.terms)
+        if size <= DENSE_TERMS:
+            cells = self._index[:, None] * size + self._index
+            products = self._factors[:, None] * self._factors * weights
+            matrix = np.bincount(cells.ravel(), products.ravel()).reshape(size, size)
+            return np.linalg.solve(matrix + penalty * np.eye(size), target)
 
-    fitted = np.zeros(len(terms.dictionary))
+        diagonal = self.per_term(weights * self._factors) + penalty
+        solution, residual, direction = np.zeros(size), target, target / diagonal
+        error = first_error = residual @ direction
+        for _ in range(MAX_GRADIENT_STEPS):
+            if error <= precision**2 * first_error:
+                return solution
+            product = self.per_term(weights * self.predict(direction)) + penalty * direction
+            length = error / (direction @ product)
+            solution, residual = solution + length * direction, residual - length * product
+            error, last_error = residual @ (residual / diagonal), error
+            direction = residual / diagonal + error / last_error * direction
+        raise ArithmeticError("the linear system did not converge")
+
+
+def fit_group(observations: pa.Table, poisson: bool, penalty: float) -> pa.Table:
+    """The coefficients of one group's observations."""
+    design = _Design(observations)
+    count, total = observations["n"].to_numpy(), observations["total"].to_numpy()
+    fitted, predicted, move = np.zeros(len(design.terms)), np.zeros(len(observations)), 1.0
     for _ in range(MAX_NEWTON_STEPS):
-        expected = count * (np.exp(predict(fitted)) if poisson else predict(fitted))
-        curvature = expected if poisson else count
-        step = _conjugate_gradients(
-            lambda vector: per_term(curvature * predict(vector)) + penalty * vector,
-            per_term(curvature, factors**2) + penalty,
-            per_term(total - expected) - penalty * fitted,
-        )
-        fitted += step * (safe_step(np.abs(predict(step)).max()) if poisson else 1.0)
-        if not poisson or np.abs(step).max() <= TOLERANCE:
+        expected = count * (np.exp(predicted) if poisson else predicted)
+        slope = design.per_term(total - expected) - penalty * fitted
+        weights = expected if poisson else count
+        step = design.solve(weights, penalty, slope, step_precision(poisson, move))
+        shift, move = design.predict(step), np.abs(step).max()
+        share = safe_step(np.abs(shift).max()) if poisson else 1.0
+        fitted, predicted = fitted + share * step, predicted + share * shift
+        if not poisson or move <= TOLERANCE:
             group = pa.repeat(observations["group"][0], len(fitted))
-            return pa.table({"group": group, "term": terms.dictionary, "coefficient": fitted})
+            return pa.table({"group": group, "term": design.terms, "coefficient": fitted})
     raise ArithmeticError(f"the fit of {observations['group'][0]} did not converge")

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.lineage import pin
-from touchline.plans.curated.tables import merge_into, with_winner
+from touchline.plans.curated.tables import TYPED_TABLES, merge_into, with_derived_columns
 from touchline.plans.lake.history import History
 from touchline.plans.lake.ingest import land_files
-from touchline.plans.lake.parsing import MATCH_MODEL, OFFER_MODEL
-from touchline.sources.dropped_files import list_files
-from touchline.sources.layouts import DELIVERIES, LAKE, MATCHES, REFUSED_BATCHES
-from touchline.sources.warehouse import Warehouse
+from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, OFFER_MODEL, Model
+from touchline.sources.dropped_files import PRICE_LISTS, WORKBOOKS, list_files
+from touchline.sources.layouts import DELIVERIES, LAKE, REFUSED_BATCHES
+from touchline.sources.warehouse import Change, Warehouse
+
+
+def apply_files(change: Change, files: DataFrame, model: Model, now: datetime) -> None:
+    """Land one model's files in the lake, and merge those without faults into its table."""
+    is_new = (F.col("load_year") == now.astimezone(UTC).year) & (F.col("id") > change.last_id(LAKE))
+    land_files(change, files, model.tag, now)
+    history = History.of(change.read(LAKE, where=is_new), model)
+    change.append(REFUSED_BATCHES, history.refused)
+    merge_into(change, model, pin(history.replay()))
 
 
 def load_files(warehouse: Warehouse, workbooks: DataFrame, price_lists: DataFrame) -> DataFrame:
@@ -26,21 +36,16 @@ def load_files(warehouse: Warehouse, workbooks: DataFrame, price_lists: DataFram
     else. Returns this load's ``unapplied_files``.
     """
     change, now = warehouse.begin(), datetime.now(UTC)
-    for model, files in ((MATCH_MODEL, workbooks), (OFFER_MODEL, price_lists)):
-        is_new = (F.col("load_year") == now.year) & (F.col("id") > change.last_id(LAKE))
-        land_files(change, files, model.tag, now)
-        history = History.of(change.read(LAKE, where=is_new), model)
-        change.append(REFUSED_BATCHES, history.refused)
-        merge_into(change, model, pin(history.replay()))
+    apply_files(change, workbooks, MATCH_MODEL, now)
+    apply_files(change, price_lists, OFFER_MODEL, now)
     change.publish()
     return unapplied_files(warehouse).where(F.col("loaded_at") == now)
 
 
 def load_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """``load_files`` for every xlsx and CSV file below ``folder``."""
-    workbooks = list_files(warehouse.spark, folder, "*.xlsx")
-    price_lists = list_files(warehouse.spark, folder, "*.csv")
-    return load_files(warehouse, workbooks, price_lists)
+    files = (list_files(warehouse.spark, folder, kind) for kind in (WORKBOOKS, PRICE_LISTS))
+    return load_files(warehouse, *files)
 
 
 def unapplied_files(warehouse: Warehouse) -> DataFrame:
@@ -55,17 +60,24 @@ def unapplied_files(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def rebuild_matches(warehouse: Warehouse, lake: DataFrame | None = None) -> DataFrame:
-    """Replace the match table by a replay of the whole lake, which stays as it is.
+def rebuild(
+    warehouse: Warehouse, lake: DataFrame | None = None, models: Sequence[Model] = MODELS
+) -> dict[Model, DataFrame]:
+    """Replace the typed tables, together, by a replay of the whole lake, which stays as it is.
 
     A rebuilt row takes the id of its first document. Skipped batches go to ``REFUSED_BATCHES``.
-    Returns the rows together with the count of their documents and their last batch.
+    Returns each table's rows together with the count of their documents and their last batch.
     """
     change = warehouse.begin()
-    history = History.of(change.read(LAKE) if lake is None else lake, MATCH_MODEL)
-    rebuilt = pin(with_winner(history.replay()))
-    change.replace(MATCHES, rebuilt.withColumnRenamed("first_doc_id", "id"))
-    change.append(REFUSED_BATCHES, history.refused)
+    lake = change.read(LAKE) if lake is None else lake
+    rebuilt = {model: _rebuild_table(change, History.of(lake, model)) for model in models}
     change.publish()
+    return rebuilt
+
+
+def _rebuild_table(change: Change, history: History) -> DataFrame:
+    rows = with_derived_columns(history.model, pin(history.replay()))
+    change.replace(TYPED_TABLES[history.model.tag], rows.withColumnRenamed("first_doc_id", "id"))
+    change.append(REFUSED_BATCHES, history.refused)
     batches = history.batches.select("load_no", F.col("id_file").alias("last_id_file"))
-    return lookup(rebuilt, batches, ["load_no"])
+    return lookup(rows, broadcast_if_small(batches), ["load_no"], "left")

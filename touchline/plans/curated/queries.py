@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
+from touchline.operators.lineage import pin
 from touchline.operators.merge import describe_changes
 from touchline.plans.curated import cleanup, feed, load, tables
 from touchline.plans.curated.refresh import Refresh, preview, refresh, table_totals
@@ -20,26 +21,26 @@ from touchline.plans.league.standings import season_standings
 from touchline.plans.sponsorship.returns import best_investment_report
 from touchline.schemas import AMOUNTS, MATCH_KEY, SCORES
 from touchline.sources.layouts import MATCHES, OFFERS, STANDINGS
-from touchline.sources.tables import read_for_parsing, read_table
+from touchline.sources.tables import read_for_parsing, read_table, read_typed_tables
 from touchline.sources.warehouse import Warehouse
 
 _ENTITIES = {"match": MATCH_MODEL, "offer": OFFER_MODEL}
 
 
-def _copy_of_matches(spark: SparkSession, data_dir: str) -> Warehouse:
+def _copy_of_matches(spark: SparkSession, data_dir: str, *, cluster: bool = False) -> Warehouse:
     matches = read_table(spark, data_dir, "league_matches")
-    return tables.import_tables(Warehouse.scratch(spark, "matches"), matches)
+    return tables.import_tables(Warehouse.scratch(spark, "matches"), matches, cluster=cluster)
 
 
 def _copy_of_both(spark: SparkSession, data_dir: str) -> Warehouse:
-    offers = read_table(spark, data_dir, "team_offers")
-    return tables.import_tables(_copy_of_matches(spark, data_dir), offers=offers)
+    matches, offers = read_typed_tables(spark, data_dir)
+    return tables.import_tables(Warehouse.scratch(spark, "tables"), matches, offers, cluster=False)
 
 
 def _loaded_from_files(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark, "load")
     workbooks = read_table(spark, data_dir, "workbook_files")
-    load.load_files(warehouse, workbooks, read_table(spark, data_dir, "offer_files"))
+    load.load_files(warehouse, workbooks, read_for_parsing(spark, data_dir, "offer_files"))
     return warehouse
 
 
@@ -130,7 +131,7 @@ def incremental_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run = Refresh(warehouse, read_table(spark, data_dir, "lake_docs"), [MATCH_MODEL])
     run.merge(MATCH_MODEL)
-    seasons = run.batches[MATCH_MODEL].where(F.lit(run.accepted)).select("season").distinct()
+    seasons = pin(run.batches[MATCH_MODEL].where(F.lit(run.accepted)).select("season").distinct())
     tables.store_standings(run.change, seasons)
     run.publish()
     touched = seasons.withColumn("touched", F.lit(True))
@@ -151,12 +152,19 @@ def files_to_best_investment(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match table rebuilt from the lake's whole history."""
     lake = read_for_parsing(spark, data_dir, "lake_docs")
-    rebuilt = load.rebuild_matches(Warehouse.scratch(spark, "replay"), lake)
+    rebuilt = load.rebuild(Warehouse.scratch(spark, "replay"), lake, [MATCH_MODEL])[MATCH_MODEL]
     return rebuilt.select(
         "first_doc_id", *MATCH_KEY, *SCORES, "winner", "n_versions", "last_id_file"
     )
 
 
+def offer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offer table rebuilt from the lake's whole history."""
+    lake = read_table(spark, data_dir, "lake_docs")
+    rebuilt = load.rebuild(Warehouse.scratch(spark, "replay"), lake, [OFFER_MODEL])[OFFER_MODEL]
+    return rebuilt.select("first_doc_id", "team", *AMOUNTS, "n_versions", "last_id_file")
+
+
 def null_key_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match table without the copies of rows that have an incomplete key."""
     warehouse = Warehouse.scratch(spark, "cleanup")
@@ -177,7 +185,7 @@ def clustered_table_scan(
     days: tuple[date, date] = (date(2019, 1, 1), date(2019, 3, 31)),
 ) -> DataFrame:
     """Store the matches clustered, and look up one season and one range of days."""
-    warehouse = _copy_of_matches(spark, data_dir)
+    warehouse = _copy_of_matches(spark, data_dir, cluster=True)
     by_season = tables.matches_of_season(warehouse, season)
     by_date = tables.matches_between(warehouse, *days)
     return by_season.select(F.lit("season").alias("lookup"), "*").unionByName(
@@ -187,4 +195,5 @@ def clustered_table_scan(
 
 def pruned_season_scan(spark: SparkSession, data_dir: str, season: str = "2023-24") -> DataFrame:
     """Store the matches clustered, and compute one season's table from its own files alone."""
-    return season_standings(tables.matches_of_season(_copy_of_matches(spark, data_dir), season))
+    warehouse = _copy_of_matches(spark, data_dir, cluster=True)
+    return season_standings(tables.matches_of_season(warehouse, season))

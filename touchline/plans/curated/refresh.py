@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from touchline.functions.amounts import TOTAL
 from touchline.functions.football import winner
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.lineage import pin
 from touchline.operators.merge import has_null
 from touchline.plans.curated.tables import TYPED_TABLES, merge_into
-from touchline.plans.lake.batches import judge_batches, latest_batches
-from touchline.plans.lake.parsing import MODELS, Model, parse_matches
+from touchline.plans.lake.batches import judge_batches, parse_latest_batches
+from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, Model
 from touchline.schemas import MATCH_KEY, SCORES
 from touchline.sources.layouts import LAKE, REFUSED_BATCHES
 from touchline.sources.warehouse import Warehouse
@@ -43,8 +43,8 @@ class Refresh:
     ) -> None:
         self.change = warehouse.begin()
         self._nulls_match = nulls_match
-        newest = latest_batches(self.change.read(LAKE) if lake is None else lake)
-        self.batches = {model: pin(model.parse(newest)) for model in models}
+        lake = self.change.read(LAKE) if lake is None else lake
+        self.batches = parse_latest_batches(lake, models)
         verdicts = (
             judge_batches(documents, model, nulls_match=nulls_match)
             for model, documents in self.batches.items()
@@ -94,10 +94,10 @@ def table_totals(warehouse: Warehouse, model: Model) -> DataFrame:
 
 def preview(lake: DataFrame, matches: DataFrame) -> DataFrame:
     """What each document of the newest match batch would do to ``matches``."""
-    documents = pin(parse_matches(latest_batches(lake), keep=["id"]))
-    keys = documents.groupBy(*MATCH_KEY).agg(F.count("*").alias("n_documents"))
+    documents = parse_latest_batches(lake, [MATCH_MODEL])[MATCH_MODEL]
+    keys = pin(documents.groupBy(*MATCH_KEY).agg(F.count("*").alias("n_documents")))
     stored = (
-        lookup(matches, keys, MATCH_KEY, "left_semi")
+        lookup(matches, broadcast_if_small(keys), MATCH_KEY, "left_semi")
         .groupBy(*MATCH_KEY)
         .agg(F.min("id").alias("stored_id"), F.min_by(F.struct(*SCORES), "id").alias("old"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.football import winner
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from touchline.operators.merge import upsert
 from touchline.plans.lake.parsing import Model
 from touchline.plans.league.serving import register_standings
@@ -25,36 +25,53 @@ def with_winner(matches: DataFrame) -> DataFrame:
     return matches.withColumn("winner", winner())
 
 
+def with_derived_columns(model: Model, rows: DataFrame) -> DataFrame:
+    """Add what the model's table stores beyond its key and values."""
+    return with_winner(rows) if model.tag == LEAGUE else rows
+
+
 def import_tables(
-    warehouse: Warehouse, matches: DataFrame | None = None, offers: DataFrame | None = None
+    warehouse: Warehouse,
+    matches: DataFrame | None = None,
+    offers: DataFrame | None = None,
+    *,
+    cluster: bool = True,
 ) -> Warehouse:
-    """Make existing typed rows the warehouse's match or offer table, keeping their ids."""
+    """Make existing typed rows the warehouse's match or offer table, keeping their ids.
+
+    Without ``cluster`` the rows are copied in the order they have, which needs no shuffle;
+    ``compact`` can cluster them later.
+    """
     change = warehouse.begin()
     if matches is not None:
-        change.replace(MATCHES, with_winner(matches))
+        change.replace(MATCHES, with_winner(matches), shuffle=cluster)
     if offers is not None:
-        change.replace(OFFERS, offers)
+        change.replace(OFFERS, offers, shuffle=cluster)
     change.publish()
     return warehouse
 
 
 def merge_into(change: Change, model: Model, rows: DataFrame, *, nulls_match: bool = False) -> None:
-    """Upsert ``rows``, one per key, into the model's table, rewriting only their partitions."""
-    table = TYPED_TABLES[model.tag]
+    """Upsert pinned ``rows``, one per key, rewriting only their partitions of the model's table.
+
+    A small batch is broadcast, and the stored rows are rewritten in the order they have, without
+    a shuffle. A bulk load is joined by key, and its partitions are clustered anew.
+    """
+    table, rows = TYPED_TABLES[model.tag], rows.select(*model.key, *model.values)
     touched = table.partitions_of(rows)
     if not touched:
         return
-    stored = change.read(table, touched)
-    merged = upsert(stored, rows, model.key, model.values, nulls_match=nulls_match)
-    change.replace(table, with_winner(merged) if table is MATCHES else merged, touched)
+    stored, small = change.read(table, touched), fits_broadcast(rows)
+    merged = upsert(stored, rows, model.key, model.values, nulls_match=nulls_match, broadcast=small)
+    change.replace(table, with_derived_columns(model, merged), touched, shuffle=not small)
 
 
 def store_standings(change: Change, seasons: DataFrame | None = None) -> None:
-    """Write the standings of the change's match table: all, or only those of ``seasons``."""
+    """Write the standings of the change's matches: all, or those of the pinned ``seasons``."""
     if seasons is None:
         change.replace(STANDINGS, season_standings(change.read(MATCHES)))
         return
-    years = STANDINGS.partitions_of(seasons)
+    years, seasons = STANDINGS.partitions_of(seasons), broadcast_if_small(seasons)
     folders = [folder for folder in change.folders(MATCHES) if folder.split("/")[0] in years]
     matches = lookup(change.read(MATCHES, folders), seasons, ["season"], "left_semi")
     kept = lookup(change.read(STANDINGS, years), seasons, ["season"], "left_anti")

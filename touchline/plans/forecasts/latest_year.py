@@ -49,13 +49,10 @@ def match_outcomes(matches: DataFrame) -> DataFrame:
     fixtures = with_year(matches.where(has_two_teams()))
     year = _latest_year(fixtures)
     strengths, teams = Strengths.up_to(fixtures, year), ("home_team", "away_team")
-    label = (F.array_position(F.lit(list(OUTCOMES)), winner()) - 1).alias("label")
-    results = fixtures.where(is_decided() & (F.col("year") < year))
-    past = results.groupBy("year", *teams, label).count()
+    label = F.array_position(F.lit(list(OUTCOMES)), winner()) - 1
+    results = strengths.attach(fixtures.where(is_decided() & (F.col("year") < year)), *teams)
     lead = Strengths.margin("home_team") - Strengths.margin("away_team")
-    probabilities = fit_classifier(
-        strengths.attach(past, *teams), [lead], F.col("label"), len(OUTCOMES), F.col("count")
-    )
+    probabilities = fit_classifier(results, [lead], label, len(OUTCOMES))
     return strengths.attach(fixtures.where(F.col("year") == year), *teams).select(
         "id",
         *(p.alias(f"p_{outcome.lower()}") for outcome, p in zip(OUTCOMES, probabilities)),
@@ -146,7 +143,7 @@ def qualification_chances(matches: DataFrame, places: int = QUALIFYING_PLACES) -
     crowding = F.log(F.col("n_teams") / places)
     features = [F.least(F.greatest(safety, F.lit(-6.0)), F.lit(6.0)), crowding]
     examples = table.where(contested & (F.col("year") < year))
-    _, chance = fit_classifier(examples, features, F.col("qualified"), 2, F.lit(1))
+    _, chance = fit_classifier(examples, features, F.col("qualified"), 2)
     return table.where(F.col("year") == year).select(
         "season",
         "team",

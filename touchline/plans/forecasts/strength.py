@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.football import credible, is_decided, season_year
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.lineage import pin
 from touchline.plans.league.standings import sides
 
@@ -59,7 +59,7 @@ class Strengths:
             .groupBy("team", (F.col("year") + age).alias("year"))
             .agg(rate("scored").alias("attack"), rate("conceded").alias("concession"))
         )
-        return cls(pin(table), mean_goals)
+        return cls(broadcast_if_small(pin(table)), mean_goals)
 
     def attach(self, rows: DataFrame, *teams: str) -> DataFrame:
         """Add ``<team>_attack`` and ``<team>_concession`` per team column; average if unseen."""

@@ -6,7 +6,9 @@ so nothing here partitions documents by batch: they are reduced by key first, or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
@@ -16,31 +18,51 @@ from touchline.operators.ordered import numbered
 from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, OFFER_MODEL, Model
 
 LOAD_ORDER = ("loaded_at", "id_file")
+# A task is worth starting for the first number of documents; a split holds about the second.
+_DOCUMENTS_PER_TASK, _DOCUMENTS_PER_SPLIT = 4_000, 2_000_000
 
 
-def latest_batch_ids(lake: DataFrame) -> dict[str, str]:
-    """The ``id_file`` of each model's newest row; the greatest id wins a tie."""
-    newest = (
+def _newest(lake: DataFrame) -> dict[str, Row]:
+    """Per model, ``id_file`` and ``n_documents`` of the batch that is last in load order."""
+    batches = (
         lake.where(F.col("model").isin([model.tag for model in MODELS]))
-        .select("model", "timestamp_inserted", "id_file")
-        .distinct()
-        .groupBy("model")
-        .agg(F.max(F.struct("timestamp_inserted", "id_file"))["id_file"])
+        .groupBy("model", "id_file")
+        .agg(F.max("timestamp_inserted").alias("loaded_at"), F.count("*").alias("n_documents"))
     )
-    return dict(newest.collect())
+    return dict(batches.groupBy("model").agg(F.max(F.struct(*LOAD_ORDER, "n_documents"))).collect())
 
 
 def latest_batches(lake: DataFrame) -> DataFrame:
-    """Every row of the newest batch of each model.
+    """Every row of the newest batch of each model; the greatest id wins a tie.
 
     The ids become literals, which lets the scan skip the files and row groups of other batches.
     """
     wanted = F.lit(False)
-    for tag, id_file in latest_batch_ids(lake).items():
-        wanted |= (F.col("model") == tag) & (F.col("id_file") == id_file)
+    for tag, batch in _newest(lake).items():
+        wanted |= (F.col("model") == tag) & (F.col("id_file") == batch.id_file)
     return lake.where(wanted)
 
 
+def parse_latest_batches(lake: DataFrame, models: Sequence[Model]) -> dict[Model, DataFrame]:
+    """The documents of each model's newest batch, parsed and pinned.
+
+    A batch lies in one stretch of the lake. Unless that spans a split per core, its documents
+    are dealt out first, or a few tasks would parse them all.
+    """
+    newest, cores = _newest(lake), lake.sparkSession.sparkContext.defaultParallelism
+
+    def documents(batch: Row | None) -> DataFrame:
+        if batch is None:
+            return lake.limit(0)
+        rows = lake.where(F.col("id_file") == batch.id_file)
+        tasks = min(cores, batch.n_documents // _DOCUMENTS_PER_TASK)
+        if tasks > 1 and batch.n_documents < cores * _DOCUMENTS_PER_SPLIT:
+            return rows.repartition(tasks, "id")
+        return rows
+
+    return {model: pin(model.parse(documents(newest.get(model.tag)))) for model in models}
+
+
 def judge_batches(documents: DataFrame, model: Model, *, nulls_match: bool = False) -> DataFrame:
     """One row per batch of parsed documents: its faults, and whether it is ``accepted``.
 

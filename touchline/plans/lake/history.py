@@ -6,14 +6,15 @@ the same result comes from one aggregation over all accepted batches.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.functions.football import is_decided, winner
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.lineage import pin
 from touchline.operators.merge import has_null, latest_known
 from touchline.operators.ordered import in_order, numbered, running_last, running_sum
@@ -43,14 +44,14 @@ class History:
         """The batches that a refresh would not apply."""
         return self.batches.where(~F.col("accepted"))
 
-    @property
+    @cached_property
     def accepted(self) -> DataFrame:
         """The documents of all other batches, with their ``loaded_at`` and ``load_no``."""
         batches = self.batches.where("accepted").select(*LOAD_ORDER, "load_no")
-        return lookup(self.documents, batches, ["id_file"])
+        return lookup(self.documents, broadcast_if_small(batches), ["id_file"])
 
-    def replay(self, before: datetime | None = None) -> DataFrame:
-        """The table that refreshing after each batch, or each loaded ``before``, would build.
+    def versions(self, before: datetime | None = None) -> GroupedData:
+        """The accepted documents, or those loaded ``before``, grouped by the row that they make.
 
         A document whose key contains null matches nothing, and so stays a row of its own.
         """
@@ -58,7 +59,11 @@ class History:
         if before is not None:
             documents = documents.where(F.col("loaded_at") < F.lit(before))
         loner = F.when(has_null(self.model.key), F.col("id")).alias("loner")
-        rows = documents.groupBy(*self.model.key, loner).agg(
+        return documents.groupBy(*self.model.key, loner)
+
+    def replay(self, before: datetime | None = None) -> DataFrame:
+        """The table that refreshing after each batch, or each loaded ``before``, would build."""
+        rows = self.versions(before).agg(
             F.min("id").alias("first_doc_id"),
             *(latest_known(name, F.col("load_no")) for name in self.model.values),
             F.count("*").alias("n_versions"),
@@ -88,13 +93,15 @@ def standings_as_loaded(lake: DataFrame, moment: datetime) -> DataFrame:
 
 def score_revisions(history: History) -> DataFrame:
     """One row per document that reports another final score than the one before it."""
-    disputed = (
-        history.documents.groupBy(*MATCH_KEY)
+    decided = history.documents.where(is_decided() & ~has_null(MATCH_KEY))
+    disputed = pin(
+        decided.groupBy(*MATCH_KEY)
         .agg(F.greatest(*(F.min(score) < F.max(score) for score in FINAL_SCORES)).alias("varies"))
         .where("varies")
     )
     # Only the few matches whose score ever varied are worth putting in order.
-    results = lookup(history.accepted.where(is_decided()), disputed, MATCH_KEY, "left_semi").select(
+    candidates = lookup(decided, broadcast_if_small(disputed), MATCH_KEY, "left_semi")
+    results = replace(history, documents=pin(candidates)).accepted.select(
         "id", *MATCH_KEY, "load_no", "loaded_at", *FINAL_SCORES
     )
     score = F.struct(*FINAL_SCORES)

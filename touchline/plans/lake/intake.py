@@ -11,19 +11,21 @@ from touchline.operators.merge import has_null
 from touchline.plans.lake.ingest import FILE_READERS
 from touchline.plans.lake.parsing import MATCH_MODEL, OFFER_MODEL, Model
 
+_FILE = ("file_id", "file_path", "problem")
+
 
 def _verdicts(files: DataFrame, model: Model) -> DataFrame:
     documents = FILE_READERS[model.tag](files).withColumn("model", F.lit(model.tag))
     problem = F.col("problem")
     by_key = (
-        model.parse(documents, ("file_id", "problem"))
-        .groupBy("file_id", "problem", *model.key)
+        model.parse(documents, _FILE)
+        .groupBy(*_FILE, *model.key)
         .agg(
             F.count_if(problem.isNull()).alias("n"),
             F.count_if(problem.isNull() & F.col("malformed")).alias("n_malformed"),
         )
     )
-    by_file = by_key.groupBy("file_id", "problem").agg(
+    by_file = by_key.groupBy(*_FILE).agg(
         F.sum("n").alias("n_rows"),
         F.sum("n_malformed").alias("n_malformed"),
         F.bool_or((F.col("n") > 1) & ~has_null(model.key)).alias("repeats"),
@@ -32,6 +34,7 @@ def _verdicts(files: DataFrame, model: Model) -> DataFrame:
     readable = problem.isNull() | (problem == "no_rows")
     return by_file.select(
         "file_id",
+        "file_path",
         F.coalesce(problem, fault, F.lit("ok")).alias("status"),
         *(F.when(readable, F.col(count)).alias(count) for count in ("n_rows", "n_malformed")),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.documents import count_null_values, texts_of
 from touchline.plans.lake import batches, cell_forms, history, ingest, intake, parsing, profile
+from touchline.plans.lake.retention import batch_retention
 from touchline.schemas import INVEST, LEAGUE
 from touchline.sources.dropped_files import read_price_lists, read_workbooks
 from touchline.sources.layouts import LAKE
@@ -170,12 +171,16 @@ def duplicate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.duplicate_batches(read_for_parsing(spark, data_dir, "lake_docs"))
 
 
+def lake_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which batches a rebuild still needs."""
+    return batch_retention(read_for_parsing(spark, data_dir, "lake_docs"))
+
+
 def file_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load would make of each dropped file."""
-    return intake.intake_report(
-        read_table(spark, data_dir, "workbook_files"),
-        read_for_parsing(spark, data_dir, "offer_files"),
-    )
+    workbooks = read_table(spark, data_dir, "workbook_files")
+    price_lists = read_for_parsing(spark, data_dir, "offer_files")
+    return intake.intake_report(workbooks, price_lists).drop("file_path")
 
 
 def standings_as_loaded(

@@ -7,6 +7,7 @@ earlier one in place. Nothing is deleted: a superseded export is kept under ``_s
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators.joins import lookup
-from touchline.operators.lineage import pin
+from touchline.operators.lineage import pin, task_count
 from touchline.plans.league.ranking import by_points
 from touchline.plans.league.serving import season_table, season_tables
 from touchline.sources.filesystem import FileSystem, literal_path
 
 # The longest name that a sheet, and so a season, can have.
 MAX_LABEL_LENGTH = 31
+# Giving an export its name is a round trip to the file system, so many are under way at once.
+RENAMING_THREADS = 16
 
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -61,9 +64,12 @@ class _Delivery:
         return path
 
     def publish_partitions(self) -> None:
-        for partition in self._files.names(self.drafts):
+        def publish(partition: str) -> None:
             self.publish(f"{self.drafts}/{partition}", unquote(partition.removeprefix("export=")))
 
+        with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+            list(pool.map(publish, self._files.names(self.drafts)))
+
 
 def export_season(matches: DataFrame, label: str | None, folder: str) -> str:
     """Write one season's standings, best team first, and return the export's path.
@@ -104,14 +110,18 @@ def export_requests(matches: DataFrame, requests: DataFrame, folder: str) -> Dat
         F.count("*").alias("n_rows"), F.sum("total_points").alias("points_total")
     )
 
-    export = _export_name(F.col("season"))
-    filled = tables.select(export, "*").orderBy("export", *by_points())
+    export, tasks = _export_name(F.col("season")), task_count(tables)
+    order = ["export", *by_points()]
+    filled = tables.select(export, "*").repartitionByRange(tasks, *order)
     # A partition without rows is never written, so there the header has to be the row.
     headers = wanted.join(sizes, "season", "left_anti").select(
         export, *(F.lit(name).alias(name) for name in tables.columns)
     )
     delivery = _Delivery(matches.sparkSession, folder)
-    for rows, header in ((filled, True), (headers, False)):
+    for rows, header in (
+        (filled.sortWithinPartitions(*order), True),
+        (headers.repartition(tasks, "export"), False),
+    ):
         writer = rows.write.partitionBy("export").mode("append")
         writer.csv(delivery.drafts, header=header, **_CSV_DIALECT)
     delivery.publish_partitions()

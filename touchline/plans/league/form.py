@@ -50,7 +50,7 @@ def rolling_form(matches: DataFrame, length: int = 5) -> DataFrame:
     days = steps.where(F.col("from_last") == 1).select(
         "team", "match_date", F.last("after", ignorenulls=True).over(earlier_days).alias("form")
     )
-    return lookup(dated, days, ["team", "match_date"]).select(
+    return lookup(dated, days, ["team", "match_date"], "left").select(
         "id",
         "side",
         "team",

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.football import QUALIFYING_PLACES, is_decided, points
-from touchline.operators.joins import lookup
+from touchline.functions.football import QUALIFYING_PLACES, has_two_teams, is_decided, points
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.lineage import pin
 from touchline.operators.ordered import Order, numbered, top_rows
 from touchline.plans.league.standings import season_totals, sides
@@ -31,23 +31,19 @@ def top_places(totals: DataFrame, max_rank: int) -> DataFrame:
 def rank_with_tiebreaks(matches: DataFrame) -> DataFrame:
     """Places when ties go to the points among the tied teams and then to goal difference."""
     ranked = season_rank(matches)
-    pairings = (
-        sides(matches.where(is_decided()))
-        .groupBy("season", "team", "opponent")
+    totals = broadcast_if_small(ranked.select("season", "team", "total_points"))
+    results = matches.where(is_decided())
+    for side in ("home", "away"):
+        key = ["season", f"{side}_team"]
+        results = lookup(results, totals.toDF(*key, f"{side}_total"), key, "left")
+    tied = (F.col("home_total") == F.col("away_total")) & has_two_teams()
+    merits = (
+        sides(results)
+        .groupBy("season", "team")
         .agg(
-            F.sum(points()).alias("points"),
-            (F.sum("scored") - F.sum("conceded")).alias("margin"),
-        )
-    )
-    for role in ("team", "opponent"):
-        totals = ranked.select(
-            "season", F.col("team").alias(role), F.col("total_points").alias(f"{role}_total")
+            F.sum(F.when(tied, points())).alias("tied_points"),
+            (F.sum("scored") - F.sum("conceded")).alias("goal_difference"),
         )
-        pairings = lookup(pairings, totals, ["season", role], "left")
-    tied = (F.col("team_total") == F.col("opponent_total")) & (F.col("team") != F.col("opponent"))
-    merits = pairings.groupBy("season", "team").agg(
-        F.sum(F.when(tied, F.col("points"))).alias("tied_points"),
-        F.sum("margin").alias("goal_difference"),
     )
     teams = ranked.join(merits, ["season", "team"], "left").fillna(
         {"tied_points": 0, "goal_difference": 0}
@@ -83,14 +79,18 @@ def standings_by_month(matches: DataFrame) -> DataFrame:
         )
     )
     measures = ("played", "points", "goal_difference")
-    so_far = Window.partitionBy("season", "team").orderBy(month)
+    in_time = Window.partitionBy("season", "team").orderBy(month)
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.sum(name).over(so_far) for name in measures}
-    totals = active.withColumns({**running, "until": F.lead(month).over(so_far)})
-    calendars = active.groupBy("season").agg(F.collect_set(month).alias("months"))
-    unchanged_in = F.filter(
-        "months", lambda m: (m >= month) & F.coalesce(m < F.col("until"), F.lit(True))
+    totals = active.withColumns({**running, "until": F.lead(month).over(in_time)})
+    season_months = active.select("season", month).distinct()
+    calendars = season_months.groupBy("season").agg(
+        F.sort_array(F.collect_list(month)).alias("months")
     )
-    tables = lookup(totals, calendars, ["season"]).select(
+    first = F.array_position("months", month)
+    end = F.coalesce(F.array_position("months", F.col("until")), F.size("months") + 1)
+    unchanged_in = F.slice("months", first.cast("int"), (end - first).cast("int"))
+    tables = lookup(totals, calendars, ["season"], "left").select(
         "season", F.explode(unchanged_in).alias("month_start"), "team", *measures
     )
     return numbered(tables, ["season", "month_start"], [F.desc("points"), "team"], "position")

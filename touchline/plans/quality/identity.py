@@ -1,12 +1,20 @@
 """One identity per club, across sheets, stored matches and price lists.
 
-Sheets hold the fullest spellings, so their plain forms are the identities. A stored name is what
-cleaning left of a spelling, and is traced back through the sheets; an offer is matched by rules
-that go from certain to likely. Names that lead nowhere are clubs of their own.
+1. Sheets hold the fullest spellings, so their plain forms are the identities.
+2. A stored name is what cleaning left of a spelling, and is traced back through the sheets. Where
+   two clubs were cut to one name, the season and then the region tell them apart.
+3. A club seen once or twice, one slip away from a regular of its season, is a misprint of it.
+4. An offer is matched by rules that go from certain to likely.
+
+Names that lead nowhere are clubs of their own. Every step joins names to clubs, never names to
+each other, so that a chain of similar names cannot merge unrelated clubs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,117 +26,195 @@ from touchline.operators.similar_names import similar_texts
 from touchline.plans.league.standings import sides
 from touchline.plans.quality.names import spellings
 
-# A name must have this many letters for each typo that it is assumed to hold.
-LETTERS_PER_TYPO = 6
+# Shorter names are too alike for a difference to be taken as a typing mistake.
+MIN_TYPO_LENGTH = 8
+# A misprint occurs in at most the first number of rows, and a regular in at least the second.
+MISPRINT_ROWS, REGULAR_ROWS = 2, 10
+# The sources, from the one whose spellings are trusted most.
+SOURCES = ("sheets", "matches", "offers")
 
+_VERDICT = ("club_id", "method", "confidence")
+_RESOLVED = ("source", "name", "season", "key", *_VERDICT, "n_rows")
 
-def _club_key(name: Column) -> Column:
-    """The plain form; a name in another script has none, and stands for itself."""
-    return F.coalesce(F.nullif(plain_form(name), F.lit("")), F.lower(F.trim(name)))
 
+class Rule(NamedTuple):
+    """A name means the ``club_id`` that most ``n_rows`` of the evidence with its ``keys`` have."""
 
-def _region() -> Column:
-    """The first word of a season label: clubs change division, but hardly ever leave this."""
-    return F.regexp_extract("season", r"\p{L}+", 0)
+    method: str
+    evidence: DataFrame
+    keys: list[str]
 
+    def verdicts(self) -> DataFrame:
+        """Per key, that club and its share of the evidence, in a column named after the method."""
+        clubs = self.evidence.groupBy(*self.keys, "club_id").agg(F.sum("n_rows").alias("n"))
+        club = F.min(F.struct(-F.col("n"), "club_id"))["club_id"]
+        verdict = _verdict(club, self.method, F.max("n") / F.sum("n"))
+        return clubs.groupBy(*self.keys).agg(verdict.alias(self.method))
+
+
+def _verdict(club: Column, method: str, confidence: Column | float = 1.0) -> Column:
+    fields = zip(_VERDICT, (club, method, confidence))
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields))
+
+
+def _resolve(names: DataFrame, *rules: Rule) -> DataFrame:
+    """Replace each name's verdict by that of the first rule which has one for it."""
+    for rule in rules:
+        names = lookup(names, rule.verdicts(), rule.keys, "left")
+    verdict = F.coalesce(*(rule.method for rule in rules), F.struct(*_VERDICT))
+    return names.withColumns({field: verdict[field] for field in _VERDICT}).select(*_RESOLVED)
+
+
+def _as_own_clubs(names: DataFrame, source: str, method: str = "own_name") -> DataFrame:
+    """Key names by their plain form; one in another script has none, and stands for itself."""
+    name = F.col("name")
+    key = F.coalesce(F.nullif(plain_form(name), F.lit("")), F.lower(F.trim(name)))
+    keyed = names.withColumns({"source": F.lit(source), "key": key})
+    return keyed.select("*", F.inline(F.array(_verdict(F.col("key"), method))))
 
-def _verdict(club: Column, method: Column | str, ambiguous: Column | bool = False) -> Column:
-    """A resolution; null where there is no ``club``, so that rules chain with ``coalesce``."""
-    found = F.struct(
-        club.alias("club_id"), F.lit(method).alias("method"), F.lit(ambiguous).alias("ambiguous")
-    )
-    return F.when(club.isNotNull(), found)
 
+def _without_doubles(key: str) -> Column:
+    return F.regexp_replace(key, r"([a-z])\1+", "$1")
 
-def _likeliest(candidates: DataFrame, keys: list[str], method: str) -> DataFrame:
-    """Per key, a verdict named ``method`` for the club that occurs most often."""
-    clubs = candidates.groupBy(*keys, "club_id").agg(F.sum("n_rows").alias("n"))
-    club = F.min(F.struct(-F.col("n"), "club_id"))["club_id"]
-    return clubs.groupBy(*keys).agg(_verdict(club, method, F.count("*") > 1).alias(method))
 
+def _typos(sought: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ``sought`` key with the ``known`` ones that are a single typing mistake away.
 
-def _resolve(names: DataFrame, rules: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
-    """Add the verdict of the first rule whose candidates agree with a name on the rule's keys."""
-    for method, (candidates, keys) in rules.items():
-        names = lookup(names, _likeliest(candidates, keys, method), keys, "left")
-    verdict = F.coalesce(*rules, _verdict(F.col("key"), "own_name"))
-    return names.withColumn("verdict", verdict).select("*", "verdict.*").drop("verdict", *rules)
+    ``is_slip`` marks doubled and swapped letters, which hardly ever tell two real names apart.
+    Digits are never taken to be mistyped.
+    """
 
+    def same(form: Callable[[str], Column]) -> Column:
+        return form("sought") == form("known")
 
-def _stored_names(matches: DataFrame, sheets: DataFrame) -> DataFrame:
-    names = (
+    is_slip = same(_without_doubles) | same(lambda key: F.array_sort(F.split(key, "")))
+    return (
+        similar_texts(sought, known)
+        .withColumn("is_slip", is_slip)
+        .where((F.col("distance") == 1) | ((F.col("distance") == 2) & F.col("is_slip")))
+        .where(F.length("sought") >= MIN_TYPO_LENGTH)
+        .where(same(lambda key: F.regexp_replace(key, "[^0-9]+", "")))
+    )
+
+
+def _playing_names(sheet_rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """The names of the sheets and the stored matches, per season."""
+    # The first word of a season label: clubs change division, but hardly ever leave this.
+    region = F.regexp_extract("season", r"\p{L}+", 0)
+    renamed = {"sheet": "season", "spelling": "name", "n_cells": "n_rows"}
+    spelt = spellings(sheet_rows, by=["sheet"]).withColumnsRenamed(renamed)
+    sheets = pin(_as_own_clubs(spelt, "sheets", "spelling").withColumn("region", region))
+    stored = (
         sides(matches)
         .groupBy("season", "team")
         .agg(F.count("*").alias("n_rows"))
-        .withColumns({"name": F.col("team"), "key": _club_key(F.col("team")), "region": _region()})
+        .withColumns({"name": F.col("team"), "region": region})
+    )
+    traced = _resolve(
+        _as_own_clubs(stored, "matches"),
+        Rule("same_season", sheets, ["team", "season"]),
+        Rule("same_region", sheets, ["team", "region"]),
+        Rule("same_cleaned_name", sheets.where("team != ''"), ["team"]),
     )
-    rules = {
-        "same_season": (sheets, ["team", "season"]),
-        "same_region": (sheets, ["team", "region"]),
-        "same_cleaned_name": (sheets.where(F.col("team") != ""), ["team"]),
-    }
-    return _resolve(names, rules)
+    return traced.union(sheets.groupBy(*_RESOLVED[:-1]).agg(F.sum("n_rows")))
 
 
-def _offer_names(offers: DataFrame, sheets: DataFrame, stored: DataFrame) -> DataFrame:
-    name = F.col("name")
-    as_sheet_cell = F.concat(F.btrim(fold_ascii(name), F.lit(" \t")), F.lit(" ()"))
-    names = pin(
+def _merge_misprints(names: DataFrame, sizes: DataFrame, typos: DataFrame) -> DataFrame:
+    rare = sizes.where(F.col("n_rows") <= MISPRINT_ROWS).select(F.col("club_id").alias("sought"))
+    regulars = sizes.where(F.col("n_rows") >= REGULAR_ROWS).withColumn("known", F.col("club_id"))
+    evidence = (
+        typos.join(rare, "sought")
+        .join(regulars, "known")
+        .join(names.select("club_id", "season").distinct(), "club_id")
+    )
+    suspects = names.withColumn("sought", F.col("club_id"))
+    return _resolve(suspects, Rule("misprint", evidence, ["sought", "season"]))
+
+
+def _offer_names(offers: DataFrame) -> DataFrame:
+    counted = (
         offers.where(F.col("team").isNotNull())
         .groupBy(F.col("team").alias("name"))
         .agg(F.count("*").alias("n_rows"))
-        .withColumns({"key": _club_key(name), "team": team_name(as_sheet_cell)})
     )
-    columns = ("key", "club_id", "n_rows")
-    known = sheets.select(*columns).union(stored.select(*columns))
-    unknown = lookup(names.select("key"), known.select("key").distinct(), ["key"], "left_anti")
-    close = similar_texts(unknown, known.select("key")).where(
-        F.length("sought") >= LETTERS_PER_TYPO * F.col("distance")
+    as_sheet_cell = F.concat(F.btrim(fold_ascii(F.col("name")), F.lit(" \t")), F.lit(" ()"))
+    return _as_own_clubs(counted, "offers").withColumns(
+        {
+            "season": F.lit(None).cast("string"),
+            "cleaned": team_name(as_sheet_cell),
+            "undoubled": _without_doubles("key"),
+        }
+    )
+
+
+def _resolve_offers(offers: DataFrame, playing: DataFrame, typos: DataFrame) -> DataFrame:
+    stored = playing.where("source = 'matches'")
+    # Where sheets show what a stored name was cut from, another spelling is another club.
+    untraced = stored.where("method = 'own_name' AND name != ''").withColumn("cleaned", stored.name)
+    clubs = playing.groupBy("key", "club_id").agg(F.sum("n_rows").alias("n_rows"))
+    close = typos.toDF("key", "known", "distance", "is_slip").join(
+        clubs.withColumnRenamed("key", "known"), "known"
     )
-    clubs = known.groupBy(F.col("key").alias("known"), "club_id").agg(
-        F.sum("n_rows").alias("n_rows")
+    on_offer = clubs.join(offers, "key", "left_semi").select("club_id")
+    twins = (
+        offers.groupBy("undoubled")
+        .agg(
+            F.min(F.struct(F.length("key"), "key"))["key"].alias("club_id"),
+            F.count_distinct("key").alias("n_rows"),
+        )
+        .where((F.col("n_rows") > 1) & (F.length("undoubled") >= MIN_TYPO_LENGTH))
     )
-    rules = {
-        "same_spelling": (sheets, ["key"]),
-        "same_stored_name": (stored, ["key"]),
-        # Where sheets show what a stored name was cut from, another spelling is another club.
-        "cut_name": (stored.where("method = 'own_name' AND team != ''"), ["team"]),
-        "typo": (close.join(clubs, "known").withColumnRenamed("sought", "key"), ["key"]),
-    }
-    return _resolve(names, rules)
+    return _resolve(
+        offers,
+        Rule("same_spelling", playing.where("source = 'sheets'"), ["key"]),
+        Rule("same_stored_name", stored, ["key"]),
+        Rule("cut_name", untraced, ["cleaned"]),
+        Rule("typo", close.where("is_slip"), ["key"]),
+        # Any other edit may well name another club, so it counts only for one without an offer.
+        Rule("near_name", close.join(on_offer, "club_id", "left_anti"), ["key"]),
+        Rule("twin_offer", twins, ["undoubled"]),
+    )
+
+
+def _club_names(names: DataFrame) -> DataFrame:
+    """Each club's most used spelling in its most trusted source, if possible not in capitals."""
+    usage = names.groupBy("club_id", "source", "key", "name").agg(F.sum("n_rows").alias("n"))
+    preference = F.struct(
+        F.col("key") != F.col("club_id"),
+        F.array_position(F.lit(list(SOURCES)), F.col("source")),
+        F.col("name") == F.upper("name"),
+        -F.col("n"),
+        "name",
+    )
+    return usage.groupBy("club_id").agg(F.min(preference)["name"].alias("club_name"))
 
 
 def resolve_identities(sheet_rows: DataFrame, matches: DataFrame, offers: DataFrame) -> DataFrame:
     """One row per source, name and season (null for offers), with the club that it stands for.
 
     ``club_id`` is the identity and ``club_name`` its best-attested spelling. ``method`` names the
-    rule that decided, and ``ambiguous`` says that it had to choose between several clubs.
+    rule that decided, and ``confidence`` is the share of that rule's evidence which points to the
+    club. Below 1 the rule had to choose between several, and the row is ``ambiguous``.
     """
-    key = _club_key(F.col("spelling"))
-    sheets = pin(
-        spellings(sheet_rows, by=["sheet"])
-        .withColumnsRenamed({"sheet": "season", "n_cells": "n_rows"})
-        .withColumns({"name": F.col("spelling"), "key": key, "club_id": key, "region": _region()})
-    )
-    stored = pin(_stored_names(matches, sheets))
-    sources = {
-        "sheets": sheets.groupBy("name", "season", "club_id")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .withColumns({"method": F.lit("spelling"), "ambiguous": F.lit(False)}),
-        "matches": stored,
-        "offers": _offer_names(offers, sheets, stored).withColumn("season", F.lit(None)),
-    }
-    columns = ("name", "season", "club_id", "method", "ambiguous", "n_rows")
-    first, second, third = (
-        rows.select(F.lit(source).alias("source"), *columns, F.lit(trust).alias("trust"))
-        for trust, (source, rows) in enumerate(sources.items())
-    )
-    names = pin(first.union(second).union(third))
-    usage = names.groupBy("club_id", "trust", "name").agg(F.sum("n_rows").alias("n"))
-    all_capitals = F.col("name") == F.upper("name")
-    clubs = usage.groupBy("club_id").agg(
-        F.min(F.struct("trust", all_capitals, -F.col("n"), "name"))["name"].alias("club_name")
+    playing, offered = pin(_playing_names(sheet_rows, matches)), pin(_offer_names(offers))
+    sizes = playing.groupBy("club_id").agg(F.sum("n_rows").alias("n_rows"))
+    keys = playing.select("key").distinct()
+    doubtful = (
+        offered.select("key")
+        .join(keys, "key", "left_anti")
+        .union(sizes.where(F.col("n_rows") <= MISPRINT_ROWS).select("club_id"))
     )
-    return lookup(names, clubs, ["club_id"]).select(
-        "source", "name", "season", "club_id", "club_name", "method", "ambiguous", "n_rows"
+    typos = pin(_typos(doubtful, keys))
+    playing = pin(_merge_misprints(playing, sizes, typos))
+    names = playing.union(pin(_resolve_offers(offered, playing, typos)))
+    return lookup(names, _club_names(names), ["club_id"], "left").select(
+        "source",
+        "name",
+        "season",
+        "club_id",
+        "club_name",
+        "method",
+        "confidence",
+        (F.col("confidence") < 1).alias("ambiguous"),
+        "n_rows",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.football import has_two_teams, is_decided, season_year
 from touchline.operators.joins import lookup
 from touchline.operators.merge import has_null
+from touchline.plans.league.standings import sides
 from touchline.schemas import FINAL_SCORES, HALF_SCORES, MATCH_KEY, SCORES
 
 
@@ -62,6 +63,24 @@ def stale_fixtures(matches: DataFrame) -> DataFrame:
     )
 
 
+def double_bookings(matches: DataFrame) -> DataFrame:
+    """The days on which a team has several different matches against known opponents.
+
+    Two results on one day suggest a wrong date, or two clubs that cleaning gave the same name.
+    """
+    bookings = (
+        sides(matches.where(has_two_teams() & F.col("match_date").isNotNull()))
+        .groupBy("team", "match_date", "season", "side", "opponent")
+        .agg(F.bool_or(is_decided()).alias("decided"), F.min("id").alias("id"))
+    )
+    days = bookings.groupBy("team", "match_date").agg(
+        F.count("*").alias("n_matches"),
+        F.count_if("decided").alias("n_results"),
+        F.min("id").alias("first_id"),
+    )
+    return days.where(F.col("n_matches") > 1)
+
+
 def season_completeness(matches: DataFrame) -> DataFrame:
     """How far each season is from every team hosting every other exactly once.
 

@@ -13,8 +13,9 @@ from touchline.operators.joins import lookup
 from touchline.operators.lineage import pin
 from touchline.operators.merge import has_null
 from touchline.operators.similar_names import similar_texts
+from touchline.plans.league.ranking import season_rank
 from touchline.plans.league.standings import sides
-from touchline.plans.sponsorship.returns import current_offers
+from touchline.plans.sponsorship.returns import current_offers, with_profit
 from touchline.schemas import AMOUNTS
 
 
@@ -66,6 +67,21 @@ def offer_name_suggestions(matches: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
+def missed_returns(matches: DataFrame, offers: DataFrame) -> DataFrame:
+    """The returns that the profit reports miss because an offer misspells its team.
+
+    An offer counts if exactly one team is close to its name, and that team has no offer yet.
+    """
+    certain = offer_name_suggestions(matches, offers).where("n_candidates = 1")
+    renamed = certain.selectExpr("offer_id AS id", "suggested_team AS team").join(
+        offers.drop("team"), "id"
+    )
+    meant = current_offers(renamed).join(current_offers(offers), "team", "left_anti")
+    return with_profit(lookup(season_rank(matches), meant, ["team"])).select(
+        "season", "team", "offer_id", "season_rank", "total_score", "net_profit"
+    )
+
+
 def spellings(sheet_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many team cells have each ``spelling`` and get each cleaned ``team`` name.
 

@@ -18,6 +18,11 @@ def stale_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.stale_fixtures(read_table(spark, data_dir, "league_matches"))
 
 
+def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a team has several matches."""
+    return matches.double_bookings(read_table(spark, data_dir, "league_matches"))
+
+
 def season_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each season is from a complete home-and-away schedule."""
     return matches.season_completeness(read_table(spark, data_dir, "league_matches"))
@@ -33,6 +38,11 @@ def offer_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.offer_name_suggestions(*read_typed_tables(spark, data_dir))
 
 
+def missed_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returns that the profit reports miss because an offer misspells its team."""
+    return names.missed_returns(*read_typed_tables(spark, data_dir))
+
+
 def team_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which club spellings cleaning cuts, loses or merges with another club's."""
     return names.team_name_audit(read_table(spark, data_dir, "sheet_rows"))

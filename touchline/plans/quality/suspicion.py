@@ -13,17 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.football import credible, is_decided, season_year
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.lineage import computed_once, pin
 from touchline.plans.lake.history import History, score_revisions
 from touchline.plans.lake.parsing import MATCH_MODEL
 from touchline.plans.league.standings import sides
-from touchline.schemas import FINAL_SCORES, MATCH_KEY
+from touchline.schemas import FINAL_SCORES, MATCH_KEY, SCORES
 
 # Every team is taken to have played this many average matches as well.
 PRIOR_MATCHES = 6
 # The mean of the wide geometric distribution from which a garbled number comes.
 GARBLED_MEAN = 6.0
+# A score that someone has already corrected is taken to be this much less prone to slips.
+CHECKED_DISCOUNT = 0.1
 SLIPS = ("goal_too_many", "goal_too_few", "sides_swapped", "garbled")
 
 
@@ -50,19 +52,17 @@ def _with_expected_goals(results: DataFrame) -> DataFrame:
     averages = results.agg(*(F.avg(credible(score)) for score in FINAL_SCORES)).first()
     usual = {side: max(mean or 0.0, 0.1) for side, mean in zip(("home", "away"), averages)}
     overall = sum(usual.values()) / 2
-    record = F.struct(
-        F.count("*").alias("n"), *(F.sum(credible(g)).alias(g) for g in ("scored", "conceded"))
-    )
+    measures = {"n": F.count("*"), **{g: F.sum(credible(g)) for g in ("scored", "conceded")}}
     rows = results.withColumn("year", F.zeroifnull(season_year()))
-    records = pin(sides(rows).groupBy("year", "team").agg(record))
+    records = broadcast_if_small(pin(sides(rows).groupBy("year", "team").agg(*measures.values())))
     for side in usual:
         key = ["year", f"{side}_team"]
-        rows = lookup(rows, records.toDF(*key, side), key, "left")
+        rows = lookup(rows, records.toDF(*key, *(f"{side}_{m}" for m in measures)), key, "left")
 
     def expected(side: str, other: str) -> Column:
         def strength(team: str, goals: str) -> Column:
-            elsewhere = F.col(f"{team}.{goals}") - credible(f"final_score_{side}")
-            ratio = (elsewhere / overall + PRIOR_MATCHES) / (F.col(f"{team}.n") - 1 + PRIOR_MATCHES)
+            elsewhere = F.col(f"{team}_{goals}") - credible(f"final_score_{side}")
+            ratio = (elsewhere / overall + PRIOR_MATCHES) / (F.col(f"{team}_n") - 1 + PRIOR_MATCHES)
             return F.coalesce(ratio, F.lit(1.0))
 
         mean = usual[side] * strength(side, "scored") * strength(other, "conceded")
@@ -100,29 +100,31 @@ def _likelihood_ratios() -> dict[str, Column]:
 def suspicious_results(matches: DataFrame, lake: DataFrame) -> DataFrame:
     """Every decided match with ``p_misreported`` and the ``likely_error`` if it is.
 
-    Two cases are certain: a negative score (``impossible``), and a score other than the one to
-    which the lake last corrected the match (``corrected_in_lake``).
+    Two cases are certain: a score that is negative or below its half-time score (``impossible``),
+    and one other than that to which the lake last corrected the match (``corrected_in_lake``).
     """
     history = History.of(lake, MATCH_MODEL)
     revisions = pin(score_revisions(history))
     rates = _slip_rates(history, revisions)
-    corrections = revisions.groupBy(*MATCH_KEY).agg(
-        F.max_by(F.array("new_home", "new_away"), "revision_no").alias("corrected")
+    last_word = (F.max_by(score, "revision_no").alias(score) for score in ("new_home", "new_away"))
+    corrections = broadcast_if_small(revisions.groupBy(*MATCH_KEY).agg(*last_word))
+    half_home, half_away, home, away = map(F.col, SCORES)
+    impossible = (F.least(home, away) < 0) | (half_home > home) | (half_away > away)
+    results = matches.where(is_decided()).select(
+        "id", *MATCH_KEY, *FINAL_SCORES, impossible.alias("impossible")
     )
-    results = matches.where(is_decided()).select("id", *MATCH_KEY, *FINAL_SCORES)
+    as_corrected = (F.col("new_home") == home) & (F.col("new_away") == away)
     odds = [(rates[slip] * ratio).alias(slip) for slip, ratio in _likelihood_ratios().items()]
     weighed = lookup(_with_expected_goals(results), corrections, MATCH_KEY, "left").select(
         "*", computed_once(*odds)
     )
-    total = sum(map(F.col, SLIPS))
+    total = sum(map(F.col, SLIPS)) * F.when(as_corrected, CHECKED_DISCOUNT).otherwise(1.0)
     likeliest = F.greatest(
         *(F.struct(F.col(s).alias("odds"), F.lit(s).alias("slip")) for s in SLIPS)
     )
-    certain = F.when(F.least(*FINAL_SCORES) < 0, "impossible").when(
-        F.col("corrected") != F.array(*FINAL_SCORES), "corrected_in_lake"
-    )
+    certain = F.when(F.col("impossible"), "impossible").when(~as_corrected, "corrected_in_lake")
     return weighed.select(
-        *results.columns,
+        *results.drop("impossible").columns,
         "expected_home",
         "expected_away",
         F.when(certain.isNull(), total / (1 + total)).otherwise(1.0).alias("p_misreported"),

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.football import winner
-from touchline.operators.components import connected_components
+from touchline.operators.components import with_component
 from touchline.operators.groups import MAX_TASK_ROWS, solve_by_size
-from touchline.operators.joins import lookup
+from touchline.operators.joins import fits_broadcast, lookup
 from touchline.operators.lineage import LoopState, new_workspace, pin
-from touchline.plans.ratings.elo_in_task import INITIAL_RATING, host_gain, rate_network
+from touchline.plans.ratings.in_task import INITIAL_RATING, elo_of_network, host_gain
 from touchline.plans.ratings.networks import contests
 
 _RATINGS = "team string, n_matches bigint, rating double, peak_rating double"
@@ -30,18 +30,18 @@ def elo_ratings(matches: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataF
         .groupBy(month, "home_team", "away_team")
         .agg(F.count("*").alias("n"), F.sum(result).alias("result"))
     )
-    networks = connected_components(meetings.select("home_team", "away_team"))
     return solve_by_size(
-        lookup(meetings, networks.toDF("home_team", "network"), ["home_team"]),
-        "network",
-        lambda groups: groups.applyInPandas(rate_network, _RATINGS),
+        with_component(meetings, "home_team", "away_team"),
+        "component",
+        _RATINGS,
+        elo_of_network,
         _rate_month_by_month,
         max_task_rows,
     )
 
 
 def _rate_month_by_month(meetings: DataFrame) -> DataFrame:
-    spark, meetings = meetings.sparkSession, meetings.drop("network")
+    spark, meetings = meetings.sparkSession, meetings.drop("component")
     # Stored by month, so that each step reads only its own meetings.
     folder = new_workspace(spark, "meetings")
     meetings.hint("rebalance", "month").write.partitionBy("month").parquet(folder)
@@ -49,28 +49,29 @@ def _rate_month_by_month(meetings: DataFrame) -> DataFrame:
 
     teams = stored.select(F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
     start = {"n_matches": 0, "rating": INITIAL_RATING, "peak_rating": INITIAL_RATING}
-    loop = LoopState(spark, "elo")
+    loop = LoopState(spark, "elo", checkpoints=6)
     ratings = loop.advance(teams.withColumns({name: F.lit(start[name]) for name in start}))
+    small = fits_broadcast(ratings.select("team", "rating"))
     for (month,) in sorted(stored.select("month").distinct().collect()):
-        ratings = loop.advance(_after_month(ratings, stored.where(F.col("month") == month)))
+        played = stored.where(F.col("month") == month)
+        ratings = loop.advance(_after_month(ratings, played, broadcast=small))
     return ratings
 
 
-def _after_month(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
+def _after_month(ratings: DataFrame, meetings: DataFrame, *, broadcast: bool) -> DataFrame:
     for side in ("home", "away"):
-        held = ratings.select("team", "rating").toDF(f"{side}_team", f"{side}_rating")
-        meetings = lookup(meetings, held, [f"{side}_team"])
+        held = ratings.selectExpr(f"team AS {side}_team", f"rating AS {side}_rating")
+        meetings = lookup(meetings, held, [f"{side}_team"], "left", broadcast=broadcast)
     gain = host_gain(*map(F.col, ("n", "result", "home_rating", "away_rating")))
-    changes = (
-        meetings.withColumn("gain", gain)
-        .selectExpr("n", "stack(2, home_team, gain, away_team, -gain) AS (team, gain)")
-        .groupBy("team")
-        .agg(F.sum("n").alias("n"), F.sum("gain").alias("gain"))
+    changes = meetings.withColumn("gain", gain).selectExpr(
+        "stack(2, home_team, n, gain, away_team, n, -gain)", "NULL"
     )
-    rating = F.col("rating") + F.zeroifnull("gain")
-    return ratings.join(changes, "team", "left").select(
-        "team",
-        (F.col("n_matches") + F.zeroifnull("n")).alias("n_matches"),
-        rating.alias("rating"),
-        F.greatest("peak_rating", rating).alias("peak_rating"),
+    return (
+        ratings.union(changes)
+        .groupBy("team")
+        .agg(
+            F.sum("n_matches").alias("n_matches"),
+            F.sum("rating").alias("rating"),
+            F.greatest(F.max("peak_rating"), F.sum("rating")).alias("peak_rating"),
+        )
     )

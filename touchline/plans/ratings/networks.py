@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.football import has_two_teams, is_decided
-from touchline.operators.components import connected_components
+from touchline.operators.components import connected_components, with_component
 from touchline.operators.fixed_point import fixed_point
+from touchline.operators.groups import MAX_TASK_ROWS, solve_by_size
 from touchline.operators.joins import lookup
 from touchline.operators.lineage import pin
 from touchline.plans.league.standings import sides
+from touchline.plans.ratings.in_task import DAMPING, scores_of_network
 
-DAMPING = 0.85
 SCORE_TOLERANCE = 3e-8
 
 
@@ -35,33 +36,49 @@ def team_networks(matches: DataFrame) -> DataFrame:
     return lookup(teams, networks, ["component"]).select("team", "network", "n_teams", "n_matches")
 
 
-def win_graph_rank(matches: DataFrame) -> DataFrame:
+def win_graph_rank(matches: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """Weighted PageRank, averaging 1, in which each team passes its score to those that beat it.
 
-    What an unbeaten team shares out equally only rescales the solution. The iteration can thus
-    leave it out, which spares a global sum per step, and scale once at the end.
+    What an unbeaten team shares out equally only rescales the solution, so the iteration leaves
+    it out and scales once at the end. That also makes unconnected networks independent.
     """
     scored, conceded = F.col("scored"), F.col("conceded")
+    won, lost = F.count_if(scored > conceded), F.count_if(scored < conceded)
     rivals = pin(
         sides(contests(matches))
         .groupBy("team", "opponent")
-        .agg(
-            F.count_if(scored > conceded).alias("won"), F.count_if(scored < conceded).alias("lost")
-        )
+        .agg(won.alias("won"), lost.alias("lost"))
     )
     teams = pin(
         rivals.groupBy("team").agg(F.sum("won").alias("n_wins"), F.sum("lost").alias("n_losses"))
     )
-    share = (DAMPING * F.col("lost") / F.col("n_losses")).alias("share")
-    defeats = lookup(rivals.where("lost > 0"), teams, ["team"])
-    links = pin(defeats.select(F.col("team").alias("key"), "opponent", share))
-    start = teams.select(F.col("team").alias("key"), F.lit(1.0).alias("value"))
-    base = start.withColumn("value", F.lit(1 - DAMPING))
+    defeats = pin(
+        lookup(rivals.where("lost > 0"), teams, ["team"], "left").select(
+            F.col("team").alias("loser"),
+            F.col("opponent").alias("winner"),
+            (DAMPING * F.col("lost") / F.col("n_losses")).alias("share"),
+        )
+    )
+    scores = solve_by_size(
+        with_component(defeats, "loser", "winner"),
+        "component",
+        "team string, score double",
+        scores_of_network,
+        _pass_scores_on,
+        max_task_rows,
+    )
+    unscaled = pin(teams.join(scores, "team", "left").fillna({"score": 1 - DAMPING}))
+    return unscaled.withColumn("score", F.col("score") / unscaled.agg(F.avg("score")).scalar())
+
+
+def _pass_scores_on(defeats: DataFrame) -> DataFrame:
+    links = pin(defeats.select(F.col("loser").alias("key"), "winner", "share"))
+    teams = pin(links.select(F.explode(F.array("key", "winner")).alias("key")).distinct())
+    base = teams.withColumn("value", F.lit(1 - DAMPING))
 
-    def pass_on(scores: DataFrame) -> DataFrame:
-        passed = lookup(links, scores, ["key"]).selectExpr("opponent", "share * value")
+    def step(scores: DataFrame) -> DataFrame:
+        passed = lookup(links, scores, ["key"], "left").selectExpr("winner", "share * value")
         return base.union(passed).groupBy("key").agg(F.sum("value").alias("value"))
 
-    scores = fixed_point(start, pass_on, SCORE_TOLERANCE).toDF("team", "score")
-    mean = scores.agg(F.avg("score")).scalar()
-    return teams.join(scores.withColumn("score", F.col("score") / mean), "team")
+    start = teams.withColumn("value", F.lit(1.0))
+    return fixed_point(start, step, SCORE_TOLERANCE).toDF("team", "score")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.groups import MAX_TASK_ROWS
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.lineage import pin
 from touchline.operators.ridge import fit_ridge
 from touchline.plans.league.standings import sides
@@ -35,8 +35,9 @@ def schedule_adjusted_ratings(matches: DataFrame, max_task_rows: int = MAX_TASK_
     )
     fitted = fit_ridge(observations, poisson=False, penalty=2.0, max_task_rows=max_task_rows)
     ratings = pin(fitted.withColumn("coefficient", F.col("coefficient") + 1))
+    strengths = broadcast_if_small(ratings.toDF("season", "opponent", "strength"))
     schedules = (
-        lookup(pairings, ratings.toDF("season", "opponent", "strength"), ["season", "opponent"])
+        lookup(pairings, strengths, ["season", "opponent"], "left")
         .groupBy("season", "team")
         .agg(
             F.sum("n").alias("n_matches"),

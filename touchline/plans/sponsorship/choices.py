@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.amounts import TOTAL
 from touchline.functions.football import QUALIFYING_PLACES
 from touchline.operators.lineage import pin
-from touchline.operators.ordered import first_row, in_order, running_max
+from touchline.operators.ordered import first_row, in_order, running_max, top_rows
 from touchline.plans.league.ranking import season_rank, top_places
 from touchline.plans.league.standings import season_totals
 from touchline.plans.sponsorship.returns import by_profit, priced, qualifiers
@@ -64,6 +64,38 @@ def cutoff_sensitivity(matches: DataFrame, offers: DataFrame, widest: int = 20)
     )
 
 
+def pick_margins(
+    matches: DataFrame, offers: DataFrame, max_rank: int = QUALIFYING_PLACES
+) -> DataFrame:
+    """How narrowly each season's best investment won, and so how easily a correction undoes it.
+
+    ``profit_lead`` is over the next most profitable team, and ``points_lead`` over the first team
+    that did not qualify. Either is null where there is no such team.
+    """
+    totals = pin(season_totals(matches))
+    earners = top_rows(priced(totals, offers), ["season"], by_profit(), 2, "rn")
+    places = top_places(totals, max_rank + 1)
+    qualified = F.col("season_rank") <= max_rank
+    picks = earners.where("rn = 1").join(
+        places.where(qualified).select("season", "team", "season_rank"), ["season", "team"]
+    )
+    rivals = earners.where("rn = 2").selectExpr("season", "team AS runner_up", "net_profit AS next")
+    outsiders = places.where(~qualified).selectExpr("season", "total_points AS outside")
+    return (
+        picks.join(rivals, "season", "left")
+        .join(outsiders, "season", "left")
+        .selectExpr(
+            "season",
+            "team",
+            "season_rank",
+            "net_profit",
+            "runner_up",
+            "net_profit - next AS profit_lead",
+            "total_points - outside AS points_lead",
+        )
+    )
+
+
 def offer_frontier(matches: DataFrame, offers: DataFrame) -> DataFrame:
     """Each season's sponsorships that no other beats on both price and net profit.
 

@@ -61,6 +61,11 @@ def rank_cutoff_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return choices.cutoff_sensitivity(*read_typed_tables(spark, data_dir))
 
 
+def pick_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How narrowly each season's best investment won."""
+    return choices.pick_margins(*read_typed_tables(spark, data_dir))
+
+
 def offer_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sponsorships that no other of their season beats on both price and net profit."""
     return choices.offer_frontier(*read_typed_tables(spark, data_dir))
@@ -76,6 +81,11 @@ def return_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_profile(*read_typed_tables(spark, data_dir))
 
 
+def break_even_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The goals per season that pay for each offer."""
+    return risk.break_even_targets(*read_typed_tables(spark, data_dir))
+
+
 def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distribution of net profit in each playing year."""
     return risk.profit_quantiles(*read_typed_tables(spark, data_dir))

@@ -16,7 +16,7 @@ from touchline.operators.ordered import in_order, numbered, running_last, runnin
 from touchline.plans.lake.history import price_quotes
 from touchline.plans.league.ranking import season_rank
 from touchline.plans.league.standings import season_totals
-from touchline.plans.sponsorship.returns import priced, with_profit
+from touchline.plans.sponsorship.returns import current_offers, priced, with_profit
 from touchline.schemas import AMOUNTS
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
@@ -60,6 +60,30 @@ def risk_profile(matches: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
+def break_even_targets(matches: DataFrame, offers: DataFrame) -> DataFrame:
+    """The goals per season that pay for each offer, and how often its team has scored as many.
+
+    Offers without a price or without a positive profit per goal have no such target.
+    """
+    seasons = (
+        priced(season_totals(matches), offers)
+        .groupBy("team")
+        .agg(
+            F.count("net_profit").alias("n_seasons"),
+            F.count_if(F.col("net_profit") >= 0).alias("n_reached"),
+            F.max("total_score").alias("best_goals"),
+        )
+    )
+    needed = F.expr("greatest((investment + profit - 0.01) div profit, 0)").alias("goals_needed")
+    return (
+        current_offers(offers)
+        .where("profit > 0 AND investment IS NOT NULL")
+        .select("team", "investment", "profit", needed)
+        .join(seasons, "team", "left")
+        .fillna({"n_seasons": 0, "n_reached": 0})
+    )
+
+
 def profit_quantiles(
     matches: DataFrame, offers: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from touchline.functions.cells import null_if_token
 from touchline.operators.lineage import computed_once, spread
+from touchline.sources.tables import ANY_FILE_AGE
 from touchline.sources.xlsx import decode_workbooks
 
 FILE_COLUMNS = ("file_id", "file_path", "modified_at")
+# The names by which the two kinds of file are recognised in a folder.
+WORKBOOKS, PRICE_LISTS = "*.xlsx", "*.csv"
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _DECODED_WORKBOOK = (
     "file_id bigint, file_path string, modified_at timestamp, block struct<sheet: string, "
     "headers: array<string>, first_row_no: int, rows: array<array<string>>, problem: string>"
@@ -33,12 +37,11 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _WHOLE_FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 
 
-def list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """The file at ``path``, or those below it whose names match ``pattern``, as a frame."""
-    found = spark.read.load(
-        str(path), format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True
-    )
-    return found.select(
+def list_files(spark: SparkSession, path: str, pattern: str, *, stream: bool = False) -> DataFrame:
+    """The files below ``path`` whose names match ``pattern``: all now, or each as it arrives."""
+    reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_BINARY_FILES)
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, **ANY_FILE_AGE}
+    return reader.load(str(path), **options).select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),

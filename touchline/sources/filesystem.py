@@ -20,6 +20,10 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The one full form of a path that may be relative or end in a slash."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether anything is at ``path``."""
         return self._files.exists(self._path(path))

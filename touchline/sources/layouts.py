@@ -53,11 +53,11 @@ MATCHES = Table(
     "matches",
     f"{schemas.LEAGUE_MATCHES}, winner string",
     partitions={**BY_SEASON_YEAR, "match_year": lambda: year_folder(F.col("match_date"))},
-    cluster_by=schemas.MATCH_KEY,
+    cluster_by=("season", "match_date"),
     has_ids=True,
 )
 
-OFFERS = Table("offers", schemas.TEAM_OFFERS, cluster_by=schemas.OFFER_KEY, has_ids=True)
+OFFERS = Table("offers", schemas.TEAM_OFFERS, has_ids=True)
 
 STANDINGS = Table(
     "standings",

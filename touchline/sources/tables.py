@@ -20,6 +20,8 @@ SCHEMAS = {
 
 # A micro-batch takes about one input split per core, however long the backlog is.
 BYTES_PER_CORE_AND_TRIGGER = 128 * 1024 * 1024
+# By default a stream silently skips a file that is dated a week before the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "100000d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,7 +49,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream that picks up files as they are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
     if files_per_trigger is None:
         budget = BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", budget)

@@ -32,8 +32,8 @@ class Table:
     """A table's name, columns and layout.
 
     ``partitions`` maps folder columns to expressions with few, plain, non-null values, such as
-    years. Within a partition rows are clustered by ``cluster_by``. With ``has_ids``, rows written
-    with a null ``id`` get one that the table has never used.
+    years. Within a partition rows are clustered by ``cluster_by``, for tables that serve lookups.
+    With ``has_ids``, rows written with a null ``id`` get one that the table has never used.
     """
 
     name: str
@@ -149,27 +149,42 @@ class Change:
         rows = spark.read.schema(table.schema).option("basePath", base).parquet(*paths)
         return (rows if where is None else rows.where(where)).select(*table.columns)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table, without a shuffle."""
-        self._write(table, _with_folder_columns(table, rows))
+    def append(self, table: Table, rows: DataFrame, *, shuffle: bool = False) -> list[str]:
+        """Add rows to a table, and return the partitions that they went to.
+
+        Without ``shuffle``, each task writes a file to every partition that it has rows for.
+        """
+        rows = _with_folder_columns(table, rows)
+        if shuffle:
+            rows = _in_even_files(table, rows)
+        if table.has_ids:
+            rows = rows.withColumn("id", F.coalesce("id", new_id(after=self.last_id(table))))
+        write = f"write=w{uuid.uuid4().hex}"
+        path = f"{self.warehouse.root}/{table.name}/{write}"
+        rows.write.partitionBy(*table.partitions).parquet(path)
+
+        if table.has_ids:
+            written = self.warehouse.spark.read.schema("id bigint").parquet(literal_path(path))
+            greatest = written.agg(F.max("id")).first()[0] or 0
+            self._manifest["last_ids"][table.name] = max(greatest, self.last_id(table))
+        partitions = self._partitions_in(path, len(table.partitions))
+        for partition in partitions:
+            self.folders(table).setdefault(partition, []).append(write)
+        return partitions
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        *,
+        shuffle: bool = True,
     ) -> None:
-        """Put ``rows`` in place of a table, or of the given partitions, in clustered files.
-
-        Range partitioning gives files of even size that each cover a narrow range of keys. The
-        row's hash comes last in the range, so that even one key can span many files.
-        """
-        layout = [*table.partitions, *table.cluster_by]
-        row_hash = F.xxhash64(*table.columns)
-        clustered = _with_folder_columns(table, rows).repartitionByRange(*layout, row_hash)
-        if layout:
-            clustered = clustered.sortWithinPartitions(*layout)
+        """Put ``rows`` in place of a table, or of the given partitions."""
         folders = self.folders(table)
         for partition in list(folders if partitions is None else partitions):
             folders.pop(partition, None)
-        self._write(table, clustered)
+        self.append(table, rows, shuffle=shuffle)
 
     def publish(self) -> None:
         """Make every write of this change visible at once."""
@@ -177,19 +192,6 @@ class Change:
         self.warehouse.files.create_text(self.warehouse.manifests, name, json.dumps(self._manifest))
         self.warehouse.expose()
 
-    def _write(self, table: Table, rows: DataFrame) -> None:
-        write = f"write=w{uuid.uuid4().hex}"
-        path = f"{self.warehouse.root}/{table.name}/{write}"
-        if table.has_ids:
-            rows = rows.withColumn("id", F.coalesce("id", new_id(after=self.last_id(table))))
-        rows.write.partitionBy(*table.partitions).parquet(path)
-        for partition in self._partitions_in(path, len(table.partitions)):
-            self.folders(table).setdefault(partition, []).append(write)
-        if table.has_ids:
-            written = self.warehouse.spark.read.schema("id bigint").parquet(literal_path(path))
-            greatest = written.agg(F.max("id")).first()[0] or 0
-            self._manifest["last_ids"][table.name] = max(greatest, self.last_id(table))
-
     def _partitions_in(self, path: str, depth: int) -> list[str]:
         found: list[tuple[str, ...]] = [()]
         for _ in range(depth):
@@ -213,3 +215,16 @@ def _manifest_name(version: int) -> str:
 def _with_folder_columns(table: Table, rows: DataFrame) -> DataFrame:
     typed = rows.select(*table.columns).to(table.types)
     return typed.select("*", *(of().alias(name) for name, of in table.partitions.items()))
+
+
+def _in_even_files(table: Table, rows: DataFrame) -> DataFrame:
+    """Shuffle rows so that small partitions make one file each and large ones many.
+
+    In a clustered table each file covers a narrow range of keys, which costs a sampling pass.
+    The row's hash comes last in the range, so that even one key can span many files.
+    """
+    if not table.cluster_by:
+        return rows.hint("rebalance", *table.partitions)
+    layout = [*table.partitions, *table.cluster_by]
+    ranges = rows.repartitionByRange(*layout, F.xxhash64(*table.columns))
+    return ranges.sortWithinPartitions(*layout)

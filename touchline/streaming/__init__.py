@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as data arrives.
 
 Corrections can come months late and must still count, so no job has a watermark. Each keeps
-summaries that merge in any order, and a micro-batch rewrites only the periods that it touches.
+summaries that merge in any order, and a micro-batch updates only the periods that it touches.
 The results do not depend on arrival order, on how the stream is cut, or on restarts.
 """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.instants import utc_day
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.lineage import pin
 from touchline.schemas import SHEET_ROWS
 from touchline.sources.layouts import month_folder
@@ -29,10 +29,8 @@ def _month(instant: str, shift_micros: int = 0) -> Column:
 
 _BY_RECEIPT = {"received_month": partial(_month, "received_at")}
 
-UNIQUE_ROWS = Table("unique_rows", SHEET_ROWS, _BY_RECEIPT, ("row_id",))
-COUNTED_ROWS = Table(
-    "counted_rows", "row_id bigint, received_at timestamp", _BY_RECEIPT, ("row_id",)
-)
+UNIQUE_ROWS = Table("unique_rows", SHEET_ROWS, _BY_RECEIPT)
+COUNTED_ROWS = Table("counted_rows", "row_id bigint, received_at timestamp", _BY_RECEIPT)
 SESSION_SHEETS = Table(
     "session_sheets",
     "workbook string, first_received timestamp, last_received timestamp, sheet string, "
@@ -41,12 +39,11 @@ SESSION_SHEETS = Table(
         "first_month": partial(_month, "first_received"),
         "last_month": partial(_month, "last_received"),
     },
-    _SESSION_KEY,
 )
 
 
-def _append_unseen(change: Change, batch: DataFrame, table: Table) -> DataFrame:
-    """Append one copy of each row whose id is not yet in ``table``, and return these rows.
+def _unseen(change: Change, batch: DataFrame, table: Table) -> DataFrame:
+    """One copy of each row whose id is not yet in ``table``.
 
     A redelivery keeps its ``received_at``, so only the batch's own months are searched. Unlike a
     streaming ``dropDuplicates``, this needs no ever-growing state, and it removes copies before
@@ -54,18 +51,19 @@ def _append_unseen(change: Change, batch: DataFrame, table: Table) -> DataFrame:
     """
     rows = pin(batch.dropDuplicates(["row_id"]))
     stored = change.read(table, table.partitions_of(rows)).select("row_id")
-    unseen = pin(rows.join(stored.join(rows, "row_id", "left_semi"), "row_id", "left_anti"))
-    by_month = unseen.withColumn("month", _month("received_at")).hint("rebalance", "month")
-    change.append(table, by_month)
-    return unseen
+    seen = stored.join(broadcast_if_small(rows.select("row_id")), "row_id", "left_semi")
+    return rows.join(seen, "row_id", "left_anti")
+
+
+def _store_unseen(change: Change, batch: DataFrame) -> None:
+    change.append(UNIQUE_ROWS, _unseen(change, batch, UNIQUE_ROWS), shuffle=True)
 
 
 def store_unique_rows(
     warehouse: Warehouse, sheet_rows: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each ``row_id`` to ``UNIQUE_ROWS`` once, however late it is delivered again."""
-    apply = partial(_append_unseen, table=UNIQUE_ROWS)
-    return start_job(warehouse, "unique_rows", sheet_rows, apply, every)
+    return start_job(warehouse, "unique_rows", sheet_rows, _store_unseen, every)
 
 
 def _slot(instant: str) -> Column:
@@ -106,9 +104,9 @@ def _join_sessions(pieces: DataFrame) -> DataFrame:
 
 
 def _update_sessions(change: Change, batch: DataFrame) -> None:
-    rows = _append_unseen(
-        change, batch.select("row_id", "received_at", "workbook", "sheet"), COUNTED_ROWS
-    )
+    receipts = batch.select("row_id", "received_at", "workbook", "sheet")
+    rows = pin(_unseen(change, receipts, COUNTED_ROWS))
+    change.append(COUNTED_ROWS, rows, shuffle=True)
     arrived = rows.groupBy("workbook", "sheet", _slot("received_at")).agg(
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),

@@ -1,23 +1,22 @@
-"""Streams into and out of the lake: landing files, upserting matches and watching loads."""
+"""Streams out of the lake: upserting matches and watching loads."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline import schemas
 from touchline.functions.instants import utc_day
 from touchline.operators.lineage import pin, spread
-from touchline.operators.merge import latest_known
 from touchline.plans.curated.feed import quarantine_reason
 from touchline.plans.curated.tables import with_winner
-from touchline.plans.lake.ingest import land_files
 from touchline.plans.lake.parsing import ENVELOPE, MODELS, parse_matches
 from touchline.schemas import FINAL_SCORES, HALF_SCORES, MATCH_KEY, SCORES
 from touchline.sources.layouts import BY_MATCH_MONTH, model_group, year_folder
 from touchline.sources.warehouse import Change, Table, Warehouse
-from touchline.streaming.runner import merge_summaries, start_job
+from touchline.streaming.runner import start_job
+from touchline.streaming.summaries import Summaries
 
 _VERSION = "struct<timestamp_inserted: timestamp, id: bigint>"
 
@@ -26,46 +25,41 @@ LIVE_MATCHES = Table(
     "live_matches",
     f"{schemas.MATCH_KEY_TYPES}, {schemas.SCORE_TYPES}, n_documents bigint, updated_at timestamp, "
     f"half_version {_VERSION}, final_version {_VERSION}",
-    partitions=BY_MATCH_MONTH,
-    cluster_by=MATCH_KEY,
+    BY_MATCH_MONTH,
 )
 QUARANTINED_DOCUMENTS = Table("quarantined_documents", f"{schemas.LAKE_DOCS}, reason string")
-
-_LOAD_KEY = ("load_day", "model_group", "id_file")
-BATCH_VOLUMES = Table(
-    "batch_volumes",
-    "load_day date, model_group string, id_file string, n_documents bigint, n_malformed bigint, "
-    "last_loaded_at timestamp",
-    partitions={"load_year": lambda: year_folder(F.col("load_day"))},
-    cluster_by=_LOAD_KEY,
+# Readers use this table directly, so it is folded to one row per match by every micro-batch.
+_MATCHES = Summaries(
+    LIVE_MATCHES,
+    {
+        **{score: f"max_by({score}, half_version)" for score in HALF_SCORES},
+        **{score: f"max_by({score}, final_version)" for score in FINAL_SCORES},
+        "n_documents": "sum(n_documents)",
+        **{name: f"max({name})" for name in ("updated_at", "half_version", "final_version")},
+    },
+    max_appends=1,
 )
+
+_BY_LOAD_YEAR = {"load_year": lambda: year_folder(F.col("load_day"))}
 DAILY_LOADS = Table(
     "daily_loads",
     "load_day date, model_group string, n_documents bigint, n_batches bigint, n_malformed bigint, "
     "last_loaded_at timestamp",
-    partitions=BATCH_VOLUMES.partitions,
-    cluster_by=("load_day",),
+    _BY_LOAD_YEAR,
+)
+_BATCH_VOLUMES = Summaries(
+    Table(
+        "batch_volumes",
+        "load_day date, model_group string, id_file string, n_documents bigint, "
+        "n_malformed bigint, last_loaded_at timestamp",
+        _BY_LOAD_YEAR,
+    ),
+    {
+        "n_documents": "sum(n_documents)",
+        "n_malformed": "sum(n_malformed)",
+        "last_loaded_at": "max(last_loaded_at)",
+    },
 )
-
-
-def ingest_files(
-    warehouse: Warehouse, files: DataFrame, model: str, every: str | None = None
-) -> StreamingQuery:
-    """Land each arriving file of one model in the lake, whole and exactly once."""
-
-    def apply(change: Change, batch: DataFrame) -> None:
-        land_files(change, batch, model)
-
-    return start_job(warehouse, f"ingest_{model.lower()}", files, apply, every)
-
-
-def _merged_match() -> list[Column]:
-    return [
-        *(latest_known(score, F.col("half_version")) for score in HALF_SCORES),
-        *(latest_known(score, F.col("final_version")) for score in FINAL_SCORES),
-        F.sum("n_documents").alias("n_documents"),
-        *(F.max(name).alias(name) for name in ("updated_at", "half_version", "final_version")),
-    ]
 
 
 def _upsert_documents(change: Change, batch: DataFrame) -> None:
@@ -85,7 +79,7 @@ def _upsert_documents(change: Change, batch: DataFrame) -> None:
             "final_version": F.when(F.col("final_score_home").isNotNull(), version),
         }
     )
-    merge_summaries(change, LIVE_MATCHES, singles, MATCH_KEY, _merged_match())
+    _MATCHES.add(change, _MATCHES.fold(singles))
     change.append(QUARANTINED_DOCUMENTS, documents.where(~usable))
 
 
@@ -110,21 +104,22 @@ def _count_loads(change: Change, batch: DataFrame) -> None:
         parsed = model.parse(batch).select(*ENVELOPE, "malformed")
         documents = documents.unionByName(parsed, allowMissingColumns=True)
     loaded = F.col("timestamp_inserted")
-    volumes = documents.groupBy(
-        utc_day(loaded).alias("load_day"), model_group().alias("model_group"), "id_file"
-    ).agg(
-        F.count("*").alias("n_documents"),
-        F.count_if("malformed").alias("n_malformed"),
-        F.max(loaded).alias("last_loaded_at"),
+    singles = documents.withColumns(
+        {
+            "load_day": utc_day(loaded),
+            "model_group": model_group(),
+            "n_documents": F.lit(1),
+            "n_malformed": F.when(F.col("malformed"), 1).otherwise(0),
+            "last_loaded_at": loaded,
+        }
+    )
+    years = _BATCH_VOLUMES.add(change, _BATCH_VOLUMES.fold(singles))
+    days = (
+        _BATCH_VOLUMES.read(change, years)
+        .groupBy("load_day", "model_group")
+        .agg(F.count("*").alias("n_batches"), *_BATCH_VOLUMES.columns)
     )
-    totals = [
-        F.sum("n_documents").alias("n_documents"),
-        F.sum("n_malformed").alias("n_malformed"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-    ]
-    touched = merge_summaries(change, BATCH_VOLUMES, pin(volumes), _LOAD_KEY, totals)
-    days = change.read(BATCH_VOLUMES, touched).groupBy("load_day", "model_group")
-    change.replace(DAILY_LOADS, days.agg(F.count("*").alias("n_batches"), *totals), touched)
+    change.replace(DAILY_LOADS, days, years)
 
 
 def monitor_loads(

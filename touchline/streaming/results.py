@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.football import is_decided
 from touchline.functions.instants import utc_day, utc_midnight
-from touchline.operators.joins import lookup
-from touchline.operators.lineage import pin
-from touchline.operators.merge import latest_known
+from touchline.operators.joins import broadcast_if_small, lookup
+from touchline.operators.lineage import pin, spread
 from touchline.plans.curated.feed import quarantine_reason
 from touchline.plans.lake.parsing import clean_sheet_rows
 from touchline.plans.league.standings import TALLIES, sides, standings_from_tallies, tallies
@@ -20,7 +19,8 @@ from touchline.plans.sponsorship.returns import current_offers, with_profit
 from touchline.schemas import AMOUNTS, FINAL_SCORES, MATCH_KEY, MATCH_KEY_TYPES, STANDINGS
 from touchline.sources.layouts import BY_MATCH_MONTH, BY_SEASON_YEAR, month_folder
 from touchline.sources.warehouse import Change, Table, Warehouse, periods_in
-from touchline.streaming.runner import merge_summaries, start_job
+from touchline.streaming.runner import start_job
+from touchline.streaming.summaries import Summaries
 
 # A result is due this many days after 00:00 UTC on the day of the match.
 REPORTING_DAYS = 3
@@ -28,66 +28,59 @@ REPORTING_DAYS = 3
 _TEAM_KEY = ("season", "team")
 _CLOCK = "overdue_results_clock"
 
-LIVE_RESULTS = Table(
-    "live_results",
-    f"{MATCH_KEY_TYPES}, final_score_home int, final_score_away int, "
-    "version struct<received_at: timestamp, row_id: bigint>",
-    BY_MATCH_MONTH,
-    MATCH_KEY,
+LIVE_STANDINGS = Table("live_standings", STANDINGS, BY_SEASON_YEAR)
+_RESULTS = Summaries(
+    Table(
+        "live_results",
+        f"{MATCH_KEY_TYPES}, final_score_home int, final_score_away int, "
+        "version struct<received_at: timestamp, row_id: bigint>",
+        BY_MATCH_MONTH,
+    ),
+    {**{score: f"max_by({score}, version)" for score in FINAL_SCORES}, "version": "max(version)"},
 )
-LIVE_TALLIES = Table(
-    "live_tallies",
-    ", ".join(["season string, team string", *(f"{name} bigint" for name in TALLIES)]),
-    BY_SEASON_YEAR,
-    _TEAM_KEY,
+_TALLIES = Summaries(
+    Table(
+        "live_tallies",
+        ", ".join(["season string, team string", *(f"{name} bigint" for name in TALLIES)]),
+        BY_SEASON_YEAR,
+    ),
+    {name: f"sum({name})" for name in TALLIES},
 )
-LIVE_STANDINGS = Table("live_standings", STANDINGS, BY_SEASON_YEAR, _TEAM_KEY)
 
-FIXTURE_REPORTS = Table(
-    "fixture_reports",
-    f"{MATCH_KEY_TYPES}, announced_at timestamp, reported_at timestamp",
-    BY_MATCH_MONTH,
-    MATCH_KEY,
-)
-OVERDUE_RESULTS = Table(
-    "overdue_results", f"{FIXTURE_REPORTS.schema}, status string", BY_MATCH_MONTH, MATCH_KEY
+_REPORT_TYPES = f"{MATCH_KEY_TYPES}, announced_at timestamp, reported_at timestamp"
+OVERDUE_RESULTS = Table("overdue_results", f"{_REPORT_TYPES}, status string", BY_MATCH_MONTH)
+_REPORTS = Summaries(
+    Table("fixture_reports", _REPORT_TYPES, BY_MATCH_MONTH),
+    {"announced_at": "min(announced_at)", "reported_at": "min(reported_at)"},
 )
 
-DAILY_GOALS = Table(
-    "daily_goals",
-    "season string, team string, match_date date, scored bigint",
-    BY_SEASON_YEAR,
-    _TEAM_KEY,
-)
 BREAK_EVEN = Table(
     "break_even",
     "season string, team string, goals bigint, net_profit decimal(38,2), break_even_date date",
     BY_SEASON_YEAR,
-    _TEAM_KEY,
+)
+_DAILY_GOALS = Summaries(
+    Table(
+        "daily_goals", "season string, team string, match_date date, scored bigint", BY_SEASON_YEAR
+    ),
+    {"scored": "sum(scored)"},
 )
 
 
 def _update_standings(change: Change, batch: DataFrame) -> None:
-    latest = [
-        *(latest_known(score, F.col("version")) for score in FINAL_SCORES),
-        F.max("version").alias("version"),
-    ]
-    arrived = pin(
-        clean_sheet_rows(batch)
+    singles = (
+        clean_sheet_rows(spread(batch, "row_id"))
         .where(quarantine_reason().isNull())
         .withColumn("version", F.when(is_decided(), F.struct("received_at", "row_id")))
-        .groupBy(*MATCH_KEY)
-        .agg(*latest)
     )
-    months = merge_summaries(change, LIVE_RESULTS, arrived, MATCH_KEY, latest)
+    arrived = pin(_RESULTS.fold(singles))
+    months = _RESULTS.add(change, arrived)
 
-    published = change.warehouse.begin().read(LIVE_RESULTS, months)
-    old = lookup(published, arrived.select(*MATCH_KEY), MATCH_KEY, "left_semi")
-    new = old.unionByName(arrived).groupBy(*MATCH_KEY).agg(*latest)
+    old = _RESULTS.published(change, months, broadcast_if_small(arrived.select(*MATCH_KEY)))
+    new = _RESULTS.fold(old.unionByName(arrived))
     signed = old.withColumn("weight", F.lit(-1)).unionByName(new.withColumn("weight", F.lit(1)))
-    sums = [F.sum(name).alias(name) for name in TALLIES]
-    years = merge_summaries(change, LIVE_TALLIES, pin(tallies(signed, "weight")), _TEAM_KEY, sums)
-    change.replace(LIVE_STANDINGS, standings_from_tallies(change.read(LIVE_TALLIES, years)), years)
+    years = _TALLIES.add(change, tallies(signed, "weight"))
+    change.replace(LIVE_STANDINGS, standings_from_tallies(_TALLIES.read(change, years)), years)
 
 
 def track_standings(
@@ -102,7 +95,7 @@ def track_standings(
 
 
 def _update_overdue(change: Change, batch: DataFrame) -> None:
-    rows = pin(clean_sheet_rows(batch, keep=["received_at"]))
+    rows = pin(clean_sheet_rows(spread(batch, "row_id"), keep=["received_at"]))
     received = F.col("received_at")
     last_clock = F.timestamp_micros(F.lit(change.marks.get(_CLOCK)).cast("bigint"))
     clock = F.greatest(F.max(received), last_clock)
@@ -117,12 +110,11 @@ def _update_overdue(change: Change, batch: DataFrame) -> None:
             "reported_at": F.when(is_decided(), received),
         }
     )
-    earliest = [F.min(name).alias(name) for name in ("announced_at", "reported_at")]
-    months = set(merge_summaries(change, FIXTURE_REPORTS, singles, MATCH_KEY, earliest))
+    months = set(_REPORTS.add(change, _REPORTS.fold(singles)))
     # Time alone raises flags too, in the months whose deadlines the clock has just passed.
     months.update(
         folder
-        for folder in change.folders(FIXTURE_REPORTS)
+        for folder in change.folders(_REPORTS.table)
         if due_months[0] <= periods_in(folder)[0] <= due_months[1]
     )
 
@@ -131,7 +123,7 @@ def _update_overdue(change: Change, batch: DataFrame) -> None:
     reported = F.col("reported_at")
     status = F.when(reported.isNull(), "missing").when(reported > deadline, "late")
     flags = (
-        change.read(FIXTURE_REPORTS, months)
+        _REPORTS.read(change, months)
         .withColumn("status", status)
         .where(F.col("announced_at").isNotNull() & (deadline < now) & status.isNotNull())
     )
@@ -149,23 +141,22 @@ def track_overdue_results(
 
 
 def _update_break_even(change: Change, batch: DataFrame, offers: DataFrame) -> None:
-    day_key = (*_TEAM_KEY, "match_date")
-    total = [F.sum("scored").alias("scored")]
-    counted = sides(batch).dropna(subset=["match_date", "scored"])
-    arrived = pin(counted.groupBy(*day_key).agg(*total))
-    years = merge_summaries(change, DAILY_GOALS, arrived, day_key, total)
+    arrived = pin(_DAILY_GOALS.fold(sides(batch).dropna(subset=["match_date", "scored"])))
+    years = _DAILY_GOALS.add(change, arrived)
+    touched = broadcast_if_small(arrived.select(*_TEAM_KEY).distinct())
+    goals = _DAILY_GOALS.published(change, years, touched).unionByName(arrived)
 
-    # One row per day, so the calendar bounds a team's window.
+    # A day has a stored and an arrived row at most, so the calendar bounds a team's window.
     so_far = Window.partitionBy(*_TEAM_KEY).orderBy("match_date")
-    usable = current_offers(offers).dropna(subset=AMOUNTS)
-    days = lookup(change.read(DAILY_GOALS, years), usable, ["team"])
+    days = lookup(goals, current_offers(offers).dropna(subset=AMOUNTS), ["team"])
     balances = with_profit(days.withColumn("goals", F.sum("scored").over(so_far)), goals="goals")
     sponsorships = balances.groupBy(*_TEAM_KEY).agg(
         F.max_by("goals", "match_date").alias("goals"),
         F.max_by("net_profit", "match_date").alias("net_profit"),
         F.min(F.when(F.col("net_profit") >= 0, F.col("match_date"))).alias("break_even_date"),
     )
-    change.replace(BREAK_EVEN, sponsorships, years)
+    untouched = lookup(change.read(BREAK_EVEN, years), touched, _TEAM_KEY, "left_anti")
+    change.replace(BREAK_EVEN, sponsorships.unionByName(untouched), years)
 
 
 def track_break_even(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.sources.warehouse import Change, Table, Warehouse
+from touchline.sources.warehouse import Change, Warehouse
 
 
 def start_job(
@@ -28,7 +28,10 @@ def start_job(
     def process(batch: DataFrame, batch_id: int) -> None:
         with warehouse.writer_turn:
             change = warehouse.begin()
-            if batch_id > change.marks.get(name, -1):
+            applied = change.marks.get(name, -1)
+            if batch_id < applied:
+                raise RuntimeError(f"the checkpoint of {name} is older than its tables")
+            if batch_id > applied:
                 apply(change, batch)
                 change.marks[name] = batch_id
                 change.publish()
@@ -40,19 +43,12 @@ def start_job(
     return writer.trigger(**trigger).start()
 
 
-def merge_summaries(
-    change: Change,
-    table: Table,
-    summaries: DataFrame,
-    key: Sequence[str],
-    aggregates: Sequence[Column],
-) -> Collection[str]:
-    """Fold a batch's pinned summaries into ``table``, and return the partitions that changed.
-
-    ``aggregates`` must turn any summaries of one key into a single one with the same columns.
-    """
-    touched = table.partitions_of(summaries)
-    if touched:
-        both = change.read(table, touched).unionByName(summaries, allowMissingColumns=True)
-        change.replace(table, both.groupBy(*key).agg(*aggregates), touched)
-    return touched
+def await_all(jobs: Sequence[StreamingQuery]) -> None:
+    """Wait until all jobs have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(jobs)
+        while running:
+            running = [job for job in running if not job.awaitTermination(1)]
+    finally:
+        for job in jobs:
+            job.stop()
