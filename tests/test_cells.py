@@ -155,9 +155,8 @@ def test_json_subtleties(spark):
 def test_the_last_of_a_repeated_key_is_profiled(spark):
     documents = ['{"a": "long text", "b": 1, "a": null}', '{"a": 2, "\\u0061": "é"}', "[]"]
     profile = key_profile(lake_of(spark, None, documents)).drop("first_seen", "last_seen")
-    assert sorted(profile.drop("model").collect()) == [
-        ("a", 2, 1, 1, 0, 1), ("b", 1, 2, 0, 1, None)
-    ]
+    expected = [("a", 2, 1, 1, 0, 1), ("b", 1, 2, 0, 1, None)]
+    assert sorted(profile.drop("model").collect()) == expected
 
 
 def test_filters_on_parsed_values_do_not_parse_again(spark):

@@ -6,6 +6,7 @@ import json
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -71,9 +72,7 @@ def test_profit_quantiles(spark, data_dir):
         if row["net_profit"] is not None and years[row["season"]] is not None:
             values[years[row["season"]]].append(row["net_profit"])
     rows = sorted(sponsorship.approx_profit_quantiles(spark, data_dir).collect())
-    assert [row[:2] for row in rows] == [
-        (y, pct) for y in sorted(values) for pct in risk.PERCENTILES
-    ]
+    assert [row[:2] for row in rows] == list(product(sorted(values), risk.PERCENTILES))
     assert rows == sorted(rows, key=lambda row: (row.season_year, row.net_profit))
     for year, pct, n, net_profit in rows:
         ascending = sorted(values[year])

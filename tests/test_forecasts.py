@@ -23,9 +23,8 @@ def split_at_latest_year(name, data_dir, keep=lambda row: True):
     years = {row["season"]: row["year"] for row in defined_rows("season_years", data_dir)}
     rows = [r for r in defined_rows(name, data_dir) if years[r["season"]] is not None and keep(r)]
     latest = max((years[row["season"]] for row in rows), default=0)
-    return [
-        [row for row in rows if (years[row["season"]] == latest) == is_test] for is_test in (0, 1)
-    ]
+    earlier = [row for row in rows if years[row["season"]] < latest]
+    return earlier, [row for row in rows if years[row["season"]] == latest]
 
 
 def between_two_teams(row):
@@ -35,9 +34,8 @@ def between_two_teams(row):
 def test_outcome_probabilities_cover_the_latest_year(spark, data_dir):
     _, test = split_at_latest_year("match_outcome", data_dir, between_two_teams)
     rows = queries.match_outcome_model(spark, data_dir).collect()
-    assert sorted((row.id, row.actual) for row in rows) == sorted(
-        (r["id"], r["winner"]) for r in test
-    )
+    expected = [(row["id"], row["winner"]) for row in test]
+    assert sorted((row.id, row.actual) for row in rows) == sorted(expected)
     for row in rows:
         assert all(0 < p < 1 for p in row[1:4]) and math.isclose(sum(row[1:4]), 1)
 

@@ -18,7 +18,7 @@ from touchline.operators.arrow_batches import per_group
 from touchline.operators.components import connected_components
 from touchline.operators.joins import fits_broadcast, lookup
 from touchline.operators.lineage import CHECKPOINT_SETTING, LoopState, new_workspace, shared_folder
-from touchline.operators.merge import upsert
+from touchline.operators.merge import split_off_unaffected, upsert
 from touchline.operators.similar_names import LONG_TEXT, similar_texts
 
 
@@ -92,22 +92,29 @@ def test_a_group_is_solved_whole_even_if_it_spans_batches():
     assert totals.to_pydict() == {"key": ["a", "b", "c"], "value_sum": [10, 11, 7]}
 
 
-@pytest.mark.parametrize("broadcast", [False, True])
 @pytest.mark.parametrize(
     ("nulls_match", "null_key_rows"),
     [(False, [(4, None, 1, 1), (None, None, 5, None)]), (True, [(4, None, 5, 1)])],
 )
-def test_upsert(spark, nulls_match, null_key_rows, broadcast):
+def test_upsert(spark, nulls_match, null_key_rows):
     rows = [(1, "twice", 1, 1), (2, "twice", 2, 2), (3, "absent", 3, 3), (4, None, 1, 1)]
     stored = frame(spark, "id bigint, key string, a int, b int", rows)
     changes = frame(
         spark, "key string, a int, b int", [("twice", None, 9), ("new", 7, None), (None, 5, None)]
     )
-    merged = upsert(stored, changes, ["key"], "ab", nulls_match=nulls_match, broadcast=broadcast)
+    merged = upsert(stored, changes, ["key"], ["a", "b"], nulls_match=nulls_match)
     keyed = [(1, "twice", 1, 9), (2, "twice", 2, 9), (3, "absent", 3, 3), (None, "new", 7, None)]
     assert rows_of(merged) == bag(keyed + null_key_rows)
 
 
+def test_unaffected_rows_are_split_off_without_a_shuffle(spark, skewed):
+    changes = frame(spark, "key bigint", [(0,), (None,), (999,)])
+    affected, unaffected = split_off_unaffected(skewed, changes, ["key"])
+    assert rows_of(affected) == rows_of(skewed.where("key = 0 OR key IS NULL"))
+    assert rows_of(affected) + rows_of(unaffected) == rows_of(skewed)
+    assert "hashpartitioning" not in final_plan(affected) + final_plan(unaffected)
+
+
 @pytest.mark.parametrize("chunk_size", [1, 50, 1_000_000])
 def test_components_of_long_chains_and_a_hub(spark, chunk_size):
     chains = spark.range(3000).where("id % 1000 != 999").selectExpr("id", "id + 1")

@@ -15,13 +15,13 @@ from tests.builders import frame
 from tests.support import bag, rows_of
 from touchline import cli, reports
 from touchline.plans.curated import tables
-from touchline.plans.curated.load import load_folder
+from touchline.plans.curated.load import load_folder, rebuild
 from touchline.plans.curated.refresh import Refresh, refresh
 from touchline.plans.lake.ingest import append_batch
 from touchline.plans.lake.parsing import MATCH_MODEL
 from touchline.plans.league.standings import season_standings
 from touchline.plans.sponsorship.returns import best_investment, best_qualifier
-from touchline.sources.layouts import LAKE, MATCHES, OFFERS, REFUSED_BATCHES
+from touchline.sources.layouts import LAKE, MATCHES, OFFERS, REFUSED_BATCHES, STANDINGS
 from touchline.sources.warehouse import Warehouse
 
 SHEETS = {
@@ -132,6 +132,17 @@ def test_corrections_keep_ids_and_known_values_and_other_years_files(league):
     assert rewritten == ["season_year=2020/match_year=2020"]
 
 
+def test_stored_standings_follow_refreshes_and_rebuilds(league):
+    tables.store_standings(league)
+    folders = league.begin().folders(STANDINGS)
+    land(league, [LATE_RESULT])
+    refresh(league)
+    assert rows_of(league.read(STANDINGS)) == rows_of(season_standings(league.read(MATCHES)))
+    assert league.begin().folders(STANDINGS)["season_year=2021"] == folders["season_year=2021"]
+    rebuild(league)
+    assert league.read(MATCHES).count() == 1 and league.read(STANDINGS).isEmpty()
+
+
 def test_only_the_newest_batch_is_applied(league):
     land(league, [LATE_RESULT])
     land(league, [OPENER])

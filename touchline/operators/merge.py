@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
 
+# This many 64-bit hashes make a broadcast table of about 60 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def has_null(columns: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
@@ -30,6 +33,19 @@ def new_id(after: int) -> Column:
     return F.lit(after + 1) + F.monotonically_increasing_id()
 
 
+def split_off_unaffected(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that at most ``MAX_BROADCAST_KEYS`` changes may affect, and all others.
+
+    Only the hashes of the changed keys are broadcast, so nothing is shuffled. A collision merely
+    puts a row in the first part.
+    """
+    hashes = F.broadcast(changes.select(F.xxhash64(*key).alias("_key_hash")))
+    join = partial(stored.join, hashes, F.xxhash64(*key) == F.col("_key_hash"))
+    return join("left_semi"), join("left_anti")
+
+
 def upsert(
     stored: DataFrame,
     changes: DataFrame,
@@ -37,13 +53,12 @@ def upsert(
     values: Sequence[str],
     *,
     nulls_match: bool = False,
-    broadcast: bool = False,
 ) -> DataFrame:
     """Merge the pinned ``changes``, which hold each key once, into ``stored``.
 
     Every stored row with a changed key takes the values that are not null. Other changes become
     new rows with a null ``id``. A key that contains null matches nothing, as under a unique
-    index, unless ``nulls_match``. Pass ``broadcast`` for changes that were measured to be small.
+    index, unless ``nulls_match``.
 
     One-sided joins stand in for a full outer join, which could neither broadcast a small
     batch nor split a key that is stored many times.
@@ -52,8 +67,8 @@ def upsert(
     changes = changes.select(*key, *values)
     offered = changes.toDF(*key, *(f"_new_{name}" for name in values))
     merged = (F.coalesce(f"_new_{name}", name).alias(name) for name in values)
-    kept = join(stored, offered, how="left", broadcast=broadcast).select("id", *key, *merged)
-    matched = join(stored.select(*key), offered, how="left_semi", broadcast=broadcast).distinct()
+    kept = join(stored, offered, how="left").select("id", *key, *merged)
+    matched = join(stored.select(*key), offered, how="left_semi").distinct()
     return kept.unionByName(join(changes, matched, how="left_anti"), allowMissingColumns=True)
 
 

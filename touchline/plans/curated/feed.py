@@ -23,8 +23,11 @@ def quarantine_reason() -> Column:
     return F.when(F.col("malformed"), "malformed").when(has_null(MATCH_KEY), "incomplete_key")
 
 
-def merge_feed(warehouse: Warehouse, sheet_rows: DataFrame) -> None:
-    """Give each match the latest known value of each score, and quarantine unusable rows."""
+def merge_feed(warehouse: Warehouse, sheet_rows: DataFrame, base: DataFrame | None = None) -> None:
+    """Give each match the latest known value of each score, and quarantine unusable rows.
+
+    The matches are the warehouse's own, or those of ``base``, which then take their place.
+    """
     as_sent = sheet_rows.withColumn("as_sent", F.struct("*"))
     reason = quarantine_reason()
     cleaned = pin(
@@ -38,6 +41,6 @@ def merge_feed(warehouse: Warehouse, sheet_rows: DataFrame) -> None:
     latest = cleaned.where(usable).groupBy(*MATCH_KEY).agg(*scores)
 
     change = warehouse.begin()
-    merge_into(change, MATCH_MODEL, pin(latest))
+    merge_into(change, MATCH_MODEL, pin(latest), base=base)
     change.append(QUARANTINED_ROWS, cleaned.where(~usable).select("as_sent.*", "reason"))
     change.publish()

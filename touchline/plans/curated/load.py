@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.lineage import pin
-from touchline.plans.curated.tables import TYPED_TABLES, merge_into, with_derived_columns
+from touchline.plans.curated.tables import merge_into, replace_table, with_derived_columns
 from touchline.plans.lake.history import History
 from touchline.plans.lake.ingest import land_files
 from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, OFFER_MODEL, Model
@@ -77,7 +77,7 @@ def rebuild(
 
 def _rebuild_table(change: Change, history: History) -> DataFrame:
     rows = with_derived_columns(history.model, pin(history.replay()))
-    change.replace(TYPED_TABLES[history.model.tag], rows.withColumnRenamed("first_doc_id", "id"))
+    replace_table(change, history.model, rows.withColumnRenamed("first_doc_id", "id"))
     change.append(REFUSED_BATCHES, history.refused)
     batches = history.batches.select("load_no", F.col("id_file").alias("last_id_file"))
     return lookup(rows, broadcast_if_small(batches), ["load_no"], "left")

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
-from touchline.operators.lineage import pin
+from touchline.operators.lineage import new_workspace
 from touchline.operators.merge import describe_changes
 from touchline.plans.curated import cleanup, feed, load, tables
 from touchline.plans.curated.refresh import Refresh, preview, refresh, table_totals
-from touchline.plans.lake.parsing import MATCH_MODEL, OFFER_MODEL
+from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, OFFER_MODEL
 from touchline.plans.league.standings import season_standings
 from touchline.plans.sponsorship.returns import best_investment_report
 from touchline.schemas import AMOUNTS, MATCH_KEY, SCORES
@@ -27,14 +27,9 @@ from touchline.sources.warehouse import Warehouse
 _ENTITIES = {"match": MATCH_MODEL, "offer": OFFER_MODEL}
 
 
-def _copy_of_matches(spark: SparkSession, data_dir: str, *, cluster: bool = False) -> Warehouse:
+def _clustered_matches(spark: SparkSession, data_dir: str) -> Warehouse:
     matches = read_table(spark, data_dir, "league_matches")
-    return tables.import_tables(Warehouse.scratch(spark, "matches"), matches, cluster=cluster)
-
-
-def _copy_of_both(spark: SparkSession, data_dir: str) -> Warehouse:
-    matches, offers = read_typed_tables(spark, data_dir)
-    return tables.import_tables(Warehouse.scratch(spark, "tables"), matches, offers, cluster=False)
+    return tables.import_tables(Warehouse.scratch(spark, "matches"), matches)
 
 
 def _loaded_from_files(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -51,14 +46,17 @@ def _both_tables(warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both typed tables after a refresh from the lake; ``stored_id`` is null for new rows."""
-    warehouse = _copy_of_both(spark, data_dir)
-    before = warehouse.begin()
-    refresh(warehouse, read_table(spark, data_dir, "lake_docs"))
+    """Both typed tables after a refresh from the lake; ``stored_id`` is null for new rows.
+
+    The newest batch of each model is upserted by its natural key. A fault in either leaves both
+    tables as they were. ``entity`` tells matches from offers.
+    """
+    warehouse = Warehouse.scratch(spark, "refresh")
+    bases = dict(zip(MODELS, read_typed_tables(spark, data_dir)))
+    refresh(warehouse, read_table(spark, data_dir, "lake_docs"), bases=bases)
     rows = _both_tables(warehouse)
-    last_id = F.when(rows.entity == "match", before.last_id(MATCHES)).otherwise(
-        before.last_id(OFFERS)
-    )
+    last_match, last_offer = (base.agg(F.max("id")).scalar() for base in bases.values())
+    last_id = F.when(rows.entity == "match", last_match).otherwise(last_offer)
     stored_id = F.when(rows.id <= last_id, rows.id).alias("stored_id")
     return rows.select("entity", "id", stored_id, *rows.drop("entity", "id").columns)
 
@@ -77,8 +75,13 @@ def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: control totals after a stopped, a restarted and a repeated refresh."""
-    root = _copy_of_both(spark, data_dir).root
+    """A recovery drill: control totals after a stopped, a restarted and a repeated refresh.
+
+    The first run is abandoned between its two table writes, and readers must see no change. The
+    second must amount to one refresh. The third adds only rows with a null in the key.
+    """
+    root = new_workspace(spark, "restart")
+    tables.import_tables(Warehouse(spark, root), *read_typed_tables(spark, data_dir))
     lake = read_table(spark, data_dir, "lake_docs")
 
     def measure(stage: str) -> list[DataFrame]:
@@ -99,7 +102,11 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document of the newest match batch would change."""
+    """What each document of the newest match batch would change.
+
+    Nothing is written. ``action`` is malformed, repeated, insert, update or unchanged, and the
+    winners before and after show which changes reach the standings.
+    """
     lake = read_table(spark, data_dir, "lake_docs")
     return preview(lake, read_table(spark, data_dir, "league_matches"))
 
@@ -107,50 +114,64 @@ def refresh_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer table after merging the newest price list alone, and what became of each row."""
     offers = read_table(spark, data_dir, "team_offers")
-    warehouse = tables.import_tables(Warehouse.scratch(spark, "offers"), offers=offers)
-    refresh(warehouse, read_table(spark, data_dir, "lake_docs"), [OFFER_MODEL])
+    warehouse, lake = Warehouse.scratch(spark, "offers"), read_table(spark, data_dir, "lake_docs")
+    refresh(warehouse, lake, [OFFER_MODEL], bases={OFFER_MODEL: offers})
     changes = describe_changes(offers, warehouse.read(OFFERS), AMOUNTS)
     return changes.select("stored_id", "team", *AMOUNTS, "action")
 
 
 def upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match table after merging the row feed, and what became of each row."""
-    warehouse = _copy_of_matches(spark, data_dir)
-    before = warehouse.read(MATCHES)
-    feed.merge_feed(warehouse, read_for_parsing(spark, data_dir, "sheet_rows"))
+    """The match table after merging the row feed, and what became of each row.
+
+    Announcements, results and corrections of a match are applied in order of receipt, and a missing
+    score erases nothing. Unusable rows go to quarantine with their reason.
+    """
+    warehouse = Warehouse.scratch(spark, "matches")
+    before = read_table(spark, data_dir, "league_matches")
+    feed.merge_feed(warehouse, read_for_parsing(spark, data_dir, "sheet_rows"), base=before)
     changes = describe_changes(before, warehouse.read(MATCHES), SCORES)
     return changes.select("stored_id", *MATCH_KEY, *SCORES, "winner", "action")
 
 
 def incremental_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored standings after a match refresh that redid only the seasons it ``touched``."""
-    warehouse = _copy_of_matches(spark, data_dir)
-    first = warehouse.begin()
-    tables.store_standings(first)
-    first.publish()
-
-    run = Refresh(warehouse, read_table(spark, data_dir, "lake_docs"), [MATCH_MODEL])
-    run.merge(MATCH_MODEL)
-    seasons = pin(run.batches[MATCH_MODEL].where(F.lit(run.accepted)).select("season").distinct())
-    tables.store_standings(run.change, seasons)
-    run.publish()
+    """Stored standings after a match refresh that redid only the seasons it ``touched``.
+
+    The result equals computing all standings afresh. Matches and standings are published together,
+    so they never disagree.
+    """
+    warehouse = Warehouse.scratch(spark, "standings")
+    matches, lake = (read_table(spark, data_dir, name) for name in ("league_matches", "lake_docs"))
+    tables.store_standings(warehouse, matches)
+    run = refresh(warehouse, lake, [MATCH_MODEL], bases={MATCH_MODEL: matches})
+    seasons = run.batches[MATCH_MODEL].where(F.lit(run.accepted)).select("season").distinct()
     touched = seasons.withColumn("touched", F.lit(True))
     return lookup(warehouse.read(STANDINGS), touched, ["season"], "left").fillna({"touched": False})
 
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both typed tables as built from nothing but the dropped files."""
+    """Both typed tables as built from nothing but the dropped files.
+
+    Files apply in the order of their delivery. One with a fault stays in the lake, is recorded as
+    refused, and does not hold up the others.
+    """
     return _both_tables(_loaded_from_files(spark, data_dir))
 
 
 def files_to_best_investment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best-sponsorship report, from the dropped files in one run."""
+    """The best-sponsorship report, from the dropped files in one run.
+
+    A full load followed by the report over the tables that it wrote.
+    """
     warehouse = _loaded_from_files(spark, data_dir)
     return best_investment_report(warehouse.read(MATCHES), warehouse.read(OFFERS))
 
 
 def lake_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match table rebuilt from the lake's whole history."""
+    """The match table rebuilt from the lake's whole history.
+
+    The way to recover from skipped refreshes or changed rules. Refused batches are left out whole.
+    Each row tells how many documents made it and which batch spoke last.
+    """
     lake = read_for_parsing(spark, data_dir, "lake_docs")
     rebuilt = load.rebuild(Warehouse.scratch(spark, "replay"), lake, [MATCH_MODEL])[MATCH_MODEL]
     return rebuilt.select(
@@ -159,14 +180,21 @@ def lake_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offer table rebuilt from the lake's whole history."""
+    """The offer table rebuilt from the lake's whole history.
+
+    Each amount is the last one that an accepted price list gave.
+    """
     lake = read_table(spark, data_dir, "lake_docs")
     rebuilt = load.rebuild(Warehouse.scratch(spark, "replay"), lake, [OFFER_MODEL])[OFFER_MODEL]
     return rebuilt.select("first_doc_id", "team", *AMOUNTS, "n_versions", "last_id_file")
 
 
 def null_key_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match table without the copies of rows that have an incomplete key."""
+    """The match table without the copies of rows that have an incomplete key.
+
+    Such a row matches nothing, so every refresh inserts it again and inflates the standings. The
+    lowest id stays, and ``n_removed`` counts its copies.
+    """
     warehouse = Warehouse.scratch(spark, "cleanup")
     removed = cleanup.remove_copies(warehouse, read_table(spark, data_dir, "league_matches"))
     cleaned = warehouse.read(MATCHES).drop("winner")
@@ -184,8 +212,11 @@ def clustered_table_scan(
     season: str = "2023-24",
     days: tuple[date, date] = (date(2019, 1, 1), date(2019, 3, 31)),
 ) -> DataFrame:
-    """Store the matches clustered, and look up one season and one range of days."""
-    warehouse = _copy_of_matches(spark, data_dir, cluster=True)
+    """Store the matches clustered, and look up one season and one range of days.
+
+    Both lookups skip the folders of other years. ``lookup`` says which of them found a row.
+    """
+    warehouse = _clustered_matches(spark, data_dir)
     by_season = tables.matches_of_season(warehouse, season)
     by_date = tables.matches_between(warehouse, *days)
     return by_season.select(F.lit("season").alias("lookup"), "*").unionByName(
@@ -195,5 +226,5 @@ def clustered_table_scan(
 
 def pruned_season_scan(spark: SparkSession, data_dir: str, season: str = "2023-24") -> DataFrame:
     """Store the matches clustered, and compute one season's table from its own files alone."""
-    warehouse = _copy_of_matches(spark, data_dir, cluster=True)
+    warehouse = _clustered_matches(spark, data_dir)
     return season_standings(tables.matches_of_season(warehouse, season))

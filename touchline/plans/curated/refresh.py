@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
@@ -28,9 +28,7 @@ class Refresh:
     """One run of the refresh: validate on creation, ``merge`` each model, then ``publish``.
 
     Nothing is visible before ``publish``. A run that dies earlier is simply started again, and
-    begins from the published tables like the first. The lake is the warehouse's own unless
-    another is given. With ``nulls_match``, rows whose key contains null update their like
-    instead of being inserted by every run.
+    begins from the published tables like the first. The arguments are those of ``refresh``.
     """
 
     def __init__(
@@ -39,10 +37,11 @@ class Refresh:
         lake: DataFrame | None = None,
         models: Sequence[Model] = MODELS,
         *,
+        bases: Mapping[Model, DataFrame] | None = None,
         nulls_match: bool = False,
     ) -> None:
         self.change = warehouse.begin()
-        self._nulls_match = nulls_match
+        self._bases, self._nulls_match = bases or {}, nulls_match
         lake = self.change.read(LAKE) if lake is None else lake
         self.batches = parse_latest_batches(lake, models)
         verdicts = (
@@ -54,9 +53,9 @@ class Refresh:
         self.accepted = all(verdict.accepted for verdict in self.verdicts)
 
     def merge(self, model: Model) -> None:
-        """Write the model's merged table, unless either batch was refused."""
-        if self.accepted:
-            merge_into(self.change, model, self.batches[model], nulls_match=self._nulls_match)
+        """Write the model's merged table; no row is merged if either batch was refused."""
+        rows, base = self.batches[model].where(F.lit(self.accepted)), self._bases.get(model)
+        merge_into(self.change, model, rows, base=base, nulls_match=self._nulls_match)
 
     def publish(self) -> None:
         """Publish the merged tables together, or else the record of the refusal."""
@@ -71,10 +70,16 @@ def refresh(
     lake: DataFrame | None = None,
     models: Sequence[Model] = MODELS,
     *,
+    bases: Mapping[Model, DataFrame] | None = None,
     nulls_match: bool = False,
 ) -> Refresh:
-    """Run a whole refresh. The result's ``accepted`` and ``verdicts`` tell how it went."""
-    run = Refresh(warehouse, lake, models, nulls_match=nulls_match)
+    """Run a whole refresh. The result's ``accepted`` and ``verdicts`` tell how it went.
+
+    The lake and the typed tables to start from are the warehouse's own, unless ``lake`` and
+    ``bases`` name others. With ``nulls_match``, rows whose key contains null update their like
+    instead of being inserted by every run.
+    """
+    run = Refresh(warehouse, lake, models, bases=bases, nulls_match=nulls_match)
     for model in models:
         run.merge(model)
     run.publish()

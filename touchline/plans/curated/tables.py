@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.football import winner
-from touchline.operators.joins import broadcast_if_small, fits_broadcast, lookup
-from touchline.operators.merge import upsert
-from touchline.plans.lake.parsing import Model
+from touchline.operators.joins import broadcast_if_small, lookup
+from touchline.operators.lineage import pin
+from touchline.operators.merge import MAX_BROADCAST_KEYS, split_off_unaffected, upsert
+from touchline.plans.lake.parsing import MATCH_MODEL, OFFER_MODEL, Model
 from touchline.plans.league.serving import register_standings
 from touchline.plans.league.standings import season_standings
 from touchline.schemas import INVEST, LEAGUE
@@ -30,47 +31,81 @@ def with_derived_columns(model: Model, rows: DataFrame) -> DataFrame:
     return with_winner(rows) if model.tag == LEAGUE else rows
 
 
+def replace_table(change: Change, model: Model, rows: DataFrame) -> None:
+    """Make ``rows`` the whole of the model's table."""
+    table = TYPED_TABLES[model.tag]
+    change.replace(table, with_derived_columns(model, rows))
+    if table is MATCHES and change.holds(STANDINGS):
+        change.replace(STANDINGS, season_standings(change.read(MATCHES)))
+
+
 def import_tables(
-    warehouse: Warehouse,
-    matches: DataFrame | None = None,
-    offers: DataFrame | None = None,
-    *,
-    cluster: bool = True,
+    warehouse: Warehouse, matches: DataFrame | None = None, offers: DataFrame | None = None
 ) -> Warehouse:
-    """Make existing typed rows the warehouse's match or offer table, keeping their ids.
-
-    Without ``cluster`` the rows are copied in the order they have, which needs no shuffle;
-    ``compact`` can cluster them later.
-    """
+    """Make existing typed rows the warehouse's match or offer table, keeping their ids."""
     change = warehouse.begin()
     if matches is not None:
-        change.replace(MATCHES, with_winner(matches), shuffle=cluster)
+        replace_table(change, MATCH_MODEL, matches)
     if offers is not None:
-        change.replace(OFFERS, offers, shuffle=cluster)
+        replace_table(change, OFFER_MODEL, offers)
     change.publish()
     return warehouse
 
 
-def merge_into(change: Change, model: Model, rows: DataFrame, *, nulls_match: bool = False) -> None:
+def merge_into(
+    change: Change,
+    model: Model,
+    rows: DataFrame,
+    *,
+    base: DataFrame | None = None,
+    nulls_match: bool = False,
+) -> None:
     """Upsert pinned ``rows``, one per key, rewriting only their partitions of the model's table.
 
-    A small batch is broadcast, and the stored rows are rewritten in the order they have, without
-    a shuffle. A bulk load is joined by key, and its partitions are clustered anew.
+    With a ``base``, the rows are merged into that instead and the result becomes the whole table,
+    which is an import and a merge in a single write.
+
+    Stored rows that the batch cannot affect are copied in the order they have, without a shuffle.
+    Only a batch too large for that has its partitions joined and clustered as a whole.
     """
-    table, rows = TYPED_TABLES[model.tag], rows.select(*model.key, *model.values)
+
+    def merged(old: DataFrame) -> DataFrame:
+        upserted = upsert(old, rows, model.key, model.values, nulls_match=nulls_match)
+        return with_derived_columns(model, upserted)
+
+    table = TYPED_TABLES[model.tag]
     touched = table.partitions_of(rows)
-    if not touched:
+    if base is not None:
+        change.reserve_ids(table, base)
+        stored, outdated = with_derived_columns(model, base).select(*table.columns), None
+    elif touched:
+        stored, outdated = change.read(table, touched), touched
+    else:
         return
-    stored, small = change.read(table, touched), fits_broadcast(rows)
-    merged = upsert(stored, rows, model.key, model.values, nulls_match=nulls_match, broadcast=small)
-    change.replace(table, with_derived_columns(model, merged), touched, shuffle=not small)
 
+    if sum(touched.values()) > MAX_BROADCAST_KEYS:
+        change.replace(table, merged(stored), outdated)
+    else:
+        affected, unaffected = split_off_unaffected(stored, rows, model.key)
+        changed = table.rebalanced(merged(affected)).select(*table.columns)
+        change.replace(table, unaffected.union(changed), outdated, shuffle=False)
+    if table is MATCHES and change.holds(STANDINGS):
+        _update_standings(change, pin(rows.select("season").distinct()))
 
-def store_standings(change: Change, seasons: DataFrame | None = None) -> None:
-    """Write the standings of the change's matches: all, or those of the pinned ``seasons``."""
-    if seasons is None:
-        change.replace(STANDINGS, season_standings(change.read(MATCHES)))
-        return
+
+def store_standings(warehouse: Warehouse, matches: DataFrame | None = None) -> None:
+    """Publish the standings of the warehouse's own, or the given, matches as a table.
+
+    From then on it changes together with the matches: a merge redoes the seasons it touches.
+    """
+    change = warehouse.begin()
+    matches = change.read(MATCHES) if matches is None else matches
+    change.replace(STANDINGS, season_standings(matches))
+    change.publish()
+
+
+def _update_standings(change: Change, seasons: DataFrame) -> None:
+    """Redo the stored standings of the pinned ``seasons`` from the change's matches."""
     years, seasons = STANDINGS.partitions_of(seasons), broadcast_if_small(seasons)
     folders = [folder for folder in change.folders(MATCHES) if folder.split("/")[0] in years]
     matches = lookup(change.read(MATCHES, folders), seasons, ["season"], "left_semi")

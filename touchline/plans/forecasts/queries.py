@@ -9,25 +9,41 @@ from touchline.sources.tables import read_table, read_typed_tables
 
 
 def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome probabilities for the latest year's matches, learnt from earlier years."""
+    """Outcome probabilities for the latest year's matches, learnt from earlier years.
+
+    No score of that year is used. ``actual`` is there to judge the forecast by.
+    """
     return latest_year.match_outcomes(read_table(spark, data_dir, "league_matches"))
 
 
 def profit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offered team's expected scoring rate and net profit in the latest year."""
+    """Each offered team's expected scoring rate and net profit in the latest year.
+
+    Made from earlier years and the fixture list alone, as a sponsor would have to.
+    """
     return latest_year.profit_forecast(*read_typed_tables(spark, data_dir))
 
 
 def qualification_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's chance, at New Year, of finishing in the top seven."""
+    """Each team's chance, at New Year, of finishing in the top seven.
+
+    Uses the autumn's results and earlier years. ``qualified`` is how it turned out.
+    """
     return latest_year.qualification_chances(read_table(spark, data_dir, "league_matches"))
 
 
 def offer_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offer's price against what its payout and goals usually cost."""
+    """Each offer's price against what its payout and goals usually cost.
+
+    A ``price_ratio`` below 1 marks a bargain.
+    """
     return market.fair_prices(*read_typed_tables(spark, data_dir))
 
 
 def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teams in five playing profiles."""
+    """Teams in five playing profiles.
+
+    Teams with at least ten results are grouped by goals for, goals against and draws, to find
+    look-alikes of a sponsorship that went well.
+    """
     return market.style_clusters(read_table(spark, data_dir, "league_matches"))

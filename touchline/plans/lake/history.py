@@ -158,27 +158,33 @@ def offer_price_history(lake: DataFrame) -> DataFrame:
 
 
 def reconcile(lake: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per season, how the complete keys of the replayed lake and of ``matches`` compare."""
-    replayed = History.of(lake, MATCH_MODEL).replay()
-    scores = F.struct(*SCORES)
-    sides = replayed.select(*MATCH_KEY, scores.alias("lake")).unionByName(
-        matches.select(*MATCH_KEY, scores.alias("stored"), "id"), allowMissingColumns=True
-    )
+    """Per season, how the complete keys of the replayed lake and of ``matches`` compare.
+
+    Documents and stored rows meet in the one aggregation that also replays the documents.
+    """
+    documents = History.of(lake, MATCH_MODEL).accepted.select(*MATCH_KEY, *SCORES, "load_no")
+    stored = matches.select(*MATCH_KEY, *SCORES, "id")
+    replayed = F.struct(*(latest_known(score, F.col("load_no")) for score in SCORES))
+    newest = F.struct(*(F.max_by(score, "id").alias(score) for score in SCORES))
     keys = (
-        sides.where(~has_null(MATCH_KEY))
+        documents.unionByName(stored, allowMissingColumns=True)
+        .where(~has_null(MATCH_KEY))
         .groupBy(*MATCH_KEY)
-        .agg(F.max("lake").alias("lake"), F.max_by("stored", "id").alias("stored"))
+        .agg(
+            F.when(F.count("load_no") > 0, replayed).alias("lake"),
+            F.when(F.count("id") > 0, newest).alias("table"),
+        )
     )
-    in_lake, stored = F.col("lake"), F.col("stored")
+    in_lake, in_table = F.col("lake"), F.col("table")
 
     def outcome(side: str) -> Column:
         known = winner(f"{side}.final_score_home", f"{side}.final_score_away")
         return F.when(F.col(side).isNotNull(), F.coalesce(known, F.lit("UNKNOWN")))
 
     return keys.groupBy("season").agg(
-        F.count_if(stored.isNull()).alias("only_in_lake"),
+        F.count_if(in_table.isNull()).alias("only_in_lake"),
         F.count_if(in_lake.isNull()).alias("only_in_table"),
-        F.count_if(in_lake == stored).alias("n_equal"),
-        F.count_if(in_lake != stored).alias("n_different"),
-        F.count_if(outcome("lake") != outcome("stored")).alias("n_winner_differs"),
+        F.count_if(in_lake == in_table).alias("n_equal"),
+        F.count_if(in_lake != in_table).alias("n_different"),
+        F.count_if(outcome("lake") != outcome("table")).alias("n_winner_differs"),
     )

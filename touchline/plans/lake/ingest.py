@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import secrets
 import uuid
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -121,8 +122,10 @@ def land_files(
 
 def landed_files(warehouse: Warehouse) -> DataFrame:
     """What the lake holds of each delivered file: documents, null values and batches."""
-    batches = warehouse.read(LAKE).groupBy("model", "id_file").agg(
-        F.count("*").alias("n"), F.sum(count_null_values(F.col("document"))).alias("nulls")
+    batches = (
+        warehouse.read(LAKE)
+        .groupBy("model", "id_file")
+        .agg(F.count("*").alias("n"), F.sum(count_null_values(F.col("document"))).alias("nulls"))
     )
     return (
         batches.join(warehouse.read(DELIVERIES), ["model", "id_file"])
@@ -133,3 +136,34 @@ def landed_files(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("n_batches"),
         )
     )
+
+
+def append_totals(lake: DataFrame, appended: Mapping[str, str]) -> DataFrame:
+    """Control totals per ``origin``: each name given to an appended batch id, or ``existing``.
+
+    They show that every append made one batch at one time, and that no id is used twice.
+    """
+    number = F.col("append_no")
+    rows = lake.withColumn("append_no", F.array_position(F.lit([*appended.values()]), lake.id_file))
+    nulls = F.when(number > 0, count_null_values(F.col("document")))
+    volumes = (
+        rows.groupBy(number, "id_file", "timestamp_inserted")
+        .agg(F.count("*").alias("n"), F.sum(nulls).alias("nulls"))
+        .groupBy(number)
+        .agg(
+            F.sum("n").alias("n_documents"),
+            F.count_distinct("id_file").alias("n_batches"),
+            F.count_distinct("timestamp_inserted").alias("n_load_times"),
+            F.sum("nulls").alias("n_null_values"),
+        )
+    )
+    ids = rows.groupBy("id").agg(F.count("*").alias("n"), F.min(number).alias("append_no"))
+    unique = ids.where("n = 1").groupBy(number).count()
+    return volumes.join(unique, "append_no", "left").select(
+        F.lit(["existing", *appended])[number].alias("origin"),
+        "n_documents",
+        "n_batches",
+        "n_load_times",
+        F.zeroifnull("count").alias("n_unique_ids"),
+        "n_null_values",
+    )

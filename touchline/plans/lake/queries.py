@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.documents import count_null_values, texts_of
+from touchline.functions.documents import texts_of
 from touchline.plans.lake import batches, cell_forms, history, ingest, intake, parsing, profile
 from touchline.plans.lake.retention import batch_retention
 from touchline.schemas import INVEST, LEAGUE
@@ -21,13 +21,21 @@ from touchline.sources.warehouse import Warehouse
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every sheet of every workbook, as text under its header."""
+    """Every cell of every sheet of every workbook, as text under its header.
+
+    Shows what a workbook holds before any rule touches it. Absent cells and null tokens are null,
+    and a file that cannot be decoded gives no rows.
+    """
     rows = read_workbooks(read_table(spark, data_dir, "workbook_files"))
     return rows.select("file_id", "sheet", "row_no", F.explode("cells").alias("header", "cell"))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of every price list, as text under its own file's header."""
+    """Every field of every price list, as text under its own file's header.
+
+    Senders order their columns as they like, so no header is shared. Padding is kept, and a file
+    with an unclosed quote or an overlong record gives no rows.
+    """
     rows = read_price_lists(read_for_parsing(spark, data_dir, "offer_files"))
     return rows.select(
         "file_id", F.col("row_no").alias("record_no"), F.explode("cells").alias("header", "cell")
@@ -52,80 +60,92 @@ def _landed_cells(files: DataFrame, model: str, headers: dict[str, str]) -> Data
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every workbook as a batch, and show the documents that the lake then holds."""
+    """Land every workbook as a batch, and show the documents that the lake then holds.
+
+    One row per sheet row. A workbook lands whole or not at all: one sheet without both team columns
+    keeps it out, and the table of deliveries records why.
+    """
     files = read_table(spark, data_dir, "workbook_files")
     landed = _landed_cells(files, LEAGUE, parsing.MATCH_HEADERS)
     return landed.select("file_id", "season", *landed.drop("file_id", "season").columns)
 
 
 def ingest_offer_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every price list as a batch, and show the documents that the lake then holds."""
+    """Land every price list as a batch, and show the documents that the lake then holds.
+
+    One row per record, exactly as sent. Nothing is trimmed or converted yet, and a file that was
+    sent again lands again.
+    """
     files = read_for_parsing(spark, data_dir, "offer_files")
     landed = _landed_cells(files, INVEST, parsing.OFFER_HEADERS)
     return landed.withColumnRenamed("row_no", "record_no")
 
 
 def lake_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the row feed twice to a copy of the lake, and account for every row afterwards."""
+    """Append the row feed twice to a copy of the lake, and account for every row afterwards.
+
+    Loading never deduplicates, so this makes two batches. One row of control totals each describes
+    them and the rows that were there before.
+    """
     warehouse = Warehouse.scratch(spark, "append")
     change = warehouse.begin()
     change.append(LAKE, read_table(spark, data_dir, "lake_docs"))
     documents = ingest.feed_documents(read_for_parsing(spark, data_dir, "sheet_rows"))
     first, second = (ingest.append_batch(change, documents, LEAGUE) for _ in range(2))
     change.publish()
-
-    batch = F.col("id_file")
-    origin = F.when(batch == first, "first").when(batch == second, "second").otherwise("existing")
-    lake = warehouse.read(LAKE).withColumn("origin", origin)
-    nulls = F.when(batch.isin(first, second), count_null_values(F.col("document")))
-    loads = lake.groupBy("origin", "id_file", "timestamp_inserted").agg(
-        F.count("*").alias("n"), F.sum(nulls).alias("nulls")
-    )
-    volumes = loads.groupBy("origin").agg(
-        F.sum("n").alias("n_documents"),
-        F.count_distinct("id_file").alias("n_batches"),
-        F.count_distinct("timestamp_inserted").alias("n_load_times"),
-        F.sum("nulls").alias("n_null_values"),
-    )
-    ids = lake.groupBy("id").agg(F.count("*").alias("n"), F.min("origin").alias("origin"))
-    unique = ids.where(F.col("n") == 1).groupBy("origin").agg(F.count("*").alias("n_unique_ids"))
-    return (
-        volumes.join(unique, "origin", "left")
-        .fillna({"n_unique_ids": 0})
-        .select(
-            "origin", "n_documents", "n_batches", "n_load_times", "n_unique_ids", "n_null_values"
-        )
-    )
+    return ingest.append_totals(warehouse.read(LAKE), {"first": first, "second": second})
 
 
 def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake rows of the newest match batch and the newest offer batch."""
+    """The lake rows of the newest match batch and the newest offer batch.
+
+    These are the documents that the next refresh would apply. Only the exact tags LEAGUE and INVEST
+    count, so a mistagged load is never picked.
+    """
     return batches.latest_batches(read_table(spark, data_dir, "lake_docs"))
 
 
 def parse_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match document as a typed row."""
+    """Every match document as a typed row.
+
+    An unreadable date or score, or a missing season, sets ``malformed``. A date or team without its
+    decoration is merely null.
+    """
     return parsing.parse_matches(read_for_parsing(spark, data_dir, "lake_docs"), keep=["id"])
 
 
 def parse_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every offer document as a typed row."""
+    """Every offer document as a typed row.
+
+    Amounts are rounded to cents, and one that is no plain number sets ``malformed``. Names lose
+    their surrounding spaces and nothing else.
+    """
     return parsing.parse_offers(read_table(spark, data_dir, "lake_docs"), keep=["id"])
 
 
 def clean_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the feed as a typed match with its outcome."""
+    """Every row of the feed as a typed match with its outcome.
+
+    The feed gets the same treatment as a workbook, so that both routes give a match the same key.
+    Redelivered rows are kept.
+    """
     feed = read_for_parsing(spark, data_dir, "sheet_rows")
     return parsing.clean_sheet_rows(feed, keep=["row_id"])
 
 
 def row_to_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the feed as the JSON document that would land in the lake."""
+    """Every row of the feed as the JSON document that would land in the lake.
+
+    Null cells keep their keys, so that an empty column can be told from a missing one.
+    """
     return ingest.feed_documents(read_for_parsing(spark, data_dir, "sheet_rows"))
 
 
 def document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw cells of every lake document under the headers that either model reads."""
+    """The raw cells of every lake document under the headers that either model reads.
+
+    For looking at what a refused or surprising document really says.
+    """
     lake = read_for_parsing(spark, data_dir, "lake_docs")
     headers = parsing.MATCH_HEADERS | parsing.OFFER_HEADERS
     return parsing.document_cells(lake, headers, keep=["id", "model"])
@@ -157,27 +177,47 @@ def clean_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated keys and missing seasons for which batches are refused."""
+    """The repeated keys and missing seasons for which batches are refused.
+
+    One row per batch and violation, with the number of documents involved and the first of them, so
+    that the sender can be told what to fix.
+    """
     return batches.key_violations(read_for_parsing(spark, data_dir, "lake_docs"))
 
 
 def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch in load order, with its faults and whether a refresh would accept it."""
+    """Every batch in load order, with its faults and whether a refresh would accept it.
+
+    A single malformed document or repeated key is enough for a refusal. Keys that contain null are
+    counted, but are no fault.
+    """
     return batches.audit_batches(read_for_parsing(spark, data_dir, "lake_docs"))
 
 
 def duplicate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches that repeat an earlier load."""
+    """The batches that repeat an earlier load.
+
+    Two batches of a model are copies if they hold the same texts equally often, in any order. Each
+    copy names the earliest batch of its kind.
+    """
     return batches.duplicate_batches(read_for_parsing(spark, data_dir, "lake_docs"))
 
 
 def lake_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which batches a rebuild still needs."""
+    """Which batches a rebuild still needs.
+
+    One row per batch. Later loads have overwritten all that a ``superseded`` one says, so it can be
+    archived at the price of the history reports alone.
+    """
     return batch_retention(read_for_parsing(spark, data_dir, "lake_docs"))
 
 
 def file_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a load would make of each dropped file."""
+    """What a load would make of each dropped file.
+
+    Nothing is written. Each file gets ``ok`` or the first reason against it, and ``copy_of`` points
+    to an earlier delivery with the same bytes.
+    """
     workbooks = read_table(spark, data_dir, "workbook_files")
     price_lists = read_for_parsing(spark, data_dir, "offer_files")
     return intake.intake_report(workbooks, price_lists).drop("file_path")
@@ -186,34 +226,58 @@ def file_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def standings_as_loaded(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2021, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """The places known before ``moment`` beside today's, to see what later loads restated."""
+    """The places known before ``moment`` beside today's, to see what later loads restated.
+
+    One row per season and team, marked ``new``, ``same`` or ``restated``. What was known depends on
+    when it was loaded, not on when it was played.
+    """
     return history.standings_as_loaded(read_for_parsing(spark, data_dir, "lake_docs"), moment)
 
 
 def score_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every correction of a final score, and whether it changed the winner."""
+    """Every correction of a final score, and whether it changed the winner.
+
+    Only accepted batches count. A first result is no correction, and neither is a repeat or a later
+    load without scores.
+    """
     lake = read_for_parsing(spark, data_dir, "lake_docs")
     return history.score_revisions(history.History.of(lake, parsing.MATCH_MODEL))
 
 
 def offer_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's prices over time, with their periods of validity."""
+    """Each team's prices over time, with their periods of validity.
+
+    The offer table keeps only today's prices. Here a new version begins with each load that changes
+    an amount, and ``valid_to`` is null for the current one.
+    """
     return history.offer_price_history(read_table(spark, data_dir, "lake_docs"))
 
 
 def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per season, where the stored matches and the lake disagree."""
+    """Per season, where the stored matches and the lake disagree.
+
+    Keys only in the lake point to loads that no refresh applied, and keys only in the table to
+    loads that were purged. Keys that contain null cannot be compared and are left out.
+    """
     lake = read_for_parsing(spark, data_dir, "lake_docs")
     return history.reconcile(lake, read_table(spark, data_dir, "league_matches"))
 
 
 def document_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which JSON keys each model's documents carry, to spot renamed or new source columns."""
+    """Which JSON keys each model's documents carry, to spot renamed or new source columns.
+
+    One row per model and key: how often it is present, null or not text, its longest value, and
+    when it was first and last seen.
+    """
     return profile.key_profile(read_for_parsing(spark, data_dir, "lake_docs"))
 
 
 def approx_lake_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per load year, and estimate distinct matches and teams from these alone."""
+    """Store a sketch per load year, and estimate distinct matches and teams from these alone.
+
+    The sketches merge, so the period ``all`` needs no second pass over the lake. The estimates have
+    a standard error of about one percent.
+    """
     warehouse = Warehouse.scratch(spark, "sketches")
     change = warehouse.begin()
     lake = read_for_parsing(spark, data_dir, "lake_docs")
@@ -223,5 +287,9 @@ def approx_lake_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that make up at least one percent of a match field in the lake."""
+    """The values that make up at least one percent of a match field in the lake.
+
+    Reveals hot seasons and placeholder teams before they skew a job. Counts come from sketches, so
+    a value a little below one percent may appear too.
+    """
     return profile.frequent_values(read_for_parsing(spark, data_dir, "lake_docs"))

@@ -18,26 +18,41 @@ def _serve(spark: SparkSession, data_dir: str) -> None:
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every season's league table, which SQL can then read as the view ``season_standings``."""
+    """Every season's league table, which SQL can then read as the view ``season_standings``.
+
+    A win is three points and a draw one. A team needs a home and an away match to appear, and
+    ``games_played`` counts its dated matches, scored or not.
+    """
     _serve(spark, data_dir)
     return spark.table(serving.STANDINGS_VIEW)
 
 
 def season_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables of all requested seasons; SQL can then call ``season_table(label)`` for one."""
+    """The tables of all requested seasons; SQL can then call ``season_table(label)`` for one.
+
+    Labels are taken exactly as typed and are only ever data. An unknown one gives no rows.
+    """
     _serve(spark, data_dir)
     requests = read_table(spark, data_dir, "season_requests")
     return serving.season_tables(_matches(spark, data_dir), requests)
 
 
 def season_export(spark: SparkSession, data_dir: str, label: str = " 2023-24 ") -> DataFrame:
-    """Export one season's table as CSV, and return it as read back."""
+    """Export one season's table as CSV, and return it as read back.
+
+    White space around the label is ignored. A blank label, or one that cannot name a file, raises
+    ``InvalidLabel`` before anything is written.
+    """
     path = export.export_season(_matches(spark, data_dir), label, new_workspace(spark, "export"))
     return export.read_export(spark, path)
 
 
 def export_requested_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every validly requested season, and tell the outcome of each request."""
+    """Export every validly requested season, and tell the outcome of each request.
+
+    ``status`` is exported, empty, blank or refused. A season is written once however often it was
+    asked for, and a bad request does not affect the others.
+    """
     requests = read_table(spark, data_dir, "season_requests")
     folder = new_workspace(spark, "exports")
     return export.export_requests(_matches(spark, data_dir), requests, folder)
@@ -49,7 +64,10 @@ def season_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def home_away_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's home record and away record per season."""
+    """Each team's home record and away record per season.
+
+    Unlike in the standings, one side is enough for a row.
+    """
     return standings.side_records(_matches(spark, data_dir))
 
 
@@ -64,45 +82,75 @@ def away_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team's league place in each season."""
+    """Every team's league place in each season.
+
+    Places follow points alone, with ties going to the first name. ``total_score`` is goals, which
+    is what a sponsor is paid for.
+    """
     return ranking.season_rank(_matches(spark, data_dir))
 
 
 def rank_with_tiebreaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """League places with ties settled on merit, and where that changes the top seven."""
+    """League places with ties settled on merit, and where that changes the top seven.
+
+    Teams level on points are ordered by the points they took from each other, then by goal
+    difference. ``top7_changed`` marks those whose qualification hangs on the name.
+    """
     return ranking.rank_with_tiebreaks(_matches(spark, data_dir))
 
 
 def standings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each league table stood at the end of every month of play."""
+    """How each league table stood at the end of every month of play.
+
+    Only dated results count. A team that rests for a month keeps its totals and may lose places.
+    """
     return ranking.standings_by_month(_matches(spark, data_dir))
 
 
 def all_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All teams ranked over all seasons."""
+    """All teams ranked over all seasons.
+
+    The order is by total points, with titles and top-four and top-seven finishes alongside.
+    """
     return ranking.all_time_table(_matches(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time record between every two teams that have met."""
+    """The all-time record between every two teams that have met.
+
+    One row per pair, seen from ``team_a``, whose name sorts first. Who hosted plays no part.
+    """
     return records.head_to_head(_matches(spark, data_dir))
 
 
 def half_time_swings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which teams come back after half time, and which throw leads away."""
+    """Which teams come back after half time, and which throw leads away.
+
+    One row per season and team. ``points_swing`` is what second halves won or cost it.
+    """
     return records.half_time_swings(_matches(spark, data_dir))
 
 
 def home_advantage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome shares and scoring rates per season, per year and overall."""
+    """Outcome shares and scoring rates per season, per year and overall.
+
+    ``level`` tells the three apart. Seasons whose label has no year form a year of their own.
+    """
     return records.home_advantage(_matches(spark, data_dir))
 
 
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both teams' form going into every dated match."""
+    """Both teams' form going into every dated match.
+
+    Form is the last five results from earlier days, in any season, so it can serve as a feature
+    that knows nothing of the match itself.
+    """
     return form.rolling_form(_matches(spark, data_dir))
 
 
 def unbeaten_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's longest run without a defeat."""
+    """Each team's longest run without a defeat.
+
+    A run carries on across seasons, and ``is_current`` says that it has not ended yet.
+    """
     return form.unbeaten_runs(_matches(spark, data_dir))

@@ -9,52 +9,86 @@ from touchline.sources.tables import read_for_parsing, read_table, read_typed_ta
 
 
 def match_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored matches that are impossible or that distort the standings."""
+    """Stored matches that are impossible or that distort the standings.
+
+    One row per match and problem, such as a missing date or a half-time score above the final one.
+    """
     return matches.match_problems(read_table(spark, data_dir, "league_matches"))
 
 
 def stale_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixtures left behind when a match was rescheduled."""
+    """Fixtures left behind when a match was rescheduled.
+
+    The old date still counts as a game played. Each row points to the match that replaced it.
+    """
     return matches.stale_fixtures(read_table(spark, data_dir, "league_matches"))
 
 
 def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a team has several matches."""
+    """The days on which a team has several matches.
+
+    Two results on one day point to a wrong date, or to two clubs that share a cleaned name.
+    """
     return matches.double_bookings(read_table(spark, data_dir, "league_matches"))
 
 
 def season_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each season is from a complete home-and-away schedule."""
+    """How far each season is from a complete home-and-away schedule.
+
+    Standings of an incomplete season compare teams that have not had the same opponents.
+    """
     return matches.season_completeness(read_table(spark, data_dir, "league_matches"))
 
 
 def offer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which teams and offers the profit reports lose, and why."""
+    """Which teams and offers the profit reports lose, and why.
+
+    One row per name, which is covered, unpriced, or has no_offer or no_matches.
+    """
     return names.offer_coverage(*read_typed_tables(spark, data_dir))
 
 
 def offer_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team probably meant by each offer whose name matches none."""
+    """The team probably meant by each offer whose name matches none.
+
+    Accents, case and punctuation are ignored, and up to two typing mistakes allowed. More than one
+    of ``n_candidates`` means that a person should decide.
+    """
     return names.offer_name_suggestions(*read_typed_tables(spark, data_dir))
 
 
 def missed_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The returns that the profit reports miss because an offer misspells its team."""
+    """The returns that the profit reports miss because an offer misspells its team.
+
+    One row per season of each team that such an offer can only have meant, to show what fixing the
+    price list is worth.
+    """
     return names.missed_returns(*read_typed_tables(spark, data_dir))
 
 
 def team_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which club spellings cleaning cuts, loses or merges with another club's."""
+    """Which club spellings cleaning cuts, loses or merges with another club's.
+
+    One row per spelling and cleaned name. A merged name adds up the results of different clubs.
+    """
     return names.team_name_audit(read_table(spark, data_dir, "sheet_rows"))
 
 
 def team_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The club behind every name in the sheets, the stored matches and the offers."""
+    """The club behind every name in the sheets, the stored matches and the offers.
+
+    One row per source, name and season, with the rule that decided and its confidence. Joining on
+    ``club_id`` finds what exact names miss.
+    """
     feed = read_table(spark, data_dir, "sheet_rows")
     return identity.resolve_identities(feed, *read_typed_tables(spark, data_dir))
 
 
 def suspicious_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that each stored result is misreported."""
+    """The probability that each stored result is misreported.
+
+    One row per decided match, with the goals to be expected and the likeliest kind of error, so
+    that the most doubtful results can be checked first.
+    """
     lake = read_for_parsing(spark, data_dir, "lake_docs")
     return suspicion.suspicious_results(read_table(spark, data_dir, "league_matches"), lake)

@@ -9,25 +9,43 @@ from touchline.sources.tables import read_table
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team's current and peak strength, from its whole history month by month."""
+    """Every team's current and peak strength, from its whole history month by month.
+
+    Everyone starts at 1500. All matches of a month use the ratings held at its start, so their
+    order within it does not matter.
+    """
     return elo.elo_ratings(read_table(spark, data_dir, "league_matches"))
 
 
 def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings within each season that allow for the strength of the opponents."""
+    """Ratings within each season that allow for the strength of the opponents.
+
+    Fairer than points while a schedule is unfinished or uneven. Ratings average 1 in every season.
+    """
     return season_models.schedule_adjusted_ratings(read_table(spark, data_dir, "league_matches"))
 
 
 def goal_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's attacking and defensive strength per season."""
+    """Each team's attacking and defensive strength per season.
+
+    A sponsor is paid per goal, so ``attack`` matters more than the league place. The factors
+    multiply to a side's expected goals.
+    """
     return season_models.goal_rate_model(read_table(spark, data_dir, "league_matches"))
 
 
 def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teams across competitions, scored by whom they have beaten."""
+    """Teams across competitions, scored by whom they have beaten.
+
+    A win over a team with a high score is worth more. Scores average 1.
+    """
     return networks.win_graph_rank(read_table(spark, data_dir, "league_matches"))
 
 
 def team_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of teams within which results and ratings are comparable."""
+    """The groups of teams within which results and ratings are comparable.
+
+    One row per team. Teams of different networks have no chain of results between them, so their
+    ratings say nothing about each other.
+    """
     return networks.team_networks(read_table(spark, data_dir, "league_matches"))

@@ -10,22 +10,37 @@ from touchline.sources.tables import read_table, read_typed_tables
 
 
 def investment_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each team would have earned its sponsor, kept as a session table of the same name."""
+    """What each team would have earned its sponsor, kept as a session table of the same name.
+
+    Net profit is goals times the profit per goal, less one season's investment. Teams without an
+    offer are left out but keep their league places; ``rn`` ranks the rest by profit.
+    """
     return returns.keep_returns(returns.investment_returns(*read_typed_tables(spark, data_dir)))
 
 
 def best_investment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's most profitable sponsorship, if that team finished in the top seven."""
+    """Each season's most profitable sponsorship, if that team finished in the top seven.
+
+    Only the top seven go on to international fixtures, which is where a sponsor earns more. Profit
+    is compared first, so a season whose leader finished lower has no row.
+    """
     return returns.best_investment_report(*read_typed_tables(spark, data_dir))
 
 
 def best_qualifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's most profitable team among its top seven."""
+    """Each season's most profitable team among its top seven.
+
+    Unlike ``best_investment``, this tests the place first, so a season has a pick whenever one of
+    its top seven has an offer.
+    """
     return returns.best_qualifier(*read_typed_tables(spark, data_dir))
 
 
 def cheapest_qualifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's cheapest sponsorship among its top seven."""
+    """Each season's cheapest sponsorship among its top seven.
+
+    The least money at risk for a qualifying team. Net profit settles a tie on price.
+    """
     return returns.cheapest_qualifier(*read_typed_tables(spark, data_dir))
 
 
@@ -35,63 +50,102 @@ def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same summary over the last five playing years."""
+    """``team_summary`` over the last five playing years.
+
+    A season's year is the number that its label begins with. Years without a pick count too.
+    """
     matches, offers = read_typed_tables(spark, data_dir)
     years = latest_years(matches, track_record.RECENT_YEARS)
     return track_record.recent_form(returns.best_investment(matches, offers), years)
 
 
 def top_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of years in which a team was the best sponsorship and finished in the top four."""
+    """Runs of years in which a team was the best sponsorship and finished in the top four.
+
+    One row per team and run, with its mean net profit. A year without such a pick ends the run.
+    """
     return track_record.top_streaks(returns.best_investment(*read_typed_tables(spark, data_dir)))
 
 
 def sponsor_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teams to sponsor next, best first."""
+    """The teams to sponsor next, best first.
+
+    Steadiness counts most: a top-four streak that reaches the latest year, then what it earned,
+    then the picks of the last five years. Position 1 is the advice.
+    """
     return track_record.recommendation(*read_typed_tables(spark, data_dir))
 
 
 def sponsorship_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether sponsoring a season's pick would have paid off in the following year."""
+    """Whether sponsoring a season's pick would have paid off in the following year.
+
+    Picks are made with hindsight, but a sponsor has to commit beforehand. ``outcome`` is gain,
+    no_gain or unknown.
+    """
     return track_record.backtest(*read_typed_tables(spark, data_dir))
 
 
 def rank_cutoff_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the picks depend on the top-seven rule, for cutoffs from 1 to 20."""
+    """How the picks depend on the top-seven rule, for cutoffs from 1 to 20.
+
+    One row per cutoff and strategy: comparing profits before the place is tested, or after.
+    """
     return choices.cutoff_sensitivity(*read_typed_tables(spark, data_dir))
 
 
 def pick_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How narrowly each season's best investment won."""
+    """How narrowly each season's best investment won.
+
+    A small ``profit_lead`` or ``points_lead`` means that one corrected score could change the pick.
+    """
     return choices.pick_margins(*read_typed_tables(spark, data_dir))
 
 
 def offer_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sponsorships that no other of their season beats on both price and net profit."""
+    """The sponsorships that no other of their season beats on both price and net profit.
+
+    The shortlist for any budget: along it, paying more always earns more.
+    """
     return choices.offer_frontier(*read_typed_tables(spark, data_dir))
 
 
 def budget_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-seven teams that together earn most within a season's budget."""
+    """The top-seven teams that together earn most within a season's budget.
+
+    One row per chosen team, with the totals of its portfolio. The choice is exact.
+    """
     return choices.budget_portfolio(*read_typed_tables(spark, data_dir))
 
 
 def return_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread and downside of each team's returns over its seasons."""
+    """The spread and downside of each team's returns over its seasons.
+
+    ``max_drawdown`` is the most that a sponsor who stayed throughout was ever down from its best.
+    """
     return risk.risk_profile(*read_typed_tables(spark, data_dir))
 
 
 def break_even_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The goals per season that pay for each offer."""
+    """The goals per season that pay for each offer.
+
+    ``n_reached`` of ``n_seasons`` says how often the team has managed that many.
+    """
     return risk.break_even_targets(*read_typed_tables(spark, data_dir))
 
 
 def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated distribution of net profit in each playing year."""
+    """The estimated distribution of net profit in each playing year.
+
+    One row per year and percentile, for judging whether a return is ordinary or exceptional.
+    """
     return risk.profit_quantiles(*read_typed_tables(spark, data_dir))
 
 
 def returns_at_season_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns at the prices in force when each season began."""
+    """Returns at the prices in force when each season began.
+
+    Today's prices can flatter or punish a past season. Where the lake had no price yet, the amounts
+    are null.
+    """
     matches = read_table(spark, data_dir, "league_matches")
     return risk.returns_at_season_prices(matches, read_table(spark, data_dir, "lake_docs"))

@@ -52,10 +52,31 @@ class Table:
         """The names of the declared columns."""
         return self.types.fieldNames()
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions, such as ``season_year=2023``, in which ``rows`` belong."""
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many of the ``rows`` belong in each partition, such as ``season_year=2023``."""
         levels = [F.concat(F.lit(f"{name}="), of()) for name, of in self.partitions.items()]
-        return {row[0] for row in rows.select(F.concat_ws("/", *levels)).distinct().collect()}
+        return dict(rows.groupBy(F.concat_ws("/", *levels)).count().collect())
+
+    def with_folder_columns(self, rows: DataFrame) -> DataFrame:
+        """The declared columns in their declared types, followed by the folder columns."""
+        typed = rows.select(*self.columns).to(self.types)
+        return typed.select("*", *(of().alias(name) for name, of in self.partitions.items()))
+
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that small partitions make one file each, and large ones many."""
+        return self.with_folder_columns(rows).hint("rebalance", *self.partitions)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows into even files that each cover a narrow range of ``cluster_by``.
+
+        That costs a sampling pass. The row's hash comes last in the range, so that even one key
+        can span many files.
+        """
+        if not self.cluster_by:
+            return self.rebalanced(rows)
+        layout, row_hash = [*self.partitions, *self.cluster_by], F.xxhash64(*self.columns)
+        ranges = self.with_folder_columns(rows).repartitionByRange(*layout, row_hash)
+        return ranges.sortWithinPartitions(*layout)
 
 
 class Warehouse:
@@ -125,14 +146,23 @@ class Change:
             self._manifest = json.loads(warehouse.files.read_text(path))
         self.marks: dict = self._manifest["marks"]
 
+    def holds(self, table: Table) -> bool:
+        """Whether the table has ever been written, even if with no rows."""
+        return table.name in self._manifest["tables"]
+
     def folders(self, table: Table) -> dict[str, list[str]]:
         """For each partition of the table, the writes that hold its rows."""
-        return self._manifest["tables"].setdefault(table.name, {})
+        return self._manifest["tables"].get(table.name, {})
 
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has ever held; 0 at least."""
         return self._manifest["last_ids"].get(table.name, 0)
 
+    def reserve_ids(self, table: Table, rows: DataFrame) -> None:
+        """Never give a new row of the table one of the ids of ``rows``."""
+        greatest = rows.agg(F.max("id")).first()[0] or 0
+        self._manifest["last_ids"][table.name] = max(greatest, self.last_id(table))
+
     def read(
         self, table: Table, partitions: Collection[str] | None = None, where: Column | None = None
     ) -> DataFrame:
@@ -154,9 +184,7 @@ class Change:
 
         Without ``shuffle``, each task writes a file to every partition that it has rows for.
         """
-        rows = _with_folder_columns(table, rows)
-        if shuffle:
-            rows = _in_even_files(table, rows)
+        rows = table.clustered(rows) if shuffle else table.with_folder_columns(rows)
         if table.has_ids:
             rows = rows.withColumn("id", F.coalesce("id", new_id(after=self.last_id(table))))
         write = f"write=w{uuid.uuid4().hex}"
@@ -165,11 +193,11 @@ class Change:
 
         if table.has_ids:
             written = self.warehouse.spark.read.schema("id bigint").parquet(literal_path(path))
-            greatest = written.agg(F.max("id")).first()[0] or 0
-            self._manifest["last_ids"][table.name] = max(greatest, self.last_id(table))
+            self.reserve_ids(table, written)
         partitions = self._partitions_in(path, len(table.partitions))
+        folders = self._manifest["tables"].setdefault(table.name, {})
         for partition in partitions:
-            self.folders(table).setdefault(partition, []).append(write)
+            folders.setdefault(partition, []).append(write)
         return partitions
 
     def replace(
@@ -210,21 +238,3 @@ def periods_in(partition: str) -> list[int]:
 
 def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"
-
-
-def _with_folder_columns(table: Table, rows: DataFrame) -> DataFrame:
-    typed = rows.select(*table.columns).to(table.types)
-    return typed.select("*", *(of().alias(name) for name, of in table.partitions.items()))
-
-
-def _in_even_files(table: Table, rows: DataFrame) -> DataFrame:
-    """Shuffle rows so that small partitions make one file each and large ones many.
-
-    In a clustered table each file covers a narrow range of keys, which costs a sampling pass.
-    The row's hash comes last in the range, so that even one key can span many files.
-    """
-    if not table.cluster_by:
-        return rows.hint("rebalance", *table.partitions)
-    layout = [*table.partitions, *table.cluster_by]
-    ranges = rows.repartitionByRange(*layout, F.xxhash64(*table.columns))
-    return ranges.sortWithinPartitions(*layout)

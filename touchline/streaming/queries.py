@@ -22,42 +22,65 @@ def _run(job: Callable[..., StreamingQuery], stream: DataFrame, *tables: DataFra
 
 
 def stream_dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row feed with every redelivery removed."""
+    """The row feed with every redelivery removed.
+
+    A copy is recognised however late it comes. Equal cells under different ids are different rows.
+    """
     feed = stream_table(spark, data_dir, "sheet_rows")
     return _run(deliveries.store_unique_rows, feed).read(deliveries.UNIQUE_ROWS)
 
 
 def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bursts in which each workbook's rows arrived."""
+    """The bursts in which each workbook's rows arrived.
+
+    A pause of more than 30 minutes starts a new one. Each burst can be handled as one batch.
+    """
     feed = stream_table(spark, data_dir, "sheet_rows")
     return deliveries.upload_sessions(_run(deliveries.track_upload_sessions, feed))
 
 
 def stream_upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match table kept current from every document in the lake."""
+    """The match table kept current from every document in the lake.
+
+    Unlike a refresh, this skips no batch, and sets bad documents aside one by one. A late document
+    fills gaps but never overwrites a newer score.
+    """
     return lake.live_matches(_run(lake.upsert_matches, stream_table(spark, data_dir, "lake_docs")))
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily load volumes and malformed documents per model."""
+    """Daily load volumes and malformed documents per model.
+
+    Rows count for the UTC day of their load time, however late they arrive. Unknown models are
+    reported as OTHER.
+    """
     documents = stream_table(spark, data_dir, "lake_docs")
     return _run(lake.monitor_loads, documents).read(lake.DAILY_LOADS)
 
 
 def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live league tables from the row feed."""
+    """Live league tables from the row feed.
+
+    A corrected score takes back the points of the earlier one, and a redelivery changes nothing.
+    """
     feed = stream_table(spark, data_dir, "sheet_rows")
     return _run(results.track_standings, feed).read(results.LIVE_STANDINGS)
 
 
 def stream_overdue_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announced matches whose result came late or never."""
+    """Announced matches whose result came late or never.
+
+    A result is due three days after the day of the match begins. ``status`` is late or missing.
+    """
     feed = stream_table(spark, data_dir, "sheet_rows")
     return _run(results.track_overdue_results, feed).read(results.OVERDUE_RESULTS)
 
 
 def stream_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sponsorship's balance, and the day on which it paid for itself."""
+    """Each sponsorship's balance, and the day on which it paid for itself.
+
+    One row per season and team with a priced offer. A late result can make that day earlier.
+    """
     matches = stream_table(spark, data_dir, "league_matches")
     offers = read_table(spark, data_dir, "team_offers")
     return _run(results.track_break_even, matches, offers).read(results.BREAK_EVEN)
