@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.support import assert_as_defined, defined_rows, final_plan, rows_of
 from touchline.plans.curated import cleanup, feed, tables
+from touchline.plans.lake import batches
 from touchline.plans.lake.compaction import CompactionError, compact, monthly_volume
 from touchline.plans.lake.history import History
 from touchline.plans.lake.parsing import MODELS
@@ -81,6 +82,16 @@ def test_compaction_changes_files_but_no_row(spark, fragmented, awkward_dir):
     assert_as_defined(monthly_volume(lake), "monthly_volume", awkward_dir)
 
 
+def test_the_newest_batches_are_named_from_each_model_s_last_year(spark, warehouse, given_dir):
+    lake, change = read_table(spark, given_dir, "lake_docs"), warehouse.begin()
+    change.append(LAKE, lake)
+    recent = batches.latest_load_years(change)
+    assert len({Path(file).parent for file in recent.inputFiles()}) == 3 < len(change.folders(LAKE))
+    parsed = batches.parse_latest_batches(change.read(LAKE), MODELS, recent).values()
+    ids = [row.id for documents in parsed for row in documents.collect()]
+    assert sorted(ids) == sorted(row["id"] for row in defined_rows("latest_batch", given_dir))
+
+
 def test_a_compaction_that_loses_rows_is_not_published(fragmented, monkeypatch):
     replace, version = Change.replace, fragmented.version()
 

@@ -29,13 +29,12 @@ def lookup(
     aggregation on the same key before or after. Joining on the key's hash as well rules that
     out, and gives the join's sort a cheap first column.
     """
-    theirs = {key: f"_lookup_{key}" for key in on}
-    conditions = [F.xxhash64(*on) == F.xxhash64(*theirs.values())]
-    for own, other in theirs.items():
-        key = F.col(own)
-        conditions.append(key.eqNullSafe(F.col(other)) if nulls_match else key == F.col(other))
-    table = (F.broadcast(table) if broadcast else table).withColumnsRenamed(theirs)
-    return rows.join(table, conditions, how).drop(*theirs.values())
+    renamed = {key: f"_lookup_{key}" for key in on}
+    own, theirs = ([f"`{name}`" for name in names] for names in (renamed, renamed.values()))
+    conditions = [f"xxhash64({', '.join(own)}) = xxhash64({', '.join(theirs)})"]
+    conditions += [f"{a} {'<=>' if nulls_match else '='} {b}" for a, b in zip(own, theirs)]
+    table = (F.broadcast(table) if broadcast else table).withColumnsRenamed(renamed)
+    return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
 
 
 def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:

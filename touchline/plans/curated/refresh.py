@@ -15,7 +15,7 @@ from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.lineage import pin
 from touchline.operators.merge import has_null
 from touchline.plans.curated.tables import TYPED_TABLES, merge_into
-from touchline.plans.lake.batches import judge_batches, parse_latest_batches
+from touchline.plans.lake.batches import judge_batches, latest_load_years, parse_latest_batches
 from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, Model
 from touchline.schemas import MATCH_KEY, SCORES
 from touchline.sources.layouts import LAKE, REFUSED_BATCHES
@@ -42,8 +42,10 @@ class Refresh:
     ) -> None:
         self.change = warehouse.begin()
         self._bases, self._nulls_match = bases or {}, nulls_match
-        lake = self.change.read(LAKE) if lake is None else lake
-        self.batches = parse_latest_batches(lake, models)
+        recent = None
+        if lake is None:
+            lake, recent = self.change.read(LAKE), latest_load_years(self.change)
+        self.batches = parse_latest_batches(lake, models, recent)
         verdicts = (
             judge_batches(documents, model, nulls_match=nulls_match)
             for model, documents in self.batches.items()

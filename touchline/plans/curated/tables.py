@@ -88,7 +88,8 @@ def merge_into(
     else:
         affected, unaffected = split_off_unaffected(stored, rows, model.key)
         changed = table.rebalanced(merged(affected)).select(*table.columns)
-        change.replace(table, unaffected.union(changed), outdated, shuffle=False)
+        # New ids grow with the number of their task, so the few changed tasks come first.
+        change.replace(table, changed.union(unaffected), outdated, shuffle=False)
     if table is MATCHES and change.holds(STANDINGS):
         _update_standings(change, pin(rows.select("season").distinct()))
 

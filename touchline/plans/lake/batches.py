@@ -16,6 +16,8 @@ from touchline.operators.lineage import pin
 from touchline.operators.merge import has_null
 from touchline.operators.ordered import numbered
 from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, OFFER_MODEL, Model
+from touchline.sources.layouts import LAKE
+from touchline.sources.warehouse import Change
 
 LOAD_ORDER = ("loaded_at", "id_file")
 # A task is worth starting for the first number of documents; a split holds about the second.
@@ -29,7 +31,17 @@ def _newest(lake: DataFrame) -> dict[str, Row]:
         .groupBy("model", "id_file")
         .agg(F.max("timestamp_inserted").alias("loaded_at"), F.count("*").alias("n_documents"))
     )
-    return dict(batches.groupBy("model").agg(F.max(F.struct(*LOAD_ORDER, "n_documents"))).collect())
+    last = F.max_by(F.struct("id_file", "n_documents"), F.struct(*LOAD_ORDER))
+    return dict(batches.groupBy("model").agg(last).collect())
+
+
+def latest_load_years(change: Change) -> DataFrame:
+    """The stored lake's last year of each model: all that must be read to name its newest batch."""
+    years = []
+    for partition in change.folders(LAKE):
+        model, _, year = partition.rpartition("=")
+        years.append((int(year), model, partition))
+    return change.read(LAKE, {model: partition for _, model, partition in sorted(years)}.values())
 
 
 def latest_batches(lake: DataFrame) -> DataFrame:
@@ -43,13 +55,17 @@ def latest_batches(lake: DataFrame) -> DataFrame:
     return lake.where(wanted)
 
 
-def parse_latest_batches(lake: DataFrame, models: Sequence[Model]) -> dict[Model, DataFrame]:
+def parse_latest_batches(
+    lake: DataFrame, models: Sequence[Model], recent: DataFrame | None = None
+) -> dict[Model, DataFrame]:
     """The documents of each model's newest batch, parsed and pinned.
 
+    ``recent`` is a part of the lake known to hold the newest rows, which spares a scan of it all.
     A batch lies in one stretch of the lake. Unless that spans a split per core, its documents
     are dealt out first, or a few tasks would parse them all.
     """
-    newest, cores = _newest(lake), lake.sparkSession.sparkContext.defaultParallelism
+    newest = _newest(lake if recent is None else recent)
+    cores = lake.sparkSession.sparkContext.defaultParallelism
 
     def documents(batch: Row | None) -> DataFrame:
         if batch is None:

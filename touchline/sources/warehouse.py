@@ -12,6 +12,7 @@ partitions it touches. One writer at a time is assumed; a stale one fails when i
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping
@@ -26,6 +27,8 @@ from touchline.operators.lineage import new_workspace
 from touchline.operators.merge import new_id
 from touchline.sources.filesystem import FileSystem, literal_path
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -218,6 +221,7 @@ class Change:
         """Make every write of this change visible at once."""
         name = _manifest_name(self._base_version + 1)
         self.warehouse.files.create_text(self.warehouse.manifests, name, json.dumps(self._manifest))
+        logger.info("published %s in %s", name, self.warehouse.root)
         self.warehouse.expose()
 
     def _partitions_in(self, path: str, depth: int) -> list[str]:
