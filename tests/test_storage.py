@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -78,6 +79,9 @@ def test_compaction_changes_files_but_no_row(spark, fragmented, awkward_dir):
     assert compact(fragmented) and not compact(fragmented)
     lake = fragmented.read(LAKE)
     assert len(lake.inputFiles()) < n_files
+    for file in lake.inputFiles():
+        load_times = pq.read_table(file)["timestamp_inserted"].to_pylist()
+        assert load_times == sorted(load_times)
     assert rows_of(lake) == rows_of(read_table(spark, awkward_dir, "lake_docs"))
     assert_as_defined(monthly_volume(lake), "monthly_volume", awkward_dir)
 

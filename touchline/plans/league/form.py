@@ -20,7 +20,7 @@ def _dated_sides(matches: DataFrame) -> DataFrame:
 
 
 def rolling_form(matches: DataFrame, length: int = 5) -> DataFrame:
-    """For both sides of every dated match, the team's last ``length`` results before that day.
+    """For both sides of every dated match, the team's last few results before that day.
 
     Only the last ``length`` rows of a day can matter later. With the others gone, the calendar
     bounds a team's window however many matches it has, and each day's form is joined back.

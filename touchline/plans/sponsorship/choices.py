@@ -19,7 +19,7 @@ SEASON_BUDGET = Decimal("250000.00")
 
 
 def cutoff_sensitivity(matches: DataFrame, offers: DataFrame, widest: int = 20) -> DataFrame:
-    """The picks and their earnings for every cutoff from 1 to ``widest``, under both strategies.
+    """The picks and their earnings for each number of qualifying places, under both strategies.
 
     ``profit_first`` picks as ``best_investment`` does and ``rank_first`` as ``best_qualifier``.
     Instead of picking once per cutoff, each team gets the range of cutoffs for which it is the
@@ -115,7 +115,7 @@ def offer_frontier(matches: DataFrame, offers: DataFrame) -> DataFrame:
 def budget_portfolio(
     matches: DataFrame, offers: DataFrame, budget: Decimal = SEASON_BUDGET
 ) -> DataFrame:
-    """Per season, the set of profitable qualifiers that earns most within ``budget``.
+    """Per season, the set of profitable qualifiers that earns most within a budget.
 
     Seven places give at most 127 sets, so all are tried. A set is a bit mask in which a better
     place has a higher bit, which makes the greater mask the winner of a full tie.

@@ -98,14 +98,14 @@ def best_investment(
 def best_investment_report(
     matches: DataFrame, offers: DataFrame, max_rank: int = QUALIFYING_PLACES
 ) -> DataFrame:
-    """``best_investment`` in reading order."""
+    """Each season's most profitable team if it qualified, sorted by season."""
     return best_investment(matches, offers, max_rank).orderBy("season", "season_rank")
 
 
 def best_qualifier(
     matches: DataFrame, offers: DataFrame, max_rank: int = QUALIFYING_PLACES
 ) -> DataFrame:
-    """Each season's most profitable team among those placed ``max_rank`` or better."""
+    """Each season's most profitable team among those that qualified."""
     candidates = qualifiers(matches, offers, max_rank)
     return first_row(candidates, ["season"], by_profit()).select(*PICK_COLUMNS)
 
@@ -113,6 +113,6 @@ def best_qualifier(
 def cheapest_qualifier(
     matches: DataFrame, offers: DataFrame, max_rank: int = QUALIFYING_PLACES
 ) -> DataFrame:
-    """Each season's cheapest team among those placed ``max_rank`` or better."""
+    """Each season's cheapest team among those that qualified."""
     order = [F.asc_nulls_last("investment"), *by_profit()]
     return first_row(qualifiers(matches, offers, max_rank), ["season"], order).select(*PICK_COLUMNS)
