@@ -16,7 +16,7 @@ def number_nodes(starts: pa.ChunkedArray, ends: pa.ChunkedArray) -> tuple[pa.Arr
     return encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
 
 
-def _least_reachable(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+def least_reachable(ends: np.ndarray, n_nodes: int) -> np.ndarray:
     """For each node, the least node that the edges connect it with."""
     root = np.arange(n_nodes)
     while (root[ends[0]] != root[ends[1]]).any():
@@ -33,5 +33,5 @@ def local_leaders(edges: pa.Table) -> pa.Table:
     tickets[ends] = edges["a_ticket"].to_numpy(), edges["b_ticket"].to_numpy()
     by_ticket = np.argsort(tickets)
     place = np.argsort(by_ticket)
-    leader = by_ticket[_least_reachable(place[ends], len(nodes))[place]]
+    leader = by_ticket[least_reachable(place[ends], len(nodes))[place]]
     return pa.table({"node": nodes, "leader": nodes.take(leader), "ticket": tickets[leader]})
