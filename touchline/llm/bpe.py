@@ -12,7 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.documents import doc_id, text
@@ -92,7 +92,7 @@ def _check_supported(description: dict) -> None:
         raise ValueError("only plain byte-level BPE without a normalizer is supported")
 
 
-def load_tokenizer(path: str | None = None) -> Tokenizer:
+def load_tokenizer(spark: SparkSession, path: str | None = None) -> Tokenizer:
     """Compile a ``tokenizer.json`` file, by default ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``.
 
     The tables travel with the job, so executors need not see the file.
@@ -112,7 +112,7 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     automaton = compile_merges([(raw(left), raw(right)) for left, right in pairs], ids)
     by_id = {number: label for label, number in (ids | specials).items()}
     labels = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 2)])
-    return Tokenizer(automaton, labels, specials, character_classes())
+    return Tokenizer(automaton, labels, specials, character_classes(spark))
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:

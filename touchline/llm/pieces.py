@@ -13,21 +13,23 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-import regex
+from pyspark.sql import SparkSession
 
 from touchline.llm.words import SPACE, offsets
 
+# The tokenizers library knows no later letters or numbers than those of this version.
+UNICODE_VERSION = "16.0"
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
-def character_classes() -> np.ndarray:
-    """The class of every code point."""
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
-    classes = np.full(len(everything), _OTHER, np.uint8)
+def character_classes(spark: SparkSession) -> np.ndarray:
+    """The class of every code point, from the Unicode tables that come with Spark."""
+    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
     for kind, name in ((_LETTER, "L"), (_NUMBER, "N"), (_BLANK, "White_Space")):
-        for run in regex.finditer(rf"\p{{{name}}}+", everything):
-            classes[run.start() : run.end()] = kind
+        members = spark._jvm.com.ibm.icu.text.UnicodeSet(f"[[:{name}:]&[:Age={UNICODE_VERSION}:]]")
+        for run in range(members.getRangeCount()):
+            classes[members.getRangeStart(run) : members.getRangeEnd(run) + 1] = kind
     return classes
 
 

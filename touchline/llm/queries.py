@@ -74,7 +74,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
     docs = read_documents(spark, data_dir)
-    return bpe.encode_documents(docs, bpe.load_tokenizer(), round_trip=True).select(
+    return bpe.encode_documents(docs, bpe.load_tokenizer(spark), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
