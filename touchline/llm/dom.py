@@ -40,7 +40,7 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 def _decoded(text: str) -> str:
-    return unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 class Dom:
@@ -59,7 +59,7 @@ class Dom:
         self._parts: list[str] = []
         self._linked, self._in_link = 0, False
 
-        pieces = _MARKUP.split(html.removeprefix("﻿"))
+        pieces = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         for text, slash, tag, attributes in zip(*(pieces[n::5] for n in (0, 2, 3, 4))):
             if text:
                 self._text(text)
@@ -110,6 +110,8 @@ class Dom:
         if (parent := self._open[-1][1]) is not None:
             self.inner_tags[parent] += 1
             self.controls[parent] += tag in _CONTROLS
+        if tag == "br":
+            self._text(" ")
         if tag in _VOID or tag in _BREAKS or tag in _NOT_TEXT and written.endswith("/"):
             return
         is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
