@@ -119,13 +119,15 @@ def _scan(texts: list[bytes], finder: ahocorasick.Automaton) -> tuple:
     spaced, starts = words.spaced()
     matches = []
     for last_byte, phrase in finder.iter(" " + spaced.tobytes().decode("latin-1")):
-        stop_word, n_words = int(np.searchsorted(starts, last_byte)), phrase.count(" ") + 1
-        matches.append((stop_word - n_words, -n_words, phrase, words.ends[stop_word - 1]))
+        last_word = int(np.searchsorted(starts, last_byte)) - 1
+        matches.append((last_word - phrase.count(" "), last_word, phrase))
     findings = [_Findings() for _ in texts]
-    for first_word, _, phrase, end in sorted(matches):
+    for first_word, last_word, phrase in sorted(matches, key=lambda match: (match[0], -match[1])):
         row = np.searchsorted(words.bounds, first_word, side="right") - 1
-        place, stop = first_word - words.bounds[row], end - words.text_starts[row]
-        findings[row].add(phrase, int(place), texts[row], int(stop))
+        if last_word < words.bounds[row + 1]:
+            place = int(first_word - words.bounds[row])
+            stop = int(words.ends[last_word] - words.text_starts[row])
+            findings[row].add(phrase, place, texts[row], stop)
     return words.counts, *zip(*(found.row() for found in findings))
 
 
