@@ -27,6 +27,7 @@ MAX_TERMS = 1_000
 SEVERITY_GRADES = 3
 REJECTION_CHANCE = 0.5
 _STEM_BYTES = 5
+_PENALTY = 10.0
 
 
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +126,7 @@ def fit_toxicity(
     vocabulary, evidence = pd.Index(terms["term"].to_numpy()), terms["evidence"].to_numpy()
     features, grades = _training_rows(sample, vocabulary)
     # Rare words that merely stand in a toxic text would explain it too, so they cost more.
-    penalties = 1 / (1 + evidence)
+    penalties = _PENALTY / (1 + evidence)
     model = fit_ordinal(features, grades, penalties)
     if n_grades > 1 and model.grades.tolist() == [0, 1]:
         grades = _graded(grades, features.times(model.weights), n_grades)
