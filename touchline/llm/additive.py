@@ -12,9 +12,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from touchline.llm.trees import BINS, Binning, fitness, grow_tree, histograms, newton_terms
+from touchline.llm.trees import (
+    BINS,
+    Binning,
+    fitness,
+    grow_tree,
+    histograms,
+    leaf_values,
+    newton_terms,
+)
 
-_TREE_DEPTH = 2
 _RATE = 0.05
 
 Term = tuple[int, ...]
@@ -38,6 +45,27 @@ def _cells(bins: np.ndarray, term: Term) -> np.ndarray:
     return np.ravel_multi_index(tuple(bins[list(term)]), (BINS,) * len(term))
 
 
+def _quadrants(sums: np.ndarray) -> np.ndarray:
+    """The sums in the four leaves that each pair of cuts makes of a pair's histograms."""
+    both = sums.reshape(2, BINS, BINS).cumsum(axis=1).cumsum(axis=2)
+    first, second, total = both[:, :, -1:], both[:, -1:, :], both[:, -1:, -1:]
+    return np.stack([both, first - both, second - both, total - first - second + both], axis=1)
+
+
+def _tree_values(sums: np.ndarray, term: Term) -> np.ndarray:
+    """A tree of four leaves, evaluated in every cell of the term's table.
+
+    A pair's two cuts are sought together, because neither need gain anything alone.
+    """
+    grid = np.indices((BINS,) * len(term)).reshape(len(term), -1)
+    if len(term) == 1:
+        return grow_tree(grid, *sums, depth=2, rate=_RATE).predict(grid)
+    quadrants = _quadrants(sums)
+    first, second = np.divmod(fitness(quadrants).sum(axis=0).argmax(), BINS)
+    leaves = _RATE * leaf_values(quadrants[:, :, first, second])
+    return leaves[2 * (grid[0] > first) + (grid[1] > second)]
+
+
 def _boost(
     bins: np.ndarray, outcomes: np.ndarray, log_odds: np.ndarray, terms: list[Term], cycles: int
 ) -> dict[Term, np.ndarray]:
@@ -45,22 +73,13 @@ def _boost(
     cells = {term: _cells(bins, term) for term in terms}
     tables = {term: np.zeros((BINS,) * len(term)) for term in terms}
     for _, (term, table) in itertools.product(range(cycles), tables.items()):
-        grid = np.indices(table.shape).reshape(len(term), -1)
         sums = histograms(cells[term], *newton_terms(outcomes, log_odds), table.size)
-        update = grow_tree(grid, *sums, _TREE_DEPTH, _RATE).predict(grid)
+        update = _tree_values(sums, term)
         table += update.reshape(table.shape)
         log_odds += update[cells[term]]
     return tables
 
 
-def _strength(sums: np.ndarray) -> float:
-    """The gain of the best cut of a pair's histograms into four quadrants."""
-    both = sums.reshape(2, BINS, BINS).cumsum(axis=1).cumsum(axis=2)
-    first, second, total = both[:, :, -1:], both[:, -1:, :], both[:, -1:, -1:]
-    quadrants = both, first - both, second - both, total - first - second + both
-    return sum(map(fitness, quadrants)).max()
-
-
 def fit_additive(
     features: np.ndarray, outcomes: np.ndarray, n_pairs: int = 6, cycles: int = 50
 ) -> AdditiveModel:
@@ -72,9 +91,11 @@ def fit_additive(
     tables = _boost(bins, outcomes, log_odds, [(column,) for column in columns], cycles)
 
     left_over = newton_terms(outcomes, log_odds)
-    pairs = sorted(
-        itertools.combinations(columns, 2),
-        key=lambda pair: -_strength(histograms(_cells(bins, pair), *left_over, BINS**2)),
-    )
+
+    def strength(pair: Term) -> float:
+        sums = histograms(_cells(bins, pair), *left_over, BINS**2)
+        return fitness(_quadrants(sums)).sum(axis=0).max()
+
+    pairs = sorted(itertools.combinations(columns, 2), key=strength, reverse=True)
     tables |= _boost(bins, outcomes, log_odds, pairs[:n_pairs], cycles)
     return AdditiveModel(binning, intercept, tables)

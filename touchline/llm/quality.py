@@ -109,6 +109,6 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
     def score(texts: list[bytes]) -> tuple:
         parts = model.contributions(_features(texts))
-        return sigmoid(model.intercept + parts.sum(axis=0)), names[parts.argmin(axis=0)]
+        return sigmoid(sum(parts, model.intercept)), names[parts.argmin(axis=0)]
 
     return per_text(docs.select(doc_id(), text()), score, "score double, weakest string")

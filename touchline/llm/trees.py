@@ -64,9 +64,14 @@ def histograms(
     return np.array([np.bincount(cells, values, n_cells) for values in (residuals, weights)])
 
 
+def leaf_values(sums: np.ndarray) -> np.ndarray:
+    """The Newton step of leaves with these sums of residuals and weights."""
+    return sums[0] / (sums[1] + _SHRINKAGE)
+
+
 def fitness(sums: np.ndarray) -> np.ndarray:
-    """By how much a leaf with these sums of residuals and weights lowers the loss."""
-    return sums[0] ** 2 / (sums[1] + _SHRINKAGE)
+    """By how much that step lowers the loss."""
+    return sums[0] * leaf_values(sums)
 
 
 def grow_tree(
@@ -81,8 +86,7 @@ def grow_tree(
         gains = fitness(left) + fitness(left[..., -1:] - left)
         levels.append(np.divmod(gains.reshape(n_nodes, -1).argmax(axis=1), BINS))
         nodes = _descend(bins, nodes, *levels[-1])
-    sums = histograms(nodes, residuals, weights, 2**depth)
-    return Tree(levels, rate * sums[0] / (sums[1] + _SHRINKAGE))
+    return Tree(levels, rate * leaf_values(histograms(nodes, residuals, weights, 2**depth)))
 
 
 def newton_terms(outcomes: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
