@@ -160,7 +160,8 @@ class Layout:
         extras = self._any_of(0.12, self._social, self._sidebar, self._comments, self._footer)
         if self._chance(0.1):
             return title + self._box("content", body + extras)
-        return self._box("content", title + body + extras)
+        whole = title + body + extras
+        return whole if paragraph == "p" and self._chance(0.15) else self._box("content", whole)
 
     def _page(self) -> str:
         column = self._any_of(0.15, self._menu, self._advert, self._notice) + self._article()
