@@ -41,7 +41,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and a digest of what they decode to."""
+    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and the digest of the decoded text."""
     return encode_documents(docs, load_tokenizer(spark), round_trip=True).select(
         "doc_id",
         "token_ids",

@@ -68,10 +68,13 @@ def _parents(nodes: np.ndarray) -> np.ndarray:
 
 
 class _Level:
-    """The nodes of one depth, summed from contributions that ``place`` maps to them."""
+    """The nodes of one depth, summed from contributions that ``place`` maps to them.
+
+    A contribution has counts of both bits and, except in leaves, the log probability ``below``.
+    """
 
     def __init__(
-        self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None = None
+        self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None
     ) -> None:
         self.nodes, self.place = np.unique(nodes, return_inverse=True)
         self.zeros, self.ones = np.bincount(self.place, zeros), np.bincount(self.place, ones)
@@ -100,7 +103,7 @@ def _subtrees(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, list[_L
     for later_bits in range(8):
         bits = symbols >> later_bits & 1
         decisions = (256 | symbols) >> later_bits + 1
-        levels = [_Level(contexts << 8 | decisions, counts * (1 - bits), counts * bits)]
+        levels = [_Level(contexts << 8 | decisions, counts * (1 - bits), counts * bits, None)]
         for _ in range(depth - _CUT_DEPTH):
             levels.append(_Level(*levels[-1].contributions()))
         yield bits, levels

@@ -110,7 +110,8 @@ class Forest:
         kinds = True, group == _GROUP_OF["p"], cues == _CONTENT, cues <= _CONTENT
         counted = [*(own_chars * kind for kind in kinds), self.is_text, is_headline, is_landmark]
         sums = self.subtree_sums(np.column_stack([*counted, *self._counts])).T
-        chars, prose, announced, unflagged, blocks, headlines, landmarks, linked, tags, controls = sums
+        chars, prose, announced, unflagged = sums[: len(kinds)]
+        blocks, headlines, landmarks, linked, tags, controls = sums[len(kinds) :]
 
         link_share = _ratio(linked, chars)
         subtree = [link_share, _ratio(chars, chars[root]), blocks, headlines, landmarks, controls]
@@ -144,7 +145,7 @@ class Forest:
         """The likeliest set of nodes that hold main text, given each node's own ``log_odds``.
 
         The set has no contradictions: the parent of a chosen node is chosen, and a chosen element
-        has a chosen child. Gains are summed from the leaves up, and choices made from the root down.
+        has a chosen child. Gains are summed from the leaves up, then taken from the root down.
         """
         gain, best = log_odds.astype(np.float64), np.where(self.is_text, 0, -np.inf)
         for nodes in reversed(self._levels):

@@ -12,7 +12,7 @@ PUBLIC_DOMAIN, PERMISSIVE, WEAK_COPYLEFT, COPYLEFT, RESTRICTED, UNKNOWN = range(
 # Licence families, named as their SPDX identifiers begin, and their terms.
 FAMILIES = {
     **dict.fromkeys(["0bsd", "cc0", "public-domain", "unlicense", "wtfpl"], PUBLIC_DOMAIN),
-    **dict.fromkeys(["apache", "artistic", "bsd", "bsl", "cc-by", "isc", "mit", "zlib"], PERMISSIVE),
+    **dict.fromkeys("apache artistic bsd bsl cc-by isc mit zlib".split(), PERMISSIVE),
     **dict.fromkeys(["cddl", "epl", "lgpl", "mpl"], WEAK_COPYLEFT),
     **dict.fromkeys(["agpl", "cc-by-sa", "eupl", "gfdl", "gpl", "odbl"], COPYLEFT),
     **dict.fromkeys(["all-rights-reserved", "busl", "cc-by-nc", "cc-by-nd", "sspl"], RESTRICTED),

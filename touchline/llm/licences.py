@@ -83,7 +83,7 @@ class _Findings:
         self.read_up_to = stop
 
     def add(self, phrase: str, place: int, source: bytes, stop: int) -> None:
-        """Take in a phrase that starts at word ``place`` and ends at byte ``stop`` of ``source``."""
+        """Take in a phrase that reaches from word ``place`` up to byte ``stop`` of ``source``."""
         if phrase in BASE_PHRASES:
             self.base_places.append(place)
             self.base_labels.add(BASE_PHRASES[phrase])

@@ -1,4 +1,4 @@
-"""The main text of web pages, by boosted trees over DOM nodes and a consistent choice among them."""
+"""The main text of web pages, by boosted trees over DOM nodes and a consistent choice of nodes."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def _forest(pages: list[bytes]) -> Forest:
 
 
 def _drawn(pages: DataFrame, max_pages: int) -> DataFrame:
-    """At most ``max_pages`` different pages, dealt out to all cores. Only their hashes are sorted."""
+    """At most ``max_pages`` different pages, drawn by hash and dealt out to all cores."""
     pages = pages.withColumn("ticket", F.xxhash64(*pages.columns))
     tickets = smallest_by_hash(pin(pages.select("ticket").distinct()), max_pages, "ticket")
     drawn = pages.join(F.broadcast(tickets), "ticket").distinct()
@@ -41,7 +41,7 @@ def _drawn(pages: DataFrame, max_pages: int) -> DataFrame:
 
 
 def composed_pages(pages: DataFrame, n_pages: int = MAX_TRAINING_PAGES) -> DataFrame:
-    """Up to ``n_pages`` labelled pages, ``html`` and ``text``, laid out from passages of ``pages``."""
+    """Up to ``n_pages`` rows of ``html`` and main ``text``, laid out from passages of ``pages``."""
     sources = pin(_drawn(pages.select(F.col("html").cast("string")), n_pages))
     layouts_each = n_pages // max(sources.count(), 1)
 
@@ -50,7 +50,8 @@ def composed_pages(pages: DataFrame, n_pages: int = MAX_TRAINING_PAGES) -> DataF
             for page in portion:
                 blocks = list(filter(None, Dom(page.decode(errors="replace")).texts))
                 if passages := [block for block in blocks if " " in block] or blocks:
-                    made = [Layout(passages, xxh3_64_intdigest(page, n)) for n in range(layouts_each)]
+                    seeds = (xxh3_64_intdigest(page, n) for n in range(layouts_each))
+                    made = [Layout(passages, seed) for seed in seeds]
                     texts = [BLOCK_SEPARATOR.join(layout.main) for layout in made]
                     yield pa.record_batch({"html": [layout.html for layout in made], "text": texts})
 

@@ -27,8 +27,9 @@ class Layout:
 
     def __init__(self, passages: Sequence[str], seed: int) -> None:
         self._passages, self._random = passages, Random(seed)
-        self._tagging = self._random.choice([0.0, 0.5, 1.0, 1.0])
-        self._naming = self._random.choice([0.0, 0.8, 1.0, 1.0, 1.0])
+        self._pick = self._random.choice
+        self._tagging = self._pick([0.0, 0.5, 1.0, 1.0])
+        self._naming = self._pick([0.0, 0.8, 1.0, 1.0, 1.0])
         self.main: list[str] = []
         self.html = self._page()
 
@@ -43,23 +44,23 @@ class Layout:
         return "".join(part() for part in drawn if self._chance(probability))
 
     def _words(self, most: int) -> str:
-        words = self._random.choice(self._passages).split()
+        words = self._pick(self._passages).split()
         return escape(" ".join(words[: self._random.randint(1, most)]))
 
     def _link(self, most_words: int = 3) -> str:
         return f'<a href="/">{self._words(most_words)}</a> '
 
     def _blurb(self, most_words: int) -> str:
-        return self._random.choice(["{}", "<p>{}</p>", "<div>{}</div>"]).format(self._words(most_words))
+        return self._pick(["{}", "<p>{}</p>", "<div>{}</div>"]).format(self._words(most_words))
 
     def _box(self, part: str, inner: str, tag: str | None = None) -> str:
         if part in _SEMANTIC_TAGS and self._chance(self._tagging):
             tag, named = tag or _SEMANTIC_TAGS[part], self._chance(0.3)
         else:
-            tag, named = self._random.choice(["div", "div", "section"]), self._chance(self._naming)
-        name = self._random.choice(CUES[part]) if named else "box"
+            tag, named = self._pick(["div", "div", "section"]), self._chance(self._naming)
+        name = self._pick(CUES[part]) if named else "box"
         if named and self._chance(0.15):
-            name = f"{self._random.choice(CUES['content'])}-{name}"
+            name = f"{self._pick(CUES['content'])}-{name}"
         inner = f"<div>{inner}</div>" if self._chance(0.15) else inner
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
@@ -75,8 +76,8 @@ class Layout:
         return self._box("menu", self._links(2))
 
     def _header(self) -> str:
-        name = self._random.choice([self._link(), self._words(4)])
-        logo = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "{}", "{}"]).format(name)
+        name = self._pick([self._link(), self._words(4)])
+        logo = self._pick(["<h1>{}</h1>", "<div>{}</div>", "{}", "{}"]).format(name)
         return self._box("header", logo + self._any_of(0.5, lambda: self._blurb(20), self._menu))
 
     def _footer(self) -> str:
@@ -85,11 +86,11 @@ class Layout:
 
     def _sidebar(self) -> str:
         def teaser() -> str:
-            tag = self._random.choice(["div", "div", "article"])
+            tag = self._pick(["div", "div", "article"])
             return f"<{tag}><h4>{self._link(8)}</h4>{self._blurb(40)}</{tag}>"
 
         kinds = [lambda: self._links(10), teaser, lambda: self._blurb(120)]
-        return self._box("sidebar", self._heading() + self._some(self._random.choice(kinds), 1, 3))
+        return self._box("sidebar", self._heading() + self._some(self._pick(kinds), 1, 3))
 
     def _notice(self) -> str:
         buttons = self._any_of(0.5, self._link, lambda: "<button>OK</button>")
@@ -106,25 +107,26 @@ class Layout:
         return self._box("social", self._any_of(0.4, lambda: self._words(3)) + self._links(1))
 
     def _comments(self) -> str:
-        tag = self._random.choice(["div", "div", "li", "article"])
+        tag = self._pick(["div", "div", "li", "article"])
         names = ("comment", "text") if self._chance(0.6 * self._naming) else ("box", "box")
-        author = self._random.choice(["", "<b>{}</b>", '<div><a href="/">{}</a></div>'])
-        body = self._random.choice(["{}", "<p>{}</p>", f'<div class="{names[1]}"><p>{{}}</p></div>'])
+        author = self._pick(["", "<b>{}</b>", '<div><a href="/">{}</a></div>'])
+        body = self._pick(["{}", "<p>{}</p>", f'<div class="{names[1]}"><p>{{}}</p></div>'])
 
         def comment() -> str:
             inner = author.format(self._words(2)) + body.format(self._words(200))
             return f'<{tag} class="{names[0]}">{inner}</{tag}>'
 
-        thread = self._some(comment, 1, self._random.choice([3, 12]))
+        thread = self._some(comment, 1, self._pick([3, 12]))
         return self._box("comments", self._heading() + thread + self._any_of(0.3, self._form))
 
     def _main_block(self, tag: str, most_words: int | None = None) -> str:
-        words = self._random.choice(self._passages).split()[:most_words]
+        words = self._pick(self._passages).split()[:most_words]
         self.main.append(" ".join(words))
         words = list(map(escape, words))
         if len(words) > 5 and self._chance(0.3):
-            markup = self._random.choice(['<a href="/">{}</a>', "<b>{}</b>"])
-            for at in self._random.sample(range(len(words)), self._random.randint(1, len(words) // 3)):
+            markup = self._pick(['<a href="/">{}</a>', "<b>{}</b>"])
+            n_marked = self._random.randint(1, len(words) // 3)
+            for at in self._random.sample(range(len(words)), n_marked):
                 words[at] = markup.format(words[at])
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
@@ -133,28 +135,28 @@ class Layout:
             return self._some(lambda: self._main_block(tag, most_words), 2, 4)
 
         if self._chance(0.7):
-            return self._main_block(paragraph, self._random.choice([None, None, None, 1, 3, 12]))
+            return self._main_block(paragraph, self._pick([None, None, None, 1, 3, 12]))
         rarer = [
             lambda: self._main_block("h2", 6),
-            lambda: self._main_block(self._random.choice(["blockquote", "pre"])),
+            lambda: self._main_block(self._pick(["blockquote", "pre"])),
             lambda: f"<blockquote>{self._main_block('p')}</blockquote>",
-            lambda: f"<ul>{items('li', self._random.choice([3, 40]))}</ul>",
+            lambda: f"<ul>{items('li', self._pick([3, 40]))}</ul>",
             lambda: f"<table><tr>{items('td', 3)}</tr><tr>{items('td', 9)}</tr></table>",
             lambda: f"<figure><img>{self._main_block('figcaption', 12)}</figure>",
             lambda: f"<section>{self._main_block('h2', 6)}{items(paragraph, 200)}</section>",
         ]
         inserts = [self._advert, self._advert, self._sidebar, self._form, self._notice]
-        return self._random.choice(rarer + inserts * (self._naming == 1))()
+        return self._pick(rarer + inserts * (self._naming == 1))()
 
     def _article(self) -> str:
-        headline = self._random.choice(["h1", "h1", "h1", "h1", "h2"])
+        headline = self._pick(["h1", "h1", "h1", "h1", "h2"])
         title = self._any_of(0.85, lambda: self._main_block(headline, self._random.randint(1, 14)))
         title += self._any_of(0.2, self._social)
         if title and headline == "h1" and self._chance(0.15):
             title = self._box("header", title)
-        paragraph = self._random.choice(["p", "p", "p", "p", "div"])
-        body = self._main_block(paragraph, self._random.choice([None, None, None, 5]))
-        body += self._some(lambda: self._article_part(paragraph), 0, self._random.choice([2, 8, 30]))
+        paragraph = self._pick(["p", "p", "p", "p", "div"])
+        body = self._main_block(paragraph, self._pick([None, None, None, 5]))
+        body += self._some(lambda: self._article_part(paragraph), 0, self._pick([2, 8, 30]))
         if self._chance(0.3):
             body = self._box("content", body, "section")
         extras = self._any_of(0.12, self._social, self._sidebar, self._comments, self._footer)
@@ -166,11 +168,12 @@ class Layout:
     def _page(self) -> str:
         column = self._any_of(0.15, self._menu, self._advert, self._notice) + self._article()
         column += self._any_of(0.3, self._comments) + self._any_of(0.15, self._sidebar, self._form)
-        column = self._random.choice([column, f"<div>{column}</div>", self._box("content", column, "main")])
+        column = self._pick([column, f"<div>{column}</div>", self._box("content", column, "main")])
         columns = [self._any_of(0.2, self._sidebar), column, self._any_of(0.3, self._sidebar)]
         row = "<table><tr><td>{}</td><td>{}</td><td>{}</td></tr></table>"
         middle = self._random.choices(["{}{}{}", "<div>{}{}{}</div>", row], [6, 3, 1])[0]
-        page = self._any_of(0.6, self._header, self._menu) + self._any_of(0.3, self._notice, self._advert)
+        page = self._any_of(0.6, self._header, self._menu)
+        page += self._any_of(0.3, self._notice, self._advert)
         page += middle.format(*columns) + self._any_of(0.15, self._advert, self._notice)
         page += self._any_of(0.9, self._footer)
         frames = ["{}", "<div>{}</div>", "<form>{}</form>", '<div class="with-sidebar">{}</div>']

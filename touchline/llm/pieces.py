@@ -61,7 +61,7 @@ def _piece_starts(codes: np.ndarray, kinds: np.ndarray, is_cut: np.ndarray) -> n
 def split_pieces(
     texts: list[bytes], classes: np.ndarray, specials: Iterable[bytes]
 ) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts, and the bounds of each text's pieces. A special token is one piece."""
+    """The pieces of all texts, special tokens among them, and the bounds of each text's pieces."""
     data, begins = b"".join([*texts, b"\0"]), offsets([len(text) for text in texts])
     codes = np.frombuffer(data.decode().encode("utf-32-le"), np.uint32)
     positions = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 != 0b10)

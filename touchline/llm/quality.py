@@ -59,7 +59,8 @@ def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
         return np.arange(len(hashes)) + size <= words.bounds[1:].repeat(words.counts)
 
     repeated_words, commonest_word = _repetition(hashes, words)
-    phrases = np.where(within_texts(4), gram_hashes(hashes, 4), words.starts.astype(np.uint64) << 24)
+    unique_fillers = words.starts.astype(np.uint64) << 24
+    phrases = np.where(within_texts(4), gram_hashes(hashes, 4), unique_fillers)
     line_length, repeated_lines, finished_lines = np.array(list(map(_line_measures, texts))).T
     return {
         **{name: shares[:, list(kind)].sum(axis=1) for name, kind in _BYTE_KINDS.items()},

@@ -96,7 +96,8 @@ def compile_merges(merges: Sequence[Merge], ids: Mapping[bytes, int]) -> TokenAu
     start = array("H" if len(number) < 1 << 16 else "I")
     states = {token: start for token in number if len(token) == 1}
     for left, right in merges:
-        if left in states and right in states and bisect_right(states[left], number[right]) % 2 == 0:
+        are_labels = left in states and right in states
+        if are_labels and bisect_right(states[left], number[right]) % 2 == 0:
             states[left + right] = states[right]
             states[left] = _without(states[left], number[right], unborn_up_to[right])
         unborn_up_to[left] = number[left + right]

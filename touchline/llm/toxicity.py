@@ -57,7 +57,8 @@ class ToxicityModel:
 
     def assess(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's expected grade, its chance of a grade above 0, and its median grade."""
-        chances, grades = self.ordinal.chances(_features(texts, self.vocabulary)), self.ordinal.grades
+        chances = self.ordinal.chances(_features(texts, self.vocabulary))
+        grades = self.ordinal.grades
         median = grades[(chances.cumsum(axis=1) > 0.5).argmax(axis=1)]
         return chances @ grades, chances @ (grades > 0), median
 
@@ -76,7 +77,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
     """The terms that toxic texts hold most significantly more often, with their ``evidence``."""
     rate = sample.agg(F.avg((F.col("label") > 0).cast("int"))).first()[0] or 1.0
     holders = sample.mapInArrow(_holders, "term bigint, toxic bigint, clean bigint")
-    counts = holders.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = holders.groupBy("term").sum("toxic", "clean").toDF(*holders.columns)
     n_holders = F.col("toxic") + F.col("clean")
 
     def surprise(side: str, share: float) -> Column:

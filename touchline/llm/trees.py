@@ -111,7 +111,7 @@ class BoostedTrees:
 def fit_boosted_trees(
     features: np.ndarray, outcomes: np.ndarray, n_trees: int, depth: int, rate: float
 ) -> BoostedTrees:
-    """Boost ``n_trees``. Each sees the rows that are still wrong and a weighted draw of the rest."""
+    """Boost ``n_trees``. Each sees the rows still predicted wrongly, and a draw of the rest."""
     binning, random = Binning.of(features), np.random.default_rng(0)
     bins, log_odds, trees = binning.bins(features), np.zeros(len(features)), []
     for _ in range(n_trees):

@@ -22,7 +22,7 @@ DAMPING = 0.85
 # A seed starts with 1 - DAMPING, so a host needs a fifteenth of a seed's distrust to be blocked.
 MIN_DISTRUST = 0.01
 # Words in a host's name that make it a blocked seed.
-BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+BLOCKED_WORDS = "ads adult bets casino pills poker porn spam viagra xxx".split()
 _TOLERANCE = 1e-6
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'<>\s]+)"""
@@ -45,7 +45,7 @@ def _url_part(number: int) -> Column:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each ``page_id`` with ``host``, ``path``, and the longest ``rule`` that fits and its ``verdict``.
+    """Each ``page_id`` with ``host``, ``path``, the longest fitting ``rule`` and its ``verdict``.
 
     Between equally long rules, blocking wins.
     """
@@ -53,13 +53,13 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     fitting = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.lit([rule.host + rule.path, rule.verdict]),
         )
         for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != "block"))
     ]
-    chosen = F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    chosen = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
     parts = pages.select("page_id", _lower(_url_part(1)).alias("host"), _url_part(2).alias("path"))
-    return parts.withColumns({"rule": chosen["rule"], "verdict": chosen["verdict"]})
+    return parts.withColumns({"rule": chosen[0], "verdict": chosen[1]})
 
 
 def host_links(pages: DataFrame) -> DataFrame:

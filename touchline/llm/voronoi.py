@@ -90,5 +90,5 @@ def join_region(members: pa.Table, percent: int) -> pa.Table:
     np.add.at(partners, pairs, members["weight"].to_numpy()[pairs[::-1]])
     linked = np.flatnonzero(partners)
     leaders = least_reachable(pairs, len(members))[linked]
-    ids = members["id"]
-    return pa.table({"id": ids.take(linked), "leader": ids.take(leaders), "weight": partners[linked]})
+    ends = [members["id"].take(rows) for rows in (linked, leaders)]
+    return pa.table([*ends, partners[linked]], ["id", "leader", "weight"])
