@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.lineage import pin_measuring
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # What a value takes in a broadcast table besides its text, hash table included.
 _BYTES_PER_VALUE = 24
@@ -37,13 +39,19 @@ def lookup(
     return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
 
 
-def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure a pinned frame of flat columns; nothing fits where broadcasts are switched off."""
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
-        return False
+def _broadcast_bytes(table: DataFrame) -> Column:
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
     row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("bigint"))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+    return F.zeroifnull(F.sum(row_bytes))
+
+
+def _may_broadcast(table: DataFrame) -> bool:
+    return table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+
+
+def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure a pinned frame of flat columns; nothing fits where broadcasts are switched off."""
+    return _may_broadcast(table) and table.agg(_broadcast_bytes(table)).first()[0] <= max_bytes
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -53,3 +61,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     other side of the join too, which is nearly all of the work when that side is large.
     """
     return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def pin_for_lookup(table: DataFrame) -> DataFrame:
+    """Pin a frame of flat columns and ``broadcast_if_small``, measuring it as it is written."""
+    pinned, (size,) = pin_measuring(table, _broadcast_bytes(table))
+    return F.broadcast(pinned) if _may_broadcast(table) and size <= MAX_BROADCAST_BYTES else pinned

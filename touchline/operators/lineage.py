@@ -5,8 +5,11 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,6 +46,19 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``pin``, and the values of some aggregates, which cost no job of their own."""
+    seen, named = Observation(), (column.alias(f"_{n}") for n, column in enumerate(aggregates))
+    return pin(rows.observe(seen, *named)), list(seen.get.values())
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    """The results of ``work`` on a few independent items, whose Spark jobs share the cluster."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [result.result() for result in started]
+
+
 class LoopState:
     """The state of an iteration, as a table written alternately to two folders of its own.
 
