@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import with_clashes
 from tests.support import bag, rows_of
 from touchline.llm.queries import URL_RULES
-from touchline.llm.url_filter import DAMPING, judge_urls
+from touchline.llm.url_filter import DAMPING, host_links, judge_urls
 
 RULED = {
     "http://Shop.COM/a/B?q=/c#d": ("shop.com", "/a/B", "com/", "allow"),
@@ -49,6 +49,12 @@ def test_the_longest_fitting_rule_decides(spark):
     assert judge_urls(pages(spark, []), URL_RULES).collect() == []
 
 
+def test_anchors_resources_and_addresses_are_links(spark):
+    html = '<a href="/own"><img src=//Img.org/x> see https://b.org:81. Write to me@c.org, @d.org'
+    links = host_links(pages(spark, [(1, "http://a.org/", html), (2, None, html)]))
+    assert rows_of(links) == bag(("a.org", host) for host in ("img.org", "b.org:81", "c.org"))
+
+
 def test_trust_flows_along_links_and_distrust_against_them(spark):
     def page(host: str) -> tuple:
         targets = [host, *LINKS[host], *LINKS[host]]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.fixed_point import fixed_point
-from touchline.operators.joins import broadcast_if_small, lookup
+from touchline.operators.joins import lookup, pin_for_lookup
 from touchline.operators.lineage import pin
 
 DAMPING = 0.85
@@ -25,7 +25,7 @@ MIN_DISTRUST = 0.01
 BLOCKED_WORDS = "ads adult bets casino pills poker porn spam viagra xxx".split()
 _TOLERANCE = 1e-6
 _URL = r"://([^/?#]*)([^?#]*)"
-_LINKED_HOST = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'<>\s]+)"""
+_LINKED_HOST = r"""(?U)(?:[:="']//|\w@)([\w-]++(?:\.[\w-]++)++(?::[0-9]++)?)"""
 
 
 class Rule(NamedTuple):
@@ -63,7 +63,10 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """The distinct ``source`` and ``target`` hosts of the links in ``html`` that leave a host."""
+    """Each ``source`` host with every other ``target`` host that the ``html`` of its pages names.
+
+    Embedded resources and web or mail addresses in the text count like anchors, which spam avoids.
+    """
     linked = F.regexp_extract_all(F.col("html").cast("string"), F.lit(_LINKED_HOST))
     targets = F.explode(F.array_distinct(F.transform(linked, _lower))).alias("target")
     links = pages.select(_lower(_url_part(1)).alias("source"), targets)
@@ -139,7 +142,7 @@ def judge_urls(
     """
     ruled, links = apply_rules(pages, rules), pin(host_links(pages))
     seeds = seed_hosts(ruled, links, BLOCKED_WORDS) if seeds is None else seeds
-    scored = lookup(ruled, broadcast_if_small(pin(propagate(links, seeds))), ["host"], "left")
+    scored = lookup(ruled, pin_for_lookup(propagate(links, seeds)), ["host"], "left")
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
     is_suspect = (distrust >= min_distrust) & (distrust > trust + _TOLERANCE)
     verdict = F.coalesce("verdict", F.when(is_suspect, "block").otherwise("allow"))
