@@ -158,5 +158,6 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
-    _, spans = _matches(docs, benchmark, window_words)
+    # Without ids, a passage that many items share is joined only once.
+    _, spans = _matches(docs, benchmark.withColumn("item_id", F.lit(0)), window_words)
     return without(docs, pin(spans.select(ROW_KEY).distinct()))
