@@ -50,6 +50,17 @@ def test_outcome_model_beats_the_outcome_shares(spark, scale):
     assert loss / baseline <= 0.995
 
 
+def test_an_old_match_and_a_ninth_goal_both_move_a_forecast(spark):
+    def forecast(*history):
+        latest = [(1, "2023", None, *teams, 0, 0, None, None) for teams in ("AB", "BA")]
+        past = [(9, year, None, host, "C", 0, 0, goals, 0) for year, host, goals in history]
+        offers = frame(spark, "team_offers", [(1, "A", None, None)])
+        matches = frame(spark, "league_matches", latest + past)
+        return latest_year.profit_forecast(matches, offers).first().forecast_rate
+
+    assert forecast(("2016", "A", 9)) > forecast(("2016", "A", 8)) > forecast(("2016", "D", 8))
+
+
 def test_without_earlier_years_all_outcomes_are_equally_likely(spark, given_dir):
     matches, _ = read_typed_tables(spark, given_dir)
     rows = latest_year.match_outcomes(matches.where("season LIKE '2023%'")).collect()

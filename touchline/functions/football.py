@@ -9,8 +9,8 @@ WIN_POINTS = 3
 DRAW_POINTS = 1
 # League places that earn a team international fixtures.
 QUALIFYING_PLACES = 7
-# Models count up to this many goals per match, so that a mistyped 22 makes no team look strong.
-CREDIBLE_GOALS = 8
+# In models each goal beyond these counts less, so that a mistyped 22 makes no team look strong.
+ORDINARY_GOALS = 8
 
 
 def winner(home: str = "final_score_home", away: str = "final_score_away") -> Column:
@@ -29,9 +29,11 @@ def points(scored: str = "scored", conceded: str = "conceded") -> Column:
     return F.when(own > other, WIN_POINTS).when(own == other, DRAW_POINTS).otherwise(0)
 
 
-def credible(goals: str) -> Column:
-    """A known score, limited to the range from 0 to ``CREDIBLE_GOALS``."""
-    return F.least(F.greatest(F.col(goals), F.lit(0)), F.lit(CREDIBLE_GOALS))
+def tempered(goals: str) -> Column:
+    """A known score, growing logarithmically beyond ``ORDINARY_GOALS``; a negative one is 0."""
+    score = F.greatest(F.col(goals), F.lit(0))
+    excess = score - ORDINARY_GOALS
+    return F.when(excess > 0, ORDINARY_GOALS + F.log1p(excess)).otherwise(score)
 
 
 def is_decided() -> Column:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.football import (
     QUALIFYING_PLACES,
-    credible,
     has_two_teams,
     is_decided,
     points,
+    tempered,
     winner,
 )
 from touchline.operators.classifier import fit_classifier
@@ -95,7 +95,7 @@ def _new_year_projections(matches: DataFrame, year: int) -> DataFrame:
     """Each placed team's final ``total_points``, and those ``projected`` at New Year."""
     autumn = F.coalesce(F.year("match_date") <= F.col("year"), F.lit(False))
     known = autumn & is_decided()
-    margin = credible("scored") - credible("conceded")
+    margin = tempered("scored") - tempered("conceded")
     teams = (
         sides(with_year(matches))
         .groupBy("year", "season", "team")

@@ -7,13 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.football import credible, is_decided, season_year
-from touchline.operators.joins import broadcast_if_small, lookup
+from touchline.functions.football import is_decided, season_year, tempered
+from touchline.operators.joins import lookup, pin_for_lookup
 from touchline.operators.lineage import pin
 from touchline.plans.league.standings import sides
 
-# A year's matches count for this many following years, by this factor less in each.
-MEMORY_YEARS = 6
+# A year's matches count in all following years, by this factor less in each.
 YEARLY_DECAY = 0.6
 # Every team is taken to have played this many average matches as well.
 PRIOR_MATCHES = 8
@@ -34,19 +33,20 @@ class Strengths:
     @classmethod
     def up_to(cls, matches: DataFrame, year: int) -> Strengths:
         """Strengths for all years through ``year``, each from the years before it alone."""
-        past = with_year(matches).where(is_decided() & (F.col("year") < year))
+        earlier = with_year(matches).where(F.col("year") < year)
         records = pin(
-            sides(past)
+            sides(earlier.where(is_decided()))
             .groupBy("team", "year")
             .agg(
                 F.count("*").alias("n"),
-                F.sum(credible("scored")).alias("scored"),
-                F.sum(credible("conceded")).alias("conceded"),
+                F.sum(tempered("scored")).alias("scored"),
+                F.sum(tempered("conceded")).alias("conceded"),
             )
         )
-        mean_goals = records.agg(F.sum("scored") / F.sum("n")).first()[0] or 0.0
-        age = F.col("age")
-        weight = F.pow(F.lit(YEARLY_DECAY), age - 1)
+        mean_goals = records.agg(F.round(F.sum("scored") / F.sum("n"), 9)).first()[0] or 0.0
+        years = earlier.agg(F.collect_set("year")).first()[0]
+        later_years = F.filter(F.lit([*years, year]), lambda later: later > F.col("year"))
+        weight = F.pow(F.lit(YEARLY_DECAY), F.col("later") - F.col("year") - 1)
 
         def rate(goals: str) -> Column:
             weighted = F.sum(weight * F.col(goals)) + PRIOR_MATCHES * mean_goals
@@ -54,12 +54,11 @@ class Strengths:
             return F.round(weighted / (F.sum(weight * F.col("n")) + PRIOR_MATCHES), 6)
 
         table = (
-            records.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(MEMORY_YEARS))))
-            .where(F.col("year") + age <= year)
-            .groupBy("team", (F.col("year") + age).alias("year"))
+            records.withColumn("later", F.explode(later_years))
+            .groupBy("team", F.col("later").alias("year"))
             .agg(rate("scored").alias("attack"), rate("conceded").alias("concession"))
         )
-        return cls(broadcast_if_small(pin(table)), mean_goals)
+        return cls(pin_for_lookup(table), mean_goals)
 
     def attach(self, rows: DataFrame, *teams: str) -> DataFrame:
         """Add ``<team>_attack`` and ``<team>_concession`` per team column; average if unseen."""

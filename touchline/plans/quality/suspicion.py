@@ -12,8 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.football import credible, is_decided, season_year
-from touchline.operators.joins import broadcast_if_small, lookup
+from touchline.functions.football import is_decided, season_year, tempered
+from touchline.operators.joins import lookup, pin_for_lookup
 from touchline.operators.lineage import computed_once, pin
 from touchline.plans.lake.history import History, score_revisions
 from touchline.plans.lake.parsing import MATCH_MODEL
@@ -49,19 +49,19 @@ def _slip_rates(history: History, revisions: DataFrame) -> dict[str, float]:
 
 def _with_expected_goals(results: DataFrame) -> DataFrame:
     """Add ``expected_home`` and ``expected_away``, to which a match's own score adds nothing."""
-    averages = results.agg(*(F.avg(credible(score)) for score in FINAL_SCORES)).first()
+    averages = results.agg(*(F.avg(tempered(score)) for score in FINAL_SCORES)).first()
     usual = {side: max(mean or 0.0, 0.1) for side, mean in zip(("home", "away"), averages)}
     overall = sum(usual.values()) / 2
-    measures = {"n": F.count("*"), **{g: F.sum(credible(g)) for g in ("scored", "conceded")}}
+    measures = {"n": F.count("*"), **{g: F.sum(tempered(g)) for g in ("scored", "conceded")}}
     rows = results.withColumn("year", F.zeroifnull(season_year()))
-    records = broadcast_if_small(pin(sides(rows).groupBy("year", "team").agg(*measures.values())))
+    records = pin_for_lookup(sides(rows).groupBy("year", "team").agg(*measures.values()))
     for side in usual:
         key = ["year", f"{side}_team"]
         rows = lookup(rows, records.toDF(*key, *(f"{side}_{m}" for m in measures)), key, "left")
 
     def expected(side: str, other: str) -> Column:
         def strength(team: str, goals: str) -> Column:
-            elsewhere = F.col(f"{team}_{goals}") - credible(f"final_score_{side}")
+            elsewhere = F.col(f"{team}_{goals}") - tempered(f"final_score_{side}")
             ratio = (elsewhere / overall + PRIOR_MATCHES) / (F.col(f"{team}_n") - 1 + PRIOR_MATCHES)
             return F.coalesce(ratio, F.lit(1.0))
 
@@ -107,7 +107,7 @@ def suspicious_results(matches: DataFrame, lake: DataFrame) -> DataFrame:
     revisions = pin(score_revisions(history))
     rates = _slip_rates(history, revisions)
     last_word = (F.max_by(score, "revision_no").alias(score) for score in ("new_home", "new_away"))
-    corrections = broadcast_if_small(revisions.groupBy(*MATCH_KEY).agg(*last_word))
+    corrections = pin_for_lookup(revisions.groupBy(*MATCH_KEY).agg(*last_word))
     half_home, half_away, home, away = map(F.col, SCORES)
     impossible = (F.least(home, away) < 0) | (half_home > home) | (half_away > away)
     results = matches.where(is_decided()).select(
