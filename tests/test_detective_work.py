@@ -111,6 +111,23 @@ def test_similar_offers_are_kept_apart_unless_they_differ_by_a_slip(spark):
     assert dict(names.where("source = 'offers'").select("name", "club_name").collect()) == clubs
 
 
+@pytest.mark.parametrize("repeats", [1, 3])
+def test_misprints_are_merged_at_any_volume_and_doubted_in_short_names(spark, repeats):
+    teams = [("Orvadal United", "Lyn")] * 30 + [("Orvadall United", "Lynn")]
+    matches = [(1, "2022", None, *pair, 0, 0, 0, 0) for pair in teams * repeats]
+    names = resolve_identities(
+        frame(spark, "sheet_rows", []),
+        frame(spark, "league_matches", matches),
+        frame(spark, "team_offers", []),
+    )
+    assert {row.name: (row.club_name, round(row.confidence, 2)) for row in names.collect()} == {
+        "Orvadal United": ("Orvadal United", 1.0),
+        "Orvadall United": ("Orvadal United", 0.92),
+        "Lyn": ("Lyn", 1.0),
+        "Lynn": ("Lyn", 0.5),
+    }
+
+
 def test_every_name_gets_exactly_one_identity(spark, data_dir):
     rows = queries.team_identity_resolution(spark, data_dir).collect()
     stored = {("matches", r["team"], r["season"]) for r in defined_rows("season_roster", data_dir)}

@@ -3,7 +3,7 @@
 1. Sheets hold the fullest spellings, so their plain forms are the identities.
 2. A stored name is what cleaning left of a spelling, and is traced back through the sheets. Where
    two clubs were cut to one name, the season and then the region tell them apart.
-3. A club seen once or twice, one slip away from a regular of its season, is a misprint of it.
+3. A club one slip away from a far more frequent one of its season is a misprint of it.
 4. An offer is matched by rules that go from certain to likely.
 
 Names that lead nowhere are clubs of their own. Every step joins names to clubs, never names to
@@ -26,14 +26,15 @@ from touchline.operators.similar_names import similar_texts
 from touchline.plans.league.standings import sides
 from touchline.plans.quality.names import spellings
 
-# Shorter names are too alike for a difference to be taken as a typing mistake.
-MIN_TYPO_LENGTH = 8
-# A misprint occurs in at most the first number of rows, and a regular in at least the second.
-MISPRINT_ROWS, REGULAR_ROWS = 2, 10
+# Short names are often alike by chance: at this length, a match by typo is believed by half.
+DOUBTFUL_LENGTH = 4
+# A club has at least this many times the rows of a misprint of it.
+MISPRINT_RATIO = 10
 # The sources, from the one whose spellings are trusted most.
 SOURCES = ("sheets", "matches", "offers")
 
 _VERDICT = ("club_id", "method", "confidence")
+_BY_TYPO = ("misprint", "typo", "near_name", "twin_offer")
 _RESOLVED = ("source", "name", "season", "key", *_VERDICT, "n_rows")
 
 
@@ -92,7 +93,6 @@ def _typos(sought: DataFrame, known: DataFrame) -> DataFrame:
         similar_texts(sought, known)
         .withColumn("is_slip", is_slip)
         .where((F.col("distance") == 1) | ((F.col("distance") == 2) & F.col("is_slip")))
-        .where(F.length("sought") >= MIN_TYPO_LENGTH)
         .where(same(lambda key: F.regexp_replace(key, "[^0-9]+", "")))
     )
 
@@ -120,12 +120,18 @@ def _playing_names(sheet_rows: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _merge_misprints(names: DataFrame, sizes: DataFrame, typos: DataFrame) -> DataFrame:
-    rare = sizes.where(F.col("n_rows") <= MISPRINT_ROWS).select(F.col("club_id").alias("sought"))
-    regulars = sizes.where(F.col("n_rows") >= REGULAR_ROWS).withColumn("known", F.col("club_id"))
+    """Merge clubs that are far rarer than a similar one overall, and rarer in their season too.
+
+    A real newcomer is rare overall as well, but plays as often as its season's other clubs.
+    """
+    seasons = names.groupBy("club_id", "season").agg(F.sum("n_rows"))
     evidence = (
-        typos.join(rare, "sought")
-        .join(regulars, "known")
-        .join(names.select("club_id", "season").distinct(), "club_id")
+        typos.join(sizes.toDF("sought", "n_sought"), "sought")
+        .join(sizes.withColumn("known", F.col("club_id")), "known")
+        .where(MISPRINT_RATIO * F.col("n_sought") <= F.col("n_rows"))
+        .join(seasons.toDF("sought", "season", "sought_here"), "sought")
+        .join(seasons.toDF("known", "season", "known_here"), ["known", "season"])
+        .where(F.col("is_slip") | (2 * F.col("sought_here") <= F.col("known_here")))
     )
     suspects = names.withColumn("sought", F.col("club_id"))
     return _resolve(suspects, Rule("misprint", evidence, ["sought", "season"]))
@@ -162,7 +168,7 @@ def _resolve_offers(offers: DataFrame, playing: DataFrame, typos: DataFrame) ->
             F.min(F.struct(F.length("key"), "key"))["key"].alias("club_id"),
             F.count_distinct("key").alias("n_rows"),
         )
-        .where((F.col("n_rows") > 1) & (F.length("undoubled") >= MIN_TYPO_LENGTH))
+        .where(F.col("n_rows") > 1)
     )
     return _resolve(
         offers,
@@ -194,19 +200,19 @@ def resolve_identities(sheet_rows: DataFrame, matches: DataFrame, offers: DataFr
 
     ``club_id`` is the identity and ``club_name`` its best-attested spelling. ``method`` names the
     rule that decided, and ``confidence`` is the share of that rule's evidence which points to the
-    club. Below 1 the rule had to choose between several, and the row is ``ambiguous``.
+    club, lowered for a typo in a short name. If the rule had to choose between several clubs, the
+    row is ``ambiguous``. Only ratios of row counts matter, so repeating all rows changes nothing.
     """
     playing, offered = pin(_playing_names(sheet_rows, matches)), pin(_offer_names(offers))
-    sizes = playing.groupBy("club_id").agg(F.sum("n_rows").alias("n_rows"))
+    sizes = pin(playing.groupBy("club_id").agg(F.sum("n_rows").alias("n_rows")))
     keys = playing.select("key").distinct()
-    doubtful = (
-        offered.select("key")
-        .join(keys, "key", "left_anti")
-        .union(sizes.where(F.col("n_rows") <= MISPRINT_ROWS).select("club_id"))
-    )
+    rare = sizes.where(MISPRINT_RATIO * F.col("n_rows") <= sizes.agg(F.max("n_rows")).first()[0])
+    doubtful = offered.select("key").join(keys, "key", "left_anti").union(rare.select("club_id"))
     typos = pin(_typos(doubtful, keys))
     playing = pin(_merge_misprints(playing, sizes, typos))
     names = playing.union(pin(_resolve_offers(offered, playing, typos)))
+    weight = F.pow(F.length("key") / DOUBTFUL_LENGTH, 2)
+    belief = F.when(F.col("method").isin(*_BY_TYPO), weight / (weight + 1)).otherwise(1.0)
     return lookup(names, _club_names(names), ["club_id"], "left").select(
         "source",
         "name",
@@ -214,7 +220,7 @@ def resolve_identities(sheet_rows: DataFrame, matches: DataFrame, offers: DataFr
         "club_id",
         "club_name",
         "method",
-        "confidence",
+        (F.col("confidence") * belief).alias("confidence"),
         (F.col("confidence") < 1).alias("ambiguous"),
         "n_rows",
     )
