@@ -54,7 +54,13 @@ CASES = {
     ),
     "score": (
         cells.score_pair,
-        {"10-2": (10, 2), "2 - 1 ": (2, 1), "1-2-3": (1, 2), "3": None, "2:1": None, "1.5-2": None},
+        {
+            "10-2": (10, 2),
+            "2 - 1 ": (2, 1),
+            "2\N{NO-BREAK SPACE}-\t+1": (2, 1),
+            "1-2-3": (1, 2),
+            **dict.fromkeys(["3", "2:1", "1.5-2", "2\x01-1", "P-P", "1- ", "1-2147483648", None]),
+        },
     ),
     "money": (
         cells.money,
@@ -152,6 +158,23 @@ def test_json_subtleties(spark):
     assert parsed.select("team", "profit", "malformed").collect() == list(expected.values())
 
 
+@pytest.mark.parametrize(("model", "key"), [("LEAGUE", "season"), ("INVEST", "Team")])
+def test_numbers_keep_their_digits_and_nothing_may_follow_the_object(spark, model, key):
+    expected = {
+        '{"K":2020.10}': "2020.10",
+        ' {"x": "a:1.5\\"}", "K" : 100.0 }\n': "100.0",
+        '{"x": [1.0, {}], "K": -1E+2}': "-1E+2",
+        '{"K": "} :0.10"}': "} :0.10",
+        '{"K": 1.2.3}': None,
+        '{"K":"a"} x': None,
+        '{"K":"a"}{"K":"b"}': None,
+        '{"K":"a"},0]': None,
+    }
+    lake = lake_of(spark, model, [text.replace('"K"', f'"{key}"') for text in expected])
+    parsed = (parse_matches if model == "LEAGUE" else parse_offers)(lake).orderBy("id")
+    assert [row[key.lower()] for row in parsed.collect()] == list(expected.values())
+
+
 def test_the_last_of_a_repeated_key_is_profiled(spark):
     documents = ['{"a": "long text", "b": 1, "a": null}', '{"a": 2, "\\u0061": "é"}', "[]"]
     profile = key_profile(lake_of(spark, None, documents)).drop("first_seen", "last_seen")
@@ -162,7 +185,8 @@ def test_the_last_of_a_repeated_key_is_profiled(spark):
 def test_filters_on_parsed_values_do_not_parse_again(spark):
     parsed = parse_matches(lake_of(spark, "LEAGUE", ["{}"]).repartition(2))
     whole, filtered = final_plan(parsed), final_plan(parsed.dropna().where("NOT malformed"))
-    assert filtered.count("from_json") == 1
+    assert filtered.count("from_json(StructField") == 1
+    assert filtered.count("from_json") == whole.count("from_json")
     assert filtered.count("regexp_extract_all") == whole.count("regexp_extract_all")
 
 

@@ -5,6 +5,8 @@ None of them raises: an unreadable cell gives null, and the caller decides what
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ _DAY_MONTH_YEAR = r"(?U)\A\s*([0-9]{1,2}\s+[A-Za-z]{3}\s+(?!0000)[0-9]{4})\s*\z"
 _DATE_FORMAT = "d MMM yyyy"
 # The look-behind tries each run of name characters once, which keeps long cells linear.
 _COUNTED_NAME = r"(?U)(?<![\p{L}\d_\s])([\p{L}\d_\s]+)\s\(\d*\)"
+_SCORE = r"(?U)\A\s*+(\+?[0-9]++)\s*+-\s*+(\+?[0-9]++)\s*+(?:-|\z)"
 _PLAIN_DECIMAL = r"(?U)\A\s*([+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++))\s*\z"
 # Nearly all cells have these narrower forms, and cutting by position costs a third as much.
 _USUAL_DATE = r"\A\([A-Za-z]{3}\) [0-9]{1,2}+ [A-Za-z]{3} [1-9][0-9]{3} [!-~]*+\z"
@@ -58,17 +61,23 @@ def is_decorated_date(cell: Column) -> Column:
     return cell.isNotNull() & cell.rlike(_DECORATED_DATE)
 
 
-def match_date(cell: Column) -> Column:
+def match_date(cell: Column, other_formats: Sequence[str] = ()) -> Column:
     """The day in "(Sat) 5 Sep 2020 (W36)", in any case and spacing.
 
-    Null for a cell without that decoration, for other text within it, and for impossible days.
+    Null for a cell without that decoration, for impossible days, and for other text within it,
+    unless that fits one of the ``other_formats``, such as "d MMMM yyyy".
     """
+
+    def single_spaced(text: Column) -> Column:
+        return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+
     usual = F.substr(F.substring_index(cell, " ", 4), F.lit(len("(Sat) ") + 1))
-    words = _captured(_captured(cell, _DECORATED_DATE), _DAY_MONTH_YEAR)
-    text = F.when(cell.rlike(_USUAL_DATE), usual).otherwise(
-        F.regexp_replace(words, r"(?U)\s+", " ")
+    inner = _captured(cell, _DECORATED_DATE)
+    unusual = single_spaced(_captured(inner, _DAY_MONTH_YEAR))
+    return F.coalesce(
+        F.try_to_date(F.when(cell.rlike(_USUAL_DATE), usual).otherwise(unusual), _DATE_FORMAT),
+        *(F.try_to_date(single_spaced(inner), pattern) for pattern in other_formats),
     )
-    return F.try_to_date(text, _DATE_FORMAT)
 
 
 def team_name(cell: Column) -> Column:
@@ -81,11 +90,19 @@ def team_name(cell: Column) -> Column:
 
 
 def score_pair(cell: Column) -> Column:
-    """A struct of ``home`` and ``away`` from "3-1"; null unless both are whole numbers."""
-    first, both = (F.substring_index(cell, "-", n) for n in (1, 2))
-    home, away = first.try_cast("int"), F.substr(both, F.length(first) + 2).try_cast("int")
-    pair = F.struct(home.alias("home"), away.alias("away"))
-    return F.when(home.isNotNull() & away.isNotNull(), pair)
+    """A struct of ``home`` and ``away`` from "3-1"; null unless both are whole numbers.
+
+    As in dates and amounts, any Unicode white space is padding, and nothing else is.
+    """
+
+    def pair(home: Column, away: Column) -> Column:
+        home, away = home.try_cast("int").alias("home"), away.try_cast("int").alias("away")
+        return F.when(home.isNotNull() & away.isNotNull(), F.struct(home, away))
+
+    usual = pair(F.substring(cell, 1, 1), F.substring(cell, 3, 1))
+    unusual = pair(*(F.regexp_extract(cell, _SCORE, side) for side in (1, 2)))
+    is_usual = (F.octet_length(cell) == 3) & (F.substring(cell, 2, 1) == "-")
+    return F.when(is_usual, usual).otherwise(unusual)
 
 
 def money(cell: Column) -> Column:

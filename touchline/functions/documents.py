@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Only a document with text after a brace or with such a number can be misread.
+_DELICATE = r"(?s)\}.|:\s*+(?:-0|-?[0-9]++[.eE])"
+_BARE_NUMBER = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
 
 
 def to_document(cells: Column) -> Column:
@@ -16,11 +19,24 @@ def to_document(cells: Column) -> Column:
     return F.to_json(cells, {"ignoreNullFields": "false"})
 
 
+def as_written(document: Column) -> Column:
+    """The document in a form that Spark's JSON reader cannot misread; null if it is no JSON.
+
+    The reader rounds numbers with a fraction, so numbers become strings of their own digits. It
+    also ignores text after the object, which shows once a known value has to follow in an array.
+    """
+    seal = F.xxhash64(document).cast("string")
+    sealed = F.concat(F.lit("["), document, F.lit(","), seal, F.lit("]"))
+    is_whole = F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1) == seal
+    quoted = F.when(is_whole, F.regexp_replace(document, _BARE_NUMBER, '$1"$2"'))
+    return F.when(document.rlike(_DELICATE), quoted).otherwise(document)
+
+
 def values_of(document: Column, keys: Sequence[str], kind: DataType) -> Column:
     """A struct of the document's values for the case-sensitive ``keys``, parsed in one pass.
 
     Missing keys and documents that are not objects give null. Strings are twice as fast to read
-    as variants, but only variants keep a value's JSON type and every digit of a fraction.
+    as variants, but only variants keep a value's JSON type.
     """
     return F.from_json(document, StructType([StructField(key, kind) for key in keys]), _STRICT_JSON)
 

@@ -7,15 +7,16 @@ can choose between refusing the whole batch and setting the one row aside.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, VariantType
+from pyspark.sql.types import StringType
 
 from touchline import schemas
 from touchline.functions import cells
-from touchline.functions.documents import values_of
+from touchline.functions.documents import as_written, values_of
 from touchline.functions.folding import fold_ascii
 from touchline.functions.football import winner
 from touchline.operators.lineage import computed_once
@@ -40,15 +41,13 @@ ENVELOPE = ("id", "id_file", "timestamp_inserted", "model")
 
 def document_cells(documents: DataFrame, headers: dict[str, str], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, and each document's cells under ``headers`` as text columns."""
-    has_amounts = not headers.keys().isdisjoint(OFFER_HEADERS)
-    kind = VariantType() if has_amounts else StringType()
-    values = values_of(F.col("document"), list(headers.values()), kind)
-    return documents.select(*keep, F.inline_outer(F.array(values)).alias(*headers)).select(
-        *keep, *(F.col(name).cast("string") for name in headers)
-    )
+    values = values_of(as_written(F.col("document")), list(headers.values()), StringType())
+    return documents.select(*keep, F.inline_outer(F.array(values)).alias(*headers))
 
 
-def _typed_matches(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _typed_matches(
+    rows: DataFrame, keep: Sequence[str], date_formats: Sequence[str] = ()
+) -> DataFrame:
     read = rows.select(
         *keep,
         "season",
@@ -56,7 +55,7 @@ def _typed_matches(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         "ht",
         "ft",
         computed_once(
-            cells.match_date(F.col("date_text")).alias("match_date"),
+            cells.match_date(F.col("date_text"), date_formats).alias("match_date"),
             cells.team_name(F.col("team_1")).alias("home_team"),
             cells.team_name(F.col("team_2")).alias("away_team"),
             cells.score_pair(F.col("ht")).alias("half"),
@@ -78,10 +77,12 @@ def _typed_matches(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def parse_matches(lake: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataFrame:
+def parse_matches(
+    lake: DataFrame, keep: Sequence[str] = ENVELOPE, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The lake's match documents as the ``keep`` columns, key, scores and ``malformed``."""
     documents = lake.where(F.col("model") == schemas.LEAGUE)
-    return _typed_matches(document_cells(documents, MATCH_HEADERS, keep), keep)
+    return _typed_matches(document_cells(documents, MATCH_HEADERS, keep), keep, date_formats)
 
 
 def parse_offers(lake: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataFrame:
@@ -127,3 +128,9 @@ class Model:
 MATCH_MODEL = Model(schemas.LEAGUE, parse_matches, schemas.MATCH_KEY, schemas.SCORES)
 OFFER_MODEL = Model(schemas.INVEST, parse_offers, schemas.OFFER_KEY, schemas.AMOUNTS)
 MODELS = (MATCH_MODEL, OFFER_MODEL)
+
+
+def models_with(date_formats: Sequence[str]) -> tuple[Model, Model]:
+    """The ``MODELS``, with matches whose dates may also have one of these Spark patterns."""
+    parse = partial(parse_matches, date_formats=date_formats)
+    return replace(MATCH_MODEL, parse=parse), OFFER_MODEL
