@@ -2,13 +2,14 @@
 
 An export is written aside and takes its name only when complete, so a failed job leaves the
 earlier one in place. Nothing is deleted: a superseded export is kept under ``_superseded``.
+
+A queue of requests can make very many exports. They take effect together, as the next numbered
+run under ``requested``, and ``find_requested`` gives a label's export from the latest run with one.
 """
 
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,8 @@ from touchline.plans.league.ranking import by_points
 from touchline.plans.league.serving import season_table, season_tables
 from touchline.sources.filesystem import FileSystem, literal_path
 
-# The longest name that a sheet, and so a season, can have.
-MAX_LABEL_LENGTH = 31
-# Giving an export its name is a round trip to the file system, so many are under way at once.
-RENAMING_THREADS = 16
+# A request must name a sheet, and no sheet has a longer name.
+MAX_REQUEST_LENGTH = 31
 
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -32,9 +31,9 @@ class InvalidLabel(ValueError):
     """The season label is blank, or cannot be part of a file name."""
 
 
-def label_fault(label: Column) -> Column:
+def label_fault(label: Column, too_long: Column | bool = False) -> Column:
     """``blank``, ``refused``, or null for a stripped label that can safely name an export."""
-    unsafe = label.rlike(r"[/\\\p{Cc}]") | (F.length(label) > MAX_LABEL_LENGTH)
+    unsafe = label.rlike(r"[/\\\p{Cc}]") | too_long
     return F.when(label.isNull() | (label == ""), "blank").when(unsafe, "refused")
 
 
@@ -51,24 +50,27 @@ class _Delivery:
         self._folder, run = str(folder).rstrip("/"), uuid.uuid4().hex
         self._files = FileSystem(spark, self._folder)
         self._superseded = f"{self._folder}/_superseded/{run}"
-        self.drafts = f"{self._folder}/_drafts/{run}"
+        self.draft = f"{self._folder}/_drafts/{run}"
 
-    def publish(self, draft: str, name: str) -> str:
+    def publish_as(self, name: str) -> str:
         path = f"{self._folder}/{name}"
         if self._files.exists(path):
             if not all(entry.startswith("part-") for entry in self._files.names(path)):
                 raise FileExistsError(f"{path} is not an earlier export")
             self._files.make_folder(self._superseded)
             self._files.rename(path, f"{self._superseded}/{name}")
-        self._files.rename(draft, path)
+        self._files.rename(self.draft, path)
         return path
 
-    def publish_partitions(self) -> None:
-        def publish(partition: str) -> None:
-            self.publish(f"{self.drafts}/{partition}", unquote(partition.removeprefix("export=")))
+    def publish_as_next_run(self) -> None:
+        runs = _runs_folder(self._folder)
+        self._files.make_folder(runs)
+        number = 1 + max(map(int, self._files.names(runs)), default=0)
+        self._files.rename(self.draft, f"{runs}/{number:08d}")
+
 
-        with ThreadPoolExecutor(RENAMING_THREADS) as pool:
-            list(pool.map(publish, self._files.names(self.drafts)))
+def _runs_folder(folder: str) -> str:
+    return f"{str(folder).rstrip('/')}/requested"
 
 
 def export_season(matches: DataFrame, label: str | None, folder: str) -> str:
@@ -83,8 +85,8 @@ def export_season(matches: DataFrame, label: str | None, folder: str) -> str:
         raise InvalidLabel(f"season label {label!r} is {fault}")
     delivery = _Delivery(spark, folder)
     table = season_table(matches, season).orderBy(*by_points())
-    table.write.csv(delivery.drafts, header=True, **_CSV_DIALECT)
-    return delivery.publish(delivery.drafts, name)
+    table.write.csv(delivery.draft, header=True, **_CSV_DIALECT)
+    return delivery.publish_as(name)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -102,7 +104,8 @@ def export_requests(matches: DataFrame, requests: DataFrame, folder: str) -> Dat
     Every distinct valid label gets one export. They are written side by side, not in one job each.
     """
     label = F.btrim("season", F.lit(" \t\r\n"))
-    checked = requests.select("request_id", label.alias("label"), label_fault(label).alias("fault"))
+    fault = label_fault(label, too_long=F.length(label) > MAX_REQUEST_LENGTH)
+    checked = requests.select("request_id", label.alias("label"), fault.alias("fault"))
     valid = F.col("fault").isNull()
     wanted = checked.where(valid).select(F.col("label").alias("season")).distinct()
     tables = pin(season_tables(matches, wanted))
@@ -123,8 +126,8 @@ def export_requests(matches: DataFrame, requests: DataFrame, folder: str) -> Dat
         (headers.repartition(tasks, "export"), False),
     ):
         writer = rows.write.partitionBy("export").mode("append")
-        writer.csv(delivery.drafts, header=header, **_CSV_DIALECT)
-    delivery.publish_partitions()
+        writer.csv(delivery.draft, header=header, **_CSV_DIALECT)
+    delivery.publish_as_next_run()
 
     outcomes = lookup(checked, sizes.withColumnRenamed("season", "label"), ["label"], "left")
     written = F.when(F.col("n_rows").isNull(), "empty").otherwise("exported")
@@ -134,3 +137,13 @@ def export_requests(matches: DataFrame, requests: DataFrame, folder: str) -> Dat
         F.coalesce("fault", written).alias("status"),
         *(F.when(valid, F.zeroifnull(total)).alias(total) for total in ("n_rows", "points_total")),
     )
+
+
+def find_requested(spark: SparkSession, folder: str, label: str) -> str | None:
+    """The path of the current export that ``export_requests`` made for a label, if there is one."""
+    name = spark.range(0, 1, numPartitions=1).select(_export_name(F.lit(label))).first()[0]
+    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    runs, partition = _runs_folder(folder), naming.getPartitionPathString("export", name)
+    files = FileSystem(spark, runs)
+    paths = (f"{runs}/{run}/{partition}" for run in reversed(files.names(runs)))
+    return next(filter(files.exists, paths), None)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.football import QUALIFYING_PLACES, has_two_teams, is_decided, points
-from touchline.operators.joins import broadcast_if_small, lookup
+from touchline.operators.joins import lookup, pin_for_lookup
 from touchline.operators.lineage import pin
 from touchline.operators.ordered import Order, numbered, top_rows
 from touchline.plans.league.standings import season_totals, sides
@@ -31,7 +31,7 @@ def top_places(totals: DataFrame, max_rank: int) -> DataFrame:
 def rank_with_tiebreaks(matches: DataFrame) -> DataFrame:
     """Places when ties go to the points among the tied teams and then to goal difference."""
     ranked = season_rank(matches)
-    totals = broadcast_if_small(ranked.select("season", "team", "total_points"))
+    totals = pin_for_lookup(ranked.select("season", "team", "total_points"))
     results = matches.where(is_decided())
     for side in ("home", "away"):
         key = ["season", f"{side}_team"]

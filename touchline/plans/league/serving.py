@@ -38,6 +38,6 @@ def season_table(matches: DataFrame, label: str) -> DataFrame:
 
 
 def season_tables(matches: DataFrame, labels: DataFrame) -> DataFrame:
-    """The standings of every ``season`` in ``labels``, in one join instead of a call per label."""
+    """The standings of every ``season`` in ``labels``, for which no other match is aggregated."""
     wanted = labels.select("season").distinct()
-    return lookup(season_standings(matches), wanted, ["season"], "left_semi")
+    return season_standings(lookup(matches, wanted, ["season"], "left_semi"))
