@@ -9,13 +9,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.fixed_point_in_task import (
+    REMEMBERED_BLOCKS,
+    STEPS_PER_BLOCK,
+    blocks_to_mix,
+    mixing_weights,
+)
 from touchline.operators.lineage import LoopState
 
-STEPS_PER_BLOCK = 5
-REMEMBERED_BLOCKS = 4
-# Mixing has no guarantee of its own, so after this many blocks the plain iteration takes over.
-MIXED_BLOCKS = 20
-
 
 def fixed_point(
     start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float
@@ -41,14 +42,13 @@ def fixed_point(
                 f"slice(array_prepend(moves, value - began), 1, {REMEMBERED_BLOCKS}) AS moves",
             )
         )
-        n = min(block, REMEMBERED_BLOCKS) if block <= MIXED_BLOCKS else 1
+        n = blocks_to_mix(block)
         change, *products = state.selectExpr(
             "max(abs(moves[0]) / greatest(abs(results[0]), 1))",
             *(f"sum(moves[{i}] * moves[{j}])" for i in range(n) for j in range(n)),
         ).first()
         if change is None or change <= tolerance:
             return state.select("key", F.col("results")[0].alias("value"))
-        overlaps = np.reshape(products, (n, n))
-        weights = np.linalg.solve(overlaps + 1e-12 * overlaps[0, 0] * np.eye(n), np.ones(n))
-        mix = sum(F.col("results")[i] * float(w) for i, w in enumerate(weights / weights.sum()))
+        weights = mixing_weights(np.reshape(products, (n, n)))
+        mix = sum(F.col("results")[i] * float(w) for i, w in enumerate(weights))
         past, current = state.withColumn("began", mix), state.select("key", mix.alias("value"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.groups import MAX_TASK_ROWS, solve_by_size
 from touchline.operators.joins import fits_broadcast, lookup
-from touchline.operators.lineage import LoopState, pin
+from touchline.operators.lineage import LoopState, pin, pin_measuring
 from touchline.operators.ridge_in_task import (
     MAX_GRADIENT_STEPS,
     MAX_NEWTON_STEPS,
@@ -114,7 +114,8 @@ def _newton_system(
 def _solve(matrix: DataFrame, target: DataFrame, precision: float, *, broadcast: bool) -> DataFrame:
     """The ``step`` per ``i`` that ``matrix`` maps to ``target``, by conjugate gradients.
 
-    An iteration costs one join with the matrix and one aggregation to four numbers.
+    An iteration is one query. The matrix stays where it is while the vector can be broadcast, and
+    the four numbers for the next step are measured as the vector is stored.
     """
     residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("diagonal")
     scales = matrix.where("i = j").select("i", F.col("value").alias("diagonal"))
@@ -124,19 +125,20 @@ def _solve(matrix: DataFrame, target: DataFrame, precision: float, *, broadcast:
         .withColumns({"step": F.lit(0.0), "direction": residual / diagonal})
     )
     sums = [F.sum(name).alias(name) for name in (*state.columns[1:], "product")]
+    measures = [
+        F.expr("sum(residual * residual / diagonal)"),
+        F.expr("sum(direction * product)"),
+        F.expr("sum(residual * product / diagonal)"),
+        F.expr("sum(product * product / diagonal)"),
+    ]
     goal = None
     for _ in range(MAX_GRADIENT_STEPS):
         directions = state.selectExpr("i AS j", "direction")
         products = lookup(matrix, directions, ["j"], "left", broadcast=broadcast).selectExpr(
             "i", "value * direction AS product"
         )
-        state = pin(state.unionByName(products, allowMissingColumns=True).groupBy("i").agg(*sums))
-        size, bend, overlap, pull = state.selectExpr(
-            "sum(residual * residual / diagonal)",
-            "sum(direction * product)",
-            "sum(residual * product / diagonal)",
-            "sum(product * product / diagonal)",
-        ).first()
+        summed = state.unionByName(products, allowMissingColumns=True).groupBy("i").agg(*sums)
+        state, (size, bend, overlap, pull) = pin_measuring(summed, *measures)
         goal = precision**2 * size if goal is None else goal
         length = size / bend if size else 0.0
         next_size = size - 2 * length * overlap + length**2 * pull

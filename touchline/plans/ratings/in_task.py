@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 from touchline.operators.components_in_task import number_nodes
+from touchline.operators.fixed_point_in_task import settle
 
 # The functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -17,6 +18,7 @@ K_FACTOR = 20.0
 SCALE = 400.0
 
 DAMPING = 0.85
+SCORE_TOLERANCE = 3e-8
 
 
 def host_gain(n, result, host_rating, guest_rating):
@@ -44,7 +46,9 @@ def elo_of_network(meetings: pa.Table) -> pa.Table:
 def scores_of_network(defeats: pa.Table) -> pa.Table:
     """The score at which each team settles when every loser passes each winner its ``share``."""
     teams, (losers, winners) = number_nodes(defeats["loser"], defeats["winner"])
-    share, score, last = defeats["share"].to_numpy(), np.ones(len(teams)), 0.0
-    while np.abs(last / score - 1).max() > 1e-10:
-        last, score = score, 1 - DAMPING + np.bincount(winners, share * score[losers], len(teams))
-    return pa.table({"team": teams, "score": score})
+    share = defeats["share"].to_numpy()
+
+    def step(score: np.ndarray) -> np.ndarray:
+        return 1 - DAMPING + np.bincount(winners, share * score[losers], len(teams))
+
+    return pa.table({"team": teams, "score": settle(np.ones(len(teams)), step, SCORE_TOLERANCE)})

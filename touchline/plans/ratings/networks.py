@@ -12,9 +12,7 @@ from touchline.operators.groups import MAX_TASK_ROWS, solve_by_size
 from touchline.operators.joins import lookup
 from touchline.operators.lineage import pin
 from touchline.plans.league.standings import sides
-from touchline.plans.ratings.in_task import DAMPING, scores_of_network
-
-SCORE_TOLERANCE = 3e-8
+from touchline.plans.ratings.in_task import DAMPING, SCORE_TOLERANCE, scores_of_network
 
 
 def contests(matches: DataFrame) -> DataFrame:
