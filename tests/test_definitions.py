@@ -35,7 +35,7 @@ def test_awkward_tables_give_every_definition_some_rows(awkward_dir):
 @pytest.mark.parametrize("as_bulk_load", [False, True])
 def test_refresh_equals_its_definition_but_for_new_ids(spark, data_dir, monkeypatch, as_bulk_load):
     if as_bulk_load:
-        monkeypatch.setattr("touchline.plans.curated.tables.MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr("touchline.operators.joins.MAX_BROADCAST_BYTES", -1)
     tables = curated.refresh_curated(spark, data_dir)
     assert_as_defined(tables.drop("id"), "refreshed_tables", data_dir)
     assert tables.select("entity", "id").dropna().distinct().count() == tables.count()

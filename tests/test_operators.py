@@ -17,8 +17,14 @@ from touchline.operators import ordered
 from touchline.operators.arrow_batches import per_group
 from touchline.operators.components import connected_components
 from touchline.operators.joins import fits_broadcast, lookup
-from touchline.operators.lineage import CHECKPOINT_SETTING, LoopState, new_workspace, shared_folder
-from touchline.operators.merge import split_off_unaffected, upsert
+from touchline.operators.lineage import (
+    CHECKPOINT_SETTING,
+    LoopState,
+    new_workspace,
+    pin,
+    shared_folder,
+)
+from touchline.operators.merge import upsert, with_close_ids
 from touchline.operators.similar_names import LONG_TEXT, similar_texts
 
 
@@ -104,15 +110,16 @@ def test_upsert(spark, nulls_match, null_key_rows):
     )
     merged = upsert(stored, changes, ["key"], ["a", "b"], nulls_match=nulls_match)
     keyed = [(1, "twice", 1, 9), (2, "twice", 2, 9), (3, "absent", 3, 3), (None, "new", 7, None)]
-    assert rows_of(merged) == bag(keyed + null_key_rows)
+    assert rows_of(merged.drop("action")) == bag(keyed + null_key_rows)
+    actions = dict(merged.where("key IS NOT NULL").select("key", "action").collect())
+    assert actions == {"twice": "updated", "absent": "unchanged", "new": "inserted"}
 
 
-def test_unaffected_rows_are_split_off_without_a_shuffle(spark, skewed):
-    changes = frame(spark, "key bigint", [(0,), (None,), (999,)])
-    affected, unaffected = split_off_unaffected(skewed, changes, ["key"])
-    assert rows_of(affected) == rows_of(skewed.where("key = 0 OR key IS NULL"))
-    assert rows_of(affected) + rows_of(unaffected) == rows_of(skewed)
-    assert "hashpartitioning" not in final_plan(affected) + final_plan(unaffected)
+def test_new_ids_fit_into_a_small_range(spark):
+    last = 2**63 - 200
+    rows = pin(spark.range(100).repartition(7).selectExpr("IF(id < 5, id, NULL) AS id"))
+    ids = {row.id for row in with_close_ids(rows, after=last).collect()}
+    assert len(ids) == 100 and {n for n in ids if n <= last} == set(range(5))
 
 
 @pytest.mark.parametrize("chunk_size", [1, 50, 1_000_000])

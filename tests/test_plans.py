@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import final_plan, settings
 from tests.test_definitions import DEFINED
+from touchline.plans.curated import queries as curated
+from touchline.plans.lake import queries as lake
 from touchline.plans.league import queries as league
 from touchline.plans.quality import queries as quality
 from touchline.plans.sponsorship import queries as sponsorship
@@ -13,6 +15,20 @@ from touchline.plans.sponsorship import queries as sponsorship
 REPORTS = [n for n, q in DEFINED.items() if q.__module__ in (league.__name__, sponsorship.__name__)]
 
 
+@pytest.fixture
+def pinned_plans(spark, monkeypatch):
+    """The plan of every frame that is pinned, which the plans built on it no longer show."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return plans
+
+
 def test_standings_take_one_narrow_scan_and_one_shuffle(spark, given_dir):
     plan = final_plan(league.season_standings(spark, given_dir))
     assert plan.count("FileScan") == plan.count("Exchange") == 1
@@ -39,7 +55,36 @@ def test_the_match_audit_needs_no_shuffle(spark, given_dir):
     assert "Exchange" not in final_plan(quality.match_quality_audit(spark, given_dir))
 
 
+def test_requested_seasons_are_picked_before_any_is_aggregated(spark, given_dir):
+    plan = final_plan(league.season_lookup(spark, given_dir))
+    assert plan.index("partial_sum") < plan.index("LeftSemi")
+
+
+def test_a_full_load_pins_each_model_once(spark, given_dir, pinned_plans):
+    spark.sparkContext.setJobGroup("full load", "")
+    try:
+        curated.full_load(spark, given_dir).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(pinned_plans) == 2
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("full load")) <= 27
+
+
+def test_landed_documents_are_read_back_without_a_shuffle(spark, given_dir):
+    assert "Exchange" not in final_plan(lake.ingest_offer_files(spark, given_dir))
+
+
+def test_an_upsert_reads_the_stored_scores_once(spark, given_dir, pinned_plans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        result = final_plan(curated.upsert_matches(spark, given_dir))
+    assert "Join" not in result
+    assert "".join([*pinned_plans, result]).count("half_score_home:int") == 1
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_stay_in_the_jvm_and_join_on_keys(spark, cluster_like, awkward_dir, name):
-    plan = final_plan(DEFINED[name](spark, awkward_dir))
+def test_reports_stay_in_the_jvm_and_join_on_keys(
+    spark, cluster_like, awkward_dir, pinned_plans, name
+):
+    plan = final_plan(DEFINED[name](spark, awkward_dir)) + "".join(pinned_plans)
+    assert "FileScan" in plan
     assert not [node for node in ("Python", "Cartesian", "NestedLoop") if node in plan]

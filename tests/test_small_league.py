@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import shutil
+import time
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -187,7 +188,7 @@ def test_sql_sees_a_refresh_only_once_it_is_published(spark, league):
             "SELECT sum(total_points) FROM season_table(:s)", {"s": "2020-21"}
         ).first()[0]
 
-    tables.serve(league)
+    tables.serve(league).set()
     land(league, [LATE_RESULT])
     run = Refresh(league)
     run.merge(MATCH_MODEL)
@@ -196,6 +197,26 @@ def test_sql_sees_a_refresh_only_once_it_is_published(spark, league):
     assert points() == 14
 
 
+def test_sql_follows_what_another_writer_publishes(spark, league):
+    points = "SELECT sum(total_points) FROM season_table('2020-21')"
+    stop, writer = tables.serve(league, every=0.1), Warehouse(spark, league.root)
+    land(writer, [LATE_RESULT])
+    refresh(writer)
+    deadline = time.monotonic() + 60
+    while spark.sql(points).first()[0] != 14:
+        assert time.monotonic() < deadline
+    stop.set()
+    tables.import_tables(writer, writer.read(MATCHES).limit(0))
+    assert league.sql(points).first()[0] is None
+
+
+@pytest.mark.parametrize(("options", "status"), [([], 1), (["--date-format", "d MMMM yyyy"], 0)])
+def test_other_spellings_of_dates_are_read_on_request(league, options, status):
+    land(league, [["(Sat) 26 September  2020 (W39)", *LATE_RESULT[1:]]])
+    assert cli.main([league.root, *options, "refresh"]) == status
+    assert stored(league, "2020-09-26").winner == (None if status else "AWAY")
+
+
 def test_a_second_load_keeps_the_tables_and_reports_bad_files(league, tmp_path):
     folder = tmp_path / "second drop"
     folder.mkdir()
@@ -204,8 +225,10 @@ def test_a_second_load_keeps_the_tables_and_reports_bad_files(league, tmp_path):
     )
     (folder / "broken.xlsx").write_bytes(b"no workbook")
     (folder / "vague.csv").write_text(builders.price_list([["Sur UD", "on request", "1"]]))
-    problems = {Path(r.file_path).name: r.problem for r in load_folder(league, folder).collect()}
-    assert problems == {"broken.xlsx": "unreadable", "vague.csv": "malformed"}
+    assert {Path(r.file_path).name: r[-2:] for r in load_folder(league, folder).collect()} == {
+        "broken.xlsx": ("unreadable", "BadZipFile: File is not a zip file"),
+        "vague.csv": ("malformed", None),
+    }
     assert [league.read(table).count() for table in (LAKE, MATCHES, OFFERS)] == [2, 7, 4]
     assert stored(league, "2020-09-26").winner == "AWAY"
 

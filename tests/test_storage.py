@@ -13,15 +13,23 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from tests.support import assert_as_defined, defined_rows, final_plan, rows_of
+from tests.support import (
+    AS_ON_A_CLUSTER,
+    assert_as_defined,
+    defined_rows,
+    final_plan,
+    rows_of,
+    settings,
+)
 from touchline.plans.curated import cleanup, feed, tables
-from touchline.plans.lake import batches
+from touchline.plans.curated.refresh import refresh
 from touchline.plans.lake.compaction import CompactionError, compact, monthly_volume
 from touchline.plans.lake.history import History
-from touchline.plans.lake.parsing import MODELS
+from touchline.plans.lake.parsing import MATCH_MODEL, MODELS
 from touchline.plans.lake.retention import batch_retention
 from touchline.plans.league import export, serving
 from touchline.plans.sponsorship import queries as sponsorship
+from touchline.schemas import LEAGUE
 from touchline.sources.layouts import LAKE, MATCHES, OFFERS, STANDINGS
 from touchline.sources.tables import read_table, read_typed_tables
 from touchline.sources.warehouse import Change
@@ -86,14 +94,43 @@ def test_compaction_changes_files_but_no_row(spark, fragmented, awkward_dir):
     assert_as_defined(monthly_volume(lake), "monthly_volume", awkward_dir)
 
 
-def test_the_newest_batches_are_named_from_each_model_s_last_year(spark, warehouse, given_dir):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_refresh_opens_only_the_folders_of_its_batch(spark, warehouse, given_dir, compacted):
+    newest = [r["id"] for r in defined_rows("latest_batch", given_dir) if r["model"] == LEAGUE]
+    stamp = F.when(F.col("id") == newest[0], F.lit("2015-06-01").cast("timestamp"))
     lake, change = read_table(spark, given_dir, "lake_docs"), warehouse.begin()
-    change.append(LAKE, lake)
-    recent = batches.latest_load_years(change)
-    assert len({Path(file).parent for file in recent.inputFiles()}) == 3 < len(change.folders(LAKE))
-    parsed = batches.parse_latest_batches(change.read(LAKE), MODELS, recent).values()
-    ids = [row.id for documents in parsed for row in documents.collect()]
-    assert sorted(ids) == sorted(row["id"] for row in defined_rows("latest_batch", given_dir))
+    lake = lake.withColumn("timestamp_inserted", stamp.otherwise(lake.timestamp_inserted))
+    for remainder in (0, 1):
+        change.append(LAKE, lake.where(F.col("id") % 2 == remainder))
+    change.publish()
+    assert not compacted or compact(warehouse)
+
+    needed = {f"model_group=LEAGUE/load_year={year}" for year in (2015, 2024)}
+    for path in Path(warehouse.root).glob("lake/*/*/*/*.parquet"):
+        if "/".join(path.parts[-3:-1]) not in needed:
+            path.write_bytes(b"spoilt for the test: reading this file would fail")
+    batch = refresh(warehouse, models=[MATCH_MODEL]).batches[MATCH_MODEL]
+    assert sorted(row.id for row in batch.collect()) == sorted(newest)
+
+
+def test_small_merges_rewrite_single_files_and_keep_them_clustered(spark, warehouse):
+    def match(n, goals):
+        return n, f"2023 {n % 50}", date(2023, 1 + n % 12, 1), f"A{n}", "B", 0, 0, goals, 0
+
+    one_year = frame(spark, "league_matches", [match(n, 0) for n in range(2000)])
+    with settings(spark, AS_ON_A_CLUSTER):
+        tables.import_tables(warehouse, one_year)
+    for n in range(10):
+        change = warehouse.begin()
+        rows = frame(spark, "league_matches", [match(7 * n, 1), match(5000 + n, 1)])
+        assert tables.merge_into(change, MATCH_MODEL, rows).count() < 600
+        change.publish()
+    stored = warehouse.read(MATCHES)
+    totals = stored.selectExpr("count(*)", "count(DISTINCT id)", "sum(final_score_home)").first()
+    assert totals == (2010, 2010, 20)
+    for file in stored.inputFiles():
+        order = [(row["season"], row["match_date"]) for row in pq.read_table(file).to_pylist()]
+        assert order == sorted(order)
 
 
 def test_a_compaction_that_loses_rows_is_not_published(fragmented, monkeypatch):
@@ -166,6 +203,13 @@ def test_exporting_twice_leaves_one_export(spark, matches, tmp_path, label):
     assert len(list(tmp_path.glob("_superseded/*/*/part-*.csv"))) == 1
 
 
+def test_a_season_with_a_long_label_is_exported(spark, matches, tmp_path):
+    label = "2016-17 Orvadal Regional Cup North"
+    renamed = matches.withColumn("season", F.lit(label))
+    exported = rows_of(export.read_export(spark, export.export_season(renamed, label, tmp_path)))
+    assert exported and exported == rows_of(serving.season_table(renamed, label))
+
+
 def test_a_failed_export_leaves_the_earlier_one(spark, matches, tmp_path):
     path = export.export_season(matches, "2017", tmp_path)
     failing = matches.withColumn(
@@ -178,7 +222,7 @@ def test_a_failed_export_leaves_the_earlier_one(spark, matches, tmp_path):
     )
 
 
-@pytest.mark.parametrize("label", [None, "", " \t", "../up", "a\\b", "a\nb", "x" * 32])
+@pytest.mark.parametrize("label", [None, "", " \t", "../up", "a\\b", "a\nb"])
 def test_a_bad_label_writes_nothing(matches, tmp_path, label):
     with pytest.raises(export.InvalidLabel):
         export.export_season(matches, label, tmp_path)
@@ -200,10 +244,12 @@ def test_requested_exports_replace_their_own_and_keep_the_others(
     requests = read_table(spark, awkward_dir, "season_requests")
     outcomes = export.export_requests(matches, requests, tmp_path).dropna(subset="n_rows").collect()
     export.export_requests(matches.limit(0), requests.where("season = '2017'"), tmp_path)
-    found = Counter()
-    for part in tmp_path.glob("*/part-*.csv"):
-        header, *rows = csv.reader(part.read_text().splitlines())
-        assert header == STANDINGS.columns
-        found[part.parent.name.replace("%3A", ":")] += len(rows)
-    expected = {f"season{row.label}.csv": row.n_rows for row in outcomes}
-    assert dict(found) == {**expected, "season2017.csv": 0}
+    found, expected = Counter(), {row.label: row.n_rows for row in outcomes}
+    for label in expected:
+        for part in Path(export.find_requested(spark, tmp_path, label)).glob("part-*.csv"):
+            header, *rows = csv.reader(part.read_text().splitlines())
+            assert header == STANDINGS.columns
+            found[label] += len(rows)
+    assert dict(found) == {**expected, "2017": 0}
+    assert len(list(tmp_path.glob("requested/*/export=*"))) == len(expected) + 1
+    assert export.find_requested(spark, tmp_path, "never asked for") is None

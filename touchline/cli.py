@@ -14,6 +14,7 @@ from touchline.plans.curated.refresh import refresh
 from touchline.plans.curated.tables import serve
 from touchline.plans.lake.compaction import compact
 from touchline.plans.lake.intake import intake_report
+from touchline.plans.lake.parsing import models_with
 from touchline.plans.league.export import InvalidLabel, export_season, read_export
 from touchline.session import build_session
 from touchline.sources.dropped_files import PRICE_LISTS, WORKBOOKS, list_files
@@ -33,6 +34,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("touchline", description="Football results and sponsorship")
     parser.add_argument("warehouse", help="folder that holds the tables; created if absent")
     parser.add_argument("--show", type=int, default=40, metavar="N", help="rows to print")
+    parser.add_argument(
+        "--date-format",
+        action="append",
+        default=[],
+        metavar="PATTERN",
+        help='a further spelling of dates to accept, such as "d MMMM yyyy"; may be repeated',
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     check = commands.add_parser("check", help="tell what a load of a folder would do")
@@ -65,20 +73,20 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(arguments: argparse.Namespace, warehouse: Warehouse) -> DataFrame | None:
-    spark = warehouse.spark
+    spark, models = warehouse.spark, models_with(arguments.date_format)
     match arguments.command:
         case "check":
             files = (list_files(spark, arguments.folder, kind) for kind in (WORKBOOKS, PRICE_LISTS))
             return intake_report(*files)
         case "load":
-            return load_folder(warehouse, arguments.folder)
+            return load_folder(warehouse, arguments.folder, models)
         case "watch":
-            await_all(watch_folder(warehouse, arguments.folder, arguments.every))
+            await_all(watch_folder(warehouse, arguments.folder, arguments.every, models))
         case "refresh":
-            if not refresh(warehouse).accepted:
+            if not refresh(warehouse, models=models).accepted:
                 raise _Refused("a batch was refused; see the table refused_batches")
         case "rebuild":
-            rebuild(warehouse)
+            rebuild(warehouse, models=models)
         case "compact":
             for table in _APPENDED_TABLES:
                 print(f"{table.name}: {len(compact(warehouse, table))} partitions rewritten")
@@ -89,9 +97,9 @@ def _run(arguments: argparse.Namespace, warehouse: Warehouse) -> DataFrame | Non
         case "report":
             return reports.run_report(warehouse, arguments.name)
         case "sql":
-            serve(warehouse)
+            serve(warehouse).set()
             warehouse.expose(*_APPENDED_TABLES)
-            return spark.sql(arguments.statement)
+            return warehouse.sql(arguments.statement)
     return None
 
 

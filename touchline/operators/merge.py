@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
 
-# This many 64-bit hashes make a broadcast table of about 60 MB.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def has_null(columns: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
@@ -33,17 +30,14 @@ def new_id(after: int) -> Column:
     return F.lit(after + 1) + F.monotonically_increasing_id()
 
 
-def split_off_unaffected(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that at most ``MAX_BROADCAST_KEYS`` changes may affect, and all others.
+def with_close_ids(pinned: DataFrame, after: int) -> DataFrame:
+    """Fill in each null ``id``, using up only about as many ids as the frame has rows.
 
-    Only the hashes of the changed keys are broadcast, so nothing is shuffled. A collision merely
-    puts a row in the first part.
+    The partitions of a pinned frame are known, so they can take turns.
     """
-    hashes = F.broadcast(changes.select(F.xxhash64(*key).alias("_key_hash")))
-    join = partial(stored.join, hashes, F.xxhash64(*key) == F.col("_key_hash"))
-    return join("left_semi"), join("left_anti")
+    row_no = F.monotonically_increasing_id() % (1 << 33)
+    fresh = after + 1 + row_no * pinned.rdd.getNumPartitions() + F.spark_partition_id()
+    return pinned.withColumn("id", F.coalesce("id", fresh))
 
 
 def upsert(
@@ -58,27 +52,17 @@ def upsert(
 
     Every stored row with a changed key takes the values that are not null. Other changes become
     new rows with a null ``id``. A key that contains null matches nothing, as under a unique
-    index, unless ``nulls_match``.
+    index, unless ``nulls_match``. Each row's ``action`` is inserted, updated or unchanged.
 
-    One-sided joins stand in for a full outer join, which could neither broadcast a small
-    batch nor split a key that is stored many times.
+    A left join updates, and a probe of the stored keys alone finds what to insert. A full outer
+    join could neither broadcast a small batch nor split a key that is stored many times.
     """
     join = partial(lookup, on=key, nulls_match=nulls_match)
     changes = changes.select(*key, *values)
     offered = changes.toDF(*key, *(f"_new_{name}" for name in values))
-    merged = (F.coalesce(f"_new_{name}", name).alias(name) for name in values)
-    kept = join(stored, offered, how="left").select("id", *key, *merged)
+    merged = [F.coalesce(f"_new_{name}", name).alias(name) for name in values]
+    action = F.when(F.struct(*merged) == F.struct(*values), "unchanged").otherwise("updated")
+    kept = join(stored, offered, how="left").select("id", *key, *merged, action.alias("action"))
     matched = join(stored.select(*key), offered, how="left_semi").distinct()
-    return kept.unionByName(join(changes, matched, how="left_anti"), allowMissingColumns=True)
-
-
-def describe_changes(before: DataFrame, after: DataFrame, values: Sequence[str]) -> DataFrame:
-    """The rows of ``after`` with ``stored_id``, null if new, and the ``action`` that made them."""
-    earlier = before.select(F.col("id").alias("stored_id"), F.struct(*values).alias("_earlier"))
-    action = (
-        F.when(F.col("stored_id").isNull(), "inserted")
-        .when(F.col("_earlier") == F.struct(*values), "unchanged")
-        .otherwise("updated")
-    )
-    joined = after.join(earlier, F.col("id") == F.col("stored_id"), "left")
-    return joined.withColumn("action", action).drop("_earlier")
+    inserted = join(changes, matched, how="left_anti").withColumn("action", F.lit("inserted"))
+    return kept.unionByName(inserted, allowMissingColumns=True)

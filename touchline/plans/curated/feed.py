@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import pin_for_lookup
 from touchline.operators.lineage import pin
 from touchline.operators.merge import has_null, latest_known
 from touchline.plans.curated.tables import merge_into
@@ -23,10 +24,13 @@ def quarantine_reason() -> Column:
     return F.when(F.col("malformed"), "malformed").when(has_null(MATCH_KEY), "incomplete_key")
 
 
-def merge_feed(warehouse: Warehouse, sheet_rows: DataFrame, base: DataFrame | None = None) -> None:
+def merge_feed(
+    warehouse: Warehouse, sheet_rows: DataFrame, base: DataFrame | None = None
+) -> DataFrame:
     """Give each match the latest known value of each score, and quarantine unusable rows.
 
     The matches are the warehouse's own, or those of ``base``, which then take their place.
+    Returns the written rows, as ``merge_into`` does.
     """
     as_sent = sheet_rows.withColumn("as_sent", F.struct("*"))
     reason = quarantine_reason()
@@ -41,6 +45,7 @@ def merge_feed(warehouse: Warehouse, sheet_rows: DataFrame, base: DataFrame | No
     latest = cleaned.where(usable).groupBy(*MATCH_KEY).agg(*scores)
 
     change = warehouse.begin()
-    merge_into(change, MATCH_MODEL, pin(latest), base=base)
+    written = merge_into(change, MATCH_MODEL, pin_for_lookup(latest), base=base)
     change.append(QUARANTINED_ROWS, cleaned.where(~usable).select("as_sent.*", "reason"))
     change.publish()
+    return written

@@ -2,50 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import broadcast_if_small, lookup
-from touchline.operators.lineage import pin
-from touchline.plans.curated.tables import merge_into, replace_table, with_derived_columns
-from touchline.plans.lake.history import History
-from touchline.plans.lake.ingest import land_files
-from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, OFFER_MODEL, Model
+from touchline.operators.joins import broadcast_if_small, lookup, pin_for_lookup
+from touchline.operators.lineage import pin, side_by_side
+from touchline.operators.merge import latest_known
+from touchline.plans.curated.tables import (
+    TYPED_TABLES,
+    merge_into,
+    replace_table,
+    with_derived_columns,
+)
+from touchline.plans.lake.batches import judge_batches
+from touchline.plans.lake.history import History, by_row
+from touchline.plans.lake.ingest import land_all
+from touchline.plans.lake.parsing import MODELS, Model
 from touchline.sources.dropped_files import PRICE_LISTS, WORKBOOKS, list_files
 from touchline.sources.layouts import DELIVERIES, LAKE, REFUSED_BATCHES
 from touchline.sources.warehouse import Change, Warehouse
 
 
-def apply_files(change: Change, files: DataFrame, model: Model, now: datetime) -> None:
-    """Land one model's files in the lake, and merge those without faults into its table."""
-    is_new = (F.col("load_year") == now.astimezone(UTC).year) & (F.col("id") > change.last_id(LAKE))
-    land_files(change, files, model.tag, now)
-    history = History.of(change.read(LAKE, where=is_new), model)
-    change.append(REFUSED_BATCHES, history.refused)
-    merge_into(change, model, pin(history.replay()))
-
-
-def load_files(warehouse: Warehouse, workbooks: DataFrame, price_lists: DataFrame) -> DataFrame:
+def apply_files(change: Change, files: Mapping[Model, DataFrame], now: datetime) -> None:
+    """Land each model's files in the lake, and merge those without faults into its table."""
+    spark, models = change.warehouse.spark, list(files)
+    landed = land_all(change, {model.tag: files[model] for model in models}, now)
+    parsed = dict(zip(models, side_by_side(spark, lambda model: pin(model.parse(landed)), models)))
+    verdicts = reduce(DataFrame.union, (judge_batches(parsed[model], model) for model in models))
+    recorded = change.append(REFUSED_BATCHES, verdicts.where("NOT accepted"))
+    refused = change.read_pieces(REFUSED_BATCHES, recorded)
+
+    def merge(model: Model) -> None:
+        accepted = lookup(parsed[model], refused, ["id_file"], "left_anti")
+        # Files that land together share their load time, and their ids follow their order.
+        values = (latest_known(name, F.col("id_file")) for name in model.values)
+        rows = by_row(accepted, model).agg(*values)
+        if change.folders(TYPED_TABLES[model.tag]):
+            merge_into(change, model, pin_for_lookup(rows))
+        else:
+            replace_table(change, model, rows.withColumn("id", F.lit(None)))
+
+    side_by_side(spark, merge, models)
+
+
+def load_files(
+    warehouse: Warehouse,
+    workbooks: DataFrame,
+    price_lists: DataFrame,
+    models: Sequence[Model] = MODELS,
+) -> DataFrame:
     """Land files in the lake and merge them into the typed tables, which need not exist yet.
 
     The outcome is that of a refresh after each file, in order of ``modified_at`` and ``file_id``.
     A file with a malformed document or a repeated key stays in the lake but changes nothing
-    else. Returns this load's ``unapplied_files``.
+    else. ``models`` reads the two kinds of file. Returns this load's ``unapplied_files``.
     """
     change, now = warehouse.begin(), datetime.now(UTC)
-    apply_files(change, workbooks, MATCH_MODEL, now)
-    apply_files(change, price_lists, OFFER_MODEL, now)
+    apply_files(change, dict(zip(models, (workbooks, price_lists), strict=True)), now)
     change.publish()
     return unapplied_files(warehouse).where(F.col("loaded_at") == now)
 
 
-def load_folder(warehouse: Warehouse, folder: str) -> DataFrame:
+def load_folder(warehouse: Warehouse, folder: str, models: Sequence[Model] = MODELS) -> DataFrame:
     """``load_files`` for every xlsx and CSV file below ``folder``."""
     files = (list_files(warehouse.spark, folder, kind) for kind in (WORKBOOKS, PRICE_LISTS))
-    return load_files(warehouse, *files)
+    return load_files(warehouse, *files, models)
 
 
 def unapplied_files(warehouse: Warehouse) -> DataFrame:
@@ -56,7 +81,7 @@ def unapplied_files(warehouse: Warehouse) -> DataFrame:
         lookup(warehouse.read(DELIVERIES), refusals, ["id_file"], "left")
         .withColumn("problem", F.coalesce("problem", "fault"))
         .where(F.col("problem").isNotNull())
-        .select("model", "file_id", "file_path", "loaded_at", "problem")
+        .select("model", "file_id", "file_path", "loaded_at", "problem", "cause")
     )
 
 

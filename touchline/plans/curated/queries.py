@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
 from touchline.operators.lineage import new_workspace
-from touchline.operators.merge import describe_changes
 from touchline.plans.curated import cleanup, feed, load, tables
 from touchline.plans.curated.refresh import Refresh, preview, refresh, table_totals
 from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, OFFER_MODEL
@@ -39,9 +38,9 @@ def _loaded_from_files(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def _both_tables(warehouse: Warehouse) -> DataFrame:
-    matches = warehouse.read(MATCHES).select(F.lit("match").alias("entity"), "*")
-    offers = warehouse.read(OFFERS).select(F.lit("offer").alias("entity"), "*")
+def _both_tables(matches: DataFrame, offers: DataFrame) -> DataFrame:
+    matches = matches.select(F.lit("match").alias("entity"), "*")
+    offers = offers.select(F.lit("offer").alias("entity"), "*")
     return matches.unionByName(offers, allowMissingColumns=True)
 
 
@@ -53,12 +52,9 @@ def refresh_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark, "refresh")
     bases = dict(zip(MODELS, read_typed_tables(spark, data_dir)))
-    refresh(warehouse, read_table(spark, data_dir, "lake_docs"), bases=bases)
-    rows = _both_tables(warehouse)
-    last_match, last_offer = (base.agg(F.max("id")).scalar() for base in bases.values())
-    last_id = F.when(rows.entity == "match", last_match).otherwise(last_offer)
-    stored_id = F.when(rows.id <= last_id, rows.id).alias("stored_id")
-    return rows.select("entity", "id", stored_id, *rows.drop("entity", "id").columns)
+    run = refresh(warehouse, read_table(spark, data_dir, "lake_docs"), bases=bases)
+    rows = _both_tables(run.written[MATCH_MODEL], run.written[OFFER_MODEL])
+    return rows.select("entity", "id", "stored_id", *MATCHES.columns[1:], *OFFERS.columns[1:])
 
 
 def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +111,8 @@ def upsert_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer table after merging the newest price list alone, and what became of each row."""
     offers = read_table(spark, data_dir, "team_offers")
     warehouse, lake = Warehouse.scratch(spark, "offers"), read_table(spark, data_dir, "lake_docs")
-    refresh(warehouse, lake, [OFFER_MODEL], bases={OFFER_MODEL: offers})
-    changes = describe_changes(offers, warehouse.read(OFFERS), AMOUNTS)
-    return changes.select("stored_id", "team", *AMOUNTS, "action")
+    run = refresh(warehouse, lake, [OFFER_MODEL], bases={OFFER_MODEL: offers})
+    return run.written[OFFER_MODEL].select("stored_id", "team", *AMOUNTS, "action")
 
 
 def upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +123,8 @@ def upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark, "matches")
     before = read_table(spark, data_dir, "league_matches")
-    feed.merge_feed(warehouse, read_for_parsing(spark, data_dir, "sheet_rows"), base=before)
-    changes = describe_changes(before, warehouse.read(MATCHES), SCORES)
-    return changes.select("stored_id", *MATCH_KEY, *SCORES, "winner", "action")
+    written = feed.merge_feed(warehouse, read_for_parsing(spark, data_dir, "sheet_rows"), before)
+    return written.select("stored_id", *MATCH_KEY, *SCORES, "winner", "action")
 
 
 def incremental_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +148,8 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Files apply in the order of their delivery. One with a fault stays in the lake, is recorded as
     refused, and does not hold up the others.
     """
-    return _both_tables(_loaded_from_files(spark, data_dir))
+    warehouse = _loaded_from_files(spark, data_dir)
+    return _both_tables(warehouse.read(MATCHES), warehouse.read(OFFERS))
 
 
 def files_to_best_investment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from touchline.functions.amounts import TOTAL
 from touchline.functions.football import winner
-from touchline.operators.joins import broadcast_if_small, lookup
-from touchline.operators.lineage import pin
+from touchline.operators.joins import lookup, pin_for_lookup
+from touchline.operators.lineage import side_by_side
 from touchline.operators.merge import has_null
 from touchline.plans.curated.tables import TYPED_TABLES, merge_into
-from touchline.plans.lake.batches import judge_batches, latest_load_years, parse_latest_batches
+from touchline.plans.lake.batches import judge_batches, parse_latest_batches, parse_stored_batches
 from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, Model
 from touchline.schemas import MATCH_KEY, SCORES
-from touchline.sources.layouts import LAKE, REFUSED_BATCHES
+from touchline.sources.layouts import REFUSED_BATCHES
 from touchline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -42,10 +42,11 @@ class Refresh:
     ) -> None:
         self.change = warehouse.begin()
         self._bases, self._nulls_match = bases or {}, nulls_match
-        recent = None
+        self.written: dict[Model, DataFrame] = {}
         if lake is None:
-            lake, recent = self.change.read(LAKE), latest_load_years(self.change)
-        self.batches = parse_latest_batches(lake, models, recent)
+            self.batches = parse_stored_batches(self.change, models)
+        else:
+            self.batches = parse_latest_batches(lake, models)
         verdicts = (
             judge_batches(documents, model, nulls_match=nulls_match)
             for model, documents in self.batches.items()
@@ -55,9 +56,11 @@ class Refresh:
         self.accepted = all(verdict.accepted for verdict in self.verdicts)
 
     def merge(self, model: Model) -> None:
-        """Write the model's merged table; no row is merged if either batch was refused."""
+        """Merge the model's batch, unless either was refused, and note what is ``written``."""
         rows, base = self.batches[model].where(F.lit(self.accepted)), self._bases.get(model)
-        merge_into(self.change, model, rows, base=base, nulls_match=self._nulls_match)
+        self.written[model] = merge_into(
+            self.change, model, rows, base=base, nulls_match=self._nulls_match
+        )
 
     def publish(self) -> None:
         """Publish the merged tables together, or else the record of the refusal."""
@@ -82,8 +85,7 @@ def refresh(
     instead of being inserted by every run.
     """
     run = Refresh(warehouse, lake, models, bases=bases, nulls_match=nulls_match)
-    for model in models:
-        run.merge(model)
+    side_by_side(warehouse.spark, run.merge, models)
     run.publish()
     return run
 
@@ -102,9 +104,9 @@ def table_totals(warehouse: Warehouse, model: Model) -> DataFrame:
 def preview(lake: DataFrame, matches: DataFrame) -> DataFrame:
     """What each document of the newest match batch would do to ``matches``."""
     documents = parse_latest_batches(lake, [MATCH_MODEL])[MATCH_MODEL]
-    keys = pin(documents.groupBy(*MATCH_KEY).agg(F.count("*").alias("n_documents")))
+    keys = pin_for_lookup(documents.groupBy(*MATCH_KEY).agg(F.count("*").alias("n_documents")))
     stored = (
-        lookup(matches, broadcast_if_small(keys), MATCH_KEY, "left_semi")
+        lookup(matches, keys, MATCH_KEY, "left_semi")
         .groupBy(*MATCH_KEY)
         .agg(F.min("id").alias("stored_id"), F.min_by(F.struct(*SCORES), "id").alias("old"))
     )

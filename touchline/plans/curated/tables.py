@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.football import winner
-from touchline.operators.joins import broadcast_if_small, lookup
-from touchline.operators.lineage import pin
-from touchline.operators.merge import MAX_BROADCAST_KEYS, split_off_unaffected, upsert
+from touchline.operators.joins import lookup, pin_for_lookup
+from touchline.operators.lineage import pin_measuring
+from touchline.operators.merge import upsert, with_close_ids
 from touchline.plans.lake.parsing import MATCH_MODEL, OFFER_MODEL, Model
 from touchline.plans.league.serving import register_standings
 from touchline.plans.league.standings import season_standings
@@ -59,39 +61,31 @@ def merge_into(
     *,
     base: DataFrame | None = None,
     nulls_match: bool = False,
-) -> None:
-    """Upsert pinned ``rows``, one per key, rewriting only their partitions of the model's table.
+) -> DataFrame:
+    """Upsert pinned ``rows``, one per key, rewriting only the files that hold one of their keys.
 
     With a ``base``, the rows are merged into that instead and the result becomes the whole table,
-    which is an import and a merge in a single write.
-
-    Stored rows that the batch cannot affect are copied in the order they have, without a shuffle.
-    Only a batch too large for that has its partitions joined and clustered as a whole.
+    which is an import and a merge in a single write. New files are clustered like all others.
+    Returns the written rows with their ``action`` and their ``stored_id``, null if they are new.
     """
-
-    def merged(old: DataFrame) -> DataFrame:
-        upserted = upsert(old, rows, model.key, model.values, nulls_match=nulls_match)
-        return with_derived_columns(model, upserted)
-
     table = TYPED_TABLES[model.tag]
-    touched = table.partitions_of(rows)
-    if base is not None:
-        change.reserve_ids(table, base)
-        stored, outdated = with_derived_columns(model, base).select(*table.columns), None
-    elif touched:
-        stored, outdated = change.read(table, touched), touched
+    if base is None:
+        probe = partial(lookup, table=rows, on=model.key, how="left_semi", nulls_match=nulls_match)
+        outdated = change.files_with(table, table.partitions_of(rows), probe)
+        base = change.read_pieces(table, outdated)
     else:
-        return
-
-    if sum(touched.values()) > MAX_BROADCAST_KEYS:
-        change.replace(table, merged(stored), outdated)
-    else:
-        affected, unaffected = split_off_unaffected(stored, rows, model.key)
-        changed = table.rebalanced(merged(affected)).select(*table.columns)
-        # New ids grow with the number of their task, so the few changed tasks come first.
-        change.replace(table, changed.union(unaffected), outdated, shuffle=False)
+        outdated = dict(change.folders(table))
+
+    merged = upsert(base, rows, model.key, model.values, nulls_match=nulls_match)
+    merged, (greatest_id,) = pin_measuring(merged, F.max("id"))
+    change.reserve_ids(table, greatest_id)
+    merged = with_close_ids(merged.withColumn("stored_id", F.col("id")), change.last_id(table))
+    merged = with_derived_columns(model, merged)
+    change.retire(table, outdated)
+    change.append(table, merged, shuffle=True)
     if table is MATCHES and change.holds(STANDINGS):
-        _update_standings(change, pin(rows.select("season").distinct()))
+        _update_standings(change, pin_for_lookup(rows.select("season").distinct()))
+    return merged
 
 
 def store_standings(warehouse: Warehouse, matches: DataFrame | None = None) -> None:
@@ -107,7 +101,7 @@ def store_standings(warehouse: Warehouse, matches: DataFrame | None = None) -> N
 
 def _update_standings(change: Change, seasons: DataFrame) -> None:
     """Redo the stored standings of the pinned ``seasons`` from the change's matches."""
-    years, seasons = STANDINGS.partitions_of(seasons), broadcast_if_small(seasons)
+    years = STANDINGS.partitions_of(seasons)
     folders = [folder for folder in change.folders(MATCHES) if folder.split("/")[0] in years]
     matches = lookup(change.read(MATCHES, folders), seasons, ["season"], "left_semi")
     kept = lookup(change.read(STANDINGS, years), seasons, ["season"], "left_anti")
@@ -126,7 +120,12 @@ def matches_between(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     return warehouse.read(MATCHES, in_years & F.col("match_date").between(first, last))
 
 
-def serve(warehouse: Warehouse) -> None:
-    """Let SQL use ``matches``, ``offers``, ``season_standings`` and ``season_table(label)``."""
+def serve(warehouse: Warehouse, every: float = 1.0) -> Event:
+    """Let SQL use ``matches``, ``offers``, ``season_standings`` and ``season_table(label)``.
+
+    They follow this warehouse's own changes at once, and those of other writers within ``every``
+    seconds, until the returned event is set. ``warehouse.sql`` never has to wait for that.
+    """
     warehouse.expose(MATCHES, OFFERS)
     register_standings(warehouse.spark, MATCHES.name)
+    return warehouse.follow(every)

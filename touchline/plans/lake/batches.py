@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
-from touchline.operators.lineage import pin
+from touchline.operators.joins import lookup, pin_for_lookup
+from touchline.operators.lineage import pin, side_by_side
 from touchline.operators.merge import has_null
 from touchline.operators.ordered import numbered
 from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, OFFER_MODEL, Model
-from touchline.sources.layouts import LAKE
+from touchline.sources.layouts import LAKE, LAKE_BATCHES
 from touchline.sources.warehouse import Change
 
 LOAD_ORDER = ("loaded_at", "id_file")
@@ -24,26 +24,17 @@ LOAD_ORDER = ("loaded_at", "id_file")
 _DOCUMENTS_PER_TASK, _DOCUMENTS_PER_SPLIT = 4_000, 2_000_000
 
 
-def _newest(lake: DataFrame) -> dict[str, Row]:
-    """Per model, ``id_file`` and ``n_documents`` of the batch that is last in load order."""
+def _newest(rows: DataFrame, *measures: Column) -> dict[str, Row]:
+    """Per model, the ``id_file`` and some aggregates of the batch that is last in load order."""
     batches = (
-        lake.where(F.col("model").isin([model.tag for model in MODELS]))
+        rows.where(F.col("model").isin([model.tag for model in MODELS]))
         .groupBy("model", "id_file")
-        .agg(F.max("timestamp_inserted").alias("loaded_at"), F.count("*").alias("n_documents"))
+        .agg(F.max("timestamp_inserted").alias("loaded_at"), *measures)
     )
-    last = F.max_by(F.struct("id_file", "n_documents"), F.struct(*LOAD_ORDER))
+    last = F.max_by(F.struct(*batches.columns), F.struct(*LOAD_ORDER))
     return dict(batches.groupBy("model").agg(last).collect())
 
 
-def latest_load_years(change: Change) -> DataFrame:
-    """The stored lake's last year of each model: all that must be read to name its newest batch."""
-    years = []
-    for partition in change.folders(LAKE):
-        model, _, year = partition.rpartition("=")
-        years.append((int(year), model, partition))
-    return change.read(LAKE, {model: partition for _, model, partition in sorted(years)}.values())
-
-
 def latest_batches(lake: DataFrame) -> DataFrame:
     """Every row of the newest batch of each model; the greatest id wins a tie.
 
@@ -55,28 +46,44 @@ def latest_batches(lake: DataFrame) -> DataFrame:
     return lake.where(wanted)
 
 
-def parse_latest_batches(
-    lake: DataFrame, models: Sequence[Model], recent: DataFrame | None = None
-) -> dict[Model, DataFrame]:
-    """The documents of each model's newest batch, parsed and pinned.
+def _parse_batch(lake: DataFrame, model: Model, batch: Row | None) -> DataFrame:
+    """One batch of the lake, parsed and pinned.
 
-    ``recent`` is a part of the lake known to hold the newest rows, which spares a scan of it all.
-    A batch lies in one stretch of the lake. Unless that spans a split per core, its documents
-    are dealt out first, or a few tasks would parse them all.
+    A batch lies in one stretch of the lake. Unless that spans a split per core, its documents are
+    dealt out first, or a few tasks would parse them all.
     """
-    newest = _newest(lake if recent is None else recent)
+    if batch is None:
+        return pin(model.parse(lake.limit(0)))
+    rows = lake.where(F.col("id_file") == batch.id_file)
     cores = lake.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, batch.n_documents // _DOCUMENTS_PER_TASK)
+    if tasks > 1 and batch.n_documents < cores * _DOCUMENTS_PER_SPLIT:
+        rows = rows.repartition(tasks, "id")
+    return pin_for_lookup(model.parse(rows))
+
+
+def parse_latest_batches(lake: DataFrame, models: Sequence[Model]) -> dict[Model, DataFrame]:
+    """The documents of each model's newest batch, parsed and pinned for lookups."""
+    newest = _newest(lake, F.count("*").alias("n_documents"))
+
+    def parse(model: Model) -> DataFrame:
+        return _parse_batch(lake, model, newest.get(model.tag))
+
+    return dict(zip(models, side_by_side(lake.sparkSession, parse, models)))
+
+
+def parse_stored_batches(change: Change, models: Sequence[Model]) -> dict[Model, DataFrame]:
+    """``parse_latest_batches`` of a warehouse's lake, which reads only the batches' own folders."""
+    measures = F.sum("n_documents").alias("n_documents"), F.collect_set("year").alias("years")
+    newest = _newest(change.read(LAKE_BATCHES), *measures)
 
-    def documents(batch: Row | None) -> DataFrame:
-        if batch is None:
-            return lake.limit(0)
-        rows = lake.where(F.col("id_file") == batch.id_file)
-        tasks = min(cores, batch.n_documents // _DOCUMENTS_PER_TASK)
-        if tasks > 1 and batch.n_documents < cores * _DOCUMENTS_PER_SPLIT:
-            return rows.repartition(tasks, "id")
-        return rows
+    def parse(model: Model) -> DataFrame:
+        batch = newest.get(model.tag)
+        years = batch.years if batch else []
+        folders = [f"model_group={model.tag}/load_year={year}" for year in years]
+        return _parse_batch(change.read(LAKE, folders), model, batch)
 
-    return {model: pin(model.parse(documents(newest.get(model.tag)))) for model in models}
+    return dict(zip(models, side_by_side(change.warehouse.spark, parse, models)))
 
 
 def judge_batches(documents: DataFrame, model: Model, *, nulls_match: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.instants import utc_day
 from touchline.sources.layouts import LAKE
-from touchline.sources.warehouse import Table, Warehouse
+from touchline.sources.warehouse import Table, Warehouse, writes_of
 
 
 class CompactionError(RuntimeError):
@@ -29,7 +29,8 @@ def compact(
     """
     change = warehouse.begin()
     if partitions is None:
-        partitions = [name for name, writes in change.folders(table).items() if len(writes) > 1]
+        folders = change.folders(table).items()
+        partitions = [name for name, pieces in folders if len(writes_of(pieces)) > 1]
     if not partitions:
         return []
     old = change.read(table, partitions)

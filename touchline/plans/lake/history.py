@@ -24,6 +24,14 @@ from touchline.plans.league.ranking import season_rank
 from touchline.schemas import AMOUNTS, FINAL_SCORES, MATCH_KEY, SCORES
 
 
+def by_row(documents: DataFrame, model: Model) -> GroupedData:
+    """Parsed documents, grouped by the row of the typed table that they make.
+
+    A document whose key contains null matches nothing, and so stays a row of its own.
+    """
+    return documents.groupBy(*model.key, F.when(has_null(model.key), F.col("id")).alias("loner"))
+
+
 @dataclass(frozen=True)
 class History:
     """A model's documents, parsed once, and the verdict on each of their batches."""
@@ -51,15 +59,11 @@ class History:
         return lookup(self.documents, broadcast_if_small(batches), ["id_file"])
 
     def versions(self, before: datetime | None = None) -> GroupedData:
-        """The accepted documents, or those loaded ``before``, grouped by the row that they make.
-
-        A document whose key contains null matches nothing, and so stays a row of its own.
-        """
+        """The accepted documents, or those loaded ``before``, grouped ``by_row``."""
         documents = self.accepted
         if before is not None:
             documents = documents.where(F.col("loaded_at") < F.lit(before))
-        loner = F.when(has_null(self.model.key), F.col("id")).alias("loner")
-        return documents.groupBy(*self.model.key, loner)
+        return by_row(documents, self.model)
 
     def replay(self, before: datetime | None = None) -> DataFrame:
         """The table that refreshing after each batch, or each loaded ``before``, would build."""

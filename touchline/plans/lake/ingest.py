@@ -10,6 +10,7 @@ import secrets
 import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.functions.documents import count_null_values, to_document
 from touchline.functions.folding import fold_ascii
-from touchline.operators.lineage import pin
-from touchline.operators.merge import new_id
 from touchline.plans.lake.parsing import MATCH_HEADERS, prepare_sheet_rows
 from touchline.sources.dropped_files import FILE_COLUMNS, read_price_lists, read_workbooks
 from touchline.sources.layouts import DELIVERIES, LAKE
@@ -40,13 +39,15 @@ def workbook_documents(files: DataFrame) -> DataFrame:
         F.map_filter("cells", lambda header, _: ~header.isin(*replaced)),
         *(F.create_map(F.lit(header), cell) for header, cell in replaced.items()),
     )
-    return rows.select(*FILE_COLUMNS, "row_no", to_document(cells).alias("document"), "problem")
+    document = to_document(cells).alias("document")
+    return rows.select(*FILE_COLUMNS, "row_no", document, "problem", "cause")
 
 
 def price_list_documents(files: DataFrame) -> DataFrame:
     """The ``document`` of every CSV record, or the ``problem`` of a file that has none."""
     document = to_document(F.col("cells")).alias("document")
-    return read_price_lists(files).select(*FILE_COLUMNS, "row_no", document, "problem")
+    cause = F.lit(None).cast("string").alias("cause")
+    return read_price_lists(files).select(*FILE_COLUMNS, "row_no", document, "problem", cause)
 
 
 FILE_READERS = {schemas.LEAGUE: workbook_documents, schemas.INVEST: price_list_documents}
@@ -96,28 +97,38 @@ def _file_uuid() -> Column:
     return F.regexp_replace(digits, "(.{8})(.{4})(.{3})(.{3})(.{12})", "$1-$2-8$3-8$4-$5")
 
 
-def land_files(
-    change: Change, files: DataFrame, model: str, loaded_at: datetime | None = None
+def land_all(
+    change: Change, files: Mapping[str, DataFrame], loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Append each file to the lake as a batch, and record every file in ``DELIVERIES``.
+    """Append each file of each model to the lake as a batch, and record all in ``DELIVERIES``.
 
     Returns the new lake rows together with the file and ``row_no`` they came from. Each file is
-    decoded once, and documents are not shuffled.
+    decoded once, straight into the lake, and documents are not shuffled.
     """
-    stamp = {
-        "id": new_id(after=change.last_id(LAKE)),
-        "id_file": F.when(F.col("problem").isNull(), _file_uuid()),
-        "timestamp_inserted": F.lit(loaded_at or datetime.now(UTC)),
-        "model": F.lit(model),
-    }
-    decoded = pin(FILE_READERS[model](files).withColumns(stamp))
-    landed = decoded.where(F.col("problem").isNull()).drop("problem")
-    change.append(LAKE, landed)
-    deliveries = decoded.groupBy(
-        "model", *FILE_COLUMNS, "id_file", F.col("timestamp_inserted").alias("loaded_at"), "problem"
-    ).agg(F.count("document").alias("n_documents"))
-    change.append(DELIVERIES, deliveries)
-    return landed
+    lands, loaded_at = F.col("problem").isNull(), loaded_at or datetime.now(UTC)
+
+    def stamped(model: str) -> DataFrame:
+        stamp = {
+            "id": F.lit(None).cast("bigint"),
+            "id_file": F.when(lands, _file_uuid()),
+            "timestamp_inserted": F.lit(loaded_at),
+            "model": F.lit(model),
+        }
+        return FILE_READERS[model](files[model]).withColumns(stamp)
+
+    written = change.append_annotated(LAKE, reduce(DataFrame.union, map(stamped, files)), lands)
+    deliveries = written.withColumnRenamed("timestamp_inserted", "loaded_at").groupBy(
+        "model", *FILE_COLUMNS, "id_file", "loaded_at", "problem", "cause"
+    )
+    change.append(DELIVERIES, deliveries.agg(F.count("id_file").alias("n_documents")))
+    return written.where(lands).drop("problem", "cause")
+
+
+def land_files(
+    change: Change, files: DataFrame, model: str, loaded_at: datetime | None = None
+) -> DataFrame:
+    """``land_all`` for the files of one model."""
+    return land_all(change, {model: files}, loaded_at)
 
 
 def landed_files(warehouse: Warehouse) -> DataFrame:

@@ -46,10 +46,9 @@ def _landed_cells(files: DataFrame, model: str, headers: dict[str, str]) -> Data
     """Land files in a new lake, and read its documents back beside their place in the file."""
     warehouse = Warehouse.scratch(files.sparkSession, "ingest")
     change = warehouse.begin()
-    origins = ingest.land_files(change, files, model).select("id", "file_id", "row_no")
+    stored = ingest.land_files(change, files, model)
     change.publish()
     cells = F.col("cells")
-    stored = warehouse.read(LAKE).join(origins, "id", "left")
     return stored.withColumn("cells", texts_of(F.col("document"))).select(
         "file_id",
         "row_no",

@@ -25,7 +25,8 @@ WORKBOOKS, PRICE_LISTS = "*.xlsx", "*.csv"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _DECODED_WORKBOOK = (
     "file_id bigint, file_path string, modified_at timestamp, block struct<sheet: string, "
-    "headers: array<string>, first_row_no: int, rows: array<array<string>>, problem: string>"
+    "headers: array<string>, first_row_no: int, rows: array<array<string>>, problem: string, "
+    "cause: string>"
 )
 
 # CSV as patterns. A quote opens only at the start of a field, and a lone CR is ordinary text.
@@ -53,7 +54,8 @@ def read_workbooks(files: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """The rows of every sheet of many xlsx files, tagged with their ``sheet``.
 
     Row 1 is the header, and ``row_no`` counts as the sheet does. The problems are ``unreadable``,
-    ``missing_columns`` (some sheet lacks a ``required`` header) and ``no_rows``.
+    with the decoder's error as its ``cause``, ``missing_columns`` (some sheet lacks a ``required``
+    header) and ``no_rows``.
     """
     contents = spread(files.select(*FILE_COLUMNS, "content"), "file_id", splits_per_core=4)
     decode = partial(decode_workbooks, required=tuple(required))
@@ -67,6 +69,7 @@ def read_workbooks(files: DataFrame, required: Sequence[str] = ()) -> DataFrame:
         (F.col("first_row_no") + F.col("index")).alias("row_no"),
         F.map_from_arrays("headers", F.transform("texts", null_if_token)).alias("cells"),
         "problem",
+        "cause",
     )
 
 

@@ -39,6 +39,10 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._path(path))

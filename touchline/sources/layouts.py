@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -37,16 +37,34 @@ def model_group() -> Column:
 
 BY_SEASON_YEAR = {"season_year": season_year_folder}
 BY_MATCH_MONTH = {"match_month": lambda: month_folder(F.col("match_date"))}
+_BY_MODEL_AND_LOAD_YEAR = {
+    "model_group": model_group,
+    "load_year": lambda: year_folder(utc_day(F.col("timestamp_inserted"))),
+}
+
+
+def batch_parts(lake: DataFrame) -> DataFrame:
+    """One row for each batch and year in which it has documents, with their last load time."""
+    year = _BY_MODEL_AND_LOAD_YEAR["load_year"]().alias("year")
+    return lake.groupBy("model", "id_file", year).agg(
+        F.max("timestamp_inserted").alias("timestamp_inserted"), F.count("*").alias("n_documents")
+    )
+
+
+# Where the lake holds each batch, so that one can be found and read without touching the others.
+LAKE_BATCHES = Table(
+    "lake_batches",
+    "model string, id_file string, year int, timestamp_inserted timestamp, n_documents bigint",
+    _BY_MODEL_AND_LOAD_YEAR,
+)
 
 LAKE = Table(
     "lake",
     schemas.LAKE_DOCS,
-    partitions={
-        "model_group": model_group,
-        "load_year": lambda: year_folder(utc_day(F.col("timestamp_inserted"))),
-    },
+    _BY_MODEL_AND_LOAD_YEAR,
     cluster_by=("timestamp_inserted", "id_file", "id"),
     has_ids=True,
+    catalogue=(LAKE_BATCHES, batch_parts),
 )
 
 MATCHES = Table(
@@ -66,11 +84,12 @@ STANDINGS = Table(
     cluster_by=("season", "team"),
 )
 
-# One row per delivered file: its batch, or the problem for which it landed nothing.
+# One row per delivered file: its batch, or the problem for which it landed nothing. The cause is
+# what the decoder said of an unreadable file.
 DELIVERIES = Table(
     "deliveries",
     "model string, file_id bigint, file_path string, modified_at timestamp, id_file string, "
-    "loaded_at timestamp, problem string, n_documents bigint",
+    "loaded_at timestamp, problem string, cause string, n_documents bigint",
 )
 
 # One row each time a batch was kept out of the typed tables.

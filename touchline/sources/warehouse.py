@@ -1,9 +1,10 @@
 """A folder of Parquet tables that change together or not at all.
 
 Writers only add files. A change becomes visible when it publishes the next numbered manifest,
-a small JSON file listing the folders that make up each partition of each table. A job that
-stops halfway therefore leaves readers the previous tables, and a change rewrites only the
-partitions it touches. One writer at a time is assumed; a stale one fails when it publishes.
+a small JSON file listing the pieces that make up each partition of each table: whole writes, or
+single files of them. A job that stops halfway therefore leaves readers the previous tables, and a
+change rewrites only the pieces it touches. One writer at a time is assumed; a stale one fails when
+it publishes.
 
     <root>/_manifests/00000007.json
     <root>/matches/write=<id>/season_year=2023/match_year=2024/part-....parquet
@@ -11,6 +12,7 @@ partitions it touches. One writer at a time is assumed; a stale one fails when i
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
 import threading
@@ -19,7 +21,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +31,11 @@ from touchline.sources.filesystem import FileSystem, literal_path
 
 logger = logging.getLogger(__name__)
 
+# For some partitions, some of their pieces: ``write=<id>`` or ``write=<id>/<file name>``.
+Pieces = Mapping[str, Collection[str]]
+# The name that Spark gives the folder of a null.
+_NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,6 +44,7 @@ class Table:
     ``partitions`` maps folder columns to expressions with few, plain, non-null values, such as
     years. Within a partition rows are clustered by ``cluster_by``, for tables that serve lookups.
     With ``has_ids``, rows written with a null ``id`` get one that the table has never used.
+    A ``catalogue`` is a table with the same partitions, and what makes its rows from each write.
     """
 
     name: str
@@ -44,6 +52,7 @@ class Table:
     partitions: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     cluster_by: tuple[str, ...] = ()
     has_ids: bool = False
+    catalogue: tuple[Table, Callable[[DataFrame], DataFrame]] | None = None
 
     @cached_property
     def types(self) -> StructType:
@@ -65,21 +74,17 @@ class Table:
         typed = rows.select(*self.columns).to(self.types)
         return typed.select("*", *(of().alias(name) for name, of in self.partitions.items()))
 
-    def rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that small partitions make one file each, and large ones many."""
-        return self.with_folder_columns(rows).hint("rebalance", *self.partitions)
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows into even files that each cover a narrow range of ``cluster_by``.
+    def dealt_out(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows into even tasks that each cover a narrow range of the layout.
 
-        That costs a sampling pass. The row's hash comes last in the range, so that even one key
-        can span many files.
+        Clustering costs a sampling pass. The row's hash comes last in the range, so that even one
+        key can span many files.
         """
+        rows = self.with_folder_columns(rows)
         if not self.cluster_by:
-            return self.rebalanced(rows)
-        layout, row_hash = [*self.partitions, *self.cluster_by], F.xxhash64(*self.columns)
-        ranges = self.with_folder_columns(rows).repartitionByRange(*layout, row_hash)
-        return ranges.sortWithinPartitions(*layout)
+            return rows.hint("rebalance", *self.partitions)
+        row_hash = F.xxhash64(*self.columns)
+        return rows.repartitionByRange(*self.partitions, *self.cluster_by, row_hash)
 
 
 class Warehouse:
@@ -94,8 +99,9 @@ class Warehouse:
         self.files = FileSystem(spark, self.root)
         self.manifests = f"{self.root}/_manifests"
         self.writer_turn = threading.Lock()
-        self._seen_version = 0
+        self._seen_version = self._exposed_version = 0
         self._views: list[Table] = []
+        self._views_turn = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Warehouse:
@@ -122,14 +128,34 @@ class Warehouse:
         return self.begin().read(table, where=where)
 
     def expose(self, *tables: Table) -> None:
-        """Offer tables to SQL by name, as views that follow the changes published from here."""
-        self._views.extend(table for table in tables if table not in self._views)
-        for table in self._views:
-            self.read(table).createOrReplaceTempView(table.name)
+        """Offer tables to SQL by name, and bring all offered ones up to the newest version."""
+        with self._views_turn:
+            self._views.extend(table for table in tables if table not in self._views)
+            if tables or (self._views and self.version() > self._exposed_version):
+                published = self.begin()
+                for table in self._views:
+                    published.read(table).createOrReplaceTempView(table.name)
+                self._exposed_version = published.version - 1
+
+    def sql(self, statement: str, arguments: Mapping[str, object] | None = None) -> DataFrame:
+        """Run SQL on the exposed tables as they are published now, by whichever writer."""
+        self.expose()
+        return self.spark.sql(statement, arguments)
+
+    def follow(self, seconds: float) -> threading.Event:
+        """Look for other writers' changes at this interval, until the returned event is set."""
+        stop = threading.Event()
+
+        def poll() -> None:
+            while not stop.wait(seconds) and self.spark.sparkContext._jsc is not None:
+                self.expose()
+
+        threading.Thread(target=poll, name=f"follow {self.root}", daemon=True).start()
+        return stop
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of superseded or abandoned writes, which housekeeping may drop when idle."""
-        used = {write for writes in self.begin().folders(table).values() for write in writes}
+        used = set().union(*map(writes_of, self.begin().folders(table).values()))
         folder = f"{self.root}/{table.name}"
         return [f"{folder}/{write}" for write in self.files.names(folder) if write not in used]
 
@@ -138,14 +164,15 @@ class Change:
     """Writes to any number of tables, seen by others only after ``publish``.
 
     ``marks`` are small values, such as a stream's position, published along with the tables.
+    ``version`` is the number under which the change will be published.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self._base_version = warehouse.version()
+        self.version = warehouse.version() + 1
         self._manifest = {"tables": {}, "last_ids": {}, "marks": {}}
-        if self._base_version:
-            path = f"{warehouse.manifests}/{_manifest_name(self._base_version)}"
+        if self.version > 1:
+            path = f"{warehouse.manifests}/{_manifest_name(self.version - 1)}"
             self._manifest = json.loads(warehouse.files.read_text(path))
         self.marks: dict = self._manifest["marks"]
 
@@ -154,76 +181,126 @@ class Change:
         return table.name in self._manifest["tables"]
 
     def folders(self, table: Table) -> dict[str, list[str]]:
-        """For each partition of the table, the writes that hold its rows."""
+        """For each partition of the table, the pieces that hold its rows, oldest first."""
         return self._manifest["tables"].get(table.name, {})
 
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has ever held; 0 at least."""
         return self._manifest["last_ids"].get(table.name, 0)
 
-    def reserve_ids(self, table: Table, rows: DataFrame) -> None:
-        """Never give a new row of the table one of the ids of ``rows``."""
-        greatest = rows.agg(F.max("id")).first()[0] or 0
-        self._manifest["last_ids"][table.name] = max(greatest, self.last_id(table))
+    def reserve_ids(self, table: Table, greatest: int | None) -> None:
+        """Never give a new row of the table an id up to ``greatest``."""
+        self._manifest["last_ids"][table.name] = max(greatest or 0, self.last_id(table))
 
     def read(
         self, table: Table, partitions: Collection[str] | None = None, where: Column | None = None
     ) -> DataFrame:
         """A table, or some of its partitions, including this change's own writes."""
-        spark, base = self.warehouse.spark, f"{self.warehouse.root}/{table.name}"
-        paths = [
-            literal_path(f"{base}/{write}/{partition}")
-            for partition, writes in self.folders(table).items()
-            if partitions is None or partition in partitions
-            for write in writes
-        ]
-        if not paths:
-            return spark.createDataFrame([], table.schema).limit(0)
-        rows = spark.read.schema(table.schema).option("basePath", base).parquet(*paths)
+        return self.read_pieces(table, self._pieces_of(table, partitions), where)
+
+    def read_pieces(self, table: Table, pieces: Pieces, where: Column | None = None) -> DataFrame:
+        """The rows in some pieces of a table."""
+        if not any(pieces.values()):
+            return self.warehouse.spark.createDataFrame([], table.schema).limit(0)
+        rows = self._scan(table, pieces)
         return (rows if where is None else rows.where(where)).select(*table.columns)
 
-    def append(self, table: Table, rows: DataFrame, *, shuffle: bool = False) -> list[str]:
-        """Add rows to a table, and return the partitions that they went to.
+    def files_with(
+        self, table: Table, partitions: Collection[str], keep: Callable[[DataFrame], DataFrame]
+    ) -> Pieces:
+        """The files in some partitions that hold a row which the filter ``keep`` lets pass."""
+        if not (pieces := self._pieces_of(table, partitions)):
+            return {}
+        folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in table.partitions))
+        file = F.concat(F.lit("write="), "write", F.lit("/"), "_metadata.file_name")
+        rows = keep(self._scan(table, pieces).withColumns({"_folder": folder, "_file": file}))
+        return dict(rows.groupBy("_folder").agg(F.collect_set("_file")).collect())
+
+    def size(self, table: Table, partition: str, piece: str) -> int:
+        """The bytes of one piece."""
+        return self.warehouse.files.size(self._path(table, partition, piece))
+
+    def append(self, table: Table, rows: DataFrame, *, shuffle: bool = False) -> Pieces:
+        """Add rows to a table, and return the pieces that they make.
 
         Without ``shuffle``, each task writes a file to every partition that it has rows for.
         """
-        rows = table.clustered(rows) if shuffle else table.with_folder_columns(rows)
-        if table.has_ids:
-            rows = rows.withColumn("id", F.coalesce("id", new_id(after=self.last_id(table))))
-        write = f"write=w{uuid.uuid4().hex}"
-        path = f"{self.warehouse.root}/{table.name}/{write}"
-        rows.write.partitionBy(*table.partitions).parquet(path)
+        rows = table.dealt_out(rows) if shuffle else table.with_folder_columns(rows)
+        return self._write(table, rows, _new_write(), sort=shuffle)
 
-        if table.has_ids:
-            written = self.warehouse.spark.read.schema("id bigint").parquet(literal_path(path))
-            self.reserve_ids(table, written)
-        partitions = self._partitions_in(path, len(table.partitions))
-        folders = self._manifest["tables"].setdefault(table.name, {})
-        for partition in partitions:
-            folders.setdefault(partition, []).append(write)
-        return partitions
+    def append_annotated(self, table: Table, rows: DataFrame, belongs: Column) -> DataFrame:
+        """Add the rows that ``belongs`` marks, and return all ``rows`` as they were written.
+
+        The other rows and columns lie in the same write, where readers of the table do not see
+        them. That spares a second copy of rows that are costly to compute.
+        """
+        folders = {name: F.when(belongs, of()) for name, of in table.partitions.items()}
+        self._write(table, rows.withColumns(folders), write := _new_write(), sort=False)
+        reader = self.warehouse.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        return reader.parquet(literal_path(self._path(table, "", write)))
+
+    def retire(self, table: Table, pieces: Pieces) -> None:
+        """Take pieces out of a table. Their files stay for those who read an earlier version."""
+        for partition, gone in pieces.items():
+            left, broken_up = [], writes_of(gone) - set(gone)
+            for piece in self.folders(table).pop(partition):
+                if piece in broken_up:
+                    names = self.warehouse.files.names(self._path(table, partition, piece))
+                    left += [f"{piece}/{name}" for name in names]
+                else:
+                    left.append(piece)
+            if left := list(itertools.filterfalse(set(gone).__contains__, left)):
+                self.folders(table)[partition] = left
 
     def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        *,
-        shuffle: bool = True,
+        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> None:
         """Put ``rows`` in place of a table, or of the given partitions."""
-        folders = self.folders(table)
-        for partition in list(folders if partitions is None else partitions):
-            folders.pop(partition, None)
-        self.append(table, rows, shuffle=shuffle)
+        for outdated in (table, *(table.catalogue or ())[:1]):
+            self.retire(outdated, self._pieces_of(outdated, partitions))
+        self.append(table, rows, shuffle=True)
 
     def publish(self) -> None:
         """Make every write of this change visible at once."""
-        name = _manifest_name(self._base_version + 1)
+        name = _manifest_name(self.version)
         self.warehouse.files.create_text(self.warehouse.manifests, name, json.dumps(self._manifest))
         logger.info("published %s in %s", name, self.warehouse.root)
         self.warehouse.expose()
 
+    def _pieces_of(self, table: Table, partitions: Collection[str] | None) -> Pieces:
+        folders = self.folders(table).items()
+        return {name: own for name, own in folders if partitions is None or name in partitions}
+
+    def _path(self, table: Table, partition: str, piece: str) -> str:
+        write, _, file = piece.partition("/")
+        return "/".join(filter(None, (self.warehouse.root, table.name, write, partition, file)))
+
+    def _scan(self, table: Table, pieces: Pieces) -> DataFrame:
+        paths = (self._path(table, name, piece) for name, own in pieces.items() for piece in own)
+        reader = self.warehouse.spark.read.schema(table.schema)
+        reader = reader.option("basePath", self._path(table, "", ""))
+        return reader.parquet(*map(literal_path, paths))
+
+    def _write(self, table: Table, rows: DataFrame, write: str, *, sort: bool) -> Pieces:
+        path, seen = self._path(table, "", write), Observation()
+        if table.has_ids:
+            rows = rows.withColumn("id", F.coalesce("id", new_id(after=self.last_id(table))))
+            rows = rows.observe(seen, F.max("id").alias("last_id"))
+        if sort and table.cluster_by:
+            rows = rows.sortWithinPartitions(*table.partitions, *table.cluster_by)
+        rows.write.partitionBy(*table.partitions).parquet(path)
+
+        pieces = {name: [write] for name in self._partitions_in(path, len(table.partitions))}
+        if table.has_ids and pieces:
+            self.reserve_ids(table, seen.get["last_id"])
+        folders = self._manifest["tables"].setdefault(table.name, {})
+        for partition in pieces:
+            folders.setdefault(partition, []).append(write)
+        if table.catalogue and pieces:
+            catalogue, summarise = table.catalogue
+            self.append(catalogue, summarise(self.read_pieces(table, pieces)))
+        return pieces
+
     def _partitions_in(self, path: str, depth: int) -> list[str]:
         found: list[tuple[str, ...]] = [()]
         for _ in range(depth):
@@ -231,10 +308,20 @@ class Change:
                 (*levels, name)
                 for levels in found
                 for name in self.warehouse.files.names("/".join((path, *levels)))
+                if not name.endswith(_NO_PARTITION)
             ]
         return ["/".join(levels) for levels in found]
 
 
+def writes_of(pieces: Collection[str]) -> set[str]:
+    """The writes from which some pieces of a partition come."""
+    return {piece.partition("/")[0] for piece in pieces}
+
+
+def _new_write() -> str:
+    return f"write=w{uuid.uuid4().hex}"
+
+
 def periods_in(partition: str) -> list[int]:
     """The numbers in a partition's name, such as 2023 in ``season_year=2023``."""
     return [int(level.partition("=")[2]) for level in partition.split("/")]

@@ -28,6 +28,7 @@ BLOCK = pa.struct(
         "first_row_no": pa.int32(),
         "rows": pa.list_(pa.list_(pa.string())),
         "problem": pa.string(),
+        "cause": pa.string(),
     }
 )
 
@@ -156,8 +157,8 @@ def _sheet_blocks(name: str, grid: Grid) -> Iterator[dict]:
 def _workbook_blocks(content: bytes, required: Sequence[str]) -> Iterator[dict]:
     try:
         sheets = _read_sheets(content)
-    except _DECODING_ERRORS:
-        yield {"problem": "unreadable"}
+    except _DECODING_ERRORS as error:
+        yield {"problem": "unreadable", "cause": f"{type(error).__name__}: {error}"}
         return
     if any(not set(required) <= set(grid.get(1, {}).values()) for _, grid in sheets):
         yield {"problem": "missing_columns"}

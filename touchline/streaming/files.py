@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.plans.curated.load import apply_files
 from touchline.plans.lake.ingest import land_files
-from touchline.plans.lake.parsing import MATCH_MODEL, OFFER_MODEL, Model
+from touchline.plans.lake.parsing import MODELS, Model
 from touchline.sources.dropped_files import PRICE_LISTS, WORKBOOKS, list_files
 from touchline.sources.filesystem import FileSystem
 from touchline.sources.warehouse import Change, Warehouse
@@ -29,7 +30,7 @@ def ingest_files(
 
 
 def watch_folder(
-    warehouse: Warehouse, folder: str, every: str | None = None
+    warehouse: Warehouse, folder: str, every: str | None = None, models: Sequence[Model] = MODELS
 ) -> list[StreamingQuery]:
     """Load each xlsx and CSV file that appears below ``folder`` once, into lake and typed tables.
 
@@ -38,11 +39,11 @@ def watch_folder(
 
     def start(model: Model, pattern: str) -> StreamingQuery:
         def apply(change: Change, batch: DataFrame) -> None:
-            apply_files(change, batch, model, datetime.now(UTC))
+            apply_files(change, {model: batch}, datetime.now(UTC))
 
         files = list_files(warehouse.spark, folder, pattern, stream=True)
         name = f"watch_{model.tag.lower()}_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}"
         return start_job(warehouse, name, files, apply, every)
 
     location = FileSystem(warehouse.spark, str(folder)).qualified(str(folder))
-    return [start(MATCH_MODEL, WORKBOOKS), start(OFFER_MODEL, PRICE_LISTS)]
+    return list(map(start, models, (WORKBOOKS, PRICE_LISTS)))
