@@ -6,6 +6,7 @@ import os
 import time
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ from touchline.sources.layouts import DELIVERIES
 from touchline.sources.tables import read_table, stream_table, table_path
 from touchline.sources.warehouse import Change, Table, Warehouse
 from touchline.streaming import deliveries, files, lake, results
-from touchline.streaming.summaries import Summaries
+from touchline.streaming.summaries import MAX_APPENDS, Summaries
 
 
 class Inbox:
@@ -70,23 +71,24 @@ def stream_with_crashes(warehouse, awkward_dir, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("definition", "source", "job", "table"),
+    ("definition", "source", "job", "result"),
     [
         ("stream_dedup_rows", "sheet_rows", deliveries.store_unique_rows, deliveries.UNIQUE_ROWS),
         ("stream_load_monitor", "lake_docs", lake.monitor_loads, lake.DAILY_LOADS),
-        ("stream_standings", "sheet_rows", results.track_standings, results.LIVE_STANDINGS),
+        ("stream_standings", "sheet_rows", results.track_standings, results.live_standings),
         (
             "stream_overdue_results",
             "sheet_rows",
             results.track_overdue_results,
-            results.OVERDUE_RESULTS,
+            results.overdue_results,
         ),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
-def test_job(stream_with_crashes, warehouse, awkward_dir, definition, source, job, table):
+def test_job(stream_with_crashes, warehouse, awkward_dir, definition, source, job, result):
     stream_with_crashes(source, job)
-    assert_as_defined(warehouse.read(table), definition, awkward_dir)
+    rows = warehouse.read(result) if isinstance(result, Table) else result(warehouse)
+    assert_as_defined(rows, definition, awkward_dir)
 
 
 def test_upload_sessions(stream_with_crashes, warehouse, awkward_dir):
@@ -97,7 +99,7 @@ def test_upload_sessions(stream_with_crashes, warehouse, awkward_dir):
 def test_break_even(spark, stream_with_crashes, warehouse, awkward_dir):
     offers = read_table(spark, awkward_dir, "team_offers")
     stream_with_crashes("league_matches", lambda *target: results.track_break_even(*target, offers))
-    assert_as_defined(warehouse.read(results.BREAK_EVEN), "stream_break_even", awkward_dir)
+    assert_as_defined(results.break_even(warehouse), "stream_break_even", awkward_dir)
 
 
 def test_upserts_and_their_quarantine(stream_with_crashes, warehouse, awkward_dir):
@@ -161,6 +163,41 @@ def test_summaries_are_appended_and_folded_only_now_and_then(spark, warehouse):
     assert rows_of(counts.read(change, ["half=0", "half=1"])) == bag([(0, 1), (1, 4), (3, 1)])
 
 
+def rows_written(warehouse):
+    files = Path(warehouse.root).glob("*/write=*/**/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+@pytest.mark.parametrize(
+    ("source", "job", "n_batches"),
+    [
+        ("lake_docs", lake.upsert_matches, 20),
+        ("sheet_rows", results.track_standings, 2),
+        ("sheet_rows", results.track_overdue_results, 2),
+        ("league_matches", results.track_break_even, 2),
+    ],
+)
+def test_small_batches_leave_a_large_state_alone(warehouse, given_dir, source, job, n_batches):
+    if job is results.track_break_even:
+        job = partial(job, offers=read_table(warehouse.spark, given_dir, "team_offers"))
+    inbox, rows = Inbox(warehouse, source, job), pq.read_table(table_path(given_dir, source))
+    if job is lake.upsert_matches:
+        day = builders.date_cell(date(2021, 1, 30))
+        cells = ([day, f"Team {n} (1)", "1-0", None, f"Team {-n} (1)"] for n in range(30_000))
+        documents = enumerate(builders.match_document("2020-21", row) for row in cells)
+        one_month = [(n, "b", document, builders.START, "LEAGUE") for n, document in documents]
+        rows = builders.arrow_table(source, one_month)
+    inbox.deliver(rows)
+    inbox.run()
+    before = rows_written(warehouse)
+    for n in range(n_batches):
+        inbox.deliver(rows.slice(len(rows) - 5 * (n + 1), 5))
+    inbox.run()
+    assert 0 < rows_written(warehouse) - before <= 5 * 5 * n_batches < before / 50
+    partitions = warehouse.begin().folders(lake.LIVE_MATCHES).values()
+    assert all(len(pieces) <= MAX_APPENDS for pieces in partitions)
+
+
 def feed_rows(*rows):
     """Feed rows about one match on 30 January 2021, from id, time and final score."""
     day = builders.date_cell(date(2021, 1, 30))
@@ -183,7 +220,7 @@ def test_a_flag_is_raised_by_the_clock_changed_and_withdrawn(warehouse):
     for row, statuses in steps:
         inbox.deliver(feed_rows(row))
         inbox.run()
-        flags = warehouse.read(results.OVERDUE_RESULTS).collect()
+        flags = results.overdue_results(warehouse).collect()
         assert [flag.status for flag in flags] == statuses
 
 

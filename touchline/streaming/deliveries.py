@@ -16,6 +16,7 @@ from touchline.schemas import SHEET_ROWS
 from touchline.sources.layouts import month_folder
 from touchline.sources.warehouse import Change, Table, Warehouse, periods_in
 from touchline.streaming.runner import start_job
+from touchline.streaming.summaries import append_tiered
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -56,7 +57,7 @@ def _unseen(change: Change, batch: DataFrame, table: Table) -> DataFrame:
 
 
 def _store_unseen(change: Change, batch: DataFrame) -> None:
-    change.append(UNIQUE_ROWS, _unseen(change, batch, UNIQUE_ROWS), shuffle=True)
+    append_tiered(change, UNIQUE_ROWS, _unseen(change, batch, UNIQUE_ROWS))
 
 
 def store_unique_rows(
@@ -106,7 +107,7 @@ def _join_sessions(pieces: DataFrame) -> DataFrame:
 def _update_sessions(change: Change, batch: DataFrame) -> None:
     receipts = batch.select("row_id", "received_at", "workbook", "sheet")
     rows = pin(_unseen(change, receipts, COUNTED_ROWS))
-    change.append(COUNTED_ROWS, rows, shuffle=True)
+    append_tiered(change, COUNTED_ROWS, rows)
     arrived = rows.groupBy("workbook", "sheet", _slot("received_at")).agg(
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),

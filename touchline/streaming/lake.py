@@ -16,7 +16,7 @@ from touchline.schemas import FINAL_SCORES, HALF_SCORES, MATCH_KEY, SCORES
 from touchline.sources.layouts import BY_MATCH_MONTH, model_group, year_folder
 from touchline.sources.warehouse import Change, Table, Warehouse
 from touchline.streaming.runner import start_job
-from touchline.streaming.summaries import Summaries
+from touchline.streaming.summaries import Summaries, append_tiered
 
 _VERSION = "struct<timestamp_inserted: timestamp, id: bigint>"
 
@@ -28,7 +28,6 @@ LIVE_MATCHES = Table(
     BY_MATCH_MONTH,
 )
 QUARANTINED_DOCUMENTS = Table("quarantined_documents", f"{schemas.LAKE_DOCS}, reason string")
-# Readers use this table directly, so it is folded to one row per match by every micro-batch.
 _MATCHES = Summaries(
     LIVE_MATCHES,
     {
@@ -37,7 +36,6 @@ _MATCHES = Summaries(
         "n_documents": "sum(n_documents)",
         **{name: f"max({name})" for name in ("updated_at", "half_version", "final_version")},
     },
-    max_appends=1,
 )
 
 _BY_LOAD_YEAR = {"load_year": lambda: year_folder(F.col("load_day"))}
@@ -80,19 +78,19 @@ def _upsert_documents(change: Change, batch: DataFrame) -> None:
         }
     )
     _MATCHES.add(change, _MATCHES.fold(singles))
-    change.append(QUARANTINED_DOCUMENTS, documents.where(~usable))
+    append_tiered(change, QUARANTINED_DOCUMENTS, documents.where(~usable))
 
 
 def upsert_matches(
     warehouse: Warehouse, lake: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``LIVE_MATCHES`` current from every match document; bad ones are quarantined singly."""
+    """Keep ``live_matches`` current from every match document; bad ones are quarantined singly."""
     return start_job(warehouse, "upsert_matches", lake, _upsert_documents, every)
 
 
 def live_matches(warehouse: Warehouse) -> DataFrame:
     """The matches that ``upsert_matches`` has merged so far."""
-    return with_winner(warehouse.read(LIVE_MATCHES)).select(
+    return with_winner(_MATCHES.read(warehouse.begin())).select(
         *MATCH_KEY, *SCORES, "winner", "n_documents", "updated_at"
     )
 

@@ -64,7 +64,7 @@ def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     A corrected score takes back the points of the earlier one, and a redelivery changes nothing.
     """
     feed = stream_table(spark, data_dir, "sheet_rows")
-    return _run(results.track_standings, feed).read(results.LIVE_STANDINGS)
+    return results.live_standings(_run(results.track_standings, feed))
 
 
 def stream_overdue_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_overdue_results(spark: SparkSession, data_dir: str) -> DataFrame:
     A result is due three days after the day of the match begins. ``status`` is late or missing.
     """
     feed = stream_table(spark, data_dir, "sheet_rows")
-    return _run(results.track_overdue_results, feed).read(results.OVERDUE_RESULTS)
+    return results.overdue_results(_run(results.track_overdue_results, feed))
 
 
 def stream_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +83,4 @@ def stream_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     matches = stream_table(spark, data_dir, "league_matches")
     offers = read_table(spark, data_dir, "team_offers")
-    return _run(results.track_break_even, matches, offers).read(results.BREAK_EVEN)
+    return results.break_even(_run(results.track_break_even, matches, offers))

@@ -1,4 +1,7 @@
-"""Live views of the results: league tables, overdue reports and sponsorships breaking even."""
+"""Live views of the results: league tables, overdue reports and sponsorships breaking even.
+
+A micro-batch writes new revisions of just those result rows that its own rows bear on.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.football import is_decided
 from touchline.functions.instants import utc_day, utc_midnight
-from touchline.operators.joins import broadcast_if_small, lookup
+from touchline.operators.joins import lookup, pin_for_lookup
 from touchline.operators.lineage import pin, spread
 from touchline.plans.curated.feed import quarantine_reason
 from touchline.plans.lake.parsing import clean_sheet_rows
@@ -28,7 +31,10 @@ REPORTING_DAYS = 3
 _TEAM_KEY = ("season", "team")
 _CLOCK = "overdue_results_clock"
 
-LIVE_STANDINGS = Table("live_standings", STANDINGS, BY_SEASON_YEAR)
+_STANDINGS = Summaries.revised(
+    Table("live_standings", f"{STANDINGS}, revision bigint", BY_SEASON_YEAR),
+    [column.split()[0] for column in STANDINGS.split(", ")[len(_TEAM_KEY) :]],
+)
 _RESULTS = Summaries(
     Table(
         "live_results",
@@ -48,16 +54,24 @@ _TALLIES = Summaries(
 )
 
 _REPORT_TYPES = f"{MATCH_KEY_TYPES}, announced_at timestamp, reported_at timestamp"
-OVERDUE_RESULTS = Table("overdue_results", f"{_REPORT_TYPES}, status string", BY_MATCH_MONTH)
+# A revision without a status withdraws a flag.
+_FLAGS = Summaries.revised(
+    Table("overdue_results", f"{_REPORT_TYPES}, status string, revision bigint", BY_MATCH_MONTH),
+    ["announced_at", "reported_at", "status"],
+)
 _REPORTS = Summaries(
     Table("fixture_reports", _REPORT_TYPES, BY_MATCH_MONTH),
     {"announced_at": "min(announced_at)", "reported_at": "min(reported_at)"},
 )
 
-BREAK_EVEN = Table(
-    "break_even",
-    "season string, team string, goals bigint, net_profit decimal(38,2), break_even_date date",
-    BY_SEASON_YEAR,
+_BALANCES = Summaries.revised(
+    Table(
+        "break_even",
+        "season string, team string, goals bigint, net_profit decimal(38,2), "
+        "break_even_date date, revision bigint",
+        BY_SEASON_YEAR,
+    ),
+    ["goals", "net_profit", "break_even_date"],
 )
 _DAILY_GOALS = Summaries(
     Table(
@@ -73,20 +87,21 @@ def _update_standings(change: Change, batch: DataFrame) -> None:
         .where(quarantine_reason().isNull())
         .withColumn("version", F.when(is_decided(), F.struct("received_at", "row_id")))
     )
-    arrived = pin(_RESULTS.fold(singles))
+    arrived = pin_for_lookup(_RESULTS.fold(singles))
     months = _RESULTS.add(change, arrived)
 
-    old = _RESULTS.published(change, months, broadcast_if_small(arrived.select(*MATCH_KEY)))
+    old = _RESULTS.published(change, months, arrived.select(*MATCH_KEY))
     new = _RESULTS.fold(old.unionByName(arrived))
     signed = old.withColumn("weight", F.lit(-1)).unionByName(new.withColumn("weight", F.lit(1)))
-    years = _TALLIES.add(change, tallies(signed, "weight"))
-    change.replace(LIVE_STANDINGS, standings_from_tallies(_TALLIES.read(change, years)), years)
+    moved = pin_for_lookup(tallies(signed, "weight"))
+    totals = _TALLIES.current(change, _TALLIES.add(change, moved), moved.select(*_TEAM_KEY))
+    _STANDINGS.revise(change, standings_from_tallies(totals))
 
 
 def track_standings(
     warehouse: Warehouse, sheet_rows: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``LIVE_STANDINGS`` current from the row feed.
+    """Keep ``live_standings`` current from the row feed.
 
     Only the matches in a micro-batch are counted: each is taken out of its teams' tallies as it
     stood and put back as it stands now, which is how a correction takes points away.
@@ -94,6 +109,11 @@ def track_standings(
     return start_job(warehouse, "standings", sheet_rows, _update_standings, every)
 
 
+def live_standings(warehouse: Warehouse) -> DataFrame:
+    """The league tables as ``track_standings`` last published them."""
+    return _STANDINGS.read(warehouse.begin()).drop("revision")
+
+
 def _update_overdue(change: Change, batch: DataFrame) -> None:
     rows = pin(clean_sheet_rows(spread(batch, "row_id"), keep=["received_at"]))
     received = F.col("received_at")
@@ -110,40 +130,46 @@ def _update_overdue(change: Change, batch: DataFrame) -> None:
             "reported_at": F.when(is_decided(), received),
         }
     )
-    months = set(_REPORTS.add(change, _REPORTS.fold(singles)))
-    # Time alone raises flags too, in the months whose deadlines the clock has just passed.
-    months.update(
+    arrived = pin_for_lookup(_REPORTS.fold(singles))
+    touched = _REPORTS.current(change, _REPORTS.add(change, arrived), arrived.select(*MATCH_KEY))
+
+    # Time alone raises flags too, for the days whose deadlines the clock has just passed.
+    now = F.timestamp_micros(F.lit(change.marks[_CLOCK]).cast("bigint"))
+    months = [
         folder
         for folder in change.folders(_REPORTS.table)
         if due_months[0] <= periods_in(folder)[0] <= due_months[1]
-    )
-
-    now = F.timestamp_micros(F.lit(change.marks[_CLOCK]).cast("bigint"))
+    ]
+    first, last = (utc_day(moment) - REPORTING_DAYS for moment in (last_clock, now))
     deadline = utc_midnight(F.col("match_date") + REPORTING_DAYS)
+    just_due = F.col("match_date").between(first, last) & (deadline >= last_clock)
+    reports = _REPORTS.fold(touched.unionByName(change.read(_REPORTS.table, months, just_due)))
+
     reported = F.col("reported_at")
     status = F.when(reported.isNull(), "missing").when(reported > deadline, "late")
-    flags = (
-        _REPORTS.read(change, months)
-        .withColumn("status", status)
-        .where(F.col("announced_at").isNotNull() & (deadline < now) & status.isNotNull())
-    )
-    change.replace(OVERDUE_RESULTS, flags, months)
+    due = reports.where(F.col("announced_at").isNotNull() & (deadline < now))
+    _FLAGS.revise(change, due.withColumn("status", status))
 
 
 def track_overdue_results(
     warehouse: Warehouse, sheet_rows: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``OVERDUE_RESULTS`` current: announced matches that were not reported in time.
+    """Keep ``overdue_results`` current: announced matches that were not reported in time.
 
     The clock is the latest ``received_at`` in the feed, so a backlog raises no false alarms.
     """
     return start_job(warehouse, "overdue_results", sheet_rows, _update_overdue, every)
 
 
+def overdue_results(warehouse: Warehouse) -> DataFrame:
+    """The flags that ``track_overdue_results`` has raised and not withdrawn."""
+    return _FLAGS.read(warehouse.begin()).where(F.col("status").isNotNull()).drop("revision")
+
+
 def _update_break_even(change: Change, batch: DataFrame, offers: DataFrame) -> None:
     arrived = pin(_DAILY_GOALS.fold(sides(batch).dropna(subset=["match_date", "scored"])))
     years = _DAILY_GOALS.add(change, arrived)
-    touched = broadcast_if_small(arrived.select(*_TEAM_KEY).distinct())
+    touched = pin_for_lookup(arrived.select(*_TEAM_KEY).distinct())
     goals = _DAILY_GOALS.published(change, years, touched).unionByName(arrived)
 
     # A day has a stored and an arrived row at most, so the calendar bounds a team's window.
@@ -155,13 +181,17 @@ def _update_break_even(change: Change, batch: DataFrame, offers: DataFrame) -> N
         F.max_by("net_profit", "match_date").alias("net_profit"),
         F.min(F.when(F.col("net_profit") >= 0, F.col("match_date"))).alias("break_even_date"),
     )
-    untouched = lookup(change.read(BREAK_EVEN, years), touched, _TEAM_KEY, "left_anti")
-    change.replace(BREAK_EVEN, sponsorships.unionByName(untouched), years)
+    _BALANCES.revise(change, sponsorships)
 
 
 def track_break_even(
     warehouse: Warehouse, matches: DataFrame, offers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``BREAK_EVEN`` current: each sponsorship's balance, and the day it paid for itself."""
+    """Keep ``break_even`` current: each sponsorship's balance, and the day it paid for itself."""
     apply = partial(_update_break_even, offers=offers)
     return start_job(warehouse, "break_even", matches, apply, every)
+
+
+def break_even(warehouse: Warehouse) -> DataFrame:
+    """The sponsorships as ``track_break_even`` last published them."""
+    return _BALANCES.read(warehouse.begin()).drop("revision")

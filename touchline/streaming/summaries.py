@@ -1,12 +1,14 @@
-"""The state of a stream, kept as a table of partial aggregates.
+"""The state and the results of a stream, kept as tables of deltas that are folded on reading.
 
 Without a watermark, Spark's state store would hold every key ever seen on the executors. In a
-table, the state of past periods costs nothing until a late row needs it.
+table, the state of past periods costs nothing until a late row needs it. A micro-batch appends
+only its own rows. Appends are merged with others of their size, so a row is rewritten only a
+logarithmic number of times, and a large state is left alone until as much again has arrived.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,19 +17,54 @@ from pyspark.sql import functions as F
 from touchline.operators.joins import lookup
 from touchline.sources.warehouse import Change, Table
 
+# A partition with more appends than this has its newest ones merged.
+MAX_APPENDS = 16
+
+
+def _worth_merging(change: Change, table: Table, partition: str) -> list[str]:
+    """The two newest pieces, and each older one that is not twice as large as all after it."""
+    pieces, taken, total = change.folders(table)[partition], 0, 0
+    for piece in reversed(pieces):
+        size = change.size(table, partition, piece)
+        if taken >= 2 and size >= 2 * total:
+            break
+        taken, total = taken + 1, total + size
+    return pieces[-taken:]
+
+
+def append_tiered(
+    change: Change,
+    table: Table,
+    rows: DataFrame,
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    max_appends: int = MAX_APPENDS,
+) -> list[str]:
+    """Append a micro-batch's rows, merge crowded partitions, and return the partitions touched."""
+    touched = list(change.append(table, rows, shuffle=True))
+    crowded = [name for name in touched if len(change.folders(table)[name]) > max_appends]
+    if pieces := {name: _worth_merging(change, table, name) for name in crowded}:
+        merged = fold(change.read_pieces(table, pieces))
+        change.retire(table, pieces)
+        change.append(table, merged, shuffle=True)
+    return touched
+
 
 @dataclass(frozen=True)
 class Summaries:
     """A table whose rows of one key can be folded into one, in any order and at any time.
 
     ``aggregates`` has the SQL aggregate that folds each measure; the table's other columns are
-    the key. A micro-batch only appends its own summaries. A partition is rewritten once it has
-    more than ``max_appends`` of them, so that cost is shared by as many micro-batches.
+    the key.
     """
 
     table: Table
     aggregates: Mapping[str, str]
-    max_appends: int = 16
+    max_appends: int = MAX_APPENDS
+
+    @classmethod
+    def revised(cls, table: Table, values: Sequence[str]) -> Summaries:
+        """A table with a ``revision``, in which the ``values`` from the latest ``revise`` count."""
+        return cls(table, {name: f"max_by({name}, revision)" for name in (*values, "revision")})
 
     @property
     def columns(self) -> list[Column]:
@@ -41,20 +78,23 @@ class Summaries:
 
     def add(self, change: Change, folded: DataFrame) -> list[str]:
         """Store a micro-batch's summaries, one per key, and return the partitions they touch."""
-        touched = change.append(self.table, folded, shuffle=True)
-        folders = change.folders(self.table)
-        crowded = [name for name in touched if len(folders[name]) > self.max_appends]
-        if crowded:
-            change.replace(self.table, self.read(change, crowded), crowded)
-        return touched
-
-    def read(self, change: Change, partitions: Collection[str]) -> DataFrame:
-        """One summary per key in some partitions, including what this change has added."""
+        return append_tiered(change, self.table, folded, self.fold, self.max_appends)
+
+    def revise(self, change: Change, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of those with their keys in a ``revised`` table."""
+        self.add(change, rows.withColumn("revision", F.lit(change.version)))
+
+    def read(self, change: Change, partitions: Collection[str] | None = None) -> DataFrame:
+        """One summary per key in all or some partitions, including what this change has added."""
         rows, folders = change.read(self.table, partitions), change.folders(self.table)
-        is_folded = all(len(folders[name]) == 1 for name in partitions)
+        is_folded = all(len(folders[name]) == 1 for name in partitions or folders)
         return rows if is_folded else self.fold(rows)
 
     def published(self, change: Change, partitions: Collection[str], keys: DataFrame) -> DataFrame:
-        """The summaries from before this change that agree with one of the distinct ``keys``."""
-        rows = change.warehouse.begin().read(self.table, partitions)
+        """The summaries from before this change that agree with one of the ``keys``."""
+        return self.current(change.warehouse.begin(), partitions, keys)
+
+    def current(self, change: Change, partitions: Collection[str], keys: DataFrame) -> DataFrame:
+        """The summaries, with this change's additions, that agree with one of the ``keys``."""
+        rows = change.read(self.table, partitions)
         return self.fold(lookup(rows, keys, keys.columns, "left_semi"))
