@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.definitions import sql_definition
@@ -19,7 +20,9 @@ from touchline.sources.tables import SCHEMAS, table_path
 
 
 def data_folder(scale: str) -> str:
-    """The folder of the given tables at one scale, such as ``sf0.01``."""
+    """The folder of the given tables at one scale, such as ``sf0.01``; without them, a skip."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the test tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
