@@ -2,19 +2,19 @@
 
 Unrelated documents are all at distance 1 from each other and from any pivot, so no window could
 leave one of them out. The first regions are therefore drawn around the pivots that a document can
-be near at all: every rare shingle elects one of its holders, and all holders enter that pivot's
-region. Similar documents always share a rare shingle. ``metric_join`` does the rest.
+be near at all: every rare shingle elects one of its holders as a pivot, and sends all holders to
+its region. Similar documents always share rare shingles. ``metric_join`` does the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from touchline.llm.documents import ROW_KEY, keep_chosen, keyed, row_order, text, with_verdicts
 from touchline.llm.metric_join import REGION_CAPACITY, join_regions
-from touchline.llm.shingles import commonness, rarest, shingle_sets
+from touchline.llm.shingles import commonness, quorum, rarest, shingle_sets
 from touchline.llm.tasks import packed, per_text
 from touchline.operators.components import connected_components
 from touchline.operators.joins import lookup
@@ -25,40 +25,57 @@ SIMILARITY_PERCENT = 80
 
 
 def _summaries(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each row's key, the ``id`` of its set, ``n_shingles`` and its ``rare`` shingles."""
+    """Each row's key, and its set's ``id``, ``n_shingles``, ``quorum`` and ``rare`` shingles."""
     levels = texts.sparkSession.sparkContext.broadcast(commonness(texts, size))
 
     def summarise(portion: list[bytes]) -> tuple:
         sets = shingle_sets(portion, size)
-        rare = [rarest(shingles, levels.value, percent) for shingles in sets]
-        return list(map(xxh3_128_digest, sets)), list(map(len, sets)), packed(rare)
+        return (
+            [xxh3_128_digest(shingles) for shingles in sets],
+            [len(shingles) for shingles in sets],
+            [quorum(len(shingles), percent) for shingles in sets],
+            packed([rarest(shingles, levels.value, percent) for shingles in sets]),
+        )
 
-    return pin(per_text(texts, summarise, "id binary, n_shingles bigint, rare array<bigint>"))
+    columns = "id binary, n_shingles bigint, quorum bigint, rare array<bigint>"
+    return pin(per_text(texts, summarise, columns).withColumn("ticket", F.xxhash64("id")))
 
 
-def _first_regions(summaries: DataFrame) -> DataFrame:
-    """The sorted ``regions`` of each set that shares a rare shingle, by the set's ``ticket``.
+def _first_regions(summaries: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``id`` and sorted ``regions`` of each set that may have a partner.
 
-    The holder with the least ticket is elected, so most shingles of a group choose one pivot.
+    The holder with the least ticket is elected, so most shingles of a group vote for one pivot.
+    Similar sets have a quorum of votes in common. Each may thus ignore its weakest regions, up to
+    just under half a quorum, which rids it of texts that merely share a sentence with it.
     """
-    held = summaries.select(F.xxhash64("id").alias("ticket"), F.explode("rare").alias("shingle"))
+    held = summaries.select("ticket", F.explode("rare").alias("shingle"))
     elected = (
         held.groupBy("shingle")
         .agg(F.min("ticket").alias("region"), F.max("ticket").alias("last"))
         .where("region < last")
         .drop("last")
     )
-    entered = lookup(held, elected, ["shingle"]).select("ticket", "region").distinct()
-    return entered.groupBy("ticket").agg(F.array_sort(F.collect_list("region")).alias("regions"))
+    votes = lookup(held, elected, ["shingle"]).distinct().groupBy("ticket", "region").count()
+    of_set = Window.partitionBy("ticket", "id")
+    weakest_first = of_set.orderBy("count", "region").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        votes.join(sets, "ticket")
+        .withColumn("in_all", F.sum("count").over(of_set))
+        .withColumn("so_far", F.sum("count").over(weakest_first))
+        .where("in_all >= quorum AND 2 * so_far >= quorum")
+        .groupBy("ticket", "id")
+        .agg(F.array_sort(F.collect_list("region")).alias("regions"))
+        .drop("ticket")
+    )
 
 
 def _members(texts: DataFrame, summaries: DataFrame, sets: DataFrame, size: int) -> DataFrame:
     """The rows for ``join_regions``. Two sets are compared in the first region that they share."""
-    ticketed = sets.select("first.*", "id", "weight", F.xxhash64("id").alias("ticket"))
-    wanted = pin(ticketed.join(_first_regions(summaries), "ticket").drop("ticket", "anonymous"))
-    needed = with_verdicts(texts, wanted.select(ROW_KEY), "left_semi").distinct()
+    regions = _first_regions(summaries, sets)
+    wanted = pin(sets.select("first.*", "id", "weight").join(regions, "id"))
+    needed = with_verdicts(texts, wanted.select(*ROW_KEY, "id"), "inner").dropDuplicates(["id"])
     shingled = per_text(
-        lookup(needed, wanted, ROW_KEY, nulls_match=True).drop(*ROW_KEY),
+        needed.join(wanted, "id").select("id", "weight", "regions", "text"),
         lambda portion: [packed(shingle_sets(portion, size))],
         "elements array<bigint>",
     )
@@ -73,7 +90,7 @@ def _grouped(docs: DataFrame, size: int, percent: int, capacity: int) -> DataFra
     texts = keyed(docs, text())
     summaries = _summaries(texts, size, percent)
     own = F.struct(*row_order())
-    worded = summaries.where("n_shingles > 0").groupBy("id")
+    worded = summaries.where("n_shingles > 0").groupBy("id", "ticket", "quorum")
     sets = pin(worded.agg(F.count("*").alias("weight"), F.min(own).alias("first")))
 
     links = pin(join_regions(_members(texts, summaries, sets, size), percent, capacity))

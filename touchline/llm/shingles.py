@@ -1,4 +1,4 @@
-"""Sets of word shingles, and the rare shingles of which two similar sets must share one."""
+"""Sets of word shingles, and the rare shingles of which two similar sets must share some."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ from touchline.llm.words import BY_WHITE_SPACE, Words, distinct, gram_hashes, of
 COUNTERS = 1 << 21
 _SLICES = 1 << 10
 _LENGTH_BITS = 6
+# Similar sets share one rare shingle, and one more for this many of all that they must share.
+_OVERLAP_PER_WITNESS = 16
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -36,18 +38,21 @@ def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Each slice of a task's counters, as the bytes of the narrowest type that holds them."""
     counters = np.zeros(COUNTERS, np.int32)
     for _, texts in portions(batches):
         np.add.at(counters, np.concatenate(shingle_sets(texts, size)) % COUNTERS, np.int32(1))
     slices = counters.reshape(_SLICES, -1)
     if len(used := np.flatnonzero(slices.any(axis=1))):
-        yield pa.record_batch({"slice": used, "counts": packed(slices[used])})
+        narrow = [row.astype(np.min_scalar_type(row.max())).tobytes() for row in slices[used]]
+        yield pa.record_batch({"slice": used, "counts": narrow})
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for number, counts in zip(batch["slice"].to_pylist(), unpacked(batch["counts"])):
+        for number, narrow in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist()):
+            counts = np.frombuffer(narrow, f"u{len(narrow) * _SLICES // COUNTERS}")
             totals[number] = totals.get(number, 0) + counts.astype(np.int64)
     if totals:
         yield pa.record_batch({"slice": list(totals), "counts": packed(list(totals.values()))})
@@ -59,9 +64,8 @@ def commonness(texts: DataFrame, size: int) -> np.ndarray:
     All texts are counted. Three quarters of the counters get 0, and boilerplate stands out above
     them. The figure only orders shingles, so its errors cost time but never a link.
     """
-    counts = texts.select("text").mapInArrow(
-        partial(_count, size=size), "slice bigint, counts array<int>"
-    )
+    count = partial(_count, size=size)
+    counts = texts.select("text").mapInArrow(count, "slice bigint, counts binary")
     sums = counts.repartition("slice").mapInArrow(_add_up, "slice bigint, counts array<bigint>")
     sums, counters = sums.toArrow(), np.zeros((_SLICES, COUNTERS // _SLICES), np.int64)
     for number, values in zip(sums["slice"].to_pylist(), unpacked(sums["counts"])):
@@ -70,10 +74,19 @@ def commonness(texts: DataFrame, size: int) -> np.ndarray:
     return np.ceil(np.log2(1 + excess)).astype(np.uint8)
 
 
+def _witnesses(n_shingles: int, percent: int) -> int:
+    return 1 + n_shingles * percent // 100 // _OVERLAP_PER_WITNESS
+
+
 def rarest(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
-    """One shingle more than a set can lack in a similar one, taken in order of ``commonness``.
+    """As many shingles as a set can lack in a similar one, and some more, least common first.
 
-    All sets use one order, so the first shingle that two similar sets share is chosen by both.
+    All sets use one order, so the first few shingles that similar sets share are chosen by both.
     """
-    spare = len(shingles) * (100 - percent) // 100
-    return shingles[np.argsort(levels[shingles % COUNTERS], kind="stable")[: spare + 1]]
+    wanted = len(shingles) * (100 - percent) // 100 + _witnesses(len(shingles), percent)
+    return shingles[np.argsort(levels[shingles % COUNTERS], kind="stable")[:wanted]]
+
+
+def quorum(n_shingles: int, percent: int) -> int:
+    """How many of its ``rarest`` shingles a set shares even with the smallest similar one."""
+    return _witnesses(n_shingles * percent // 100, percent)
