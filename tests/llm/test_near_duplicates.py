@@ -105,6 +105,17 @@ def test_a_large_region_is_split_over_tasks(spark):
     assert dict(links.groupBy("id").sum("weight").collect()) == partner_weights(sets, 85)
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_the_core_of_a_dense_region_is_linked_without_comparing_it(spark, count_links):
+    sets = [{*range(100), -n} for n in range(1, 201)]
+    sets += [{*range(100), *range(1000 * n, 1000 * n + n)} for n in (5, 9, 16, 17)]
+    links = join_regions(spark.createDataFrame(one_region(sets)), 85, 10_000, count_links).collect()
+    expected = partner_weights(sets, 85)
+    assert {row.id for row in links} == expected.keys() and len(links) < 3 * len(sets)
+    if count_links:
+        assert {name: sum(r.weight for r in links if r.id == name) for name in expected} == expected
+
+
 def test_the_first_whole_row_of_each_group_stays(spark):
     verdicts = enumerate(every_pair(families(), 5, 80))
     expected = bag((*row, *CLASHING) for n, (row, _, first, _) in verdicts if first == n)

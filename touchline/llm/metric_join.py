@@ -2,11 +2,14 @@
 
 Pivots drawn from a region split it into cells. A set lives in the cell of its nearest pivot and is
 copied into the later cells whose boundary window holds it. Cells are regions again: Spark splits
-those too large for a task, and the task goes on in memory. Where the windows hold nearly all of a
-large region, pivots cannot help, and it is cut into blocks that meet two at a time.
+those too large for a task, and the task goes on in memory.
 
-Every pair is judged exactly once. A set carries ``marks``, and two sets with a common mark have
-met elsewhere. All visitors of a cell get one, and so do the sets of one block in a meeting of two.
+In a dense region the windows hold nearly everything, and splitting gains nothing. There the
+triangle inequality helps the other way: all sets within half the join's radius of one pivot are
+linked without being compared. The pairs still open after that meet in blocks, two at a time.
+
+Every pair is judged exactly once. A set carries ``marks``, and two sets with a common mark are
+judged elsewhere. All visitors of a cell get one, and so do the sets of a block that meets another.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.voronoi import PIVOTS, USEFUL_SPLIT, assign_cells, join_region
 from touchline.operators.arrow_batches import per_group
-from touchline.operators.joins import broadcast_if_small, lookup
+from touchline.operators.joins import lookup, pin_for_lookup
 from touchline.operators.lineage import pin
 
 # The elements that one region may bring into a task. A set counts for _SET_LOAD more than it has,
@@ -42,8 +45,8 @@ def _moved(members: DataFrame, part: Column, mark: Column) -> DataFrame:
     return moved.select(_MEMBER)
 
 
-def _with_cells(members: DataFrame, percent: int) -> DataFrame:
-    """Draw pivots for each region and add each member's ``cells``, without gathering a region."""
+def _with_cells(members: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """Draw each region's pivots and add the ``cells`` and ``balls`` that hold each member."""
     ticket = F.xxhash64("region", "id")
     pivots = (
         members.groupBy("region", F.pmod(ticket, F.lit(PIVOTS)).alias("slot"))
@@ -51,54 +54,88 @@ def _with_cells(members: DataFrame, percent: int) -> DataFrame:
         .groupBy("region")
         .agg(F.array_sort(F.collect_list(F.struct("slot", "pivot")))["pivot"].alias("pivots"))
     )
+    ball_percent = (100 + percent) / 2 if count_links else percent
+    assign = partial(assign_cells, percent=percent, ball_percent=ball_percent)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from per_group(iter([batch]), partial(assign_cells, percent=percent), "region")
-
-    paired = lookup(members, pivots.hint("merge"), ["region"])
-    return paired.mapInArrow(task, f"{members.schema.toNullable().toDDL()}, cells array<bigint>")
+            yield from per_group(iter([batch]), assign, "region")
 
+    columns = f"{members.schema.toNullable().toDDL()}, cells array<bigint>, balls array<bigint>"
+    return lookup(members, pivots.hint("merge"), ["region"]).mapInArrow(task, columns)
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Copy each member into the meetings of its block with each of the region's ``blocks``."""
-    own, other = F.pmod(F.xxhash64("id"), "blocks"), F.col("other")
-    meetings = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return _moved(meetings, F.array_sort(F.array(own, other)), F.when(own != other, own))
 
+def _join_dense(members: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """The links within each region's core, and the members of the meetings that judge the rest.
 
-def _task_sized(members: DataFrame, percent: int, capacity: int) -> Iterator[DataFrame]:
-    """Split regions until each fits a task, and yield the members of those that do."""
-    while True:
-        loads = members.groupBy("region").agg(_load(), F.count("*").alias("n_sets"))
-        large = pin(loads.where((F.col("load") > capacity) & (F.col("n_sets") > PIVOTS)))
-        if large.isEmpty():
-            yield members
-            return
-        is_large = broadcast_if_small(large.select("region"))
-        yield lookup(members, is_large, ["region"], "left_anti")
+    The core is the largest group whose pairs need no comparing: it shares a mark or a ball.
+    """
+    balls = F.transform("balls", lambda ball: F.xxhash64("region", F.lit("ball"), ball))
+    is_marked = F.size("marks") > 0
+    members = members.withColumn("bonds", F.when(is_marked, F.col("marks")).otherwise(balls))
+    core = F.struct(_load(), F.sum("weight"), F.min("id"), "bond")
+    cores = (
+        members.withColumn("bond", F.explode("bonds"))
+        .groupBy("region", "bond")
+        .agg(core.alias("core"))
+        .groupBy("region")
+        .agg(F.max("core").alias("core"))
+        .select("region", "core.*")
+        .toDF("region", "core_load", "core_weight", "leader", "bond")
+    )
+    members = lookup(members, pin_for_lookup(cores), ["region"], "left")
+    in_core = F.array_contains("bonds", F.col("bond")).eqNullSafe(True)
+    links = members.where(in_core & ~is_marked).selectExpr("id", "leader", "core_weight - weight")
 
-        crowded = pin(_with_cells(lookup(members, is_large, ["region"], "left_semi"), percent))
-        entries = crowded.select(*_MEMBER, F.posexplode("cells").alias("visit", "cell"))
-        cell_loads = entries.groupBy("region", "cell").agg(_load())
-        work = cell_loads.groupBy("region").agg(F.sum(F.pow("load", 2)).alias("work"))
-        stuck = large.join(work, "region").where(F.col("work") > USEFUL_SPLIT * F.pow("load", 2))
-        blocks = F.least(F.ceil(2 * F.col("load") / capacity), F.col("n_sets")).alias("blocks")
-        stuck = broadcast_if_small(pin(stuck.select("region", blocks)))
-        yield _in_blocks(lookup(crowded, stuck, ["region"]))
+    def n_blocks(load: Column) -> Column:
+        return F.least(F.ceil(2 * load / capacity), F.col("n_sets"))
 
-        entries = lookup(entries, stuck, ["region"], "left_anti")
-        members = _moved(entries, F.col("cell"), F.when(F.col("visit") > 0, True))
+    core_load, ticket = F.zeroifnull("core_load"), F.xxhash64("id")
+    n_open, n_core = n_blocks(F.col("load") - core_load), n_blocks(core_load)
+    own = F.when(in_core, n_open + F.pmod(ticket, n_core)).otherwise(F.pmod(ticket, n_open))
+    partners = F.sequence(F.lit(0), F.when(in_core, n_open).otherwise(n_open + n_core) - 1)
+    meetings = members.where(n_open > 0).select("*", own.alias("own"), F.explode(partners))
+    own, other = F.col("own"), F.col("col")
+    return links, _moved(meetings, F.array_sort(F.array(own, other)), F.when(own != other, own))
 
 
-def join_regions(members: DataFrame, percent: int, capacity: int = REGION_CAPACITY) -> DataFrame:
+def join_regions(
+    members: DataFrame, percent: int, capacity: int = REGION_CAPACITY, count_links: bool = True
+) -> DataFrame:
     """Link the sets of each region whose Jaccard similarity is ``percent`` hundredths or more.
 
     ``members`` holds ``region``, a binary ``id``, ``weight``, the distinct ``elements``, at least
     one, and ``marks``. Links are summarised where they are found, never listed: a result row says
     that ``id`` is connected with ``leader`` and has further partners of total ``weight``.
+
+    Without ``count_links`` only the connections are exact. All sets that link with one pivot are
+    then connected through it, which leaves far fewer pairs of a dense region to compare.
     """
-    ready = reduce(DataFrame.union, _task_sized(members.select(_MEMBER), percent, capacity))
-    regions = ready.repartition("region").sortWithinPartitions("region", "id")
+    members, task_sized, settled = members.select(_MEMBER), [], []
+    while True:
+        loads = members.groupBy("region").agg(_load(), F.count("*").alias("n_sets"))
+        large = pin_for_lookup(loads.where((F.col("load") > capacity) & (F.col("n_sets") > PIVOTS)))
+        if large.isEmpty():
+            break
+        task_sized.append(lookup(members, large, ["region"], "left_anti"))
+        crowded = lookup(members, large, ["region"], "left_semi")
+        crowded = pin(_with_cells(crowded, percent, count_links))
+
+        entries = crowded.select(*_MEMBER, F.posexplode("cells").alias("visit", "cell"))
+        cell_loads = entries.groupBy("region", "cell").agg(_load())
+        work = cell_loads.groupBy("region").agg(F.sum(F.pow("load", 2)).alias("work"))
+        is_dense = F.col("work") > USEFUL_SPLIT * F.pow("load", 2)
+        dense = pin_for_lookup(work.join(large, "region").where(is_dense))
+        if not dense.isEmpty():
+            links, meetings = _join_dense(lookup(crowded, dense, ["region"]), capacity)
+            settled.append(links)
+            task_sized.append(meetings)
+        entries = lookup(entries, dense, ["region"], "left_anti")
+        members = _moved(entries, F.col("cell"), F.when(F.col("visit") > 0, True))
+
+    regions = reduce(DataFrame.union, task_sized, members).repartition("region")
     solve = partial(per_group, solve=partial(join_region, percent=percent), key="region")
-    return regions.mapInArrow(solve, "id binary, leader binary, weight bigint")
+    compared = regions.sortWithinPartitions("region", "id").mapInArrow(
+        solve, "id binary, leader binary, weight bigint"
+    )
+    return reduce(DataFrame.union, settled, compared)

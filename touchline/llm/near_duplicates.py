@@ -83,7 +83,7 @@ def _members(texts: DataFrame, summaries: DataFrame, sets: DataFrame, size: int)
     return entries.withColumn("marks", F.slice("regions", 1, "earlier"))
 
 
-def _grouped(docs: DataFrame, size: int, percent: int, capacity: int) -> DataFrame:
+def _grouped(docs: DataFrame, size: int, percent: int, **settings: int) -> DataFrame:
     """Each row's key, ``n_shingles``, ``n_links``, and the ``first`` row of its component."""
     if size < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and the similarity must be 1 to 100 percent")
@@ -93,7 +93,7 @@ def _grouped(docs: DataFrame, size: int, percent: int, capacity: int) -> DataFra
     worded = summaries.where("n_shingles > 0").groupBy("id", "ticket", "quorum")
     sets = pin(worded.agg(F.count("*").alias("weight"), F.min(own).alias("first")))
 
-    links = pin(join_regions(_members(texts, summaries, sets, size), percent, capacity))
+    links = pin(join_regions(_members(texts, summaries, sets, size), percent, **settings))
     labels = connected_components(links.select("id", "leader")).toDF("id", "component")
     partners = links.groupBy("id").agg(F.sum("weight").alias("partners"))
     sets = sets.join(labels, "id", "left").join(partners, "id", "left")
@@ -123,7 +123,7 @@ def link_documents(
     for all their rows, so repeated rows link with each other. Null, empty and blank texts link
     with nothing. Other columns are ignored, and no rows give no rows.
     """
-    rows = _grouped(docs, shingle_words, percent, region_capacity)
+    rows = _grouped(docs, shingle_words, percent, capacity=region_capacity)
     component = F.col("first.doc_id").alias("component_id")
     return rows.select("doc_id", "n_shingles", component, "n_links")
 
@@ -135,6 +135,6 @@ def drop_near_duplicates(
 
     Null ids come last, one of repeated rows stays, and every row without words stays.
     """
-    linked = _grouped(docs, shingle_words, percent, REGION_CAPACITY).where("n_links > 0")
+    linked = _grouped(docs, shingle_words, percent, count_links=False).where("n_links > 0")
     kept = (F.col("first") == F.struct(*row_order())).alias("kept")
     return keep_chosen(docs, linked.groupBy(*ROW_KEY, kept).agg(F.count("*").alias("repeats")))

@@ -42,24 +42,34 @@ def _overlaps(sets: Sets, columns: slice = slice(None)) -> np.ndarray:
     return counts
 
 
-def _cells(sets: Sets, pivots: Sets, percent: int) -> np.ndarray:
+def _distances(sets: Sets, pivots: Sets) -> np.ndarray:
+    """The Jaccard distance of each set from each pivot."""
+    shared = _overlaps([*sets, *pivots], slice(len(sets), None))[: len(sets)]
+    return 1 - shared / (np.add.outer(list(map(len, sets)), list(map(len, pivots))) - shared)
+
+
+def _cells(distances: np.ndarray, percent: int) -> np.ndarray:
     """Which cells each set enters: that of its nearest pivot, and later ones whose window holds it.
 
     If x and y are within r and their nearest pivots are p and q, the triangle inequality gives
     d(x, q) <= d(y, q) + r <= d(y, p) + r <= d(x, p) + 2r. So they meet in the later of the cells.
     """
-    shared = _overlaps([*sets, *pivots], slice(len(sets), None))[: len(sets)]
-    unions = np.add.outer(list(map(len, sets)), list(map(len, pivots))) - shared
-    distances = 1 - shared / unions
     reach = distances.min(axis=1, keepdims=True) + 2 * (1 - percent / 100) + _ROUNDING
-    return (distances <= reach) & (np.arange(len(pivots)) >= distances.argmin(axis=1)[:, None])
+    is_own_or_later = np.arange(distances.shape[1]) >= distances.argmin(axis=1, keepdims=True)
+    return (distances <= reach) & is_own_or_later
+
 
+def assign_cells(members: pa.Table, percent: int, ball_percent: float) -> pa.Table:
+    """Replace the ``pivots`` of one region's members by their ``cells``, the own one first.
 
-def assign_cells(members: pa.Table, percent: int) -> pa.Table:
-    """Replace the ``pivots`` of one region's members by their ``cells``, the own one first."""
-    entered = _cells(unpacked(members["elements"]), unpacked(members["pivots"][0].values), percent)
-    cells = lists(np.nonzero(entered)[1], offsets(entered.sum(axis=1)))
-    return members.drop_columns("pivots").append_column("cells", cells)
+    ``balls`` lists the pivots to which a member is more than ``ball_percent`` similar.
+    """
+    distances = _distances(unpacked(members["elements"]), unpacked(members["pivots"][0].values))
+    in_ball = distances < 1 - ball_percent / 100 - _ROUNDING
+    members = members.drop_columns("pivots")
+    for name, held in (("cells", _cells(distances, percent)), ("balls", in_ball)):
+        members = members.append_column(name, lists(held.nonzero()[1], offsets(held.sum(axis=1))))
+    return members
 
 
 def _links(sets: Sets, is_open: np.ndarray, percent: int) -> Iterator[np.ndarray]:
@@ -68,7 +78,7 @@ def _links(sets: Sets, is_open: np.ndarray, percent: int) -> Iterator[np.ndarray
         return
     if len(sets) > PIVOTS:
         chosen = np.random.default_rng(len(sets)).choice(len(sets), PIVOTS, replace=False)
-        entered = _cells(sets, [sets[row] for row in chosen], percent)
+        entered = _cells(_distances(sets, [sets[row] for row in chosen]), percent)
         if np.square(entered.sum(axis=0)).sum() <= USEFUL_SPLIT * len(sets) ** 2:
             for cell, rows in enumerate(map(np.flatnonzero, entered.T)):
                 at_home = entered[rows].argmax(axis=1) == cell
