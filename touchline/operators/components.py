@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from touchline.operators.arrow_batches import per_chunk
 from touchline.operators.components_in_task import local_leaders
 from touchline.operators.groups import MAX_TASK_ROWS
-from touchline.operators.joins import broadcast_if_small, lookup
+from touchline.operators.joins import broadcast_if_small, lookup, pin_compact
 from touchline.operators.lineage import LoopState, pin
 
 
@@ -35,7 +35,8 @@ def _moves(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
         partial(per_chunk, solve=local_leaders, size=chunk_size),
         f"node {kind}, leader {kind}, ticket bigint",
     )
-    return pin(candidates.groupBy("node").agg(F.min_by("leader", "ticket").alias("component")))
+    leader = F.min_by("leader", "ticket").alias("component")
+    return pin_compact(candidates.groupBy("node").agg(leader))
 
 
 def connected_components(edges: DataFrame, chunk_size: int = MAX_TASK_ROWS) -> DataFrame:

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from touchline.operators.lineage import pin_measuring
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # What a value takes in a broadcast table besides its text, hash table included.
 _BYTES_PER_VALUE = 24
+_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def lookup(
@@ -39,10 +41,20 @@ def lookup(
     return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
 
 
+def _value_bytes(name: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return " + ".join(_value_bytes(f"{name}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return f"{_BYTES_PER_VALUE}L + 8L * zeroifnull(array_size({name}))"
+    if isinstance(kind, StringType | BinaryType):
+        return f"{_BYTES_PER_VALUE}L + zeroifnull(octet_length({name}))"
+    return f"{_BYTES_PER_VALUE}L"
+
+
 def _broadcast_bytes(table: DataFrame) -> Column:
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("bigint"))
-    return F.zeroifnull(F.sum(row_bytes))
+    """Aggregate: about how much memory the rows take. Arrays must hold plain numbers."""
+    sizes = (_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+    return F.expr(f"zeroifnull(sum({' + '.join(sizes)}))")
 
 
 def _may_broadcast(table: DataFrame) -> bool:
@@ -50,7 +62,7 @@ def _may_broadcast(table: DataFrame) -> bool:
 
 
 def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure a pinned frame of flat columns; nothing fits where broadcasts are switched off."""
+    """Measure a pinned frame; nothing fits where broadcasts are switched off."""
     return _may_broadcast(table) and table.agg(_broadcast_bytes(table)).first()[0] <= max_bytes
 
 
@@ -63,7 +75,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def pin_for_lookup(table: DataFrame) -> DataFrame:
-    """Pin a frame of flat columns and ``broadcast_if_small``, measuring it as it is written."""
+def _pin_sized(table: DataFrame) -> tuple[DataFrame, int]:
     pinned, (size,) = pin_measuring(table, _broadcast_bytes(table))
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return pinned.coalesce(max(size // _BYTES_PER_TASK, cores, 2)), size
+
+
+def pin_compact(table: DataFrame) -> DataFrame:
+    """Pin a frame that may be far smaller than its source, for as few tasks as its size needs."""
+    return _pin_sized(table)[0]
+
+
+def pin_for_lookup(table: DataFrame) -> DataFrame:
+    """``pin_compact``, and mark the frame for broadcast if it measured small as it was written."""
+    pinned, size = _pin_sized(table)
     return F.broadcast(pinned) if _may_broadcast(table) and size <= MAX_BROADCAST_BYTES else pinned
