@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.voronoi import PIVOTS, USEFUL_SPLIT, assign_cells, join_region
 from touchline.operators.arrow_batches import per_group
-from touchline.operators.joins import lookup, pin_for_lookup
-from touchline.operators.lineage import pin
+from touchline.operators.joins import lookup, pin_compact, pin_for_lookup
 
 # The elements that one region may bring into a task. A set counts for _SET_LOAD more than it has,
 # which also bounds the region's matrix of overlaps.
@@ -33,8 +32,8 @@ _SET_LOAD = 1_000
 _MEMBER = ["region", "id", "weight", "elements", "marks"]
 
 
-def _load() -> Column:
-    return F.sum(F.size("elements") + _SET_LOAD).alias("load")
+def _load(counted: Column | bool = True) -> Column:
+    return F.sum(F.when(F.lit(counted), F.size("elements") + _SET_LOAD).otherwise(0)).alias("load")
 
 
 def _moved(members: DataFrame, part: Column, mark: Column) -> DataFrame:
@@ -48,12 +47,9 @@ def _moved(members: DataFrame, part: Column, mark: Column) -> DataFrame:
 def _with_cells(members: DataFrame, percent: int, count_links: bool) -> DataFrame:
     """Draw each region's pivots and add the ``cells`` and ``balls`` that hold each member."""
     ticket = F.xxhash64("region", "id")
-    pivots = (
-        members.groupBy("region", F.pmod(ticket, F.lit(PIVOTS)).alias("slot"))
-        .agg(F.min_by("elements", ticket).alias("pivot"))
-        .groupBy("region")
-        .agg(F.array_sort(F.collect_list(F.struct("slot", "pivot")))["pivot"].alias("pivots"))
-    )
+    slot = F.pmod(ticket, F.lit(PIVOTS))
+    drawn = F.array(*(F.min_by("elements", F.when(slot == n, ticket)) for n in range(PIVOTS)))
+    pivots = members.groupBy("region").agg(F.array_compact(drawn).alias("pivots"))
     ball_percent = (100 + percent) / 2 if count_links else percent
     assign = partial(assign_cells, percent=percent, ball_percent=ball_percent)
 
@@ -65,6 +61,14 @@ def _with_cells(members: DataFrame, percent: int, count_links: bool) -> DataFram
     return lookup(members, pivots.hint("merge"), ["region"]).mapInArrow(task, columns)
 
 
+def _dense_regions(members: DataFrame) -> DataFrame:
+    """The ``load`` and ``n_sets`` of the regions whose cells would hold hardly fewer pairs."""
+    work = sum(F.pow(_load(F.array_contains("cells", cell)), 2) for cell in range(PIVOTS))
+    is_dense = (work > USEFUL_SPLIT * F.pow(_load(), 2)).alias("is_dense")
+    regions = members.groupBy("region").agg(_load(), F.count("*").alias("n_sets"), is_dense)
+    return regions.where("is_dense")
+
+
 def _join_dense(members: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
     """The links within each region's core, and the members of the meetings that judge the rest.
 
@@ -119,18 +123,15 @@ def join_regions(
             break
         task_sized.append(lookup(members, large, ["region"], "left_anti"))
         crowded = lookup(members, large, ["region"], "left_semi")
-        crowded = pin(_with_cells(crowded, percent, count_links))
+        crowded = pin_compact(_with_cells(crowded, percent, count_links))
 
-        entries = crowded.select(*_MEMBER, F.posexplode("cells").alias("visit", "cell"))
-        cell_loads = entries.groupBy("region", "cell").agg(_load())
-        work = cell_loads.groupBy("region").agg(F.sum(F.pow("load", 2)).alias("work"))
-        is_dense = F.col("work") > USEFUL_SPLIT * F.pow("load", 2)
-        dense = pin_for_lookup(work.join(large, "region").where(is_dense))
+        dense = pin_for_lookup(_dense_regions(crowded))
         if not dense.isEmpty():
             links, meetings = _join_dense(lookup(crowded, dense, ["region"]), capacity)
             settled.append(links)
             task_sized.append(meetings)
-        entries = lookup(entries, dense, ["region"], "left_anti")
+        split = lookup(crowded, dense, ["region"], "left_anti")
+        entries = split.select(*_MEMBER, F.posexplode("cells").alias("visit", "cell"))
         members = _moved(entries, F.col("cell"), F.when(F.col("visit") > 0, True))
 
     regions = reduce(DataFrame.union, task_sized, members).repartition("region")

@@ -8,16 +8,18 @@ its region. Similar documents always share rare shingles. ``metric_join`` does t
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from touchline.llm.documents import ROW_KEY, keep_chosen, keyed, row_order, text, with_verdicts
+from touchline.llm.documents import ROW_KEY, keep_chosen, keyed, row_order, text
 from touchline.llm.metric_join import REGION_CAPACITY, join_regions
 from touchline.llm.shingles import commonness, quorum, rarest, shingle_sets
 from touchline.llm.tasks import packed, per_text
 from touchline.operators.components import connected_components
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, pin_compact, pin_for_lookup
 from touchline.operators.lineage import pin
 
 SHINGLE_WORDS = 5
@@ -42,7 +44,7 @@ def _summaries(texts: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _first_regions(summaries: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``id`` and sorted ``regions`` of each set that may have a partner.
+    """Those of the ``sets`` that may have a partner, with their sorted ``regions``.
 
     The holder with the least ticket is elected, so most shingles of a group vote for one pivot.
     Similar sets have a quorum of votes in common. Each may thus ignore its weakest regions, up to
@@ -55,31 +57,31 @@ def _first_regions(summaries: DataFrame, sets: DataFrame) -> DataFrame:
         .where("region < last")
         .drop("last")
     )
-    votes = lookup(held, elected, ["shingle"]).distinct().groupBy("ticket", "region").count()
+    ballots = F.collect_set(F.struct("shingle", "region")).alias("ballots")
+    voters = lookup(held, elected, ["shingle"]).groupBy("ticket").agg(ballots).join(sets, "ticket")
+    votes = voters.select(*sets.columns, F.inline("ballots")).groupBy(*sets.columns, "region")
     of_set = Window.partitionBy("ticket", "id")
     weakest_first = of_set.orderBy("count", "region").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        votes.join(sets, "ticket")
+        votes.count()
         .withColumn("in_all", F.sum("count").over(of_set))
         .withColumn("so_far", F.sum("count").over(weakest_first))
         .where("in_all >= quorum AND 2 * so_far >= quorum")
-        .groupBy("ticket", "id")
+        .groupBy(sets.columns)
         .agg(F.array_sort(F.collect_list("region")).alias("regions"))
-        .drop("ticket")
     )
 
 
 def _members(texts: DataFrame, summaries: DataFrame, sets: DataFrame, size: int) -> DataFrame:
     """The rows for ``join_regions``. Two sets are compared in the first region that they share."""
-    regions = _first_regions(summaries, sets)
-    wanted = pin(sets.select("first.*", "id", "weight").join(regions, "id"))
-    needed = with_verdicts(texts, wanted.select(*ROW_KEY, "id"), "inner").dropDuplicates(["id"])
+    wanted = _first_regions(summaries, sets).select("first.*", "id", "weight", "regions")
+    needed = lookup(texts, pin_for_lookup(wanted), ROW_KEY, nulls_match=True)
     shingled = per_text(
-        needed.join(wanted, "id").select("id", "weight", "regions", "text"),
+        needed.select("id", "weight", "regions", "text").dropDuplicates(["id"]),
         lambda portion: [packed(shingle_sets(portion, size))],
         "elements array<bigint>",
     )
-    entries = pin(shingled).select("*", F.posexplode("regions").alias("earlier", "region"))
+    entries = pin_compact(shingled).select("*", F.posexplode("regions").alias("earlier", "region"))
     return entries.withColumn("marks", F.slice("regions", 1, "earlier"))
 
 
@@ -91,16 +93,20 @@ def _grouped(docs: DataFrame, size: int, percent: int, **settings: int) -> DataF
     summaries = _summaries(texts, size, percent)
     own = F.struct(*row_order())
     worded = summaries.where("n_shingles > 0").groupBy("id", "ticket", "quorum")
-    sets = pin(worded.agg(F.count("*").alias("weight"), F.min(own).alias("first")))
+    sets = pin_compact(worded.agg(F.count("*").alias("weight"), F.min(own).alias("first")))
 
-    links = pin(join_regions(_members(texts, summaries, sets, size), percent, **settings))
+    links = pin_compact(join_regions(_members(texts, summaries, sets, size), percent, **settings))
     labels = connected_components(links.select("id", "leader")).toDF("id", "component")
-    partners = links.groupBy("id").agg(F.sum("weight").alias("partners"))
-    sets = sets.join(labels, "id", "left").join(partners, "id", "left")
-    n_links = (F.zeroifnull("partners") + F.col("weight") - 1).alias("n_links")
-    sets = pin(sets.select("id", "first", n_links, F.coalesce("component", "id").alias("group")))
-    firsts = sets.groupBy("group").agg(F.min("first").alias("first"))
-    rows = lookup(summaries, lookup(sets.drop("first"), firsts, ["group"]), ["id"], "left")
+    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [sets, links, labels])
+    sets = pin_compact(
+        facts.groupBy("id").agg(
+            F.min("first").alias("first"),
+            (F.sum("weight") - 1).alias("n_links"),
+            F.coalesce(F.min("component"), "id").alias("component"),
+        )
+    )
+    firsts = sets.groupBy("component").agg(F.min("first").alias("first"))
+    rows = lookup(summaries, lookup(sets.drop("first"), firsts, ["component"]), ["id"], "left")
     return rows.select(
         *ROW_KEY,
         "n_shingles",
