@@ -38,6 +38,7 @@ LAYOUTS = {
     "inserts": f"<article><h1>{TITLE}</h1><p>{A}</p><div class='ad'>{NOISE}</div><ul><li>{B}</ul>"
     f"<form><p>{NOISE}</p><input></form><blockquote>{C}</blockquote><div class='comments'>"
     f"<p>{REMARK}</p></div><footer>{NOISE}</footer></article>",
+    "breaks": f"<div>{MENU}</div><div><h1>{TITLE}</h1>{A}<br><br>{B}<br><br>{C}</div>",
     "odd frame": f"<form><div class='has-sidebar'><nav>{MENU}</nav><article>{BODY}</article>",
 }
 FRAGMENTS = "<p>|</p>|<div>|</div>|<li>|<td>|<tr>|<a href>|<svg>|<p hidden>|x|<|<!--|&#".split("|")
@@ -62,6 +63,7 @@ def article(page: str) -> str:
         ("<p title='1 > 0'>1 < 2", ["1 < 2"]),
         ("<p hidden>x<p>a<span style='display: none'>y</span>b", ["ab"]),
         ("<div><select><option>x</div><svg/>a<![if x]>b<a href='", ["ab"]),
+        ("a<br>b<br> <br><br>c<br>", ["a b", "c"]),
         ("<p>a<!-- never closed <p>b", ["a"]),
     ],
 )

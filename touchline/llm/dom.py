@@ -47,7 +47,8 @@ class Dom:
     """The nodes of one page as parallel lists in page order; node 0 is the root.
 
     Markup is read leniently, as in browsers: omitted end tags are implied and stray ones ignored.
-    Scripts, styles, form controls and hidden elements hold no text.
+    Scripts, styles, form controls and hidden elements hold no text. A line break is white space,
+    and two in a row end a block.
     """
 
     def __init__(self, html: str) -> None:
@@ -57,7 +58,7 @@ class Dom:
         self._open: list[tuple[str, int | None]] = [("", 0)]
         self._n_open: dict[str, int] = defaultdict(int)
         self._parts: list[str] = []
-        self._linked, self._in_link = 0, False
+        self._linked, self._in_link, self._line_is_empty = 0, False, False
 
         pieces = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         for text, slash, tag, attributes in zip(*(pieces[n::5] for n in (0, 2, 3, 4))):
@@ -86,6 +87,13 @@ class Dom:
         if self._open[-1][1] is not None:
             self._parts.append(_decoded(text))
             self._linked += self._in_link * len(self._parts[-1])
+            self._line_is_empty &= text.isspace()
+
+    def _line_break(self) -> None:
+        if self._line_is_empty:
+            self._end_block()
+        self._text(" ")
+        self._line_is_empty = True
 
     def _end_block(self) -> None:
         if self._parts and self._open[-1][1] is not None:
@@ -111,7 +119,7 @@ class Dom:
             self.inner_tags[parent] += 1
             self.controls[parent] += tag in _CONTROLS
         if tag == "br":
-            self._text(" ")
+            self._line_break()
         if tag in _VOID or tag in _BREAKS or tag in _NOT_TEXT and written.endswith("/"):
             return
         is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))

@@ -16,7 +16,7 @@ CUES = {
     "content": "article main body content entry post story text prose blog".split(),
     "menu": "nav navigation navbar menu menubar breadcrumb breadcrumbs pagination toolbar".split(),
     "header": "header masthead topbar branding logo".split(),
-    "footer": "footer foot contentinfo colophon copyright legal bottom".split(),
+    "footer": "footer foot contentinfo colophon copyright legal bottom address".split(),
     "sidebar": "aside sidebar side widget complementary related recommended trending rail".split(),
     "notice": "dialog cookie cookies consent gdpr notice alert modal popup disclaimer".split(),
     "advert": "ad ads advert advertisement adsbygoogle sponsor sponsored promo banner".split(),
@@ -63,6 +63,9 @@ class Forest:
         self._group = np.array([_GROUP_OF.get(tag, -1) for tag in tags])
         bits = {name: _cue_bits(name) for name in {*tags, *names}}
         self._cues = np.array([bits[tag] | bits[name] for tag, name in zip(tags, names)])
+        signatures: dict[tuple, int] = {}
+        alike = zip(self.parent.tolist(), tags, names)
+        self._kin = np.array([signatures.setdefault(own, len(signatures)) for own in alike])
         self._counts = [np.array(column(name)) for name in ("link_chars", "inner_tags", "controls")]
 
         depths = [0] * len(tags)
@@ -95,6 +98,8 @@ class Forest:
         place, family = np.argsort(order), family[order]
         first, stop = (np.searchsorted(family, family, side)[place] for side in ("left", "right"))
         features = [place - first, stop - place - 1, _ratio(chars[self.parent], stop - first)]
+        n_alike, alike_chars = (np.bincount(self._kin, own)[self._kin] for own in (None, chars))
+        features += [n_alike, stop - first - n_alike, _ratio(alike_chars, chars[self.parent])]
         for beside in (place - 1, place + 1):
             neighbour, exists = order.take(beside, mode="clip"), (first <= beside) & (beside < stop)
             features += [np.where(exists, value[neighbour], -1) for value in (chars, link_share)]
@@ -116,7 +121,10 @@ class Forest:
         link_share = _ratio(linked, chars)
         subtree = [link_share, _ratio(chars, chars[root]), blocks, headlines, landmarks, controls]
         flagged, headed = self._nearest(self._cues > _CONTENT), self._nearest(headlines > 0)
+        surroundings = element, parent[element], flagged, headed
         before, headlines_before = offsets(own_chars)[:-1], offsets(is_headline)[:-1]
+        last_headline = np.maximum.accumulate(np.where(is_headline, np.arange(len(root)), root))
+        headline_depth = self._depth[last_headline] - self._depth[headed]
         columns = [
             self.is_text,
             self._depth,
@@ -129,11 +137,13 @@ class Forest:
             self._cues[element] > _CONTENT,
             cues > _CONTENT,
             self._along_paths(np.add, is_landmark.astype(np.int64)),
-            *(value[nodes] for nodes in (element, parent[element], flagged) for value in subtree),
+            *(value[nodes] for nodes in surroundings for value in subtree),
             *(value[element] for value in self._sibling_features(chars, link_share)),
             self._depth[element] - self._depth[flagged],
             self._depth[element] - self._depth[headed],
-            _ratio(chars[headed], chars[root]),
+            np.where(is_headline[last_headline], _ratio(1, headline_depth), 0),
+            blocks[root] - blocks[headed],
+            blocks[parent[element]] - blocks[element],
             cues[headed] & _CONTENT,
             headlines_before - headlines_before[root],
             _ratio(before - before[root], chars[root]),

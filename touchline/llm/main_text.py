@@ -21,11 +21,11 @@ from touchline.llm.tasks import packed, per_text, portions
 from touchline.llm.trees import BoostedTrees, fit_boosted_trees
 from touchline.operators.lineage import pin
 
-MAX_TRAINING_PAGES = 2_000
-# Of a larger training page, this many nodes are drawn.
-NODES_PER_PAGE = 40
+MAX_TRAINING_PAGES = 4_000
+# Of a larger training page, this many nodes are drawn, and those with more text more readily.
+NODES_PER_PAGE = 20
 BLOCK_SEPARATOR = "\n\n"
-_TREES, _DEPTH, _RATE = 80, 6, 0.25
+_TREES, _DEPTH, _RATE = 70, 8, 0.25
 
 
 def _forest(pages: list[bytes]) -> Forest:
@@ -63,14 +63,15 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion, pages in portions(batches, "html"):
         forest = _forest(pages)
         is_main, drawn = np.zeros(len(forest.texts), bool), []
+        chars = forest.subtree_sums(np.array(list(map(len, forest.texts))))
         for main, (first, stop) in zip(portion["text"].to_pylist(), pairwise(forest.bounds)):
             leaves = first + np.flatnonzero(forest.is_text[first:stop])
             blocks = [forest.texts[leaf] for leaf in leaves], (main or "").split(BLOCK_SEPARATOR)
             for at, _, size in SequenceMatcher(None, *blocks, autojunk=False).get_matching_blocks():
                 is_main[leaves[at : at + size]] = True
-            drawn.append(first + np.random.default_rng(stop - first).permutation(stop - first))
-        features, holds_main = forest.features(), forest.subtree_sums(is_main) > 0
-        rows = np.column_stack([holds_main, features])
+            lots = np.random.default_rng(int(chars[first])).exponential(size=stop - first)
+            drawn.append(first + np.argsort(lots / np.sqrt(chars[first:stop].clip(10, 200))))
+        rows = np.column_stack([forest.subtree_sums(is_main) > 0, forest.features()])
         nodes = packed([rows[nodes[:NODES_PER_PAGE]].ravel() for nodes in drawn])
         yield pa.record_batch({"ticket": portion["ticket"], "nodes": nodes})
 

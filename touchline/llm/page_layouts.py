@@ -20,6 +20,9 @@ _SEMANTIC_TAGS = {
     "form": "form",
     "content": "article",
 }
+# How often a site announces a part by a semantic tag, and how often otherwise by a class name.
+_STYLES = [(0, 0), (0, 0), (0, 1), (0.5, 0.8), (0.5, 1), (1, 0), (1, 1), (1, 1)]
+_PARAGRAPHS = ["<p>{}</p>"] * 4 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"]
 
 
 class Layout:
@@ -28,8 +31,7 @@ class Layout:
     def __init__(self, passages: Sequence[str], seed: int) -> None:
         self._passages, self._random = passages, Random(seed)
         self._pick = self._random.choice
-        self._tagging = self._pick([0.0, 0.5, 1.0, 1.0])
-        self._naming = self._pick([0.0, 0.8, 1.0, 1.0, 1.0])
+        self._tagging, self._naming = self._pick(_STYLES)
         self.main: list[str] = []
         self.html = self._page()
 
@@ -58,7 +60,7 @@ class Layout:
             tag, named = tag or _SEMANTIC_TAGS[part], self._chance(0.3)
         else:
             tag, named = self._pick(["div", "div", "section"]), self._chance(self._naming)
-        name = self._pick(CUES[part]) if named else "box"
+        name = self._pick(CUES[part]) if named else self._pick(["", f"x{self._random.random()}"])
         if named and self._chance(0.15):
             name = f"{self._pick(CUES['content'])}-{name}"
         inner = f"<div>{inner}</div>" if self._chance(0.15) else inner
@@ -69,15 +71,17 @@ class Layout:
 
     def _links(self, most_words: int) -> str:
         if self._chance(0.3):
-            return self._some(lambda: self._link(most_words), 1, 8)
+            line = self._some(lambda: self._link(most_words), 1, 8)
+            return self._pick([line, f"<p>{line}</p>"])
         return f"<ul>{self._some(lambda: f'<li>{self._link(most_words)}</li>', 1, 7)}</ul>"
 
     def _menu(self) -> str:
-        return self._box("menu", self._links(2))
+        links = self._links(2)
+        return links if links.startswith("<p>") else self._box("menu", links)
 
     def _header(self) -> str:
         name = self._pick([self._link(), self._words(4)])
-        logo = self._pick(["<h1>{}</h1>", "<div>{}</div>", "{}", "{}"]).format(name)
+        logo = self._pick(["<h1>{}</h1>", "<div>{}</div>", "{}"]).format(name)
         return self._box("header", logo + self._any_of(0.5, lambda: self._blurb(20), self._menu))
 
     def _footer(self) -> str:
@@ -90,7 +94,8 @@ class Layout:
             return f"<{tag}><h4>{self._link(8)}</h4>{self._blurb(40)}</{tag}>"
 
         kinds = [lambda: self._links(10), teaser, lambda: self._blurb(120)]
-        return self._box("sidebar", self._heading() + self._some(self._pick(kinds), 1, 3))
+        widgets = self._some(self._pick(kinds), 1, 3) + self._any_of(0.2, *kinds)
+        return self._box("sidebar", self._heading() + widgets)
 
     def _notice(self) -> str:
         buttons = self._any_of(0.5, self._link, lambda: "<button>OK</button>")
@@ -119,7 +124,7 @@ class Layout:
         thread = self._some(comment, 1, self._pick([3, 12]))
         return self._box("comments", self._heading() + thread + self._any_of(0.3, self._form))
 
-    def _main_block(self, tag: str, most_words: int | None = None) -> str:
+    def _main_block(self, form: str, most_words: int | None = None) -> str:
         words = self._pick(self._passages).split()[:most_words]
         self.main.append(" ".join(words))
         words = list(map(escape, words))
@@ -128,54 +133,62 @@ class Layout:
             n_marked = self._random.randint(1, len(words) // 3)
             for at in self._random.sample(range(len(words)), n_marked):
                 words[at] = markup.format(words[at])
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return form.format(" ".join(words))
 
     def _article_part(self, paragraph: str) -> str:
-        def items(tag: str, most_words: int) -> str:
-            return self._some(lambda: self._main_block(tag, most_words), 2, 4)
+        def items(form: str, most_words: int) -> str:
+            return self._some(lambda: self._main_block(form, most_words), 2, 4)
+
+        def subheading() -> str:
+            return self._main_block("<h2>{}</h2>", 6)
+
+        def table_row() -> str:
+            return "<tr>" + items("<td>{}</td>", self._pick([3, 9])) + "</tr>"
 
         if self._chance(0.7):
             return self._main_block(paragraph, self._pick([None, None, None, 1, 3, 12]))
         rarer = [
-            lambda: self._main_block("h2", 6),
-            lambda: self._main_block(self._pick(["blockquote", "pre"])),
-            lambda: f"<blockquote>{self._main_block('p')}</blockquote>",
-            lambda: f"<ul>{items('li', self._pick([3, 40]))}</ul>",
-            lambda: f"<table><tr>{items('td', 3)}</tr><tr>{items('td', 9)}</tr></table>",
-            lambda: f"<figure><img>{self._main_block('figcaption', 12)}</figure>",
-            lambda: f"<section>{self._main_block('h2', 6)}{items(paragraph, 200)}</section>",
+            subheading,
+            lambda: self._main_block(self._pick(["<blockquote>{}</blockquote>", "<pre>{}</pre>"])),
+            lambda: self._main_block("<blockquote><p>{}</p></blockquote>"),
+            lambda: self._main_block("<figure><img><figcaption>{}</figcaption></figure>", 12),
+            lambda: "<ul>" + items("<li>{}</li>", self._pick([3, 40])) + "</ul>",
+            lambda: f"<table>{self._some(table_row, 1, 3)}</table>",
+            lambda: f"<section>{subheading()}{items(paragraph, 200)}</section>",
         ]
         inserts = [self._advert, self._advert, self._sidebar, self._form, self._notice]
         return self._pick(rarer + inserts * (self._naming == 1))()
 
     def _article(self) -> str:
-        headline = self._pick(["h1", "h1", "h1", "h1", "h2"])
+        headline = self._pick(["<h1>{}</h1>"] * 3 + ["<h2>{}</h2>"])
         title = self._any_of(0.85, lambda: self._main_block(headline, self._random.randint(1, 14)))
         title += self._any_of(0.2, self._social)
-        if title and headline == "h1" and self._chance(0.15):
+        if title and "h1" in headline and self._chance(0.15):
             title = self._box("header", title)
-        paragraph = self._pick(["p", "p", "p", "p", "div"])
+        paragraph = self._pick(_PARAGRAPHS)
         body = self._main_block(paragraph, self._pick([None, None, None, 5]))
         body += self._some(lambda: self._article_part(paragraph), 0, self._pick([2, 8, 30]))
-        if self._chance(0.3):
+        if self._chance(0.2):
             body = self._box("content", body, "section")
-        extras = self._any_of(0.12, self._social, self._sidebar, self._comments, self._footer)
+        appendices = self._social, self._sidebar, self._comments, self._footer
+        extras = self._any_of(0.15 * self._naming, *appendices)
         if self._chance(0.1):
             return title + self._box("content", body + extras)
         whole = title + body + extras
-        return whole if paragraph == "p" and self._chance(0.15) else self._box("content", whole)
+        is_bare = paragraph == _PARAGRAPHS[0] and self._chance(0.2)
+        return whole if is_bare else self._box("content", whole)
 
     def _page(self) -> str:
         column = self._any_of(0.15, self._menu, self._advert, self._notice) + self._article()
         column += self._any_of(0.3, self._comments) + self._any_of(0.15, self._sidebar, self._form)
         column = self._pick([column, f"<div>{column}</div>", self._box("content", column, "main")])
         columns = [self._any_of(0.2, self._sidebar), column, self._any_of(0.3, self._sidebar)]
-        row = "<table><tr><td>{}</td><td>{}</td><td>{}</td></tr></table>"
-        middle = self._random.choices(["{}{}{}", "<div>{}{}{}</div>", row], [6, 3, 1])[0]
-        page = self._any_of(0.6, self._header, self._menu)
-        page += self._any_of(0.3, self._notice, self._advert)
-        page += middle.format(*columns) + self._any_of(0.15, self._advert, self._notice)
-        page += self._any_of(0.9, self._footer)
+        top = self._any_of(0.6, self._header, self._menu)
+        top += self._any_of(0.3, self._notice, self._advert)
+        bottom = self._any_of(0.15, self._advert, self._notice) + self._any_of(0.9, self._footer)
+        table = "<table><tr><td>{}<tr><td>{}<td>{}<td>{}<tr><td>{}</table>"
+        grid = self._random.choices(["{}{}{}{}{}", "{}<div>{}{}{}</div>{}", table], [6, 3, 1])[0]
+        page = grid.format(top, *columns, self._blurb(30) if grid == table else bottom)
         frames = ["{}", "<div>{}</div>", "<form>{}</form>", '<div class="with-sidebar">{}</div>']
         frames.append('<div class="content">{}</div>')
         return self._random.choices(frames, [20, 8, 1, 1, 1])[0].format(page)

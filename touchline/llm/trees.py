@@ -116,7 +116,7 @@ def fit_boosted_trees(
     bins, log_odds, trees = binning.bins(features), np.zeros(len(features)), []
     for _ in range(n_trees):
         residuals, weights = newton_terms(outcomes, log_odds)
-        chance = np.clip(np.abs(residuals), 0.05, 1)
+        chance = np.clip(np.abs(residuals), 0.15, 1)
         seen = np.flatnonzero(random.random(len(chance)) < chance)
         terms = (residuals / chance)[seen], (weights / chance)[seen]
         trees.append(grow_tree(bins.take(seen, axis=1), *terms, depth, rate))
