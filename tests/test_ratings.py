@@ -136,6 +136,22 @@ def test_groups_too_large_for_one_task_get_the_same_ratings(
     assert_close(rate(matches, max_task_rows=40), by_hand(matches), n_keys)
 
 
+@pytest.mark.parametrize(
+    ("rate", "by_hand", "n_keys", "years"),
+    [
+        (elo.elo_ratings, elo_by_hand, 1, "202[23]"),
+        (networks.win_graph_rank, page_rank_by_hand, 1, ""),
+        (season_models.schedule_adjusted_ratings, colley_by_hand, 2, ""),
+        (season_models.goal_rate_model, goal_rates_by_hand, 2, ""),
+    ],
+)
+def test_the_largest_given_groups_are_split_over_tasks(
+    spark, given_dir, rate, by_hand, n_keys, years
+):
+    matches = read_table(spark, given_dir, "league_matches").where(F.col("season").rlike(years))
+    assert_close(rate(matches, max_task_rows=300), by_hand(matches), n_keys)
+
+
 def test_goal_rates_converge_despite_an_absurd_score(spark, awkward_dir):
     absurd = F.when(F.col("id") < 0, 100_000).otherwise(F.col("final_score_home"))
     matches = read_table(spark, awkward_dir, "league_matches").withColumn(
