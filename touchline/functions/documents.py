@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Only a document with text after a brace or with such a number can be misread.
-_DELICATE = r"(?s)\}.|:\s*+(?:-0|-?[0-9]++[.eE])"
+_DELICATE_NUMBER = r":\s*+(?:-0|-?[0-9]++[.eE])"
 _BARE_NUMBER = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
 
 
@@ -24,12 +23,15 @@ def as_written(document: Column) -> Column:
 
     The reader rounds numbers with a fraction, so numbers become strings of their own digits. It
     also ignores text after the object, which shows once a known value has to follow in an array.
+    Nearly all documents end at their first brace and have no such number, and are left as they are.
     """
     seal = F.xxhash64(document).cast("string")
     sealed = F.concat(F.lit("["), document, F.lit(","), seal, F.lit("]"))
     is_whole = F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1) == seal
     quoted = F.when(is_whole, F.regexp_replace(document, _BARE_NUMBER, '$1"$2"'))
-    return F.when(document.rlike(_DELICATE), quoted).otherwise(document)
+    up_to_brace = F.octet_length(F.substring_index(document, "}", 1)) + 1
+    is_delicate = (up_to_brace < F.octet_length(document)) | document.rlike(_DELICATE_NUMBER)
+    return F.when(is_delicate, quoted).otherwise(document)
 
 
 def values_of(document: Column, keys: Sequence[str], kind: DataType) -> Column:
