@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import shutil
-import time
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -188,7 +187,7 @@ def test_sql_sees_a_refresh_only_once_it_is_published(spark, league):
             "SELECT sum(total_points) FROM season_table(:s)", {"s": "2020-21"}
         ).first()[0]
 
-    tables.serve(league).set()
+    tables.serve(league)
     land(league, [LATE_RESULT])
     run = Refresh(league)
     run.merge(MATCH_MODEL)
@@ -199,15 +198,14 @@ def test_sql_sees_a_refresh_only_once_it_is_published(spark, league):
 
 def test_sql_follows_what_another_writer_publishes(spark, league):
     points = "SELECT sum(total_points) FROM season_table('2020-21')"
-    stop, writer = tables.serve(league, every=0.1), Warehouse(spark, league.root)
+    tables.serve(league)
+    writer = Warehouse(spark.newSession(), league.root)
+    overlapping = spark.sql(points)
     land(writer, [LATE_RESULT])
     refresh(writer)
-    deadline = time.monotonic() + 60
-    while spark.sql(points).first()[0] != 14:
-        assert time.monotonic() < deadline
-    stop.set()
+    assert (overlapping.first()[0], spark.sql(points).first()[0]) == (11, 14)
     tables.import_tables(writer, writer.read(MATCHES).limit(0))
-    assert league.sql(points).first()[0] is None
+    assert spark.sql(points).first()[0] is None
 
 
 @pytest.mark.parametrize(("options", "status"), [([], 1), (["--date-format", "d MMMM yyyy"], 0)])

@@ -3,27 +3,42 @@
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
 from touchline import reports
+from touchline.functions.cells import DATE_SPELLINGS
 from touchline.plans.curated.load import load_folder, rebuild
 from touchline.plans.curated.refresh import refresh
-from touchline.plans.curated.tables import serve
+from touchline.plans.curated.repair import QUARANTINED_MATCHES, repair, restatement
+from touchline.plans.curated.withdrawal import withdraw
 from touchline.plans.lake.compaction import compact
+from touchline.plans.lake.history import History
 from touchline.plans.lake.intake import intake_report
 from touchline.plans.lake.parsing import models_with
+from touchline.plans.lake.recovery import recover_dates
+from touchline.plans.lake.search import find_documents
 from touchline.plans.league.export import InvalidLabel, export_season, read_export
+from touchline.plans.league.serving import register_standings
 from touchline.session import build_session
 from touchline.sources.dropped_files import PRICE_LISTS, WORKBOOKS, list_files
-from touchline.sources.layouts import DELIVERIES, LAKE, MATCHES, REFUSED_BATCHES
+from touchline.sources.layouts import (
+    DELIVERIES,
+    LAKE,
+    MATCHES,
+    OFFERS,
+    REFUSED_BATCHES,
+    WITHDRAWN_BATCHES,
+)
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.files import watch_folder
 from touchline.streaming.runner import await_all
 
-_APPENDED_TABLES = (LAKE, DELIVERIES, REFUSED_BATCHES)
+_APPENDED_TABLES = (LAKE, DELIVERIES, REFUSED_BATCHES, WITHDRAWN_BATCHES, QUARANTINED_MATCHES)
 
 
 class _Refused(Exception):
@@ -38,8 +53,9 @@ def _parser() -> argparse.ArgumentParser:
         "--date-format",
         action="append",
         default=[],
-        metavar="PATTERN",
-        help='a further spelling of dates to accept, such as "d MMMM yyyy"; may be repeated',
+        metavar="SPELLING",
+        help=f"a further spelling of dates to accept: {', '.join(DATE_SPELLINGS)}, or a pattern "
+        'such as "dd.MM.yyyy"; may be repeated',
     )
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -53,6 +69,12 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("refresh", help="merge the lake's newest batches into the typed tables")
     commands.add_parser("rebuild", help="rebuild both typed tables from the whole lake")
     commands.add_parser("compact", help="rewrite small appends as few files")
+    mend = commands.add_parser("repair", help="quarantine the matches that distort the reports")
+    recall = commands.add_parser("withdraw", help="take batches back out of the typed tables")
+    recall.add_argument("batches", nargs="+", metavar="ID_FILE")
+    dates = commands.add_parser("lost-dates", help="show what other spellings of dates recover")
+    search = commands.add_parser("search", help="find the lake's documents that hold these cells")
+    search.add_argument("patterns", nargs="+", metavar="JSON_OBJECT")
 
     export = commands.add_parser("export", help="write one season's standings as CSV")
     export.add_argument("season", nargs="?")
@@ -66,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=reports.REPORTS, metavar="NAME")
     sql = commands.add_parser("sql", help="query the tables, season_standings or season_table(..)")
     sql.add_argument("statement")
-    for command in (check, report, sql):
+    for command in (check, mend, dates, search, report, sql):
         command.add_argument("--save", metavar="FOLDER", help="write all rows to a new folder")
     parser.set_defaults(save=None)
     return parser
@@ -90,6 +112,20 @@ def _run(arguments: argparse.Namespace, warehouse: Warehouse) -> DataFrame | Non
         case "compact":
             for table in _APPENDED_TABLES:
                 print(f"{table.name}: {len(compact(warehouse, table))} partitions rewritten")
+        case "repair":
+            before = warehouse.read(MATCHES)
+            repair(warehouse)
+            figures = restatement(before, warehouse.read(MATCHES), warehouse.read(OFFERS))
+            return figures.where("restated")
+        case "withdraw":
+            batches = [(model.tag, batch) for model in models for batch in arguments.batches]
+            histories = [History.of(warehouse.read(LAKE), model) for model in models]
+            withdraw(warehouse, spark.createDataFrame(batches, WITHDRAWN_BATCHES.schema), histories)
+        case "lost-dates":
+            return recover_dates(warehouse.read(LAKE), arguments.date_format or [*DATE_SPELLINGS])
+        case "search":
+            patterns = {text: json.loads(text, parse_float=Decimal) for text in arguments.patterns}
+            return find_documents(warehouse.read(LAKE), patterns)
         case "export":
             path = export_season(warehouse.read(MATCHES), arguments.season, arguments.to)
             print(path)
@@ -97,9 +133,9 @@ def _run(arguments: argparse.Namespace, warehouse: Warehouse) -> DataFrame | Non
         case "report":
             return reports.run_report(warehouse, arguments.name)
         case "sql":
-            serve(warehouse).set()
-            warehouse.expose(*_APPENDED_TABLES)
-            return warehouse.sql(arguments.statement)
+            warehouse.expose(MATCHES, OFFERS, *_APPENDED_TABLES)
+            register_standings(spark, MATCHES.name)
+            return spark.sql(arguments.statement)
     return None
 
 

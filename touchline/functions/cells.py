@@ -45,6 +45,15 @@ _PLAIN_DECIMAL = r"(?U)\A\s*([+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++))\s*\z"
 _USUAL_DATE = r"\A\([A-Za-z]{3}\) [0-9]{1,2}+ [A-Za-z]{3} [1-9][0-9]{3} [!-~]*+\z"
 _USUAL_NAME = r"\A\w[\w ]*+(?<= )\([0-9]*+\)"
 
+_YEAR = "(?!0000)[0-9]{4}"
+# Other spellings of a day that a load can opt in to: their form, and the patterns that read it.
+DATE_SPELLINGS = {
+    "day_first": (rf"(\d\d? [A-Za-z]+ {_YEAR})", ("d MMM yyyy", "d MMMM yyyy")),
+    "month_first": (rf"([A-Za-z]+ \d\d?, {_YEAR})", ("MMM d, yyyy", "MMMM d, yyyy")),
+    "iso": (rf"({_YEAR}-\d\d?-\d\d?)(?: \d\d:\d\d:\d\d)?", ("yyyy-M-d",)),
+    "slashed": (rf"(\d\d?/\d\d?/{_YEAR})", ("M/d/yyyy",)),
+}
+
 
 def _captured(text: Column, pattern: str) -> Column:
     """The pattern's first group in its first match; null, not empty, without a match."""
@@ -61,23 +70,42 @@ def is_decorated_date(cell: Column) -> Column:
     return cell.isNotNull() & cell.rlike(_DECORATED_DATE)
 
 
-def match_date(cell: Column, other_formats: Sequence[str] = ()) -> Column:
+def _single_spaced(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+
+
+def match_date(cell: Column, spellings: Sequence[str] = ()) -> Column:
     """The day in "(Sat) 5 Sep 2020 (W36)", in any case and spacing.
 
     Null for a cell without that decoration, for impossible days, and for other text within it,
-    unless that fits one of the ``other_formats``, such as "d MMMM yyyy".
+    unless ``spelled_date`` reads it in one of the ``spellings``.
     """
+    usual = F.substr(F.substring_index(cell, " ", 4), F.lit(len("(Sat) ") + 1))
+    unusual = _single_spaced(_captured(_captured(cell, _DECORATED_DATE), _DAY_MONTH_YEAR))
+    day = F.try_to_date(F.when(cell.rlike(_USUAL_DATE), usual).otherwise(unusual), _DATE_FORMAT)
+    return F.coalesce(day, spelled_date(cell, spellings)["day"]) if spellings else day
 
-    def single_spaced(text: Column) -> Column:
-        return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
-    usual = F.substr(F.substring_index(cell, " ", 4), F.lit(len("(Sat) ") + 1))
-    inner = _captured(cell, _DECORATED_DATE)
-    unusual = single_spaced(_captured(inner, _DAY_MONTH_YEAR))
-    return F.coalesce(
-        F.try_to_date(F.when(cell.rlike(_USUAL_DATE), usual).otherwise(unusual), _DATE_FORMAT),
-        *(F.try_to_date(single_spaced(inner), pattern) for pattern in other_formats),
+def spelled_date(cell: Column, spellings: Sequence[str]) -> Column:
+    """A struct of the ``day`` and the first ``spelling`` that reads it; null if none does.
+
+    A spelling is a name in ``DATE_SPELLINGS`` or a Spark pattern such as "dd.MM.yyyy". The text
+    within the usual decoration is tried first, then the cell without its parenthesised parts.
+    """
+
+    def reading(text: Column, spelling: str) -> Column:
+        form, patterns = DATE_SPELLINGS.get(spelling, ("(.+)", (spelling,)))
+        days = (F.try_to_date(_captured(text, rf"\A{form}\z"), pattern) for pattern in patterns)
+        return F.struct(F.coalesce(*days).alias("day"), F.lit(spelling).alias("spelling"))
+
+    if not spellings:
+        return F.lit(None).cast("struct<day: date, spelling: string>")
+    texts = _captured(cell, _DECORATED_DATE), F.regexp_replace(cell, r"\([^()]*+\)", "")
+    readings = F.transform(
+        F.array(*map(_single_spaced, texts)),
+        lambda text: F.array(*(reading(text, spelling) for spelling in spellings)),
     )
+    return F.get(F.filter(F.flatten(readings), lambda read: read["day"].isNotNull()), 0)
 
 
 def team_name(cell: Column) -> Column:

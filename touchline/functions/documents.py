@@ -18,17 +18,23 @@ def to_document(cells: Column) -> Column:
     return F.to_json(cells, {"ignoreNullFields": "false"})
 
 
+def is_json(document: Column) -> Column:
+    """True if the text is one JSON value and nothing more; otherwise false or null.
+
+    Spark's reader ignores text after a value, which shows once a known one has to follow it.
+    """
+    seal = F.xxhash64(document).cast("string")
+    sealed = F.concat(F.lit("["), document, F.lit(","), seal, F.lit("]"))
+    return F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1) == seal
+
+
 def as_written(document: Column) -> Column:
     """The document in a form that Spark's JSON reader cannot misread; null if it is no JSON.
 
-    The reader rounds numbers with a fraction, so numbers become strings of their own digits. It
-    also ignores text after the object, which shows once a known value has to follow in an array.
+    The reader rounds numbers with a fraction, so numbers become strings of their own digits.
     Nearly all documents end at their first brace and have no such number, and are left as they are.
     """
-    seal = F.xxhash64(document).cast("string")
-    sealed = F.concat(F.lit("["), document, F.lit(","), seal, F.lit("]"))
-    is_whole = F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1) == seal
-    quoted = F.when(is_whole, F.regexp_replace(document, _BARE_NUMBER, '$1"$2"'))
+    quoted = F.when(is_json(document), F.regexp_replace(document, _BARE_NUMBER, '$1"$2"'))
     up_to_brace = F.octet_length(F.substring_index(document, "}", 1)) + 1
     is_delicate = (up_to_brace < F.octet_length(document)) | document.rlike(_DELICATE_NUMBER)
     return F.when(is_delicate, quoted).otherwise(document)

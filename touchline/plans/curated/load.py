@@ -18,7 +18,7 @@ from touchline.plans.curated.tables import (
     replace_table,
     with_derived_columns,
 )
-from touchline.plans.lake.batches import judge_batches
+from touchline.plans.lake.batches import judge_batches, not_withdrawn
 from touchline.plans.lake.history import History, by_row
 from touchline.plans.lake.ingest import land_all
 from touchline.plans.lake.parsing import MODELS, Model
@@ -90,17 +90,19 @@ def rebuild(
 ) -> dict[Model, DataFrame]:
     """Replace the typed tables, together, by a replay of the whole lake, which stays as it is.
 
-    A rebuilt row takes the id of its first document. Skipped batches go to ``REFUSED_BATCHES``.
-    Returns each table's rows together with the count of their documents and their last batch.
+    A rebuilt row takes the id of its first document. Withdrawn batches stay out, and skipped ones
+    go to ``REFUSED_BATCHES``. Returns each table's rows together with the count of their documents
+    and their last batch.
     """
     change = warehouse.begin()
-    lake = change.read(LAKE) if lake is None else lake
-    rebuilt = {model: _rebuild_table(change, History.of(lake, model)) for model in models}
+    lake = not_withdrawn(change, change.read(LAKE) if lake is None else lake)
+    rebuilt = {model: rebuild_table(change, History.of(lake, model)) for model in models}
     change.publish()
     return rebuilt
 
 
-def _rebuild_table(change: Change, history: History) -> DataFrame:
+def rebuild_table(change: Change, history: History) -> DataFrame:
+    """Replace one typed table by the replay of its history, and return the replayed rows."""
     rows = with_derived_columns(history.model, pin(history.replay()))
     replace_table(change, history.model, rows.withColumnRenamed("first_doc_id", "id"))
     change.append(REFUSED_BATCHES, history.refused)

@@ -5,17 +5,21 @@ Each works in a fresh warehouse in the shared folder, and never changes its inpu
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
-from touchline.operators.lineage import new_workspace
+from touchline.operators.lineage import new_workspace, pin, side_by_side
 from touchline.plans.curated import cleanup, feed, load, tables
 from touchline.plans.curated.refresh import Refresh, preview, refresh, table_totals
-from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, OFFER_MODEL
+from touchline.plans.curated.repair import repair, restatement
+from touchline.plans.curated.withdrawal import withdraw
+from touchline.plans.lake.history import History
+from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, OFFER_MODEL, Model
+from touchline.plans.league.serving import STANDINGS_VIEW
 from touchline.plans.league.standings import season_standings
 from touchline.plans.sponsorship.returns import best_investment_report
 from touchline.schemas import AMOUNTS, MATCH_KEY, SCORES
@@ -24,6 +28,7 @@ from touchline.sources.tables import read_for_parsing, read_table, read_typed_ta
 from touchline.sources.warehouse import Warehouse
 
 _ENTITIES = {"match": MATCH_MODEL, "offer": OFFER_MODEL}
+_JUNE_2023 = datetime(2023, 6, 1, tzinfo=UTC), datetime(2023, 7, 1, tzinfo=UTC)
 
 
 def _clustered_matches(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -223,3 +228,63 @@ def pruned_season_scan(spark: SparkSession, data_dir: str, season: str = "2023-2
     """Store the matches clustered, and compute one season's table from its own files alone."""
     warehouse = _clustered_matches(spark, data_dir)
     return season_standings(tables.matches_of_season(warehouse, season))
+
+
+def serve_during_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standings that a reader's view gives before and after a separate loader's refresh.
+
+    The view and the table function are defined once. The loader knows only where the tables lie,
+    and the reader is told nothing.
+    """
+    root = new_workspace(spark, "served")
+    tables.import_tables(Warehouse(spark, root), *read_typed_tables(spark, data_dir))
+    tables.serve(Warehouse(spark, root))
+
+    def read(stage: str) -> DataFrame:
+        return spark.table(STANDINGS_VIEW).select(F.lit(stage).alias("stage"), "*")
+
+    before = pin(read("before"))
+    refresh(Warehouse(spark, root), read_table(spark, data_dir, "lake_docs"))
+    return before.union(read("after"))
+
+
+def repair_and_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How places, returns and picks change once the matches that distort them are set aside.
+
+    Copies of rows with an incomplete key, fixtures left behind by a rescheduling and teams that
+    play themselves go to quarantine. The later figures come from the repaired table as written.
+    """
+    matches, offers = read_typed_tables(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, "repair")
+    repair(warehouse, matches)
+    return restatement(matches, warehouse.read(MATCHES), offers)
+
+
+def withdraw_loads(
+    spark: SparkSession, data_dir: str, period: tuple[datetime, datetime] = _JUNE_2023
+) -> DataFrame:
+    """Build both tables from the lake, take back a period's loads, and tell each row's fate.
+
+    The period excludes its end. ``action`` is deleted, reverted or unchanged; scores and amounts
+    are those afterwards.
+    """
+    lake = read_for_parsing(spark, data_dir, "lake_docs")
+    histories = side_by_side(spark, lambda model: History.of(lake, model), MODELS)
+    warehouse = Warehouse.scratch(spark, "withdrawal")
+    change = warehouse.begin()
+    side_by_side(spark, lambda history: load.rebuild_table(change, history), histories)
+    change.publish()
+
+    batches = reduce(DataFrame.union, (history.batches for history in histories))
+    faulty = batches.where((F.col("loaded_at") >= period[0]) & (F.col("loaded_at") < period[1]))
+    corrections = withdraw(warehouse, faulty, histories)
+
+    def fates(model: Model) -> DataFrame:
+        stored, affected = warehouse.read(tables.TYPED_TABLES[model.tag]), corrections[model]
+        kept = lookup(stored, affected.select("id", "action"), ["id"], "left")
+        deleted = affected.where(F.col("action") == "deleted")
+        return kept.fillna({"action": "unchanged"}).unionByName(deleted)
+
+    return _both_tables(*map(fates, MODELS)).selectExpr(
+        "id AS first_doc_id", "entity", "action", *MATCHES.columns[1:], *OFFERS.columns[1:]
+    )

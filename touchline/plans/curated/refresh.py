@@ -15,7 +15,12 @@ from touchline.operators.joins import lookup, pin_for_lookup
 from touchline.operators.lineage import side_by_side
 from touchline.operators.merge import has_null
 from touchline.plans.curated.tables import TYPED_TABLES, merge_into
-from touchline.plans.lake.batches import judge_batches, parse_latest_batches, parse_stored_batches
+from touchline.plans.lake.batches import (
+    judge_batches,
+    not_withdrawn,
+    parse_latest_batches,
+    parse_stored_batches,
+)
 from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, Model
 from touchline.schemas import MATCH_KEY, SCORES
 from touchline.sources.layouts import REFUSED_BATCHES
@@ -56,10 +61,13 @@ class Refresh:
         self.accepted = all(verdict.accepted for verdict in self.verdicts)
 
     def merge(self, model: Model) -> None:
-        """Merge the model's batch, unless either was refused, and note what is ``written``."""
-        rows, base = self.batches[model].where(F.lit(self.accepted)), self._bases.get(model)
+        """Merge the model's batch and note what is ``written``.
+
+        Nothing changes if either batch was refused, or if this one was withdrawn.
+        """
+        rows = not_withdrawn(self.change, self.batches[model]).where(F.lit(self.accepted))
         self.written[model] = merge_into(
-            self.change, model, rows, base=base, nulls_match=self._nulls_match
+            self.change, model, rows, base=self._bases.get(model), nulls_match=self._nulls_match
         )
 
     def publish(self) -> None:

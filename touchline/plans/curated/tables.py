@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
-from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,8 @@ from touchline.plans.league.serving import register_standings
 from touchline.plans.league.standings import season_standings
 from touchline.schemas import INVEST, LEAGUE
 from touchline.sources.layouts import MATCHES, OFFERS, STANDINGS, season_year_folder
-from touchline.sources.warehouse import Change, Warehouse
+from touchline.sources.live_views import define_live_view
+from touchline.sources.warehouse import Change, Pieces, Warehouse
 
 TYPED_TABLES = {LEAGUE: MATCHES, INVEST: OFFERS}
 
@@ -81,11 +81,19 @@ def merge_into(
     change.reserve_ids(table, greatest_id)
     merged = with_close_ids(merged.withColumn("stored_id", F.col("id")), change.last_id(table))
     merged = with_derived_columns(model, merged)
+    rewrite_files(change, model, outdated, merged, touched=rows)
+    return merged
+
+
+def rewrite_files(
+    change: Change, model: Model, outdated: Pieces, rows: DataFrame, *, touched: DataFrame
+) -> None:
+    """Put ``rows`` in place of some files, and redo the stored standings of ``touched`` seasons."""
+    table = TYPED_TABLES[model.tag]
     change.retire(table, outdated)
-    change.append(table, merged, shuffle=True)
+    change.append(table, rows, shuffle=True)
     if table is MATCHES and change.holds(STANDINGS):
-        _update_standings(change, pin_for_lookup(rows.select("season").distinct()))
-    return merged
+        _update_standings(change, pin_for_lookup(touched.select("season").distinct()))
 
 
 def store_standings(warehouse: Warehouse, matches: DataFrame | None = None) -> None:
@@ -120,12 +128,11 @@ def matches_between(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     return warehouse.read(MATCHES, in_years & F.col("match_date").between(first, last))
 
 
-def serve(warehouse: Warehouse, every: float = 1.0) -> Event:
+def serve(warehouse: Warehouse) -> None:
     """Let SQL use ``matches``, ``offers``, ``season_standings`` and ``season_table(label)``.
 
-    They follow this warehouse's own changes at once, and those of other writers within ``every``
-    seconds, until the returned event is set. ``warehouse.sql`` never has to wait for that.
+    They are defined once. Every later query sees what any writer has published by then.
     """
-    warehouse.expose(MATCHES, OFFERS)
+    for table in TYPED_TABLES.values():
+        define_live_view(warehouse, table)
     register_standings(warehouse.spark, MATCHES.name)
-    return warehouse.follow(every)

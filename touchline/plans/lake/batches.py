@@ -16,7 +16,7 @@ from touchline.operators.lineage import pin, side_by_side
 from touchline.operators.merge import has_null
 from touchline.operators.ordered import numbered
 from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, OFFER_MODEL, Model
-from touchline.sources.layouts import LAKE, LAKE_BATCHES
+from touchline.sources.layouts import LAKE, LAKE_BATCHES, WITHDRAWN_BATCHES
 from touchline.sources.warehouse import Change
 
 LOAD_ORDER = ("loaded_at", "id_file")
@@ -86,6 +86,13 @@ def parse_stored_batches(change: Change, models: Sequence[Model]) -> dict[Model,
     return dict(zip(models, side_by_side(change.warehouse.spark, parse, models)))
 
 
+def not_withdrawn(change: Change, documents: DataFrame) -> DataFrame:
+    """The documents whose batch was never taken back from this warehouse."""
+    if not change.holds(WITHDRAWN_BATCHES):
+        return documents
+    return lookup(documents, change.read(WITHDRAWN_BATCHES), WITHDRAWN_BATCHES.columns, "left_anti")
+
+
 def judge_batches(documents: DataFrame, model: Model, *, nulls_match: bool = False) -> DataFrame:
     """One row per batch of parsed documents: its faults, and whether it is ``accepted``.
 

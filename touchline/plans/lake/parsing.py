@@ -45,9 +45,8 @@ def document_cells(documents: DataFrame, headers: dict[str, str], keep: Sequence
     return documents.select(*keep, F.inline_outer(F.array(values)).alias(*headers))
 
 
-def _typed_matches(
-    rows: DataFrame, keep: Sequence[str], date_formats: Sequence[str] = ()
-) -> DataFrame:
+def typed_matches(rows: DataFrame, keep: Sequence[str], spellings: Sequence[str] = ()) -> DataFrame:
+    """Rows of text cells as the ``keep`` columns, key, scores and ``malformed``."""
     read = rows.select(
         *keep,
         "season",
@@ -55,7 +54,7 @@ def _typed_matches(
         "ht",
         "ft",
         computed_once(
-            cells.match_date(F.col("date_text"), date_formats).alias("match_date"),
+            cells.match_date(F.col("date_text"), spellings).alias("match_date"),
             cells.team_name(F.col("team_1")).alias("home_team"),
             cells.team_name(F.col("team_2")).alias("away_team"),
             cells.score_pair(F.col("ht")).alias("half"),
@@ -78,11 +77,11 @@ def _typed_matches(
 
 
 def parse_matches(
-    lake: DataFrame, keep: Sequence[str] = ENVELOPE, date_formats: Sequence[str] = ()
+    lake: DataFrame, keep: Sequence[str] = ENVELOPE, spellings: Sequence[str] = ()
 ) -> DataFrame:
     """The lake's match documents as the ``keep`` columns, key, scores and ``malformed``."""
     documents = lake.where(F.col("model") == schemas.LEAGUE)
-    return _typed_matches(document_cells(documents, MATCH_HEADERS, keep), keep, date_formats)
+    return typed_matches(document_cells(documents, MATCH_HEADERS, keep), keep, spellings)
 
 
 def parse_offers(lake: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataFrame:
@@ -110,7 +109,7 @@ def prepare_sheet_rows(rows: DataFrame) -> DataFrame:
 
 def clean_sheet_rows(rows: DataFrame, keep: Sequence[str] = ("row_id", "received_at")) -> DataFrame:
     """Feed rows as the ``keep`` columns, key, scores, ``winner`` and ``malformed``."""
-    return _typed_matches(prepare_sheet_rows(rows), keep).select(
+    return typed_matches(prepare_sheet_rows(rows), keep).select(
         *keep, *schemas.MATCH_KEY, *schemas.SCORES, winner().alias("winner"), "malformed"
     )
 
@@ -130,7 +129,7 @@ OFFER_MODEL = Model(schemas.INVEST, parse_offers, schemas.OFFER_KEY, schemas.AMO
 MODELS = (MATCH_MODEL, OFFER_MODEL)
 
 
-def models_with(date_formats: Sequence[str]) -> tuple[Model, Model]:
-    """The ``MODELS``, with matches whose dates may also have one of these Spark patterns."""
-    parse = partial(parse_matches, date_formats=date_formats)
+def models_with(spellings: Sequence[str]) -> tuple[Model, Model]:
+    """The ``MODELS``, with matches whose dates may also have one of these ``spellings``."""
+    parse = partial(parse_matches, spellings=spellings)
     return replace(MATCH_MODEL, parse=parse), OFFER_MODEL

@@ -5,20 +5,32 @@ Jobs that write do so in a fresh warehouse in the shared folder, and never chang
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.cells import DATE_SPELLINGS
 from touchline.functions.documents import texts_of
 from touchline.plans.lake import batches, cell_forms, history, ingest, intake, parsing, profile
+from touchline.plans.lake.recovery import recover_dates
 from touchline.plans.lake.retention import batch_retention
+from touchline.plans.lake.search import Pattern, find_documents
 from touchline.schemas import INVEST, LEAGUE
 from touchline.sources.dropped_files import read_price_lists, read_workbooks
 from touchline.sources.layouts import LAKE
 from touchline.sources.tables import read_for_parsing, read_table
 from touchline.sources.warehouse import Warehouse
 
+DOUBTFUL_CELLS = {
+    "postponed": {"FT": "P-P"},
+    "bye": {"Team 2": "Bye ()"},
+    "unreported": {"season": "2023-24", "FT": None},
+    "numeric_round": {"Round": 1},
+    "unnamed": {"Team": None},
+}
+
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every sheet of every workbook, as text under its header.
@@ -292,3 +304,24 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     a value a little below one percent may appear too.
     """
     return profile.frequent_values(read_for_parsing(spark, data_dir, "lake_docs"))
+
+
+def search_documents(
+    spark: SparkSession, data_dir: str, patterns: Mapping[str, Pattern] = DOUBTFUL_CELLS
+) -> DataFrame:
+    """The lake rows, of any model, whose documents contain the keys and values of a pattern.
+
+    Traces a doubtful cell to the loads that brought it. Text that is no JSON object never matches.
+    """
+    return find_documents(read_for_parsing(spark, data_dir, "lake_docs"), patterns)
+
+
+def recover_match_dates(
+    spark: SparkSession, data_dir: str, spellings: Sequence[str] = tuple(DATE_SPELLINGS)
+) -> DataFrame:
+    """The dates that the default rule loses, as other spellings read them.
+
+    Shows what a load would gain by opting in to the list: each recovered day, and whether its batch
+    is accepted without and with it. Nothing is written.
+    """
+    return recover_dates(read_for_parsing(spark, data_dir, "lake_docs"), spellings)

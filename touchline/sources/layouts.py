@@ -98,3 +98,6 @@ REFUSED_BATCHES = Table(
     "model string, id_file string, loaded_at timestamp, n_documents bigint, n_malformed bigint, "
     "n_repeated_keys bigint",
 )
+
+# The batches that were taken back, which no later refresh or rebuild applies.
+WITHDRAWN_BATCHES = Table("withdrawn_batches", "model string, id_file string")

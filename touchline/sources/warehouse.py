@@ -99,9 +99,7 @@ class Warehouse:
         self.files = FileSystem(spark, self.root)
         self.manifests = f"{self.root}/_manifests"
         self.writer_turn = threading.Lock()
-        self._seen_version = self._exposed_version = 0
-        self._views: list[Table] = []
-        self._views_turn = threading.Lock()
+        self._seen_version = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Warehouse:
@@ -128,30 +126,10 @@ class Warehouse:
         return self.begin().read(table, where=where)
 
     def expose(self, *tables: Table) -> None:
-        """Offer tables to SQL by name, and bring all offered ones up to the newest version."""
-        with self._views_turn:
-            self._views.extend(table for table in tables if table not in self._views)
-            if tables or (self._views and self.version() > self._exposed_version):
-                published = self.begin()
-                for table in self._views:
-                    published.read(table).createOrReplaceTempView(table.name)
-                self._exposed_version = published.version - 1
-
-    def sql(self, statement: str, arguments: Mapping[str, object] | None = None) -> DataFrame:
-        """Run SQL on the exposed tables as they are published now, by whichever writer."""
-        self.expose()
-        return self.spark.sql(statement, arguments)
-
-    def follow(self, seconds: float) -> threading.Event:
-        """Look for other writers' changes at this interval, until the returned event is set."""
-        stop = threading.Event()
-
-        def poll() -> None:
-            while not stop.wait(seconds) and self.spark.sparkContext._jsc is not None:
-                self.expose()
-
-        threading.Thread(target=poll, name=f"follow {self.root}", daemon=True).start()
-        return stop
+        """Offer tables to SQL by name, all fixed at the version that is published now."""
+        published = self.begin()
+        for table in tables:
+            published.read(table).createOrReplaceTempView(table.name)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of superseded or abandoned writes, which housekeeping may drop when idle."""
@@ -265,7 +243,6 @@ class Change:
         name = _manifest_name(self.version)
         self.warehouse.files.create_text(self.warehouse.manifests, name, json.dumps(self._manifest))
         logger.info("published %s in %s", name, self.warehouse.root)
-        self.warehouse.expose()
 
     def _pieces_of(self, table: Table, partitions: Collection[str] | None) -> Pieces:
         folders = self.folders(table).items()
