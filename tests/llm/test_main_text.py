@@ -40,6 +40,13 @@ LAYOUTS = {
     f"<p>{REMARK}</p></div><footer>{NOISE}</footer></article>",
     "breaks": f"<div>{MENU}</div><div><h1>{TITLE}</h1>{A}<br><br>{B}<br><br>{C}</div>",
     "odd frame": f"<form><div class='has-sidebar'><nav>{MENU}</nav><article>{BODY}</article>",
+    "unnamed boxes": f"<div>{MENU}</div><div><h1>{TITLE}</h1><div>{A}</div><div>{B}</div>"
+    f"<div>{C}</div></div><div>{NOISE}</div>",
+    "instalments": f"<nav>{MENU}</nav><div class='story'><h1>{TITLE}</h1><p>{A}</p></div>"
+    f"<div class='advert'><p>{NOISE}</p></div><div class='story'><p>{B}</p><p>{C}</p></div>"
+    f"<footer>{NOISE}</footer>",
+    "compound names": f"<article class=research>{BODY}<div class=cookiebar><p>{NOISE}</p></div>"
+    f"<div class=usercomments><p>{REMARK}</p></div></article>",
 }
 FRAGMENTS = "<p>|</p>|<div>|</div>|<li>|<td>|<tr>|<a href>|<svg>|<p hidden>|x|<|<!--|&#".split("|")
 

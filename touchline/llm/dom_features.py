@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from itertools import chain
+from functools import reduce
+from itertools import chain, product
+from operator import or_
 
 import numpy as np
 
@@ -24,6 +26,11 @@ CUES = {
     "social": "share sharing social tags byline meta".split(),
     "comments": "comment comments reply replies respond discussion disqus responses".split(),
 }
+# Words that are written together with a cue, as in "cookiebar", and announce nothing themselves.
+_FILLERS = (
+    "area bar block box container inner left list page panel reader right section site top user"
+    " wrap wrapper"
+).split()
 _TAG_GROUPS = [
     "p",
     "h1",
@@ -37,11 +44,14 @@ _TAG_GROUPS = [
 _GROUP_OF = {tag: n for n, group in enumerate(_TAG_GROUPS) for tag in group.split()}
 _CUE_BIT = {word: 1 << n for n, words in enumerate(CUES.values()) for word in words}
 _CONTENT = _CUE_BIT["content"]
+_PART_BIT = dict.fromkeys(["", *_FILLERS], 0) | _CUE_BIT
+# Both halves of a compound must be known, or "research" would announce a search form.
+_TOKEN_BITS = {a + b: _PART_BIT[a] | _PART_BIT[b] for a, b in product(_PART_BIT, repeat=2)}
 _NAME_TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 def _cue_bits(names: str) -> int:
-    return sum({_CUE_BIT.get(token.lower(), 0) for token in _NAME_TOKEN.findall(names)})
+    return reduce(or_, (_TOKEN_BITS.get(word.lower(), 0) for word in _NAME_TOKEN.findall(names)), 0)
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -121,7 +131,10 @@ class Forest:
         link_share = _ratio(linked, chars)
         subtree = [link_share, _ratio(chars, chars[root]), blocks, headlines, landmarks, controls]
         flagged, headed = self._nearest(self._cues > _CONTENT), self._nearest(headlines > 0)
-        surroundings = element, parent[element], flagged, headed
+        # The box around a node that stands beside the headline, or beside a box that holds it.
+        branch = self._nearest(headlines[parent] > 0)
+        is_sequel = (self._cues == _CONTENT) & (np.bincount(self._kin, headlines)[self._kin] > 0)
+        surroundings = element, parent[element], flagged, headed, branch
         before, headlines_before = offsets(own_chars)[:-1], offsets(is_headline)[:-1]
         last_headline = np.maximum.accumulate(np.where(is_headline, np.arange(len(root)), root))
         headline_depth = self._depth[last_headline] - self._depth[headed]
@@ -145,6 +158,8 @@ class Forest:
             blocks[root] - blocks[headed],
             blocks[parent[element]] - blocks[element],
             cues[headed] & _CONTENT,
+            is_sequel[branch],
+            np.bincount(self._kin)[self._kin[parent[element]]],
             headlines_before - headlines_before[root],
             _ratio(before - before[root], chars[root]),
             *(value[root] > 0 for value in (announced, unflagged, headlines, landmarks)),

@@ -159,6 +159,16 @@ class Layout:
         inserts = [self._advert, self._advert, self._sidebar, self._form, self._notice]
         return self._pick(rarer + inserts * (self._naming == 1))()
 
+    def _instalments(self, opening: str, paragraph: str) -> str:
+        """An article that goes on in boxes of one name, with clutter between them."""
+        box = f'<div class="{self._pick(CUES["content"])}">{{}}</div>'
+
+        def sequel() -> str:
+            pause = self._any_of(0.8, self._pick([self._advert, self._sidebar, self._form]))
+            return pause + box.format(self._some(lambda: self._article_part(paragraph), 1, 5))
+
+        return box.format(opening) + self._some(sequel, 1, 3)
+
     def _article(self) -> str:
         headline = self._pick(["<h1>{}</h1>"] * 3 + ["<h2>{}</h2>"])
         title = self._any_of(0.85, lambda: self._main_block(headline, self._random.randint(1, 14)))
@@ -168,6 +178,8 @@ class Layout:
         paragraph = self._pick(_PARAGRAPHS)
         body = self._main_block(paragraph, self._pick([None, None, None, 5]))
         body += self._some(lambda: self._article_part(paragraph), 0, self._pick([2, 8, 30]))
+        if self._naming == 1 and self._chance(0.12):
+            return self._instalments(title + body, paragraph)
         if self._chance(0.2):
             body = self._box("content", body, "section")
         appendices = self._social, self._sidebar, self._comments, self._footer
