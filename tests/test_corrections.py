@@ -151,7 +151,7 @@ def test_a_repair_loses_no_row_and_leaves_nothing_to_repair(spark, warehouse):
 
 def test_a_live_view_follows_an_empty_warehouse_file_by_file(spark, warehouse):
     define_live_view(warehouse, OFFERS)
-    assert spark.table("offers").isEmpty()
+    assert spark.table("offers").isEmpty() and not warehouse.unused_folders(OFFERS)
     offers = frame(spark, "team_offers", [(n, f"Club {n}", None, None) for n in range(30)])
     change = warehouse.begin()
     change.append(OFFERS, offers.repartition(3))

@@ -8,7 +8,7 @@ that it sees, and skips the folders of superseded and unfinished writes.
 from __future__ import annotations
 
 from touchline.sources.filesystem import literal_path
-from touchline.sources.warehouse import Table, Warehouse
+from touchline.sources.warehouse import EMPTY_WRITE, Table, Warehouse
 
 _MANIFEST = "tables map<string, map<string, array<string>>>"
 
@@ -45,7 +45,7 @@ def define_live_view(warehouse: Warehouse, table: Table) -> None:
     """
     change, spark = warehouse.begin(), warehouse.spark
     if not change.folders(table):
-        levels = [table.name, "write=empty", *(f"{name}=0" for name in table.partitions)]
+        levels = [table.name, EMPTY_WRITE, *(f"{name}=0" for name in table.partitions)]
         change.read(table).write.parquet("/".join([warehouse.root, *levels]), mode="ignore")
         warehouse.files.make_folder(warehouse.manifests)
     spark.sql(f"CREATE OR REPLACE TEMP VIEW {table.name} AS {_published_rows(warehouse, table)}")

@@ -33,6 +33,8 @@ logger = logging.getLogger(__name__)
 
 # For some partitions, some of their pieces: ``write=<id>`` or ``write=<id>/<file name>``.
 Pieces = Mapping[str, Collection[str]]
+# The write that holds no rows, but tells SQL the columns of a table that has no other file.
+EMPTY_WRITE = "write=empty"
 # The name that Spark gives the folder of a null.
 _NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -133,7 +135,7 @@ class Warehouse:
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of superseded or abandoned writes, which housekeeping may drop when idle."""
-        used = set().union(*map(writes_of, self.begin().folders(table).values()))
+        used = {EMPTY_WRITE}.union(*map(writes_of, self.begin().folders(table).values()))
         folder = f"{self.root}/{table.name}"
         return [f"{folder}/{write}" for write in self.files.names(folder) if write not in used]
 
