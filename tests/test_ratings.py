@@ -152,6 +152,32 @@ def test_the_largest_given_groups_are_split_over_tasks(
     assert_close(rate(matches, max_task_rows=300), by_hand(matches), n_keys)
 
 
+@pytest.mark.parametrize(
+    ("rate", "by_hand"),
+    [
+        (season_models.schedule_adjusted_ratings, colley_by_hand),
+        (season_models.goal_rate_model, goal_rates_by_hand),
+    ],
+)
+def test_large_seasons_of_separate_leagues_are_fitted_in_few_passes(
+    spark, monkeypatch, rate, by_hand
+):
+    # Made-up leagues of four teams, and one absurd score.
+    rows = [
+        (1, season, None, f"T{n}.{host}", f"T{n}.{guest}", 0, 0, (n + host) % 5, n * guest % 3)
+        for season, n_leagues in (("2020", 12), ("2021", 7))
+        for n in range(n_leagues)
+        for host in range(4)
+        for guest in range(4)
+    ]
+    absurd = (1, "2021", None, "T0.0", "T0.1", 0, 0, 500, 0)
+    matches = frame(spark, "league_matches", [*rows, absurd])
+    monkeypatch.setattr("touchline.operators.ridge._PART_ROWS", 24)
+    monkeypatch.setattr("touchline.operators.ridge.MAX_NEWTON_STEPS", 10)
+    monkeypatch.delattr("touchline.operators.ridge._solve")
+    assert_close(rate(matches, max_task_rows=30), by_hand(matches), 2)
+
+
 def test_goal_rates_converge_despite_an_absurd_score(spark, awkward_dir):
     absurd = F.when(F.col("id") < 0, 100_000).otherwise(F.col("final_score_home"))
     matches = read_table(spark, awkward_dir, "league_matches").withColumn(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# How many rows a task is given if it has to hold them all, to sort or to group them.
+ROWS_PER_TASK = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -99,6 +102,14 @@ def task_count(pinned: DataFrame) -> int:
     return max(pinned.rdd.getNumPartitions(), pinned.sparkSession.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks for all cores, and for none to hold much more than ``ROWS_PER_TASK`` rows.
+
+    Neither a split's compressed bytes nor a fixed number of shuffle partitions bounds those rows.
+    """
+    return max(math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def computed_once(*columns: Column | str) -> Column:
     """Select the named ``columns`` through a one-row generator.
 

@@ -1,31 +1,50 @@
 """Many sparse ridge regressions at once, linear or Poisson, one per group.
 
 MLlib fits one model at a time and keeps its coefficients on one machine. Here groups are fitted
-side by side, and the coefficients of a large group are a distributed table like its data.
+side by side, and the coefficients of a large group are a distributed table like its data. A large
+group is cut into networks, which have only the group's shared terms in common, and tasks fit those
+in memory. Only a group with a network that is itself too large is fitted by joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.arrow_batches import per_group
+from touchline.operators.components import connected_components
 from touchline.operators.groups import MAX_TASK_ROWS, solve_by_size
-from touchline.operators.joins import fits_broadcast, lookup
-from touchline.operators.lineage import LoopState, pin, pin_measuring
+from touchline.operators.joins import lookup, pin_for_lookup
+from touchline.operators.lineage import LoopState, pin, pin_measuring, tasks_for
 from touchline.operators.ridge_in_task import (
     MAX_GRADIENT_STEPS,
     MAX_NEWTON_STEPS,
     TOLERANCE,
     fit_group,
+    fit_part,
     safe_step,
     step_precision,
 )
 
+# Small networks are fitted together, in parts of about this many observations.
+_PART_ROWS = 20_000
+_FITTED_PART = (
+    "group string, terms array<string>, coefficients array<double>, slope array<double>, "
+    "curvature array<double>, reach double"
+)
+
 
 def fit_ridge(
-    observations: DataFrame, *, poisson: bool, penalty: float, max_task_rows: int = MAX_TASK_ROWS
+    observations: DataFrame,
+    *,
+    poisson: bool,
+    penalty: float,
+    shared: Sequence[str] = (),
+    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """The ``coefficient`` of every ``term`` of every ``group`` of the pinned ``observations``.
 
@@ -33,34 +52,111 @@ def fit_ridge(
     ``poisson`` its logarithm, is the sum of the coefficients named in ``terms``, each times its
     entry in ``factors``; these arrays have one length throughout. The fit minimises the negative
     log-likelihood plus ``penalty`` times half the sum of the squared coefficients.
+
+    ``shared`` names the terms, such as an intercept, that every observation lists before its own.
     """
+    loss = {"poisson": poisson, "penalty": penalty}
     return solve_by_size(
         observations.select("group", "terms", "factors", "n", F.col("total").cast("double")),
         "group",
         "group string, term string, coefficient double",
-        partial(fit_group, poisson=poisson, penalty=penalty),
-        partial(_fit_across_tasks, poisson=poisson, penalty=penalty),
+        partial(fit_group, **loss),
+        partial(_fit_large_groups, shared=shared, max_task_rows=max_task_rows, **loss),
         max_task_rows,
     )
 
 
+def _with_network(rows: DataFrame, n_shared: int) -> DataFrame:
+    """Give one ``network`` to observations that a chain of own terms links; pinned.
+
+    Terms with equal hashes merely have their networks fitted together.
+    """
+    own = F.slice("terms", n_shared + 1, F.size("terms"))
+    nodes = F.transform(own, lambda term: F.xxhash64("group", term))
+    rows = rows.withColumn("node", nodes[0])
+    labels = pin(connected_components(rows.select("node", F.explode(nodes))))
+    labelled = lookup(rows, labels, ["node"], "left")
+    labelled = labelled.withColumn("network", F.coalesce("component", "node"))
+    return pin(labelled.drop("component", "node"))
+
+
+def _fit_large_groups(
+    rows: DataFrame, shared: Sequence[str], poisson: bool, penalty: float, max_task_rows: int
+) -> DataFrame:
+    """Fit each group in parts if each of its networks fits a task, and by joins otherwise."""
+    rows = _with_network(rows, len(shared))
+    networks = pin(rows.groupBy("group", "network").count())
+    sizes = networks.groupBy("group").agg(F.sum("count").alias("size"), F.max("count").alias("top"))
+    divisible = pin_for_lookup(sizes.where(F.col("top") <= max_task_rows).drop("top"))
+    if divisible.isEmpty():
+        return _fit_across_tasks(rows, poisson, penalty)
+    fitted = _fit_in_parts(rows, divisible, shared, poisson, penalty)
+    if networks.where(F.col("count") > max_task_rows).isEmpty():
+        return fitted
+    rest = lookup(rows, divisible, ["group"], "left_anti")
+    return fitted.unionByName(_fit_across_tasks(rest, poisson, penalty))
+
+
+def _fit_in_parts(
+    rows: DataFrame, groups: DataFrame, shared: Sequence[str], poisson: bool, penalty: float
+) -> DataFrame:
+    """Newton's method on the shared terms of some ``groups``, which are given with their ``size``.
+
+    Tasks fit all other terms, so a step brings only a few sums per group out of the cluster.
+    """
+    spark, sizes, width = rows.sparkSession, dict(groups.collect()), len(shared)
+    part_no = F.pmod(F.xxhash64("network"), F.ceil(F.col("size") / _PART_ROWS))
+    parts = pin(
+        lookup(rows, groups, ["group"])
+        .withColumn("part", F.concat_ws(" ", part_no, "group"))
+        .drop("network", "size")
+        .repartition(tasks_for(spark, sum(sizes.values())), "part")
+        .sortWithinPartitions("part")
+    )
+
+    def summed(name: str, length: int) -> Column:
+        return F.array(*(F.sum(F.col(name)[k]) for k in range(length)))
+
+    measures = summed("slope", width), summed("curvature", width**2), F.max("reach")
+    values = {group: np.zeros(width) for group in sizes}
+    for _ in range(MAX_NEWTON_STEPS):
+        solve = partial(fit_part, shared=values, poisson=poisson, penalty=penalty)
+        fits = pin(parts.mapInArrow(partial(per_group, solve=solve, key="part"), _FITTED_PART))
+        moved = {}
+        for group, slope, curvature, reach in fits.groupBy("group").agg(*measures).collect():
+            matrix = np.reshape(curvature, (width, width)) + penalty * np.eye(width)
+            step = np.linalg.solve(matrix, slope - penalty * values[group])
+            if (move := np.abs(step).sum()) > TOLERANCE:
+                moved[group] = values[group] + (safe_step(reach * move) if poisson else 1.0) * step
+        if not moved:
+            found = [(g, term, float(x)) for g in values for term, x in zip(shared, values[g])]
+            pairs = F.inline(F.arrays_zip("terms", "coefficients")).alias("term", "coefficient")
+            own = fits.select("group", pairs)
+            return own.union(spark.createDataFrame(found, own.schema))
+        values = values | moved
+    raise ArithmeticError("the fit did not converge")
+
+
 def _fit_across_tasks(rows: DataFrame, poisson: bool, penalty: float) -> DataFrame:
-    """Newton's method for all large groups as one block-diagonal problem."""
+    """Newton's method for any number of groups as one block-diagonal problem."""
     terms, observations = _number_terms(rows)
     fitted, move = terms.select("i", F.lit(0.0).alias("x")), 1.0
-    small = fits_broadcast(fitted)
     fits, predictions, matrices = (LoopState(rows.sparkSession, "ridge") for _ in range(3))
     for _ in range(MAX_NEWTON_STEPS):
         curvature, slope = _newton_system(observations, fitted, poisson, penalty)
-        precision = step_precision(poisson, move)
-        step = _solve(matrices.advance(curvature), slope, precision, broadcast=small)
+        tasks = curvature.rdd.getNumPartitions()
+        matrix = matrices.advance(curvature).repartition(tasks, "j").cache()
+        try:
+            step = _solve(matrix, tasks, slope, step_precision(poisson, move))
+        finally:
+            matrix.unpersist()
         move = step.agg(F.max(F.abs("step"))).first()[0]
         if not poisson or move <= TOLERANCE:
             solution = terms.join(fitted, "i").join(step, "i")
             return solution.selectExpr("group", "term", "x + step AS coefficient")
-        entries = observations.select("observation", F.inline("entries"))
+        step, entries = step.hint("merge"), observations.select("observation", F.inline("entries"))
         shifts = pin(
-            lookup(entries, step, ["i"], "left", broadcast=small)
+            lookup(entries, step, ["i"], "left")
             .groupBy("observation")
             .agg(F.sum(F.col("factor") * F.col("step")).alias("shift"))
         )
@@ -68,8 +164,8 @@ def _fit_across_tasks(rows: DataFrame, poisson: bool, penalty: float) -> DataFra
         moved = (F.col("x") + share * F.col("step")).alias("x")
         fitted = fits.advance(fitted.join(step, "i").select("i", moved))
         predicted = F.col("predicted") + share * F.col("shift")
-        shifted = observations.join(shifts, "observation").withColumn("predicted", predicted)
-        observations = predictions.advance(shifted.drop("shift"))
+        shifted = observations.join(shifts.hint("merge"), "observation")
+        observations = predictions.advance(shifted.withColumn("predicted", predicted).drop("shift"))
     raise ArithmeticError("the fit did not converge")
 
 
@@ -111,11 +207,11 @@ def _newton_system(
     )
 
 
-def _solve(matrix: DataFrame, target: DataFrame, precision: float, *, broadcast: bool) -> DataFrame:
+def _solve(matrix: DataFrame, tasks: int, target: DataFrame, precision: float) -> DataFrame:
     """The ``step`` per ``i`` that ``matrix`` maps to ``target``, by conjugate gradients.
 
-    An iteration is one query. The matrix stays where it is while the vector can be broadcast, and
-    the four numbers for the next step are measured as the vector is stored.
+    An iteration is one query. The matrix is cached in ``tasks`` partitions by ``j`` and the vector
+    is shuffled to it. The four numbers for the next step are measured as the vector is stored.
     """
     residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("diagonal")
     scales = matrix.where("i = j").select("i", F.col("value").alias("diagonal"))
@@ -133,8 +229,8 @@ def _solve(matrix: DataFrame, target: DataFrame, precision: float, *, broadcast:
     ]
     goal = None
     for _ in range(MAX_GRADIENT_STEPS):
-        directions = state.selectExpr("i AS j", "direction")
-        products = lookup(matrix, directions, ["j"], "left", broadcast=broadcast).selectExpr(
+        directions = state.selectExpr("i AS j", "direction").repartition(tasks, "j")
+        products = matrix.join(directions.hint("shuffle_hash"), "j").selectExpr(
             "i", "value * direction AS product"
         )
         summed = state.unionByName(products, allowMissingColumns=True).groupBy("i").agg(*sums)

@@ -1,9 +1,11 @@
-"""The in-memory half of ``ridge``: Newton's method for one small group."""
+"""The in-memory half of ``ridge``: Newton's method for a small group, or a part of a large one."""
 
 import sys
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # The functions travel with the job, so executors need no copy of this package.
@@ -28,14 +30,18 @@ def step_precision(poisson: bool, last_move: float) -> float:
 
 
 class _Design:
-    """A sparse matrix with one row per observation and the same number of entries in each."""
+    """A sparse matrix with one row per observation and the same number of entries in each.
 
-    def __init__(self, observations: pa.Table) -> None:
-        terms, factors = (observations[n].combine_chunks().flatten() for n in ("terms", "factors"))
-        encoded = terms.dictionary_encode()
+    The first ``n_shared`` entries of each row are kept apart, as ``shared_factors``.
+    """
+
+    def __init__(self, observations: pa.Table, n_shared: int = 0) -> None:
+        terms, factors = (observations[name].combine_chunks() for name in ("terms", "factors"))
+        encoded = pc.list_slice(terms, n_shared).flatten().dictionary_encode()
         self.terms = encoded.dictionary
         self._index = encoded.indices.to_numpy().reshape(len(observations), -1).T.astype(int, "C")
-        self._factors = factors.to_numpy().reshape(len(observations), -1).T.copy()
+        factors = factors.flatten().to_numpy().reshape(len(observations), -1).T.copy()
+        self.shared_factors, self._factors = factors[:n_shared], factors[n_shared:]
 
     def predict(self, coefficients: np.ndarray) -> np.ndarray:
         return (coefficients[self._index] * self._factors).sum(axis=0)
@@ -68,11 +74,12 @@ class _Design:
         raise ArithmeticError("the linear system did not converge")
 
 
-def fit_group(observations: pa.Table, poisson: bool, penalty: float) -> pa.Table:
-    """The coefficients of one group's observations."""
-    design = _Design(observations)
+def _minimise(
+    design: _Design, observations: pa.Table, offsets: np.ndarray, poisson: bool, penalty: float
+) -> np.ndarray:
+    """The design's best coefficients, if ``offsets`` are added to its predictions."""
     count, total = observations["n"].to_numpy(), observations["total"].to_numpy()
-    fitted, predicted, move = np.zeros(len(design.terms)), np.zeros(len(observations)), 1.0
+    fitted, predicted, move = np.zeros(len(design.terms)), offsets, 1.0
     for _ in range(MAX_NEWTON_STEPS):
         expected = count * (np.exp(predicted) if poisson else predicted)
         slope = design.per_term(total - expected) - penalty * fitted
@@ -82,6 +89,43 @@ def fit_group(observations: pa.Table, poisson: bool, penalty: float) -> pa.Table
         share = safe_step(np.abs(shift).max()) if poisson else 1.0
         fitted, predicted = fitted + share * step, predicted + share * shift
         if not poisson or move <= TOLERANCE:
-            group = pa.repeat(observations["group"][0], len(fitted))
-            return pa.table({"group": group, "term": design.terms, "coefficient": fitted})
+            return fitted
     raise ArithmeticError(f"the fit of {observations['group'][0]} did not converge")
+
+
+def fit_group(observations: pa.Table, poisson: bool, penalty: float) -> pa.Table:
+    """The coefficients of one group's observations."""
+    design = _Design(observations)
+    fitted = _minimise(design, observations, np.zeros(len(observations)), poisson, penalty)
+    group = pa.repeat(observations["group"][0], len(fitted))
+    return pa.table({"group": group, "term": design.terms, "coefficient": fitted})
+
+
+def fit_part(
+    observations: pa.Table, shared: Mapping[str, np.ndarray], poisson: bool, penalty: float
+) -> pa.Table:
+    """One row with a part's own ``terms`` and ``coefficients``, given its group's ``shared`` ones.
+
+    ``slope`` and ``curvature`` describe the part's loss as a function of the shared coefficients
+    while its own follow them. ``reach`` is the most that a unit of one then moves a prediction.
+    """
+    group = observations["group"][0].as_py()
+    design = _Design(observations, len(shared[group]))
+    offsets = shared[group] @ design.shared_factors
+    fitted = _minimise(design, observations, offsets, poisson, penalty)
+
+    count, predicted = observations["n"].to_numpy(), offsets + design.predict(fitted)
+    expected = count * (np.exp(predicted) if poisson else predicted)
+    surplus, weights = observations["total"].to_numpy() - expected, expected if poisson else count
+    responses, net = np.zeros((len(shared[group]), len(fitted))), design.shared_factors.copy()
+    for k, factors in enumerate(design.shared_factors):
+        responses[k] = design.solve(weights, penalty, design.per_term(weights * factors), 1e-6)
+        net[k] -= design.predict(responses[k])
+    arrays = {
+        "terms": design.terms,
+        "coefficients": fitted,
+        "slope": net @ surplus + penalty * responses @ fitted,
+        "curvature": ((net * weights) @ net.T + penalty * responses @ responses.T).ravel(),
+    }
+    cells = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()}
+    return pa.table({"group": [group], **cells, "reach": [np.abs(net).max(initial=0.0)]})

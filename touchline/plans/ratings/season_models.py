@@ -66,7 +66,9 @@ def goal_rate_model(matches: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> D
         "array('b', 'h', 'a' || team, 'c' || opponent) AS terms",
         "array(1D, IF(side = 'HOME', 1D, 0D), 1D, 1D) AS factors",
     )
-    fitted = fit_ridge(observations, poisson=True, penalty=1.0, max_task_rows=max_task_rows)
+    fitted = fit_ridge(
+        observations, poisson=True, penalty=1.0, shared=("b", "h"), max_task_rows=max_task_rows
+    )
     factors = pin(
         fitted.selectExpr(
             "group",
