@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # What a value takes in a broadcast table besides its text, hash table included.
 _BYTES_PER_VALUE = 24
 _BYTES_PER_TASK = 8 * 1024 * 1024
+# This many words of 64 bits, each with its number, still fit a broadcast.
+_SIEVE_WORDS = 1 << 19
 
 
 def lookup(
@@ -90,3 +92,19 @@ def pin_for_lookup(table: DataFrame) -> DataFrame:
     """``pin_compact``, and mark the frame for broadcast if it measured small as it was written."""
     pinned, size = _pin_sized(table)
     return F.broadcast(pinned) if _may_broadcast(table) and size <= MAX_BROADCAST_BYTES else pinned
+
+
+def sieve(keys: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps all rows with one of the ``keys`` and few others, without a shuffle.
+
+    Ahead of a join with keys too many to broadcast, it spares moving the rows that match nothing.
+    Each key sets two bits in a table of bounded size, so more keys only let more other rows pass.
+    """
+    if not _may_broadcast(keys):
+        return lambda rows: rows
+    code = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    word = F.expr(f"pmod({code} >> 12, {_SIEVE_WORDS})")
+    bits = F.expr(f"shiftleft(1L, int({code} & 63)) | shiftleft(1L, int(({code} >> 6) & 63))")
+    words = pin_for_lookup(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return lambda rows: rows.join(words, passes, "left_semi")

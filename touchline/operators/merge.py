@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, pin_compact, sieve
 
 
 def has_null(columns: Sequence[str]) -> Column:
@@ -66,3 +66,28 @@ def upsert(
     matched = join(stored.select(*key), offered, how="left_semi").distinct()
     inserted = join(changes, matched, how="left_anti").withColumn("action", F.lit("inserted"))
     return kept.unionByName(inserted, allowMissingColumns=True)
+
+
+def upsert_effects(
+    stored: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    values: Sequence[str],
+    *,
+    nulls_match: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """What ``upsert`` would do, found without moving the stored rows that it leaves alone.
+
+    Returns the stored rows that it updates, as they are but with a struct of their ``merged``
+    values, and the changes that it inserts. Both are read from one pinned frame.
+    """
+    offered = changes.select(*key, F.struct(*values).alias("_new"))
+    candidates = sieve(changes, key)(stored).withColumn("_stored", F.lit(True))
+    merged = F.struct(*(F.coalesce(f"_new.{name}", name).alias(name) for name in values))
+    is_new = F.col("_stored").isNull()
+    effects = pin_compact(
+        lookup(offered, candidates.hint("merge"), key, "left", nulls_match=nulls_match)
+        .select(*stored.columns, "_stored", merged.alias("merged"))
+        .where(is_new | (F.col("merged") != F.struct(*values)))
+    )
+    return effects.where(~is_new).drop("_stored"), effects.where(is_new).select(*key, "merged.*")

@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.football import winner
 from touchline.operators.joins import lookup, pin_for_lookup
-from touchline.operators.lineage import pin_measuring
-from touchline.operators.merge import upsert, with_close_ids
+from touchline.operators.lineage import pin, pin_measuring
+from touchline.operators.merge import upsert, upsert_effects, with_close_ids
 from touchline.plans.lake.parsing import MATCH_MODEL, OFFER_MODEL, Model
 from touchline.plans.league.serving import register_standings
 from touchline.plans.league.standings import season_standings
 from touchline.schemas import INVEST, LEAGUE
 from touchline.sources.layouts import MATCHES, OFFERS, STANDINGS, season_year_folder
 from touchline.sources.live_views import define_live_view
-from touchline.sources.warehouse import Change, Pieces, Warehouse
+from touchline.sources.warehouse import Change, Pieces, Warehouse, files_of
 
 TYPED_TABLES = {LEAGUE: MATCHES, INVEST: OFFERS}
 
@@ -62,29 +61,62 @@ def merge_into(
     base: DataFrame | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Upsert pinned ``rows``, one per key, rewriting only the files that hold one of their keys.
+    """Upsert pinned ``rows``, one per key, rewriting only the files in which a value changes.
 
     With a ``base``, the rows are merged into that instead and the result becomes the whole table,
     which is an import and a merge in a single write. New files are clustered like all others.
     Returns the written rows with their ``action`` and their ``stored_id``, null if they are new.
     """
-    table = TYPED_TABLES[model.tag]
     if base is None:
-        probe = partial(lookup, table=rows, on=model.key, how="left_semi", nulls_match=nulls_match)
-        outdated = change.files_with(table, table.partitions_of(rows), probe)
-        base = change.read_pieces(table, outdated)
-    else:
-        outdated = dict(change.folders(table))
+        return _merge_into_stored(change, model, rows, nulls_match)
 
+    table = TYPED_TABLES[model.tag]
     merged = upsert(base, rows, model.key, model.values, nulls_match=nulls_match)
     merged, (greatest_id,) = pin_measuring(merged, F.max("id"))
     change.reserve_ids(table, greatest_id)
     merged = with_close_ids(merged.withColumn("stored_id", F.col("id")), change.last_id(table))
     merged = with_derived_columns(model, merged)
-    rewrite_files(change, model, outdated, merged, touched=rows)
+    rewrite_files(change, model, dict(change.folders(table)), merged, touched=rows)
     return merged
 
 
+def _merge_into_stored(
+    change: Change, model: Model, rows: DataFrame, nulls_match: bool
+) -> DataFrame:
+    table = TYPED_TABLES[model.tag]
+    stored = change.read_located(table, table.partitions_of(rows))
+    stale, new = upsert_effects(stored, rows, model.key, model.values, nulls_match=nulls_match)
+    updated = stale.select("id", *model.key, "merged.*")
+    inserted = pin(new.withColumn("id", F.lit(None).cast("bigint")))
+    inserted = with_close_ids(inserted, change.last_id(table))
+
+    def marked(frame: DataFrame, action: str) -> DataFrame:
+        stored_id = F.when(F.lit(action != "inserted"), F.col("id"))
+        marks = {"action": F.lit(action), "stored_id": stored_id}
+        return with_derived_columns(model, frame.withColumns(marks))
+
+    added = marked(updated, "updated").unionByName(marked(inserted, "inserted"))
+    outdated = files_of(stale)
+    amend_files(change, model, outdated, stale, added, touched=rows)
+    rewritten = change.read_pieces(table, outdated)
+    kept = lookup(rewritten, stale, table.columns, "left_anti", nulls_match=True)
+    return added.unionByName(marked(kept, "unchanged"))
+
+
+def amend_files(
+    change: Change,
+    model: Model,
+    outdated: Pieces,
+    removed: DataFrame,
+    added: DataFrame,
+    *,
+    touched: DataFrame,
+) -> None:
+    """Exchange some rows of some files, and redo the stored standings of ``touched`` seasons."""
+    change.amend(TYPED_TABLES[model.tag], outdated, removed, added)
+    _follow_with_standings(change, model, touched)
+
+
 def rewrite_files(
     change: Change, model: Model, outdated: Pieces, rows: DataFrame, *, touched: DataFrame
 ) -> None:
@@ -92,7 +124,11 @@ def rewrite_files(
     table = TYPED_TABLES[model.tag]
     change.retire(table, outdated)
     change.append(table, rows, shuffle=True)
-    if table is MATCHES and change.holds(STANDINGS):
+    _follow_with_standings(change, model, touched)
+
+
+def _follow_with_standings(change: Change, model: Model, touched: DataFrame) -> None:
+    if model.tag == LEAGUE and change.holds(STANDINGS):
         _update_standings(change, pin_for_lookup(touched.select("season").distinct()))
 
 

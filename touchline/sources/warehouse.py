@@ -21,7 +21,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -185,16 +185,23 @@ class Change:
         rows = self._scan(table, pieces)
         return (rows if where is None else rows.where(where)).select(*table.columns)
 
+    def read_located(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        """The rows in some partitions, with the columns by which ``files_of`` finds their files."""
+        if not (pieces := self._pieces_of(table, partitions)):
+            nowhere = dict.fromkeys(("_folder", "_file"), F.lit(""))
+            return self.read_pieces(table, pieces).withColumns(nowhere)
+        folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in table.partitions))
+        file = F.concat(F.lit("write="), "write", F.lit("/"), "_metadata.file_name")
+        located = self._scan(table, pieces).withColumns({"_folder": folder, "_file": file})
+        return located.select(*table.columns, "_folder", "_file")
+
     def files_with(
         self, table: Table, partitions: Collection[str], keep: Callable[[DataFrame], DataFrame]
     ) -> Pieces:
         """The files in some partitions that hold a row which the filter ``keep`` lets pass."""
-        if not (pieces := self._pieces_of(table, partitions)):
+        if not self._pieces_of(table, partitions):
             return {}
-        folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in table.partitions))
-        file = F.concat(F.lit("write="), "write", F.lit("/"), "_metadata.file_name")
-        rows = keep(self._scan(table, pieces).withColumns({"_folder": folder, "_file": file}))
-        return dict(rows.groupBy("_folder").agg(F.collect_set("_file")).collect())
+        return files_of(keep(self.read_located(table, partitions)))
 
     def size(self, table: Table, partition: str, piece: str) -> int:
         """The bytes of one piece."""
@@ -240,6 +247,28 @@ class Change:
             self.retire(outdated, self._pieces_of(outdated, partitions))
         self.append(table, rows, shuffle=True)
 
+    def amend(self, table: Table, pieces: Pieces, removed: DataFrame, added: DataFrame) -> None:
+        """Rewrite some pieces without the rows that equal a ``removed`` one, and with ``added``.
+
+        The shuffle that clusters the new files also brings each row together with its removal,
+        so the rows that stay are moved only once. Both frames are read twice and should be pinned.
+        """
+        sources = self.read_pieces(table, pieces), removed, added
+        stored, gone, new = (
+            table.with_folder_columns(rows).withColumn("_sign", F.lit(sign))
+            for rows, sign in zip(sources, (0, -1, 1))
+        )
+        order = list(dict.fromkeys((*table.partitions, *table.cluster_by, *table.columns)))
+        rows = (
+            stored.union(gone)
+            .union(new)
+            .repartitionByRange(*order)
+            .withColumn("_least", F.min("_sign").over(Window.partitionBy(*order)))
+            .where("_sign > 0 OR _least = 0")
+        )
+        self._write(table, rows.drop("_sign", "_least"), _new_write(), sort=True)
+        self.retire(table, pieces)
+
     def publish(self) -> None:
         """Make every write of this change visible at once."""
         name = _manifest_name(self.version)
@@ -292,6 +321,11 @@ class Change:
         return ["/".join(levels) for levels in found]
 
 
+def files_of(located: DataFrame) -> Pieces:
+    """The files that hold some rows from ``Change.read_located``."""
+    return dict(located.groupBy("_folder").agg(F.collect_set("_file")).collect())
+
+
 def writes_of(pieces: Collection[str]) -> set[str]:
     """The writes from which some pieces of a partition come."""
     return {piece.partition("/")[0] for piece in pieces}
