@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, pin_for_lookup
 from touchline.operators.lineage import new_workspace, pin, side_by_side
 from touchline.plans.curated import cleanup, feed, load, tables
 from touchline.plans.curated.refresh import Refresh, preview, refresh, table_totals
@@ -281,7 +281,7 @@ def withdraw_loads(
 
     def fates(model: Model) -> DataFrame:
         stored, affected = warehouse.read(tables.TYPED_TABLES[model.tag]), corrections[model]
-        kept = lookup(stored, affected.select("id", "action"), ["id"], "left")
+        kept = lookup(stored, pin_for_lookup(affected.select("id", "action")), ["id"], "left")
         deleted = affected.where(F.col("action") == "deleted")
         return kept.fillna({"action": "unchanged"}).unionByName(deleted)
 

@@ -6,21 +6,21 @@ Only the rows that a withdrawn batch spoke of are replayed, and only their files
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup, pin_for_lookup
+from touchline.operators.joins import lookup, pin_compact, pin_for_lookup, sieve
 from touchline.operators.lineage import pin, side_by_side
 from touchline.operators.merge import has_null, latest_known
 from touchline.operators.ordered import numbered
-from touchline.plans.curated.tables import TYPED_TABLES, rewrite_files, with_derived_columns
+from touchline.plans.curated.tables import TYPED_TABLES, amend_files, with_derived_columns
 from touchline.plans.lake.batches import not_withdrawn
 from touchline.plans.lake.history import History
 from touchline.plans.lake.parsing import MODELS, Model
 from touchline.sources.layouts import LAKE, WITHDRAWN_BATCHES
-from touchline.sources.warehouse import Change, Warehouse
+from touchline.sources.warehouse import Change, Warehouse, files_of
 
 
 def withdraw(
@@ -40,11 +40,9 @@ def withdraw(
     leaving = pin(not_withdrawn(change, batches.select(WITHDRAWN_BATCHES.columns).distinct()))
 
     def correct(history: History) -> DataFrame:
-        tag = F.lit(history.model.tag)
-        own = leaving.where(F.col("model") == tag).select("id_file", F.lit(True).alias("leaves"))
-        documents = not_withdrawn(change, history.accepted.withColumn("model", tag))
-        marked = lookup(documents, pin_for_lookup(own), ["id_file"], "left")
-        return _correct_table(change, history.model, marked)
+        own = leaving.where(F.col("model") == history.model.tag)
+        marks = pin_for_lookup(own.select("id_file", F.lit(True).alias("leaves")))
+        return _correct_table(change, history, marks)
 
     corrections = side_by_side(warehouse.spark, correct, histories)
     change.append(WITHDRAWN_BATCHES, leaving)
@@ -61,13 +59,13 @@ def _with_identity(rows: DataFrame, model: Model) -> DataFrame:
 def _what_remains(documents: DataFrame, model: Model) -> DataFrame:
     """For each identity that loses a document, the number and the last values of the others."""
     stays = F.col("leaves").isNull()
-    affected = pin_for_lookup(documents.where("leaves").select("identity").distinct())
     values = (latest_known(name, F.when(stays, F.col("load_no"))) for name in model.values)
-    return (
-        lookup(documents, affected, ["identity"], "left_semi")
-        .groupBy("identity")
-        .agg(F.count_if(stays).alias("n_remaining"), F.struct(*values).alias("remaining"))
+    identities = documents.groupBy("identity").agg(
+        F.bool_or("leaves").alias("loses"),
+        F.count_if(stays).alias("n_remaining"),
+        F.struct(*values).alias("remaining"),
     )
+    return identities.where("loses").drop("loses")
 
 
 def _corrections(rows: DataFrame, withdrawn: DataFrame, model: Model) -> DataFrame:
@@ -90,19 +88,26 @@ def _corrections(rows: DataFrame, withdrawn: DataFrame, model: Model) -> DataFra
     return with_derived_columns(model, corrected)
 
 
-def _correct_table(change: Change, model: Model, documents: DataFrame) -> DataFrame:
-    """Correct the model's table for the accepted ``documents`` that are marked by ``leaves``."""
-    table, documents = TYPED_TABLES[model.tag], _with_identity(documents, model)
-    remains = pin_for_lookup(_what_remains(documents, model))
-    affected = partial(_affected, remains=remains, model=model)
-    outdated = change.files_with(table, table.partitions_of(remains.select("identity.*")), affected)
-    stored = change.read_pieces(table, outdated)
-    corrections = pin_for_lookup(_corrections(affected(stored), documents.where("leaves"), model))
-    survivors = corrections.where(F.col("action") != "deleted").drop("action")
-    rows = lookup(stored, corrections.select("id"), ["id"], "left_anti").unionByName(survivors)
-    rewrite_files(change, model, outdated, rows, touched=corrections)
-    return corrections
-
+def _correct_table(change: Change, history: History, leaving: DataFrame) -> DataFrame:
+    """Correct the model's table for the batches that are ``leaving``.
 
-def _affected(stored: DataFrame, remains: DataFrame, model: Model) -> DataFrame:
-    return lookup(_with_identity(stored, model), remains, ["identity"])
+    Documents and stored rows are sieved by the withdrawn keys before any of them is shuffled.
+    """
+    model, table = history.model, TYPED_TABLES[history.model.tag]
+
+    def in_force(documents: DataFrame) -> DataFrame:
+        accepted = replace(history, documents=documents).accepted
+        accepted = not_withdrawn(change, accepted.withColumn("model", F.lit(model.tag)))
+        return _with_identity(lookup(accepted, leaving, ["id_file"], "left"), model)
+
+    withdrawn = in_force(lookup(history.documents, leaving, ["id_file"], "left_semi"))
+    withdrawn = pin_compact(withdrawn.select("id", "identity", "leaves"))
+    keys = withdrawn.select("identity.*")
+    candidates = sieve(keys, model.key)
+    remains = _what_remains(in_force(candidates(history.documents)), model).hint("merge")
+    stored = candidates(change.read_located(table, table.partitions_of(keys)))
+    affected = pin_compact(lookup(_with_identity(stored, model), remains, ["identity"]))
+    corrections = pin_for_lookup(_corrections(affected.drop("_folder", "_file"), withdrawn, model))
+    survivors = corrections.where(F.col("action") != "deleted")
+    amend_files(change, model, files_of(affected), affected, survivors, touched=corrections)
+    return corrections

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup, pin_for_lookup
+from touchline.operators.joins import lookup, pin_for_lookup, sieve
 from touchline.operators.lineage import pin, side_by_side
 from touchline.operators.merge import has_null
 from touchline.operators.ordered import numbered
@@ -112,6 +112,34 @@ def judge_batches(documents: DataFrame, model: Model, *, nulls_match: bool = Fal
         F.sum(F.when(incomplete, F.col("n")).otherwise(0)).alias("n_null_keys"),
         F.count_if((F.col("n") > 1) & (~incomplete | nulls_match)).alias("n_repeated_keys"),
     )
+    return _with_verdict(batches)
+
+
+def judge_pinned_batches(documents: DataFrame, model: Model) -> DataFrame:
+    """``judge_batches`` for many documents that are cheap to read again.
+
+    Only a hash of each key is shuffled. Keys are then compared where a hash occurs twice.
+    """
+    key = ["id_file", *model.key]
+    complete = documents.where(~has_null(model.key)).withColumn("code", F.xxhash64(*key))
+    suspects = sieve(complete.groupBy("code").count().where("count > 1"), ["code"])(complete)
+    repeats = suspects.groupBy(*key).count().where("count > 1").select("id_file", "count")
+    is_document = F.col("count").isNull()
+    batches = (
+        documents.unionByName(repeats, allowMissingColumns=True)
+        .groupBy(F.lit(model.tag).alias("model"), "id_file")
+        .agg(
+            F.max("timestamp_inserted").alias("loaded_at"),
+            F.count_if(is_document).alias("n_documents"),
+            F.count_if("malformed").alias("n_malformed"),
+            F.count_if(is_document & has_null(model.key)).alias("n_null_keys"),
+            F.count("count").alias("n_repeated_keys"),
+        )
+    )
+    return _with_verdict(batches)
+
+
+def _with_verdict(batches: DataFrame) -> DataFrame:
     return batches.withColumn("accepted", F.col("n_malformed") + F.col("n_repeated_keys") == 0)
 
 

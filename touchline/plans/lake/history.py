@@ -18,7 +18,7 @@ from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.lineage import pin
 from touchline.operators.merge import has_null, latest_known
 from touchline.operators.ordered import in_order, numbered, running_last, running_sum
-from touchline.plans.lake.batches import LOAD_ORDER, judge_batches
+from touchline.plans.lake.batches import LOAD_ORDER, judge_pinned_batches
 from touchline.plans.lake.parsing import MATCH_MODEL, OFFER_MODEL, Model
 from touchline.plans.league.ranking import season_rank
 from touchline.schemas import AMOUNTS, FINAL_SCORES, MATCH_KEY, SCORES
@@ -44,7 +44,7 @@ class History:
     def of(cls, lake: DataFrame, model: Model) -> History:
         """Parse and judge all of the model's documents in ``lake``."""
         documents = pin(model.parse(lake, ("id", "id_file", "timestamp_inserted")))
-        batches = numbered(judge_batches(documents, model), [], LOAD_ORDER, "load_no")
+        batches = numbered(judge_pinned_batches(documents, model), [], LOAD_ORDER, "load_no")
         return cls(model, documents, batches)
 
     @property
