@@ -150,6 +150,14 @@ def test_similar_texts_misses_no_pair(spark):
     assert rows_of(similar_texts(column, column)) == rows_of(expected)
 
 
+def test_similar_texts_are_joined_on_their_signature_alone(spark):
+    texts = frame(spark, "text string", [("alba1",), ("alba2",), ("albe1",)])
+    pairs = similar_texts(texts, texts).where("right(sought, 1) = right(known, 1) AND distance > 0")
+    (join,) = (line for line in final_plan(pairs).splitlines() if "Join" in line)
+    assert "signature" in join and "sought" not in join
+    assert rows_of(pairs) == bag([("alba1", "albe1", 1), ("albe1", "alba1", 1)])
+
+
 @pytest.mark.parametrize("checkpoints", [0, 1, 3])
 def test_size_estimates_do_not_grow_along_a_loop(spark, checkpoints):
     loop, state = LoopState(spark, "test", checkpoints), spark.range(10)

@@ -18,6 +18,7 @@ from touchline.plans.curated.withdrawal import withdraw
 from touchline.plans.lake import batches
 from touchline.plans.lake.history import History
 from touchline.plans.lake.parsing import MATCH_MODEL
+from touchline.plans.quality.identity import resolve_identities
 from touchline.sources.layouts import MATCHES
 
 DAY = date(2020, 9, 5)
@@ -95,3 +96,23 @@ def test_a_withdrawal_moves_no_document_of_other_matches(spark, warehouse, monke
         withdraw(warehouse, faulty, [history])
     assert rows_of(warehouse.read(MATCHES).drop("winner")) == bag(map(match, range(20_000)))
     assert 20_000 <= shuffled_rows(stages) < 25_000
+
+
+def test_typos_are_found_with_signatures_in_proportion_to_a_name(spark):
+    stem = "amalgamatedferrymenlamplightersandnightportersrecreationsocietyof"
+    clubs = [f"{stem}{n}town" for n in range(100)]
+    typed = {
+        f"{stem}1twon": clubs[1],
+        f"{stem}2ttownn": clubs[2],
+        f"{stem}3tow": clubs[3],
+        f"{stem}4team": f"{stem}4team",
+    }
+    matches = [(n, "2020", DAY, club, clubs[n - 1], 0, 0, 0, 0) for n, club in enumerate(clubs)]
+    with stages_run(spark) as stages:
+        names = resolve_identities(
+            frame(spark, "sheet_rows", []),
+            frame(spark, "league_matches", matches),
+            frame(spark, "team_offers", [(n, name, None, None) for n, name in enumerate(typed)]),
+        )
+    assert dict(names.where("source = 'offers'").select("name", "club_id").collect()) == typed
+    assert 0 < shuffled_rows(stages) < 2 * sum(map(len, clubs))

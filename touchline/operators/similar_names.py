@@ -6,9 +6,13 @@ meet in an equi-join on the signature, and only those are compared.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.lineage import computed_once
+
 MAX_DISTANCE = 2
 # Deletion signatures grow with the square of the length, so longer texts use segments instead.
 LONG_TEXT = 128
@@ -19,19 +23,20 @@ def _without_character(text: Column, position: Column) -> Column:
     return F.overlay(text, F.lit(""), position, F.lit(1))
 
 
-def _deletion_signatures(texts: DataFrame) -> DataFrame:
-    """Every way to delete up to two characters.
+def _deletion_signatures(texts: DataFrame, deletions: int) -> DataFrame:
+    """Every way to delete up to one, or up to two, characters.
 
     Texts that share one differ by four edits at most, so a common word such as "Sporting" never
     brings unrelated names together.
     """
     text, first, second = F.col("text"), F.col("first"), F.col("second")
     end = F.length(text) + 1
+    seconds = F.sequence(F.least(first + 1, end), end) if deletions > 1 else F.array(end)
     remainder = _without_character(_without_character(text, second), first)
     return (
         texts.where(F.length(text) <= LONG_TEXT + MAX_DISTANCE)
         .withColumn("first", F.explode(F.sequence(F.lit(1), end)))
-        .withColumn("second", F.explode(F.sequence(F.least(first + 1, end), end)))
+        .withColumn("second", F.explode(seconds))
         .select("text", F.xxhash64(remainder).alias("signature"))
     )
 
@@ -54,10 +59,15 @@ def _segment_signatures(texts: DataFrame, slack: int) -> DataFrame:
     )
 
 
-def similar_texts(sought: DataFrame, known: DataFrame) -> DataFrame:
+def similar_texts(
+    sought: DataFrame, known: DataFrame, forms: Sequence[Callable[[str], Column]] | None = None
+) -> DataFrame:
     """Each pair of a ``sought`` and a ``known`` text at most two edits apart, and its ``distance``.
 
     Both frames have one column of texts. Null and empty texts match nothing.
+
+    With ``forms``, texts that are two edits apart must also agree in one of these functions of a
+    column. A text then needs one signature per character and form, not one per pair of characters.
     """
 
     def signatures(texts: DataFrame, name: str, slack: int) -> DataFrame:
@@ -65,7 +75,11 @@ def similar_texts(sought: DataFrame, known: DataFrame) -> DataFrame:
         tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         distinct = texts.toDF("text").where(F.col("text") != "").distinct()
         spread = distinct.repartition(tasks, F.xxhash64("text"))
-        signed = _deletion_signatures(spread).union(_segment_signatures(spread, slack))
+        signed = _deletion_signatures(spread, MAX_DISTANCE if forms is None else 1)
+        signed = signed.union(_segment_signatures(spread, slack))
+        if forms:
+            codes = F.array(*(F.xxhash64(F.lit(n), form("text")) for n, form in enumerate(forms)))
+            signed = signed.union(spread.select("text", F.explode(codes)))
         return signed.withColumnRenamed("text", name)
 
     # Size estimates ignore that multiplication too; the hint keeps Spark from broadcasting.
@@ -73,4 +87,12 @@ def similar_texts(sought: DataFrame, known: DataFrame) -> DataFrame:
         signatures(known, "known", 0).hint("merge"), "signature"
     )
     distance = F.levenshtein("sought", "known", MAX_DISTANCE).alias("distance")
-    return candidates.select("sought", "known", distance).where(F.col("distance") >= 0).distinct()
+    # A later test for equality must not become a key of this join, whose sort would compute it
+    # anew for every comparison of two signatures.
+    pairs = candidates.select(computed_once("sought", "known", distance)).where("distance >= 0")
+    if forms is not None:
+        wanted = F.col("distance") < MAX_DISTANCE
+        for form in forms:
+            wanted |= form("sought") == form("known")
+        pairs = pairs.where(wanted)
+    return pairs.distinct()

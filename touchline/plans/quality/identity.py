@@ -78,6 +78,17 @@ def _without_doubles(key: str) -> Column:
     return F.regexp_replace(key, r"([a-z])\1+", "$1")
 
 
+def _digits(key: str) -> Column:
+    return F.regexp_replace(key, "[^0-9]+", "")
+
+
+# What a doubled letter, and what swapped letters, leave of a key unchanged.
+_SLIP_FORMS = (
+    _without_doubles,
+    lambda key: F.concat(F.array_join(F.sort_array(F.split(key, "")), ""), _digits(key)),
+)
+
+
 def _typos(sought: DataFrame, known: DataFrame) -> DataFrame:
     """Each ``sought`` key with the ``known`` ones that are a single typing mistake away.
 
@@ -88,12 +99,11 @@ def _typos(sought: DataFrame, known: DataFrame) -> DataFrame:
     def same(form: Callable[[str], Column]) -> Column:
         return form("sought") == form("known")
 
-    is_slip = same(_without_doubles) | same(lambda key: F.array_sort(F.split(key, "")))
+    doubled, swapped = map(same, _SLIP_FORMS)
     return (
-        similar_texts(sought, known)
-        .withColumn("is_slip", is_slip)
-        .where((F.col("distance") == 1) | ((F.col("distance") == 2) & F.col("is_slip")))
-        .where(same(lambda key: F.regexp_replace(key, "[^0-9]+", "")))
+        similar_texts(sought, known, _SLIP_FORMS)
+        .where((F.col("distance") > 0) & same(_digits))
+        .withColumn("is_slip", doubled | swapped)
     )
 
 
