@@ -9,13 +9,13 @@ import uuid
 from contextlib import contextmanager
 from datetime import date, timedelta
 
-from tests.builders import START, date_cell, frame, match_document
+from tests.builders import START, date_cell, frame, match_document, write_tables
 from tests.support import bag, rows_of, settings
 from touchline.operators.lineage import pin
 from touchline.plans.curated import tables
 from touchline.plans.curated.load import rebuild_table
 from touchline.plans.curated.withdrawal import withdraw
-from touchline.plans.lake import batches
+from touchline.plans.lake import batches, queries
 from touchline.plans.lake.history import History
 from touchline.plans.lake.parsing import MATCH_MODEL
 from touchline.plans.quality.identity import resolve_identities
@@ -116,3 +116,16 @@ def test_typos_are_found_with_signatures_in_proportion_to_a_name(spark):
         )
     assert dict(names.where("source = 'offers'").select("name", "club_id").collect()) == typed
     assert 0 < shuffled_rows(stages) < 2 * sum(map(len, clubs))
+
+
+def test_the_lake_is_copied_and_checked_by_as_many_tasks_as_its_rows_need(
+    spark, tmp_path, monkeypatch
+):
+    lake = lake_rows([(n, 1) for n in range(4000)])
+    data_dir = write_tables(tmp_path, lake_docs=lake, sheet_rows=[])
+    monkeypatch.setattr("touchline.operators.lineage.ROWS_PER_TASK", 200)
+    with stages_run(spark) as stages:
+        totals = rows_of(queries.lake_append(spark, data_dir))
+    assert totals == bag([("existing", 4000, 1, 1, 4000, None)])
+    holding = [s for s in stages if max(s.outputRecords(), s.shuffleReadRecords()) >= 4000]
+    assert len(holding) == 2 and all(stage.numTasks() >= 20 for stage in holding)

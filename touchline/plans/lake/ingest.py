@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.functions.documents import count_null_values, to_document
 from touchline.functions.folding import fold_ascii
+from touchline.operators.lineage import tasks_for
 from touchline.plans.lake.parsing import MATCH_HEADERS, prepare_sheet_rows
 from touchline.sources.dropped_files import FILE_COLUMNS, read_price_lists, read_workbooks
 from touchline.sources.layouts import DELIVERIES, LAKE
@@ -168,7 +169,9 @@ def append_totals(lake: DataFrame, appended: Mapping[str, str]) -> DataFrame:
             F.sum("nulls").alias("n_null_values"),
         )
     )
-    ids = rows.groupBy("id").agg(F.count("*").alias("n"), F.min(number).alias("append_no"))
+    # Ids hardly ever repeat, so grouping them before the shuffle would only fill a task's memory.
+    by_id = rows.select("id", number).repartition(tasks_for(lake.sparkSession, lake.count()), "id")
+    ids = by_id.groupBy("id").agg(F.count("*").alias("n"), F.min(number).alias("append_no"))
     unique = ids.where("n = 1").groupBy(number).count()
     return volumes.join(unique, "append_no", "left").select(
         F.lit(["existing", *appended])[number].alias("origin"),

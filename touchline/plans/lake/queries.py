@@ -100,7 +100,7 @@ def lake_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark, "append")
     change = warehouse.begin()
-    change.append(LAKE, read_table(spark, data_dir, "lake_docs"))
+    change.append_bulk(LAKE, read_table(spark, data_dir, "lake_docs"))
     documents = ingest.feed_documents(read_for_parsing(spark, data_dir, "sheet_rows"))
     first, second = (ingest.append_batch(change, documents, LEAGUE) for _ in range(2))
     change.publish()

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.lineage import new_workspace
+from touchline.operators.lineage import new_workspace, tasks_for
 from touchline.operators.merge import new_id
 from touchline.sources.filesystem import FileSystem, literal_path
 
@@ -76,17 +76,17 @@ class Table:
         typed = rows.select(*self.columns).to(self.types)
         return typed.select("*", *(of().alias(name) for name, of in self.partitions.items()))
 
-    def dealt_out(self, rows: DataFrame) -> DataFrame:
+    def dealt_out(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Shuffle rows into even tasks that each cover a narrow range of the layout.
 
         Clustering costs a sampling pass. The row's hash comes last in the range, so that even one
-        key can span many files.
+        key can span many files. Without a number of ``tasks``, the session's settings decide it.
         """
-        rows = self.with_folder_columns(rows)
+        rows, count = self.with_folder_columns(rows), [tasks] if tasks else []
         if not self.cluster_by:
-            return rows.hint("rebalance", *self.partitions)
+            return rows.hint("rebalance", *count, *self.partitions)
         row_hash = F.xxhash64(*self.columns)
-        return rows.repartitionByRange(*self.partitions, *self.cluster_by, row_hash)
+        return rows.repartitionByRange(*count, *self.partitions, *self.cluster_by, row_hash)
 
 
 class Warehouse:
@@ -215,6 +215,15 @@ class Change:
         rows = table.dealt_out(rows) if shuffle else table.with_folder_columns(rows)
         return self._write(table, rows, _new_write(), sort=shuffle)
 
+    def append_bulk(self, table: Table, rows: DataFrame) -> Pieces:
+        """Add any number of rows that are cheap to count and to read again, such as a table's.
+
+        A writing task sorts all its rows, and a split of well compressed files holds millions.
+        They are therefore dealt out to as many tasks as their number calls for.
+        """
+        tasks = tasks_for(self.warehouse.spark, rows.count())
+        return self._write(table, table.dealt_out(rows, tasks), _new_write(), sort=True)
+
     def append_annotated(self, table: Table, rows: DataFrame, belongs: Column) -> DataFrame:
         """Add the rows that ``belongs`` marks, and return all ``rows`` as they were written.
 
