@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.definitions import sql_definition
-from touchline.sources.tables import SCHEMAS, table_path
+from touchline.sources.tables import table_path
 
 
 def data_folder(scale: str) -> str:
@@ -30,11 +30,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = str(path / "*.parquet" if path.is_dir() else path)
-                connection.read_parquet(files).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = str(path / "*.parquet" if path.is_dir() else path)
+            connection.read_parquet(files).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
