@@ -129,3 +129,15 @@ def test_the_lake_is_copied_and_checked_by_as_many_tasks_as_its_rows_need(
     assert totals == bag([("existing", 4000, 1, 1, 4000, None)])
     holding = [s for s in stages if max(s.outputRecords(), s.shuffleReadRecords()) >= 4000]
     assert len(holding) == 2 and all(stage.numTasks() >= 20 for stage in holding)
+
+
+def test_keys_are_counted_by_as_many_tasks_as_the_documents_need(spark, monkeypatch):
+    load = [*((n, 1) for n in range(4000)), (7, 2), *[(9, 1)] * 1000]
+    lake = frame(spark, "lake_docs", lake_rows(load, [(7, 1), (9, 1)]))
+    monkeypatch.setattr("touchline.operators.lineage.ROWS_PER_TASK", 200)
+    monkeypatch.setattr(batches, "_PROBE_RATE", 5, raising=False)
+    with stages_run(spark) as stages:
+        found = rows_of(batches.key_violations(lake).select("first_id", "home_team", "n_documents"))
+    assert found == bag([(7, "Club 7", 2), (9, "Club 9", 1001)])
+    counting = [stage for stage in stages if stage.shuffleReadRecords() >= 4000]
+    assert counting and all(stage.numTasks() >= 25 for stage in counting)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup, pin_for_lookup, sieve
-from touchline.operators.lineage import pin, side_by_side
+from touchline.operators.lineage import pin, side_by_side, tasks_for
 from touchline.operators.merge import has_null
 from touchline.operators.ordered import numbered
 from touchline.plans.lake.parsing import MATCH_MODEL, MODELS, OFFER_MODEL, Model
@@ -22,6 +22,8 @@ from touchline.sources.warehouse import Change
 LOAD_ORDER = ("loaded_at", "id_file")
 # A task is worth starting for the first number of documents; a split holds about the second.
 _DOCUMENTS_PER_TASK, _DOCUMENTS_PER_SPLIT = 4_000, 2_000_000
+# One document in the first number is probed; a key is frequent if the second number of them has it.
+_PROBE_RATE, _FREQUENT_IN_PROBE = 500, 20
 
 
 def _newest(rows: DataFrame, *measures: Column) -> dict[str, Row]:
@@ -159,21 +161,50 @@ def audit_batches(lake: DataFrame) -> DataFrame:
     )
 
 
-def _violations(lake: DataFrame, model: Model, lacks_season: Column) -> DataFrame:
+def _possible_violations(lake: DataFrame, model: Model, lacks_season: Column) -> DataFrame:
+    """Each document's ``id``, and what it would share with the others of its violation."""
     documents = model.parse(lake).where(lacks_season | ~has_null(model.key))
-    groups = documents.groupBy(
-        "model",
-        "id_file",
-        F.when(lacks_season, "missing_season").otherwise("repeated_key").alias("violation"),
-        *(F.when(~lacks_season, F.col(name)).alias(name) for name in model.key),
-    ).agg(F.min("id").alias("first_id"), F.count("*").alias("n_documents"))
-    return groups.where((F.col("violation") == "missing_season") | (F.col("n_documents") > 1))
+    key = (F.when(~lacks_season, F.col(name)).alias(name) for name in model.key)
+    return documents.select("id", "id_file", lacks_season.alias("lacks_season"), *key)
+
+
+def _violations(lake: DataFrame, model: Model, lacks_season: Column, tasks: int) -> DataFrame:
+    """Count the documents of each key in a given number of ``tasks``.
+
+    Nearly all keys occur once, so grouping before the shuffle would only hold a split's keys in
+    memory. Keys that a probe finds frequent are counted in shares by all tasks; the probe decides
+    only where documents are counted, and all of them are.
+    """
+    group = ["id_file", "lacks_season", *model.key]
+    probe = lake.where(F.xxhash64("id") % _PROBE_RATE == 0)
+    frequent = (
+        _possible_violations(probe, model, lacks_season)
+        .groupBy(F.xxhash64(*group).alias("code"))
+        .agg((F.count("*") >= _FREQUENT_IN_PROBE).alias("frequent"))
+        .where("frequent")
+    )
+    coded = _possible_violations(lake, model, lacks_season).withColumn("code", F.xxhash64(*group))
+    violates = F.col("lacks_season") | (F.col("n_documents") > 1)
+    violation = F.when(F.col("lacks_season"), "missing_season").otherwise("repeated_key")
+    return (
+        lookup(coded, pin_for_lookup(frequent), ["code"], "left")
+        .select("id", *group, F.when(F.col("frequent"), F.hash("id") % tasks).alias("share"))
+        .repartition(tasks, *group, "share")
+        .groupBy(*group, "share")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("n_documents"))
+        .where(violates | F.col("share").isNotNull())
+        .groupBy(*group)
+        .agg(F.min("first_id").alias("first_id"), F.sum("n_documents").alias("n_documents"))
+        .where(violates)
+        .withColumns({"model": F.lit(model.tag), "violation": violation})
+    )
 
 
 def key_violations(lake: DataFrame) -> DataFrame:
     """The keys repeated within a batch, and the batches with matches that lack a season."""
-    matches = _violations(lake, MATCH_MODEL, F.col("season").isNull())
-    offers = _violations(lake, OFFER_MODEL, F.lit(False))
+    tasks = tasks_for(lake.sparkSession, lake.count())
+    matches = _violations(lake, MATCH_MODEL, F.col("season").isNull(), tasks)
+    offers = _violations(lake, OFFER_MODEL, F.lit(False), tasks)
     return matches.unionByName(offers, allowMissingColumns=True).select(
         "first_id",
         "model",
