@@ -9,13 +9,15 @@ import json
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
+
 from tests.builders import START, frame, match_document, offer_document
 from tests.support import bag, rows_of, table_rows
 from touchline import cli
 from touchline.functions.cells import DATE_SPELLINGS
 from touchline.plans.curated import tables
 from touchline.plans.curated.load import rebuild
-from touchline.plans.curated.refresh import refresh
+from touchline.plans.curated.refresh import Refresh, catalogue_lake, refresh
 from touchline.plans.curated.repair import QUARANTINED_MATCHES, distorting_rows, repair
 from touchline.plans.lake import queries
 from touchline.plans.lake.parsing import OFFER_MODEL
@@ -102,6 +104,27 @@ def test_recovered_dates_unblock_a_batch_or_make_its_keys_repeat(spark):
     assert rows_of(found) == bag((cell, *row) for cell, row in expected.items())
 
 
+def test_a_catalogue_leads_a_refresh_to_the_same_batches_as_a_scan(spark, warehouse):
+    next_year, offer = START + timedelta(days=9), offer_document(["Alba", "$1", "$2"])
+    rows = [
+        (1, "slow", result(), START, "LEAGUE"),
+        *[(2, "slow", None, next_year, "LEAGUE")] * 2,
+        (3, "a tie", result(), next_year, "LEAGUE"),
+        (4, "untimed", result(), None, "LEAGUE"),
+        (5, "untimed", offer, None, "INVEST"),
+        (6, "without model", offer, next_year, None),
+    ]
+    nameless = (7, None, offer, next_year, "INVEST")
+    with pytest.raises(ValueError, match="catalogued"):
+        Refresh(warehouse, frame(spark, "lake_docs", rows), catalogued=True)
+    for documents, ids in ((rows, [1, 2, 2, 5]), ([*rows, nameless], [1, 2, 2]), ([], [])):
+        lake = frame(spark, "lake_docs", documents)
+        catalogue_lake(warehouse, lake)
+        for catalogued in (False, True):
+            batches = Refresh(warehouse, lake, catalogued=catalogued).batches.values()
+            assert sorted(row.id for batch in batches for row in batch.collect()) == ids
+
+
 def test_a_withdrawal_restores_earlier_values_and_outlasts_later_loads(spark, warehouse):
     undated = result(None, "1-1")
     lake = lake_of(

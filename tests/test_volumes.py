@@ -9,17 +9,21 @@ import uuid
 from contextlib import contextmanager
 from datetime import date, timedelta
 
-from tests.builders import START, date_cell, frame, match_document, write_tables
+import pyarrow.parquet as pq
+
+from tests.builders import START, arrow_table, date_cell, frame, match_document, write_tables
 from tests.support import bag, rows_of, settings
 from touchline.operators.lineage import pin
 from touchline.plans.curated import tables
 from touchline.plans.curated.load import rebuild_table
+from touchline.plans.curated.queries import refresh_restart
 from touchline.plans.curated.withdrawal import withdraw
 from touchline.plans.lake import batches, queries
 from touchline.plans.lake.history import History
 from touchline.plans.lake.parsing import MATCH_MODEL
 from touchline.plans.quality.identity import resolve_identities
 from touchline.sources.layouts import MATCHES
+from touchline.sources.tables import table_path
 
 DAY = date(2020, 9, 5)
 
@@ -80,6 +84,18 @@ def lake_rows(*loads):
     ]
 
 
+def test_the_recovery_drill_scans_the_whole_lake_once(spark, tmp_path):
+    history = lake_rows([(n, 1) for n in range(5000)], [(0, 7)])
+    data_dir = write_tables(tmp_path, league_matches=[match(0)], team_offers=[])
+    path = table_path(data_dir, "lake_docs")
+    pq.write_table(arrow_table("lake_docs", history), path, row_group_size=1000)
+    with stages_run(spark) as stages:
+        totals = refresh_restart(spark, data_dir).where("entity = 'match'")
+        found = rows_of(totals.select("stage", "n_rows", "value_total"))
+    assert found == bag([("stopped", 1, 1), ("restarted", 1, 7), ("repeated", 1, 7)])
+    assert 5000 < sum(stage.inputRecords() for stage in stages) < 5100
+
+
 def test_a_withdrawal_moves_no_document_of_other_matches(spark, warehouse, monkeypatch):
     loads = [(n, 1) for n in range(20_000)], [(n, 9) for n in range(200)], [(5, 2), (5, 3)]
     history = History.of(frame(spark, "lake_docs", lake_rows(*loads)), MATCH_MODEL)

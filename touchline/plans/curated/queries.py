@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.operators.joins import lookup, pin_for_lookup
 from touchline.operators.lineage import new_workspace, pin, side_by_side
 from touchline.plans.curated import cleanup, feed, load, tables
-from touchline.plans.curated.refresh import Refresh, preview, refresh, table_totals
+from touchline.plans.curated.refresh import Refresh, catalogue_lake, preview, refresh, table_totals
 from touchline.plans.curated.repair import repair, restatement
 from touchline.plans.curated.withdrawal import withdraw
 from touchline.plans.lake.history import History
@@ -93,11 +93,12 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             for entity, model in _ENTITIES.items()
         ]
 
+    catalogue_lake(Warehouse(spark, root), lake)
     # Every run opens the warehouse anew, so it knows nothing but what was written.
-    Refresh(Warehouse(spark, root), lake).merge(MATCH_MODEL)
+    Refresh(Warehouse(spark, root), lake, catalogued=True).merge(MATCH_MODEL)
     totals = measure("stopped")
     for stage in ("restarted", "repeated"):
-        refresh(Warehouse(spark, root), lake)
+        refresh(Warehouse(spark, root), lake, catalogued=True)
         totals += measure(stage)
     return reduce(DataFrame.unionByName, totals)
 

@@ -64,9 +64,17 @@ def _parse_batch(lake: DataFrame, model: Model, batch: Row | None) -> DataFrame:
     return pin_for_lookup(model.parse(rows))
 
 
-def parse_latest_batches(lake: DataFrame, models: Sequence[Model]) -> dict[Model, DataFrame]:
-    """The documents of each model's newest batch, parsed and pinned for lookups."""
-    newest = _newest(lake, F.count("*").alias("n_documents"))
+def parse_latest_batches(
+    lake: DataFrame, models: Sequence[Model], catalogue: DataFrame | None = None
+) -> dict[Model, DataFrame]:
+    """The documents of each model's newest batch, parsed and pinned for lookups.
+
+    Finding the batches takes a scan of the whole lake, or of the ``catalogue`` of its batches.
+    """
+    if catalogue is None:
+        newest = _newest(lake, F.count("*").alias("n_documents"))
+    else:
+        newest = _newest(catalogue, F.sum("n_documents").alias("n_documents"))
 
     def parse(model: Model) -> DataFrame:
         return _parse_batch(lake, model, newest.get(model.tag))

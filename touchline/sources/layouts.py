@@ -58,6 +58,9 @@ LAKE_BATCHES = Table(
     _BY_MODEL_AND_LOAD_YEAR,
 )
 
+# The same for a lake that lies outside the warehouse.
+EXTERNAL_BATCHES = Table("external_batches", LAKE_BATCHES.schema)
+
 LAKE = Table(
     "lake",
     schemas.LAKE_DOCS,
