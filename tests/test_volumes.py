@@ -10,9 +10,10 @@ from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.builders import START, arrow_table, date_cell, frame, match_document, write_tables
-from tests.support import bag, rows_of, settings
+from tests.support import AS_ON_A_CLUSTER, bag, rows_of, settings
 from touchline.operators.lineage import pin
 from touchline.plans.curated import tables
 from touchline.plans.curated.load import rebuild_table
@@ -21,6 +22,7 @@ from touchline.plans.curated.withdrawal import withdraw
 from touchline.plans.lake import batches, queries
 from touchline.plans.lake.history import History
 from touchline.plans.lake.parsing import MATCH_MODEL
+from touchline.plans.lake.recovery import recover_dates
 from touchline.plans.quality.identity import resolve_identities
 from touchline.sources.layouts import MATCHES
 from touchline.sources.tables import table_path
@@ -114,6 +116,40 @@ def test_a_withdrawal_moves_no_document_of_other_matches(spark, warehouse, monke
     assert 20_000 <= shuffled_rows(stages) < 25_000
 
 
+def test_date_recovery_shuffles_one_hash_per_document_for_both_verdicts(spark):
+    rows = lake_rows([(n, 1) for n in range(5000)])
+    twin = match_document("2020", ["2020-09-05", "Club 7 (1)", "1-0", None, "Brae (1)"])
+    lake = frame(spark, "lake_docs", [*rows, (5000, "b0", twin, START, "LEAGUE")])
+    with stages_run(spark) as stages:
+        found = rows_of(recover_dates(lake, ["iso"]))
+    assert found == bag([(5000, "b0", "2020-09-05", DAY, "iso", True, False)])
+    assert shuffled_rows(stages) < 5100
+
+
+@pytest.mark.parametrize("planning", [{}, AS_ON_A_CLUSTER])
+def test_date_recovery_with_incomplete_keys_repeated_ids_and_no_rows(spark, planning):
+    usual, lost, hostless = (
+        match_document("2020", [day, host, "1-0", None, "Brae (1)"])
+        for day, host in ((date_cell(DAY), "Cove (1)"), (str(DAY), "Alba (1)"), (str(DAY), None))
+    )
+    loads = {
+        "sound": ([usual, lost], True, True),
+        "copied": ([lost, lost], True, False),
+        "hostless": ([hostless, hostless], True, True),
+        "repeating": ([usual, usual, lost], False, False),
+        "blank": ([None, lost], False, False),
+    }
+    rows = [(1, batch, text, None, "LEAGUE") for batch, load in loads.items() for text in load[0]]
+    lake = frame(spark, "lake_docs", [*rows, (2, None, lost, START, "LEAGUE")])
+    with settings(spark, planning):
+        assert rows_of(recover_dates(lake, ["iso"])) == bag(
+            (1, batch, str(DAY), DAY, "iso", *loads[batch][1:])
+            for _, batch, text, _, _ in rows
+            if text in (lost, hostless)
+        )
+        assert recover_dates(lake.limit(0), ["iso"]).isEmpty()
+
+
 def test_typos_are_found_with_signatures_in_proportion_to_a_name(spark):
     stem = "amalgamatedferrymenlamplightersandnightportersrecreationsocietyof"
     clubs = [f"{stem}{n}town" for n in range(100)]

@@ -125,14 +125,24 @@ def judge_batches(documents: DataFrame, model: Model, *, nulls_match: bool = Fal
     return _with_verdict(batches)
 
 
+def possible_repeats(documents: DataFrame, model: Model) -> DataFrame:
+    """All documents whose complete key repeats within their batch, and few others.
+
+    Only a hash of each key is shuffled. The documents are read twice and should be pinned.
+    """
+    code = F.xxhash64("id_file", *model.key)
+    complete = documents.where(~has_null(model.key)).withColumn("code", code)
+    repeated = complete.groupBy("code").count().where("count > 1")
+    return sieve(repeated, ["code"])(complete).drop("code")
+
+
 def judge_pinned_batches(documents: DataFrame, model: Model) -> DataFrame:
     """``judge_batches`` for many documents that are cheap to read again.
 
     Only a hash of each key is shuffled. Keys are then compared where a hash occurs twice.
     """
     key = ["id_file", *model.key]
-    complete = documents.where(~has_null(model.key)).withColumn("code", F.xxhash64(*key))
-    suspects = sieve(complete.groupBy("code").count().where("count > 1"), ["code"])(complete)
+    suspects = possible_repeats(documents, model)
     repeats = suspects.groupBy(*key).count().where("count > 1").select("id_file", "count")
     is_document = F.col("count").isNull()
     batches = (
