@@ -20,7 +20,7 @@ from touchline.plans.curated.load import rebuild_table
 from touchline.plans.curated.queries import refresh_restart
 from touchline.plans.curated.withdrawal import withdraw
 from touchline.plans.lake import batches, queries
-from touchline.plans.lake.history import History
+from touchline.plans.lake.history import History, standings_as_loaded
 from touchline.plans.lake.parsing import MATCH_MODEL
 from touchline.plans.lake.recovery import recover_dates
 from touchline.plans.quality.identity import resolve_identities
@@ -116,6 +116,56 @@ def test_a_withdrawal_moves_no_document_of_other_matches(spark, warehouse, monke
     assert 20_000 <= shuffled_rows(stages) < 25_000
 
 
+def fixture(n, batch, loaded_at, day, home, away, final):
+    """A lake row of the season 2020, from the text of its date cell."""
+    document = match_document("2020", [day, f"{home} (1)", final, None, away and f"{away} (1)"])
+    return n, batch, document, loaded_at, "LEAGUE"
+
+
+def test_past_and_present_standings_share_a_shuffle_that_splits_a_large_season(spark, monkeypatch):
+    later, clubs = START + timedelta(days=1), ("Alba", "Brae")
+    rows = [
+        fixture(n, batch, at, date_cell(DAY + timedelta(days=n)), *teams, final)
+        for batch, at, final in (("b0", START, "1-1"), ("b1", later, "1-0"))
+        for n, teams in enumerate([clubs, clubs[::-1]] * 1000)
+    ]
+    history = History.of(frame(spark, "lake_docs", rows), MATCH_MODEL)
+    monkeypatch.setattr(History, "of", lambda lake, model: history)
+    monkeypatch.setattr("touchline.operators.lineage.ROWS_PER_TASK", 1000)
+    with stages_run(spark) as stages:
+        found = rows_of(standings_as_loaded(None, later))
+    assert found == bag(
+        ("2020", club, 2000, place, 3000, place, "restated") for place, club in enumerate(clubs, 1)
+    )
+    (dealing,) = (stage for stage in stages if stage.shuffleWriteRecords() >= 2000)
+    (replaying,) = (stage for stage in stages if stage.shuffleReadRecords() >= 2000)
+    assert dealing.shuffleWriteRecords() == len(rows)
+    # Each task that gets a share of the season tallies two clubs at two moments.
+    assert replaying.shuffleWriteRecords() >= 15 * 4
+
+
+def test_past_standings_with_incomplete_keys_repeated_ids_and_no_rows(spark, cluster_like):
+    later, day = START + timedelta(days=1), date_cell(DAY)
+    rows = [
+        fixture(1, "b0", START, day, "Alba", "Brae", "1-0"),
+        *(fixture(n, "b0", START, None, "Brae", "Alba", "1-1") for n in (2, 2, 3)),
+        fixture(4, "b1", later, day, "Alba", "Brae", None),
+        fixture(5, "b1", later, day, "Cove", None, "1-0"),
+        fixture(6, "untimed", None, day, "Brae", "Cove", "0-0"),
+        fixture(7, None, START, day, "Brae", "Alba", "9-0"),
+        *(fixture(n, "refused", START, day, "Brae", "Alba", "9-0") for n in (8, 9)),
+        (10, "blank", None, START, "LEAGUE"),
+    ]
+    assert rows_of(standings_as_loaded(frame(spark, "lake_docs", rows), later)) == bag(
+        [
+            ("2020", "Alba", 5, 1, 5, 1, "same"),
+            ("2020", "Brae", 2, 2, 3, 3, "restated"),
+            ("2020", "Cove", None, None, 4, 2, "new"),
+        ]
+    )
+    assert standings_as_loaded(frame(spark, "lake_docs", []), later).isEmpty()
+
+
 def test_date_recovery_shuffles_one_hash_per_document_for_both_verdicts(spark):
     rows = lake_rows([(n, 1) for n in range(5000)])
     twin = match_document("2020", ["2020-09-05", "Club 7 (1)", "1-0", None, "Brae (1)"])

standings_as_loaded: build past and present tables from one shuffle

Symptom: The documents were shuffled once for each of the two tables, by match key, which scattered every team's matches so that their partial tallies hardly shrank.
Evidence: On 0.07 GB, the two replays wrote 41 and 88 MB, and the tallies another 79 MB that were read twice.
Fix: Documents are shuffled once, by season, with large seasons split and the task count following the number of documents; both tables are replayed and tallied in that stage and ranked together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1361 -> 1239 s, shuffle 3.66 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 440 -> 508 MB; at 6 GB of input CPU 6711 -> 5637 s, shuffle 42.70 -> 17.53 GB, spill 0.10 -> 0.17 GB, read 4.01 -> 4.01 GB, longest task 64 -> 62 s, peak JVM execution memory of a task 1208 -> 1613 MB; with hot keys, at 1 GB of input CPU 1236 -> 1240 s, shuffle 3.42 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 43 -> 49 s, peak JVM execution memory of a task 407 -> 474 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.football import is_decided, winner
 from touchline.operators.joins import broadcast_if_small, lookup
-from touchline.operators.lineage import pin
+from touchline.operators.lineage import pin, pin_measuring, tasks_for
 from touchline.operators.merge import has_null, latest_known
 from touchline.operators.ordered import in_order, numbered, running_last, running_sum
 from touchline.plans.lake.batches import LOAD_ORDER, judge_pinned_batches
@@ -23,13 +23,41 @@ from touchline.plans.lake.parsing import MATCH_MODEL, OFFER_MODEL, Model
 from touchline.plans.league.ranking import season_rank
 from touchline.schemas import AMOUNTS, FINAL_SCORES, MATCH_KEY, SCORES
 
+# A replaying task holds a match for two moments, in both steps of the aggregation, and tallies it.
+_ROWS_HELD_PER_DOCUMENT = 5
+# A season is split if it would fill more than this part of a task.
+_SHARES_PER_TASK = 10
 
-def by_row(documents: DataFrame, model: Model) -> GroupedData:
-    """Parsed documents, grouped by the row of the typed table that they make.
+
+def _loner(model: Model) -> Column:
+    return F.when(has_null(model.key), F.col("id"))
+
+
+def by_row(documents: DataFrame, model: Model, *per: str) -> GroupedData:
+    """Parsed documents, grouped by the row of the typed table that they make, and by ``per``.
 
     A document whose key contains null matches nothing, and so stays a row of its own.
     """
-    return documents.groupBy(*model.key, F.when(has_null(model.key), F.col("id")).alias("loner"))
+    return documents.groupBy(*per, *model.key, _loner(model).alias("loner"))
+
+
+def _dealt_by_season(documents: DataFrame) -> DataFrame:
+    """Shuffle match documents so that a task gets whole seasons, or a ``share`` of a large one.
+
+    All versions of a match then meet, and so do most of a team's matches, which leaves little to
+    shuffle for the standings. The large seasons are broadcast: there are at most a few per task.
+    """
+    sizes, (total,) = pin_measuring(documents.groupBy("season").count(), F.sum("count"))
+    total = total or 1
+    tasks = tasks_for(documents.sparkSession, total * _ROWS_HELD_PER_DOCUMENT)
+    n_shares = F.ceil(F.col("count") / total * tasks * _SHARES_PER_TASK)
+    large = sizes.select("season", n_shares.alias("n_shares")).where("n_shares > 1")
+    return (
+        lookup(documents, large, ["season"], "left", broadcast=True)
+        .withColumn("id", _loner(MATCH_MODEL))
+        .withColumn("share", F.pmod(F.xxhash64(*MATCH_KEY, "id"), "n_shares"))
+        .repartition(tasks, "season", "share")
+    )
 
 
 @dataclass(frozen=True)
@@ -58,40 +86,52 @@ class History:
         batches = self.batches.where("accepted").select(*LOAD_ORDER, "load_no")
         return lookup(self.documents, broadcast_if_small(batches), ["id_file"])
 
-    def versions(self, before: datetime | None = None) -> GroupedData:
-        """The accepted documents, or those loaded ``before``, grouped ``by_row``."""
+    def versions(
+        self, before: datetime | None = None, *, also_before: datetime | None = None
+    ) -> GroupedData:
+        """The accepted documents, or those loaded ``before``, grouped ``by_row``.
+
+        Match documents loaded ``also_before`` are grouped a second time, as ``earlier`` ones.
+        """
         documents = self.accepted
         if before is not None:
             documents = documents.where(F.col("loaded_at") < F.lit(before))
-        return by_row(documents, self.model)
-
-    def replay(self, before: datetime | None = None) -> DataFrame:
-        """The table that refreshing after each batch, or each loaded ``before``, would build."""
-        rows = self.versions(before).agg(
+        if also_before is None:
+            return by_row(documents, self.model)
+        is_early = F.col("loaded_at") < F.lit(also_before)
+        dealt = _dealt_by_season(documents.withColumn("is_early", is_early))
+        tables = F.when(F.col("is_early"), F.lit([False, True])).otherwise(F.lit([False]))
+        copies = dealt.withColumn("earlier", F.explode(tables))
+        return by_row(copies, self.model, "share", "earlier")
+
+    def replay(
+        self, before: datetime | None = None, *, also_before: datetime | None = None
+    ) -> DataFrame:
+        """The table that refreshing after each batch, or each loaded ``before``, would build.
+
+        With ``also_before``, the same shuffle builds the match table of that moment too. The
+        column ``earlier`` marks its rows.
+        """
+        rows = self.versions(before, also_before=also_before).agg(
             F.min("id").alias("first_doc_id"),
             *(latest_known(name, F.col("load_no")) for name in self.model.values),
             F.count("*").alias("n_versions"),
             F.max("load_no").alias("load_no"),
         )
-        return rows.drop("loner")
+        return rows.drop("loner", "share")
 
 
 def standings_as_loaded(lake: DataFrame, moment: datetime) -> DataFrame:
     """Each team's points and place as known before ``moment`` and as known now."""
-    history = History.of(lake, MATCH_MODEL)
-
-    def places(when: str, before: datetime | None) -> DataFrame:
-        return season_rank(history.replay(before)).select(
-            "season",
-            "team",
-            F.col("total_points").alias(f"points_{when}"),
-            F.col("season_rank").alias(f"rank_{when}"),
-        )
-
+    matches = History.of(lake, MATCH_MODEL).replay(also_before=moment)
+    places = (
+        F.max(F.when(F.col("earlier") == earlier, F.col(column))).alias(f"{name}_{when}")
+        for when, earlier in (("then", True), ("now", False))
+        for name, column in (("points", "total_points"), ("rank", "season_rank"))
+    )
+    both = season_rank(matches, per=["earlier"]).groupBy("season", "team").agg(*places)
     same = (F.col("points_then") == F.col("points_now")) & (F.col("rank_then") == F.col("rank_now"))
     status = F.when(F.col("rank_then").isNull(), "new").when(same, "same").otherwise("restated")
-    # Loads never remove a match, so whoever was placed then is placed now.
-    both = places("then", moment).join(places("now", None), ["season", "team"], "right")
     return both.withColumn("status", status)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ def by_points() -> Order:
     return [F.desc("total_points"), "team"]
 
 
-def season_rank(matches: DataFrame) -> DataFrame:
-    """Every team's place in each season, with its points and goals."""
-    ranked = numbered(season_totals(matches), ["season"], by_points(), "season_rank")
-    return ranked.select("season", "team", "season_rank", "total_points", "total_score")
+def season_rank(matches: DataFrame, *, per: Sequence[str] = ()) -> DataFrame:
+    """Every team's place in each season, with its points and goals; ``per`` as in ``tallies``."""
+    ranked = numbered(season_totals(matches, per=per), ["season", *per], by_points(), "season_rank")
+    return ranked.select(*per, "season", "team", "season_rank", "total_points", "total_score")
 
 
 def top_places(totals: DataFrame, max_rank: int) -> DataFrame:

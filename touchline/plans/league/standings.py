@@ -6,6 +6,8 @@ SQL expressions so that the DataFrame functions and the SQL view share a single
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,10 +62,13 @@ def latest_years(matches: DataFrame, count: int) -> list[int]:
     return [row.year for row in years.distinct().orderBy(F.desc("year")).take(count)]
 
 
-def tallies(matches: DataFrame, weight: str = "1") -> DataFrame:
-    """Additive counters per season and team; a ``weight`` of -1 takes a match back out."""
+def tallies(matches: DataFrame, weight: str = "1", *, per: Sequence[str] = ()) -> DataFrame:
+    """Additive counters per season and team; a ``weight`` of -1 takes a match back out.
+
+    If ``matches`` holds several match tables, ``per`` names the columns that tell them apart.
+    """
     sums = (F.expr(f"sum({weight} * {part}) AS {name}") for name, part in TALLIES.items())
-    return sides(matches).groupBy("season", "team").agg(*sums)
+    return sides(matches).groupBy(*per, "season", "team").agg(*sums)
 
 
 def standings_from_tallies(counters: DataFrame) -> DataFrame:
@@ -94,12 +99,13 @@ def standings_statement(match_table: str) -> str:
         WHERE {_PLACED}"""
 
 
-def season_totals(matches: DataFrame) -> DataFrame:
+def season_totals(matches: DataFrame, *, per: Sequence[str] = ()) -> DataFrame:
     """The ``total_points`` and goals (``total_score``) of every team in the standings."""
     return (
-        tallies(matches)
+        tallies(matches, per=per)
         .where(_PLACED)
         .selectExpr(
+            *per,
             "season",
             "team",
             f"{_POINTS} AS total_points",
