@@ -73,6 +73,30 @@ def test_a_merge_moves_the_stored_rows_once_and_its_repetition_not_at_all(spark,
     assert moved_again < 100 and files_afterwards == files
 
 
+def test_a_merge_does_not_sample_the_files_it_rewrites_twice(spark, warehouse):
+    stored = [match(n) for n in range(5000)]
+    tables.import_tables(warehouse, frame(spark, "league_matches", stored))
+    batch, change = pin(frame(spark, "league_matches", [match(0, goals=7)])), warehouse.begin()
+    with settings(spark, AS_ON_A_CLUSTER), stages_run(spark) as stages:
+        tables.merge_into(change, MATCH_MODEL, batch)
+    assert rows_of(change.read(MATCHES).drop("winner")) == bag([match(0, goals=7), *stored[1:]])
+    # The probe for changed rows, the sample for the ranges, and the rewrite itself.
+    assert sum(stage.inputRecords() for stage in stages) == 3 * len(stored)
+
+
+def test_a_rewritten_file_keeps_its_copies_and_incomplete_keys(spark, cluster_like, warehouse):
+    nameless = (7, "2020", DAY, None, "Brae", None, None, None, None)
+    unlabelled = (8, None, None, "Club 8", "Brae", None, None, 1, 0)
+    kept = [match(1), match(1), nameless, nameless, unlabelled]
+    tables.import_tables(warehouse, frame(spark, "league_matches", [match(0), match(0), *kept]))
+    batch = pin(frame(spark, "league_matches", [match(0, goals=7), match(2), nameless]))
+    change = warehouse.begin()
+    tables.merge_into(change, MATCH_MODEL, batch)
+    merged = change.read(MATCHES).drop("winner")
+    assert rows_of(merged.where("id <= 8")) == bag([match(0, goals=7), match(0, goals=7), *kept])
+    assert rows_of(merged.where("id > 8").drop("id")) == bag([match(2)[1:], nameless[1:]])
+
+
 def lake_rows(*loads):
     """One batch for each list of a host's number and its goals."""
     rows = [

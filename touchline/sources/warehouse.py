@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.lineage import new_workspace, tasks_for
+from touchline.operators.lineage import ROWS_PER_TASK, new_workspace, tasks_for
 from touchline.operators.merge import new_id
 from touchline.sources.filesystem import FileSystem, literal_path
 
@@ -260,17 +260,21 @@ class Change:
         """Rewrite some pieces without the rows that equal a ``removed`` one, and with ``added``.
 
         The shuffle that clusters the new files also brings each row together with its removal,
-        so the rows that stay are moved only once. Both frames are read twice and should be pinned.
+        so the rows that stay are moved only once. Both frames are reread and should be pinned.
         """
         sources = self.read_pieces(table, pieces), removed, added
         stored, gone, new = (
             table.with_folder_columns(rows).withColumn("_sign", F.lit(sign))
             for rows, sign in zip(sources, (0, -1, 1))
         )
+        changes = gone.union(new)
+        if pieces:
+            # To choose the ranges, Spark samples a partition twice if it is far above the mean
+            # size. Many thin partitions of changes would make that true of the stored files.
+            changes = changes.coalesce(changes.count() // ROWS_PER_TASK + 1)
         order = list(dict.fromkeys((*table.partitions, *table.cluster_by, *table.columns)))
         rows = (
-            stored.union(gone)
-            .union(new)
+            stored.union(changes)
             .repartitionByRange(*order)
             .withColumn("_least", F.min("_sign").over(Window.partitionBy(*order)))
             .where("_sign > 0 OR _least = 0")
